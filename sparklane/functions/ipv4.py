@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparklane.functions.text import cut
-
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 _ADDRESS = rf"^{_OCTET}(?:\.{_OCTET}){{3}}\z"
 
@@ -14,12 +12,15 @@ def address_to_number(address: Column) -> Column:
 
     Anything else, such as IPv6 or a host name, gives null. No name is looked up.
     """
-    number = F.aggregate(
-        cut(address, "."), F.lit(0).cast("bigint"), lambda high, octet: high * 256 + octet.cast("bigint")
-    )
-    return F.when(address.rlike(_ADDRESS), number)
+    a, b, c, d = (F.split_part(address, F.lit("."), F.lit(place)).try_cast("bigint") for place in (1, 2, 3, 4))
+    return F.when(address.rlike(_ADDRESS), ((a * 256 + b) * 256 + c) * 256 + d)
 
 
 def number_to_address(number: Column | str) -> Column:
     """The dotted form of an unsigned 32-bit value, without leading zeros."""
     return F.concat_ws(".", *(F.shiftright(number, bits).bitwiseAND(255).cast("string") for bits in (24, 16, 8, 0)))
+
+
+def subnet(number: Column | str) -> Column:
+    """The number of the /24 network that an address lies in."""
+    return F.shiftright(number, 8)

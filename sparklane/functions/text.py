@@ -6,7 +6,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Labels in reports: a dimension that is summed over, and a value that is missing.
 ALL = "(all)"
+UNKNOWN = "(unknown)"
 
 
 def cut(text: Column | str, separator: str) -> Column:
@@ -24,9 +26,11 @@ def after_first(text: Column | str, separator: str) -> Column:
     return F.get(F.split(text, re.escape(separator), 2), 1)
 
 
-def fields(text: Column | str, separator: str) -> Column:
-    """Like `cut` at one character, but without the empty pieces at the end. Empty text has no fields."""
-    trimmed = F.rtrim(text, F.lit(separator))
+def fields(text: Column, separator: str) -> Column:
+    """Like `cut`, but without the empty pieces at the end. Empty text has no fields."""
+    escaped = re.escape(separator)
+    without_last = F.regexp_replace(text, rf"(?<!{escaped})(?:{escaped})++\z", "")
+    trimmed = F.when(text.endswith(separator), without_last).otherwise(text)
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(cut(trimmed, separator))
 
 

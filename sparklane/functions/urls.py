@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparklane.functions.text import piece
 
-_REPLACEMENT_CHARACTER = "�"
+_REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
 def host(url: Column | str) -> Column:

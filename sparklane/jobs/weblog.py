@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sparklane.operators.weblog import metrics, parsing, sketches
 from sparklane.session import run_together
-from sparklane.storage.sinks import replace_partitions, write_table
+from sparklane.storage.sinks import gathered_by, replace_partitions, write_table
 
 
 def load_page_views(log: DataFrame, output: str) -> DataFrame:
@@ -24,13 +24,13 @@ def load_page_views(log: DataFrame, output: str) -> DataFrame:
 
 
 def backfill_hourly_report(log: DataFrame, engines: DataFrame, output: str) -> DataFrame:
-    """Write the hourly metrics, replacing the log dates that `log` covers, and return the whole report."""
+    """Write the hourly metrics to `hourly`, replacing the log dates that `log` covers, and return the whole report."""
     report = metrics.hourly_metrics(parsing.with_search(parsing.parse_lines(log), engines))
-    dated = report.withColumn("log_date", F.to_date("hour_start"))
-    return replace_partitions(dated.hint("rebalance", "log_date"), output, "log_date").drop("log_date")
+    dated = gathered_by(report.withColumn("log_date", F.to_date("hour_start")), "log_date")
+    return replace_partitions(dated, f"{output}/hourly", "log_date").drop("log_date")
 
 
 def summarise_visitors(log: DataFrame, output: str) -> DataFrame:
-    """Store visitor sketches for the log dates that `log` covers, and estimate visitors from all stored days."""
+    """Store `sketches` of the visitors on the log dates that `log` covers, and estimate from all stored days."""
     daily = sketches.daily_visitor_sketches(parsing.parse_lines(log))
-    return sketches.visitor_estimates(replace_partitions(daily, output, "log_date"))
+    return sketches.visitor_estimates(replace_partitions(daily, f"{output}/sketches", "log_date"))

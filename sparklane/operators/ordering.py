@@ -1,17 +1,19 @@
 """Row numbers and running totals over a whole table, without a window over the whole table.
 
 The table is cut into slices, one per partition. Each slice is worked on by itself and then shifted by the total of
-the slices before it. Only those totals, one row per partition, ever come together.
+the slices before it. Only those totals, one row per partition, ever come together. Slices are staged before they
+are used, so a row keeps its place when tasks are run again.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparklane.storage.workspace import checkpoint
+from sparklane.storage.workspace import stage
 
 _SLICE = "_slice"
 _POSITION = "_position"
@@ -27,34 +29,35 @@ class Numbered(NamedTuple):
     total: int
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str] = (), start: int = 0) -> Numbered:
-    """Number the rows from `start` without gaps: in the given order, or in any order, which saves a shuffle.
-
-    Positions are checkpointed before they are used, so a row keeps its number when tasks are run again.
-    """
-    arranged = rows.orderBy(*order) if order else rows
+def number_rows(rows: DataFrame, name: str, start: int = 0) -> Numbered:
+    """Number the rows from `start` without gaps. Sorted rows are numbered in their order."""
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    sliced = checkpoint(arranged.withColumns({_SLICE: F.spark_partition_id(), _POSITION: position}))
+    sliced = stage(rows.withColumns({_SLICE: F.spark_partition_id(), _POSITION: position}))
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
-    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
-    offset = F.get(F.expr(f"array({', '.join(f'{value}L' for value in offsets)})"), _SLICE)
-    return Numbered(sliced.select(*rows.columns, (offset + F.col(_POSITION)).alias(name)), sum(sizes.values()))
+    number = _total_before_slice(sizes) + F.col(_POSITION) + start
+    return Numbered(sliced.select(*rows.columns, number.alias(name)), sum(sizes.values()))
 
 
-def with_running_totals(
-    rows: DataFrame, order: Sequence[Column | str], group: Sequence[str] = (), **amounts: Column
-) -> DataFrame:
-    """Add the sum of each named amount over the rows of the same group up to and including each row.
+def with_running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
+    """Add the sum of each named whole amount over the rows up to and including each row.
 
-    `order` must tell the rows of a group apart. A large group is spread over as many slices as it needs.
+    `order` must tell all rows apart.
     """
-    arranged = rows.withColumns(amounts).repartitionByRange(*group, *order)
-    sliced = checkpoint(arranged.withColumn(_SLICE, F.struct(*group, F.spark_partition_id().alias("index"))))
-    slice_totals = sliced.groupBy(_SLICE).agg(*(F.sum(name).alias(name) for name in amounts))
-    by_slice = Window.partitionBy(*(f"{_SLICE}.{key}" for key in group)).orderBy(f"{_SLICE}.index")
-    offsets = slice_totals.select(
-        _SLICE, F.struct(*((F.sum(name).over(by_slice) - F.col(name)).alias(name) for name in amounts)).alias("_before")
-    )
+    sliced = stage(rows.withColumns(amounts).repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+    slices = sliced.groupBy(_SLICE).agg(*(F.sum(name).alias(name) for name in amounts)).collect()
     within = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {name: F.sum(name).over(within) + F.col(f"_before.{name}") for name in amounts}
-    return sliced.join(offsets, _SLICE).withColumns(totals).drop(_SLICE, "_before")
+    before = {name: _total_before_slice({row[_SLICE]: row[name] for row in slices}) for name in amounts}
+    return sliced.withColumns({name: before[name] + F.sum(name).over(within) for name in amounts}).drop(_SLICE)
+
+
+def split_in_order(rows: DataFrame, key: str, head_size: Callable[[int], int]) -> tuple[DataFrame, DataFrame]:
+    """Of n rows, exactly the first `head_size(n)` by a unique numeric key, and the rest. Only the key is sorted."""
+    keys, total = number_rows(rows.select(key).orderBy(key), "place", start=1)
+    last = keys.where(F.col("place") == head_size(total)).agg(F.max(key)).first()[0]
+    in_head = F.lit(False) if last is None else F.col(key) <= last
+    return rows.where(in_head), rows.where(~in_head)
+
+
+def _total_before_slice(totals: Mapping[int, int]) -> Column:
+    offsets = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
+    return F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), F.col(_SLICE))

@@ -1,16 +1,18 @@
 """Joins and group totals for keys that may hold a large share of all rows."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparklane.operators.sizing import will_broadcast
 from sparklane.session import shuffle_partitions
 
 SALT = "_salt"
-HOT_SHARE = 0.01
-GROUP_SALTS = 1024
+GROUP_SALTS = 4096
 
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 _SALTS_PER_PARTITION = 4
@@ -18,64 +20,95 @@ _DETECTION_SAMPLE = 0.05
 
 
 @dataclass(frozen=True)
-class HotKeys:
-    """The few values of a join key whose rows must be spread over many tasks.
+class JoinKey:
+    """The columns of a join, and the few values of them whose rows must be spread over many tasks.
 
-    Rows with such a value get a salt, and the matching lookup row is copied once for each salt. The values only
-    decide where work is done: the result of a join is the same whichever are listed.
+    Rows with such a value get a salt, and the matching lookup row is copied once for each salt. `hot` lists the
+    values' hashes by their number of salts. It only decides where work is done: a join gives the same rows
+    whichever values are listed.
     """
 
-    values: Sequence = ()
+    columns: Sequence[str]
+    hot: Mapping[int, Sequence[int]] | None = None
 
-    def __bool__(self) -> bool:
-        return bool(self.values)
-
-    def join_columns(self, key: str) -> list[str]:
+    @property
+    def salted_columns(self) -> list[str]:
         """The columns on which salted rows meet their lookup row."""
-        return [key, SALT] if self else [key]
+        return [*self.columns, SALT] if self.hot else list(self.columns)
 
-    def salt(self, rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+    def salt(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Prepare the large side. The salt comes from `spread_by`, so a retried task gives the same one."""
-        if not self:
-            return rows
-        salt = F.pmod(F.hash(spread_by), F.lit(self._salt_count(rows)))
-        return rows.withColumn(SALT, F.when(F.col(key).isin(*self.values), salt).otherwise(0))
+        return rows.withColumn(SALT, F.pmod(F.hash(spread_by), self._salt_count())) if self.hot else rows
+
+    def join_salted(self, salted: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join of rows from `salt` with a table that has one row per key."""
+        if not self.hot:
+            return salted.join(table, self.salted_columns, how)
+        copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
+        return salted.join(copies, self.salted_columns, how).drop(SALT)
 
-    def replicate(self, lookup: DataFrame, key: str) -> DataFrame:
-        """Prepare the side that has one row per key."""
-        if not self:
-            return lookup
-        last_salt = F.when(F.col(key).isin(*self.values), self._salt_count(lookup) - 1).otherwise(0)
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    def join(self, rows: DataFrame, table: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """Salt `rows` and join them with `table`."""
+        return self.join_salted(self.salt(rows, spread_by), table, how)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-        """An inner or left join of `rows` with `lookup` on `key`."""
-        salted = self.salt(rows, key, spread_by)
-        joined = salted.join(self.replicate(lookup, key), self.join_columns(key), how)
-        return joined.drop(SALT) if self else joined
+    def _salt_count(self) -> Column:
+        value = f"xxhash64({', '.join(self.columns)})"
+        cases = (f"WHEN {value} IN ({'L, '.join(map(str, hot))}L) THEN {count}" for count, hot in self.hot.items())
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
-    @staticmethod
-    def _salt_count(rows: DataFrame) -> int:
-        return _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
+def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[JoinKey]:
+    """Find, in one pass, the values of each key that would fill more than half a shuffle partition by themselves.
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, HotKeys]:
-    """For each key column, the values that seem to hold 1% of the rows or more: at most 100, found in one pass."""
-    frequent = rows.select(*keys).sample(_DETECTION_SAMPLE, seed=0).freqItems(list(keys), HOT_SHARE).first()
-    return {key: HotKeys([value for value in found if value is not None]) for key, found in zip(keys, frequent)}
+    A key therefore has at most twice as many hot values as there are partitions. Each gets salts by its share.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    if partitions == 1 or not keys:
+        return [JoinKey(key) for key in keys]
+    values = F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))).alias("key_no", "value")
+    counts = rows.sample(_DETECTION_SAMPLE, seed=0).select(values).groupBy("key_no", "value").count()
+    partition_rows = counts.agg(F.sum("count") / (len(keys) * partitions)).scalar()
+    loads = counts.select("key_no", "value", (F.col("count") / partition_rows).alias("partitions_filled"))
+    hot = [defaultdict(list) for _ in keys]
+    for key_no, value, filled in sorted(loads.where("partitions_filled > 0.5").collect()):
+        hot[key_no][2 ** math.ceil(math.log2(filled * _SALTS_PER_PARTITION))].append(value)
+    return [JoinKey(key, dict(found)) for key, found in zip(keys, hot)]
+
+
+def look_up(rows: DataFrame, *tables: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join `rows` with each table on the columns that they share. A table has one row per key.
+
+    Spark broadcasts the tables that are within its limit; for the others, hot keys are found and salted.
+    """
+    keys = [tuple(name for name in table.columns if name in rows.columns) for table in tables]
+    shuffled = [key for key, table in zip(keys, tables) if not will_broadcast(table)]
+    found = dict(zip(shuffled, find_hot_keys(rows, *shuffled)))
+    for key, table in zip(keys, tables):
+        rows = found.get(key, JoinKey(key)).join(rows, table, spread_by, how)
+    return rows
 
 
 def with_group_total(
-    rows: DataFrame, name: str, total: Callable[[Column], Column], value: Column, group: str, spread_by: str
+    rows: DataFrame,
+    name: str,
+    total: Callable[[Column], Column],
+    value: Column,
+    group: str,
+    spread_by: str,
+    salts: int = GROUP_SALTS,
 ) -> DataFrame:
     """Give every row the `total` (`F.sum`, `F.min` or `F.max`) of `value` over its group.
 
     A window would put each group into one task. Here only a group's subtotals meet, at most one per salt.
+    A caller who knows that all rows together fit one task may ask for a single salt, which is that window.
     """
-    salted = rows.withColumn(SALT, F.pmod(F.hash(spread_by), F.lit(GROUP_SALTS)))
+    whole_group = Window.partitionBy(group)
+    if salts == 1:
+        return rows.withColumn(name, total(value).over(whole_group))
+    salted = rows.withColumn(SALT, F.pmod(F.hash(spread_by), F.lit(salts)))
     subtotals = salted.groupBy(group, SALT).agg(total(value).alias(name))
-    totals = subtotals.withColumn(name, total(F.col(name)).over(Window.partitionBy(group)))
-    return salted.join(totals, [group, SALT]).drop(SALT)
+    totals = subtotals.withColumn(name, total(F.col(name)).over(whole_group))
+    return salted.join(totals, [group, SALT]).select(*rows.columns, name)
 
 
 def with_group_size(rows: DataFrame, name: str, group: str, spread_by: str) -> DataFrame:

@@ -4,6 +4,9 @@ A line reads `ip - - [yyyy-MM-dd HH:mm:ss] "GET /path HTTP/1.1" status bytes "re
 A field that a line lacks is null, and the line still counts wherever that field isn't needed.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from sparklane.functions import urls
 from sparklane.functions.text import cut, piece
 from sparklane.functions.times import TIME_PATTERN
 from sparklane.operators.columns import compute_once
+from sparklane.operators.sizing import broadcast_if_small
 
 # Device classes, by the text that marks them in an agent. The first match wins.
 MOBILE_DEVICES = ("Android", "iPhone")
@@ -27,8 +31,8 @@ def client_ip() -> Column:
 
 def log_time() -> Column:
     """The time within the first square brackets of `line`, or null if that isn't a real time."""
-    text = F.regexp_extract(F.substring_index("line", "]", 2), rf"^[^\[]*+\[({TIME_PATTERN})\]", 1)
-    return text.try_cast("timestamp_ntz")
+    bracketed = F.substring("line", F.instr("line", "["), len("[yyyy-MM-dd HH:mm:ss]"))
+    return F.regexp_extract(bracketed, rf"\[({TIME_PATTERN})\]", 1).try_cast("timestamp_ntz")
 
 
 def device_class(agent: Column) -> Column:
@@ -43,7 +47,7 @@ def is_mobile() -> Column:
 
 
 def parse_lines(log: DataFrame) -> DataFrame:
-    """Add `ip`, `logged_at`, `path`, `referrer`, `agent`, `device` and `well_formed`. Nothing is trimmed or decoded."""
+    """Add `ip`, `logged_at`, `path`, `referrer`, `agent`, `device` and `well_formed`, untrimmed and undecoded."""
     views = compute_once(log, quoted=cut("line", '"'), logged_at=log_time())
     path = piece(F.get("quoted", _REQUEST), " ", 1)
     agent = F.get("quoted", _AGENT)
@@ -70,7 +74,7 @@ def with_search(views: DataFrame, engines: DataFrame) -> DataFrame:
     `engines` has one row per `host`, with the `param` that holds the keyword. A search without one has an empty
     keyword.
     """
-    known = engines.select(F.col("host").alias("engine"), "param")
+    known = broadcast_if_small(engines.select(F.col("host").alias("engine"), "param"))
     matched = views.join(known, urls.host("referrer") == F.col("engine"), "left")
     keyword = F.when(F.isnotnull("engine"), urls.parameter_value("referrer", "param"))
     return matched.withColumn("keyword", keyword).drop("param")
@@ -81,6 +85,11 @@ def search_referrals(views: DataFrame, engines: DataFrame) -> DataFrame:
     return with_search(views, engines).where(F.isnotnull("engine"))
 
 
+def logged_on(log: DataFrame, dates: Collection[date]) -> DataFrame:
+    """The lines logged on those dates. A backfill uses it so that a day's stray late lines don't replace that day."""
+    return log.where(F.to_date(log_time()).isin(*dates))
+
+
 def distinct_lines(log: DataFrame) -> DataFrame:
     """One row for each line that the shipper sent, however often it was sent."""
     return log.dropDuplicates(["line_id", "line"])

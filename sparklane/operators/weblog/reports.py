@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sparklane.functions import urls
 from sparklane.functions.ipv4 import address_to_number
-from sparklane.functions.text import ascii_lower
+from sparklane.functions.text import UNKNOWN, ascii_lower
 from sparklane.operators.columns import compute_once
 from sparklane.operators.subtotals import cube_with_distinct_counts
 from sparklane.operators.weblog.parsing import is_mobile, search_referrals, with_search
@@ -55,7 +55,7 @@ def views_by_host_group(views: DataFrame, hosts: DataFrame) -> DataFrame:
     # Invalid addresses get scattered negative keys, which match nothing and don't pile up in one task.
     key = F.coalesce("number", F.xxhash64("ip").bitwiseOR(F.lit(-(2**63))))
     located = numbered.join(hosts, key == F.col("vertex_id"), "left")
-    group = F.when(F.isnull("number"), "(invalid)").otherwise(F.coalesce("community_address", F.lit("(unknown)")))
+    group = F.when(F.isnull("number"), "(invalid)").otherwise(F.coalesce("community_address", F.lit(UNKNOWN)))
     return located.groupBy(group.alias("host_group")).agg(
         F.sum("pv").alias("pv"), F.count("*").alias("visitors"), F.sum("mobile_pv").alias("mobile_pv")
     )

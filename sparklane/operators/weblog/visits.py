@@ -66,7 +66,7 @@ def page_transitions(views: DataFrame) -> DataFrame:
     busy address over many tasks, where `lag` would give it one.
     """
     steps = views.where("well_formed").select("ip", *_VIEW_ORDER, page_of("path").alias("page"))
-    numbered = number_rows(steps, "step", order=["ip", *_VIEW_ORDER]).rows
+    numbered = number_rows(steps.orderBy("ip", *_VIEW_ORDER).select("ip", "logged_at", "page"), "step").rows
     departures = numbered.selectExpr("ip", "step + 1 AS step", "logged_at AS left_at", "page AS src")
     arrivals = numbered.selectExpr("ip", "step", "logged_at", "page AS dst")
     same_visit = F.col("logged_at") <= add_seconds(F.col("left_at"), VISIT_GAP_SECONDS)

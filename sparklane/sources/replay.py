@@ -5,24 +5,18 @@ Rows are written unchanged to the shared folder, in the form in which they first
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparklane.operators.sizing import spread
 from sparklane.sources.folders import WatchedFolder
-from sparklane.sources.text_files import write_json_lines, write_lines, write_tab_separated
+from sparklane.sources.text_files import write_json_lines, write_tab_separated
 from sparklane.storage.files import list_names
 from sparklane.storage.workspace import scratch_path
 
 REPLAY_BATCHES = 2
 
 
-def as_text_files(lines: DataFrame) -> str:
-    """Write the `line` column as text files and return their folder."""
-    path = scratch_path(lines.sparkSession, "text")
-    write_lines(lines, "line", path)
-    return path
-
-
 def as_tab_separated_files(rows: DataFrame) -> str:
     """Write the rows as tab-separated files and return their folder."""
     path = scratch_path(rows.sparkSession, "tsv")
@@ -37,25 +31,27 @@ def as_json_files(rows: DataFrame) -> str:
     return path
 
 
-def as_watched_folder(rows: DataFrame, file_format: str = "parquet", batches: int = REPLAY_BATCHES) -> WatchedFolder:
-    """Land the rows in a folder that a stream reads in about that many batches. Text files hold the `line` column."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "landing")
-    if rows.rdd.getNumPartitions() < batches:
-        rows = rows.repartition(max(batches, spark.sparkContext.defaultParallelism))
-    if file_format == "text":
-        write_lines(rows, "line", path)
-    else:
-        rows.write.format(file_format).save(path)
-    return WatchedFolder(path, file_format, math.ceil(len(list_names(spark, path)) / batches))
-
-
-def as_loads(rows: DataFrame, order_by: str, count: int = REPLAY_BATCHES) -> list[DataFrame]:
-    """Cut the rows into consecutive loads of about equal size, by a numeric column without nulls."""
+def as_loads(rows: DataFrame, order: Column, count: int = REPLAY_BATCHES) -> list[DataFrame]:
+    """Cut the rows into at most `count` consecutive loads of about equal size, by a number that is never null."""
     shares = [index / count for index in range(1, count + 1)]
-    cuts = sorted(set((rows.agg(F.percentile_approx(order_by, shares)).first()[0] or [])[:-1]))
+    cuts = sorted(set((rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or [])[:-1]))
     loads = []
     for last in cuts:
-        loads.append(rows.where(F.col(order_by) <= last))
-        rows = rows.where(F.col(order_by) > last)
+        loads.append(rows.where(order <= last))
+        rows = rows.where(order > last)
     return [*loads, rows]
+
+
+def as_watched_folder(
+    rows: DataFrame, order: Column, file_format: str = "parquet", batches: int = REPLAY_BATCHES
+) -> WatchedFolder:
+    """Land the rows, load after load, in a folder that a stream reads in about that many batches.
+
+    Text files hold the `line` column.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "landing")
+    columns = ["line"] if file_format == "text" else rows.columns
+    for load in as_loads(rows, order, batches):
+        spread(load, rows.columns[0]).select(columns).write.mode("append").format(file_format).save(path)
+    return WatchedFolder(path, file_format, math.ceil(len(list_names(spark, path)) / batches))

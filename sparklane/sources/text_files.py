@@ -35,7 +35,7 @@ def read_numbered_lines(spark: SparkSession, path: str, prenumbered: bool = Fals
     tagged = spark.read.text(path, lineSep=LINE_FEED).select(
         split.alias("split"), F.monotonically_increasing_id().alias("position"), F.col("value").alias("line")
     )
-    lines = stage(tagged, "lines")
+    lines = stage(tagged)
     splits = lines.groupBy("split").agg(F.count("*").alias("size"), F.max("position").alias("last_position"))
     shift = F.sum("size").over(Window.orderBy("split")) - F.col("last_position")
     shifted = lines.join(splits.select("split", shift.alias("shift")), "split", "left")

@@ -20,6 +20,11 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Bring equal values together so that a split table gets few files. Spark splits a large value over tasks."""
+    return rows.hint("rebalance", column)
+
+
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Add a stream batch to a table split by `batch_id`. Writing the batch again replaces it."""
     return write_table(rows, f"{path}/batch_id={batch_id}")

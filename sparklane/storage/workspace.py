@@ -4,7 +4,11 @@ Everything here goes to the shared folder that the cluster names in `spark.check
 """
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
+from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,6 +16,8 @@ from sparklane.storage.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -30,43 +36,47 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return OwnFolder(spark, shared_folder(spark), label).path
+    scope = _scope.get()
+    return OwnFolder(spark, scope.path if scope else shared_folder(spark), label).path
+
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block has staged when it ends. DataFrames built on that can't be used afterwards."""
+    folder = OwnFolder(spark, shared_folder(spark), "sparklane")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
-def checkpoint(rows: DataFrame, eager: bool = True) -> DataFrame:
-    """Compute `rows` once and cut their lineage, keeping their partitions and order."""
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and cut their lineage, keeping their partitions."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint(eager)
+    return rows.checkpoint()
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table.
 
-    Unlike a checkpoint, the table is compressed, can be read column by column and tells Spark its true size.
+    Unlike a checkpoint, the table can be read column by column and tells Spark its true size.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession, label))
-
-
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    path = scratch_path(rows.sparkSession, "stage")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-class LoopState:
-    """The state of a loop, staged once per turn. Only the last two turns take up space."""
-
-    def __init__(self, label: str):
-        self._label = label
-        self._folders: list[OwnFolder] = []
+def measured(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, **measures: Column
+) -> tuple[DataFrame, SimpleNamespace]:
+    """Store `rows`, say by `stage` or `checkpoint`, and take the named aggregates while they are written.
 
-    def advance(self, rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict]:
-        """Stage the next state. The aggregates in `measures` are taken while it is written."""
-        spark = rows.sparkSession
-        observation = Observation()
-        self._folders.append(OwnFolder(spark, shared_folder(spark), self._label))
-        staged = _write_and_read(rows.observe(observation, *measures), self._folders[-1].path)
-        if len(self._folders) > 2:
-            self._folders.pop(0).remove()
-        return staged, observation.get
+    They are taken in the job's last stage, where Spark counts a task once however often it was tried.
+    """
+    observation = Observation()
+    stored = store(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return stored, SimpleNamespace(**observation.get)
