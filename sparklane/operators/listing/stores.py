@@ -56,7 +56,7 @@ def top_stores(items: DataFrame, count: int = TOP_STORES) -> DataFrame:
     stores = latest_per_group(seen, ["store_id"], SIGHTING_ORDER, details).drop(*SIGHTING_ORDER)
     ranges = seen.groupBy(*category, "store_id").agg(F.count_distinct("goods_id").alias("goods_count"))
     sizes = seen.groupBy(*category).agg(F.count_distinct("goods_id").alias("category_goods"))
-    named = look_up(ranges.withColumn("category", F.struct(*category)), stores, spread_by="category")
+    named = look_up(ranges, stores, spread_by=F.struct(*category))
     ranked = top_per_group(named, category, [F.desc("goods_count"), F.desc("seller_credit"), "store_id"], count)
     share = (F.col("goods_count") / F.col("category_goods")).alias("share")
     return ranked.join(sizes, category).select(*category, "place", "store_id", *details, "goods_count", share)

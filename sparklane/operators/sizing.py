@@ -11,6 +11,7 @@ from sparklane.session import session_settings
 SMALL_TABLE_BYTES = 1 << 20
 MIN_TASK_ROWS = 20_000
 MAX_TASK_ROWS = 2_000_000
+MAX_GROUP_ROWS = 200_000
 
 # Below this many stored bytes per core, files have too few row groups to give every core a split.
 _SPLITTABLE_BYTES_PER_CORE = 16 << 20

@@ -36,7 +36,7 @@ class JoinKey:
         """The columns on which salted rows meet their lookup row."""
         return [*self.columns, SALT] if self.hot else list(self.columns)
 
-    def salt(self, rows: DataFrame, spread_by: str) -> DataFrame:
+    def salt(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
         """Prepare the large side. The salt comes from `spread_by`, so a retried task gives the same one."""
         return rows.withColumn(SALT, F.pmod(F.hash(spread_by), self._salt_count())) if self.hot else rows
 
@@ -47,7 +47,7 @@ class JoinKey:
         copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
         return salted.join(copies, self.salted_columns, how).drop(SALT)
 
-    def join(self, rows: DataFrame, table: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, table: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
         """Salt `rows` and join them with `table`."""
         return self.join_salted(self.salt(rows, spread_by), table, how)
 
@@ -75,7 +75,7 @@ def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[JoinKey]:
     return [JoinKey(key, dict(found)) for key, found in zip(keys, hot)]
 
 
-def look_up(rows: DataFrame, *tables: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+def look_up(rows: DataFrame, *tables: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
     """Join `rows` with each table on the columns that they share. A table has one row per key.
 
     Spark broadcasts the tables that are within its limit; for the others, hot keys are found and salted.

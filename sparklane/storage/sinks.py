@@ -1,6 +1,11 @@
 """Writing result tables."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from collections.abc import Iterable
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -9,6 +14,12 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_summary(spark: SparkSession, figures: Iterable[dict], schema: str, path: str) -> DataFrame:
+    """Write a few rows of a job's own figures as a table of one file, and return that table."""
+    rows = pa.Table.from_pylist(list(figures), to_arrow_schema(StructType.fromDDL(schema)))
+    return write_table(spark.createDataFrame(rows).coalesce(1), path)
+
+
 def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     """A writer that replaces the values of `column` found in `rows` and leaves a table's other partitions."""
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column)

@@ -7,7 +7,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, partial
 from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,8 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    scope = _scope.get()
-    return OwnFolder(spark, scope.path if scope else shared_folder(spark), label).path
+    return _scratch_folder(spark, label).path
 
 
 @contextmanager
@@ -65,9 +64,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table can be read column by column and tells Spark its true size.
     """
-    path = scratch_path(rows.sparkSession, "stage")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "stage"))
 
 
 def measured(
@@ -80,3 +77,28 @@ def measured(
     observation = Observation()
     stored = store(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
     return stored, SimpleNamespace(**observation.get)
+
+
+class LoopState:
+    """The state of a loop, staged once per turn. Only the last two turns take up space."""
+
+    def __init__(self) -> None:
+        self._folders: list[OwnFolder] = []
+
+    def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, SimpleNamespace]:
+        """Stage the next state, as `measured` does."""
+        self._folders.append(_scratch_folder(rows.sparkSession, "turn"))
+        result = measured(partial(_write_and_read, path=self._folders[-1].path), rows, **measures)
+        if len(self._folders) > 2:
+            self._folders.pop(0).remove()
+        return result
+
+
+def _scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    scope = _scope.get()
+    return OwnFolder(spark, scope.path if scope else shared_folder(spark), label)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
