@@ -1,14 +1,11 @@
 """Counting within and between token lists."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def occurrences(tokens: Column | str, token: Column) -> Column:
-    """How often `token` is in the list."""
-    return F.size(tokens) - F.size(F.array_remove(tokens, token))
-
-
 def matching_pairs(left: Column | str, right: Column | str) -> Column:
     """The number of pairs of equal tokens, one from each list: a,a,b against a,b,b gives 4.
 
@@ -17,5 +14,33 @@ def matching_pairs(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(
         F.array_intersect(left, right),
         F.lit(0).cast("bigint"),
-        lambda pairs, token: pairs + occurrences(left, token).cast("bigint") * occurrences(right, token),
+        lambda pairs, token: pairs + _occurrences(left, token).cast("bigint") * _occurrences(right, token),
     )
+
+
+def token_counts(tokens: Column | str) -> Column:
+    """Each distinct token as a `term` with the `amount` of its occurrences: the runs of the sorted list."""
+
+    def runs(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda token, at: F.when(~token.eqNullSafe(F.get(ordered, at + 1)), at + 1))
+
+        def between(found: Column) -> Column:
+            return F.transform(
+                found,
+                lambda end, run: F.struct(
+                    F.get(ordered, end - 1).alias("term"), (end - F.zeroifnull(F.get(found, run - 1))).alias("amount")
+                ),
+            )
+
+        return _with_value(F.array_compact(ends), between)
+
+    return _with_value(F.sort_array(tokens), runs)
+
+
+def _occurrences(tokens: Column | str, token: Column) -> Column:
+    return F.size(tokens) - F.size(F.array_remove(tokens, token))
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` evaluated once rather than for every element that `use` visits."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -17,10 +17,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep=LINE_FEED).select(F.col("value").alias("line"))
 
 
-def read_keyed_lines(spark: SparkSession, path: str, key: str, rest: str) -> DataFrame:
-    """Read lines made of a number, a tab and any text. `key` is null where a line starts with no number."""
+def split_key(lines: DataFrame, key: str, rest: str) -> DataFrame:
+    """Cut lines made of a number, a tab and any text. `key` is null where a line starts with no number."""
     number = F.substring_index("line", "\t", 1).try_cast("bigint")
-    return read_lines(spark, path).select(number.alias(key), after_first("line", "\t").alias(rest))
+    return lines.select(number.alias(key), after_first("line", "\t").alias(rest))
 
 
 def read_numbered_lines(spark: SparkSession, path: str, prenumbered: bool = False) -> DataFrame:
@@ -30,7 +30,7 @@ def read_numbered_lines(spark: SparkSession, path: str, prenumbered: bool = Fals
     Otherwise files are read in parallel splits, and each split's lines are shifted by the sizes of those before it.
     """
     if prenumbered:
-        return read_keyed_lines(spark, path, "line_no", "line")
+        return split_key(read_lines(spark, path), "line_no", "line")
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
     tagged = spark.read.text(path, lineSep=LINE_FEED).select(
         split.alias("split"), F.monotonically_increasing_id().alias("position"), F.col("value").alias("line")
