@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparklane.operators.graph.levels import Graph
-from sparklane.operators.graph.neighbourhood import out_links, with_community_total
+from sparklane.operators.graph.neighbourhood import Neighbourhood, with_community_total
 from sparklane.operators.sizing import fixed_partitions, task_count
 from sparklane.storage.workspace import LoopState, stage
 
@@ -95,7 +95,7 @@ class _Level:
         vertices = graph.vertices.selectExpr("*", "node_weight + internal_weight AS k", "out_weight > 0 AS sender")
         self.start = initial_state(vertices).withColumn("moves", F.lit(0))
         self._graph = graph
-        self._links = out_links(graph.edges, vertices.select(*_FIXED))
+        self._links = Neighbourhood(graph.edges, vertices.select(*_FIXED))
 
     def cycle(self, state: DataFrame, direction: str) -> DataFrame:
         """Move each vertex whose best community lies in that direction from its own, and renew the totals."""

@@ -6,35 +6,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparklane.operators import sizing
-from sparklane.operators.skew import find_hot_keys, look_up, with_group_total
+from sparklane.operators.skew import JoinKey, find_hot_keys, with_group_total
 from sparklane.storage.workspace import checkpoint
 
 
-class Neighbourhood:
-    """Unchanging links, each pointing at a vertex `dst`, partitioned once for many joins with the vertices' state.
+class Links:
+    """Unchanging rows that each point at a vertex `dst`, partitioned once for many joins with the vertices' state.
 
-    The links to a hub are spread over several partitions by `spread_by`. Use it within `fixed_partitions`.
+    The links to a hub are spread over several partitions by `spread_by`. Use them within `fixed_partitions`.
     """
 
-    def __init__(self, links: DataFrame, spread_by: str):
-        (self._by_target,) = find_hot_keys(links, ["dst"])
-        salted = self._by_target.salt(links, spread_by)
-        self._links = checkpoint(salted.repartition(*self._by_target.salted_columns))
+    def __init__(self, rows: DataFrame, by_target: JoinKey, spread_by: str):
+        self._by_target = by_target
+        self._rows = checkpoint(by_target.salt(rows, spread_by).repartition(*by_target.salted_columns))
 
     def meet(self, state: DataFrame) -> DataFrame:
         """Every link with the state of its `dst`. Only the state is shuffled."""
-        return self._by_target.join_salted(self._links, state.hint("shuffle_hash"))
+        return self._by_target.join_salted(self._rows, state.hint("shuffle_hash"))
 
 
-def out_links(edges: DataFrame, vertices: DataFrame) -> Neighbourhood:
-    """The edges as links that carry their source's columns of `vertices`, the first being `vertex_id`.
+class Neighbourhood:
+    """A graph's edges as `Links` that carry their source's `vertex_id` and its other columns of `vertices`.
 
     Every vertex also gets an `own` link to itself, of weight 0. Through it the vertex learns its own state in the
     same join as its neighbours', so that a turn needs no second join on the source.
     """
-    outgoing = edges.selectExpr("src AS vertex_id", "dst", "weight", "false AS own")
-    own = vertices.selectExpr("*", "vertex_id AS dst", "0L AS weight", "true AS own")
-    return Neighbourhood(look_up(outgoing, vertices, spread_by="dst").unionByName(own), spread_by="vertex_id")
+
+    def __init__(self, edges: DataFrame, vertices: DataFrame):
+        outgoing = edges.selectExpr("src AS vertex_id", "dst", "weight", "false AS own")
+        own = vertices.selectExpr("*", "vertex_id AS dst", "0L AS weight", "true AS own")
+        self._by_source, by_target = find_hot_keys(outgoing, ["vertex_id"], ["dst"])
+        self._links = Links(self._by_source.join(outgoing, vertices, "dst").unionByName(own), by_target, "vertex_id")
+
+    def meet(self, state: DataFrame) -> DataFrame:
+        """Every link with the state of its `dst`, ready to be aggregated by `vertex_id` in one or more steps.
+
+        One shuffle serves all those steps, unless a vertex has too many links for that. Then each step combines
+        what it can before a shuffle of its own.
+        """
+        met = self._links.meet(state)
+        return met if self._by_source.hot else met.repartition("vertex_id")
 
 
 def with_community_total(state: DataFrame, name: str, value: Column, vertex_count: int) -> DataFrame:

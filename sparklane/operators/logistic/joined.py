@@ -1,0 +1,79 @@
+"""The log loss for more weights than one machine should hold."""
+
+from collections.abc import Callable, Iterator
+from functools import reduce
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparklane.operators.skew import find_hot_keys
+from sparklane.storage.workspace import TransientTables, measured, stage
+
+Batches = Iterator[pa.RecordBatch]
+
+
+class JoinedLoss:
+    """A `Loss` whose vectors are staged tables of `feature_id` and `value`, joined to the examples' features.
+
+    A table is removed once the optimiser has let go of its vector.
+    """
+
+    def __init__(self, examples: DataFrame, feature_count: int, example_count: int):
+        self._examples = stage(examples.withColumn("example_no", F.monotonically_increasing_id()))
+        self._feature_count = feature_count
+        self._example_count = example_count
+        self._tables = TransientTables()
+        (self._by_feature,) = find_hot_keys(_entries(self._examples), ["feature_id"])
+
+    def zeros(self) -> DataFrame:
+        return self._examples.sparkSession.range(self._feature_count + 1).selectExpr("id AS feature_id", "0D AS value")
+
+    def evaluate(self, weights: DataFrame) -> tuple[float, DataFrame]:
+        weighted = self._by_feature.join(_entries(self._examples), weights.where("value <> 0"), "example_no")
+        sums = weighted.groupBy("example_no").agg(F.expr("sum(amount * value) AS weighted"))
+        margins = self._examples.join(sums, "example_no", "left").selectExpr("*", "offset + zeroifnull(weighted) AS z")
+        scored = margins.selectExpr("*", "greatest(-z, 0) + log1p(exp(-abs(z))) AS if_positive")
+        loss = F.expr("zeroifnull(sum(positives * if_positive + negatives * (if_positive + z)))")
+        stored, figures = measured(self._tables.stage, scored, loss=loss)
+        part = f"((positives + negatives) * exp(-if_positive) - positives) * amount / {self._example_count}"
+        parts = self.zeros().union(_entries(stored).selectExpr("feature_id", part))
+        gradient = parts.groupBy("feature_id").agg(F.sum("value").alias("value"))
+        return figures.loss / self._example_count, self._tables.stage(gradient)
+
+    def map(self, function: Callable[..., np.ndarray], *vectors: DataFrame) -> DataFrame:
+        def apply(batches: Batches) -> Batches:
+            for batch in batches:
+                yield pa.record_batch({"feature_id": batch["feature_id"], "value": function(*_values(batch))})
+
+        return self._tables.stage(_side_by_side(vectors).mapInArrow(apply, "feature_id bigint, value double"))
+
+    def total(self, function: Callable[..., Any], *vectors: DataFrame) -> np.ndarray:
+        def apply(batches: Batches) -> Batches:
+            for batch in batches:
+                parts = np.ravel(function(*_values(batch)))
+                yield pa.record_batch({"place": np.arange(len(parts)), "part": parts})
+
+        sums = _side_by_side(vectors).mapInArrow(apply, "place bigint, part double").groupBy("place").sum("part")
+        return np.array([value for _, value in sorted(sums.collect())])
+
+    def attach(self, features: DataFrame, weights: DataFrame) -> DataFrame:
+        return stage(features.join(weights.withColumnRenamed("value", "weight"), "feature_id"))
+
+    def close(self) -> None:
+        self._tables.tidy()
+
+
+def _entries(examples: DataFrame) -> DataFrame:
+    return examples.select("*", F.inline(F.arrays_zip("feature_ids", "amounts")).alias("feature_id", "amount"))
+
+
+def _side_by_side(vectors: tuple[DataFrame, ...]) -> DataFrame:
+    named = (vector.withColumnRenamed("value", f"value_{place}") for place, vector in enumerate(vectors))
+    return reduce(lambda left, right: left.join(right, "feature_id"), named)
+
+
+def _values(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [column.to_numpy() for column in batch.columns[1:]]

@@ -50,4 +50,12 @@ def fixed_partitions(spark: SparkSession, count: int) -> AbstractContextManager[
     Adaptive execution is off meanwhile. It would hide how a checkpoint is partitioned, so that the loop's large,
     unchanging table would be shuffled again in every turn.
     """
-    return session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": count})
+    settings = {
+        "spark.sql.shuffle.partitions": count,
+        "spark.sql.adaptive.enabled": "false",
+        # A turn has no filters to infer, and looking for them is a large part of planning it.
+        "spark.sql.constraintPropagation.enabled": "false",
+        # The rows were counted, so Spark's far higher guess at a join's size shouldn't add shuffles.
+        "spark.sql.maxSinglePartitionBytes": 2**63 - 1,
+    }
+    return session_settings(spark, settings)

@@ -4,6 +4,7 @@ Everything here goes to the shared folder that the cluster names in `spark.check
 """
 
 import tempfile
+import weakref
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -94,6 +95,27 @@ class LoopState:
         return result
 
 
+class TransientTables:
+    """Staged tables that are removed once nothing refers to the very DataFrame that `stage` returned."""
+
+    def __init__(self) -> None:
+        self._users: dict[OwnFolder, weakref.ref] = {}
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Stage `rows`, and then remove the tables that have been let go of."""
+        folder = _scratch_folder(rows.sparkSession, "transient")
+        staged = _write_and_read(rows, folder.path)
+        self._users[folder] = weakref.ref(staged)
+        self.tidy()
+        return staged
+
+    def tidy(self) -> None:
+        """Remove the tables that have been let go of."""
+        for folder, user in list(self._users.items()):
+            if user() is None and self._users.pop(folder, None):
+                folder.remove()
+
+
 def _scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     scope = _scope.get()
     return OwnFolder(spark, scope.path if scope else shared_folder(spark), label)

@@ -1 +1,5 @@
 """Tests of sparklane."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from sparklane.session import create_session, session_settings
+from sparklane.sources.tables import SCHEMAS
+from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -15,7 +17,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": 4,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
     }
     session = create_session("sparklane-tests", "local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -34,6 +35,17 @@ def sample_dir(samples) -> str:
     return str(samples / os.environ.get("TEST_SAMPLE", "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+def data_dir(request) -> str:
+    """In turn the sample data, the test module's own odd rows, and tables without rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Treat every table as too large to broadcast, as on a cluster."""

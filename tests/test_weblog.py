@@ -88,16 +88,6 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), access_log=log_rows(), search_engines=ENGINES)
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), access_log=[], search_engines=ENGINES)
-
-
-@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 EXACT_QUERIES = {
     plans.parsed_lines: sql.PARSED_LINES,
     plans.search_referrals: sql.SEARCH_REFERRALS,
