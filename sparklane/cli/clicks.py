@@ -19,7 +19,8 @@ _DATA = argument("data", "the folder with the five lookup files and the log")
 _FILES = (_DATA, OUTPUT, argument("--log-file", "the log's name in that folder", default=DEFAULT_LOG_FILE), PRENUMBERED)
 _TIME = argument("--time", "the time that names the model's folder, if not now", type=datetime.fromisoformat)
 _MODEL = argument("model", "a saved model's folder")
-_STREAM = (_DATA, *STREAM, argument("--format", "the log's format", choices=("text", "json", "parquet"), default="text"))
+_FORMAT = argument("--format", "the log files' format", choices=("text", "json", "parquet"), default="text")
+_STREAM = (_DATA, *STREAM, _FORMAT)
 
 
 @commands.add(*_FILES)

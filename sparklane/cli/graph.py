@@ -46,7 +46,7 @@ def components(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add(
     *_LOAD,
-    argument("--min-progress", "the fall in moves that spares a pass a strike", type=int, default=StopRule.min_progress),
+    argument("--min-progress", "the fall in moves that avoids a strike", type=int, default=StopRule.min_progress),
     argument("--progress-counter", "the strikes that a level survives", type=int, default=StopRule.progress_counter),
 )
 def louvain(spark: SparkSession, args: Namespace) -> None:

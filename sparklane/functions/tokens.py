@@ -18,23 +18,25 @@ def matching_pairs(left: Column | str, right: Column | str) -> Column:
     )
 
 
-def token_counts(tokens: Column | str) -> Column:
-    """Each distinct token as a `term` with the `amount` of its occurrences: the runs of the sorted list."""
+def token_counts(tokens: Column) -> Column:
+    """Each distinct token as a `term` with the `amount` of its occurrences. Only a list with repeats is sorted."""
+    once_each = F.arrays_zip(tokens.alias("term"), F.array_repeat(F.lit(1), F.size(tokens)).alias("amount"))
+    no_repeats = F.size(F.array_distinct(tokens)) == F.size(tokens)
+    return F.when(no_repeats, once_each).otherwise(_with_value(F.sort_array(tokens), _runs))
 
-    def runs(ordered: Column) -> Column:
-        ends = F.transform(ordered, lambda token, at: F.when(~token.eqNullSafe(F.get(ordered, at + 1)), at + 1))
 
-        def between(found: Column) -> Column:
-            return F.transform(
-                found,
-                lambda end, run: F.struct(
-                    F.get(ordered, end - 1).alias("term"), (end - F.zeroifnull(F.get(found, run - 1))).alias("amount")
-                ),
-            )
+def _runs(ordered: Column) -> Column:
+    """The runs of equal tokens in a sorted list."""
 
-        return _with_value(F.array_compact(ends), between)
+    def up_to_each(ends: Column) -> Column:
+        def run(end: Column, run_no: Column) -> Column:
+            start = F.zeroifnull(F.get(ends, run_no - 1))
+            return F.struct(F.get(ordered, start).alias("term"), (end - start).alias("amount"))
 
-    return _with_value(F.sort_array(tokens), runs)
+        return F.transform(ends, run)
+
+    marks = F.transform(ordered, lambda token, at: F.when(~token.eqNullSafe(F.get(ordered, at + 1)), at + 1))
+    return _with_value(F.array_compact(marks), up_to_each)
 
 
 def _occurrences(tokens: Column | str, token: Column) -> Column:

@@ -48,7 +48,8 @@ def load_lookups(lookups: Lookups, output: str) -> Lookups:
 
 def write_dictionary(dictionary: Numbered, output: str) -> DataFrame:
     """Write a `feature_dictionary` as the table `dictionary`."""
-    return write_table(dictionary.rows.select(*FEATURE, "feature_id", "row_count", "occurrences"), f"{output}/dictionary")
+    table = dictionary.rows.select(*FEATURE, "feature_id", "row_count", "occurrences")
+    return write_table(table, f"{output}/dictionary")
 
 
 def extend_dictionary(data: AdData, output: str, load_no: int) -> DataFrame:

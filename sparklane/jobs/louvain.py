@@ -11,10 +11,12 @@ from sparklane.jobs.graph import load_edges
 from sparklane.operators.graph.edges import NUMERIC_IDS, EdgeFormat
 from sparklane.operators.graph.levels import Graph, compress, follow_levels
 from sparklane.operators.graph.louvain import Labelling, StopRule, local_phase
+from sparklane.operators.sizing import sized_for
 from sparklane.operators.skew import with_group_size
 from sparklane.session import run_together
 from sparklane.storage import files
 from sparklane.storage.sinks import write_summary, write_table
+from sparklane.storage.workspace import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -81,6 +83,12 @@ class SavedLevels:
         """Each original vertex's `community_path` through the levels, and the `community` at its end."""
         return follow_levels([self.vertices(level.level_no).select("vertex_id", "community") for level in self.levels])
 
+    def compress_last(self, partitions: int | None = None) -> Graph:
+        """The graph that has the last saved level's communities as its vertices."""
+        last = self.levels[-1]
+        with sized_for(self._spark, last.edge_count + last.vertex_count, partitions):
+            return compress(self.edges(last.level_no), self.vertices(last.level_no))
+
     def add(self, level: Level, vertices: DataFrame, edges: DataFrame) -> None:
         """Save the next level."""
         trace = [asdict(figures) for figures in (*self.levels, level)]
@@ -112,13 +120,13 @@ def detect_communities(
     _keep_settings(lines.sparkSession, output, asdict(edge_format) | asdict(stop_rule))
     saved = SavedLevels(lines.sparkSession, output)
     while not saved.levels or saved.levels[-1].accepted:
-        if saved.levels:
-            last = saved.levels[-1].level_no
-            graph = compress(saved.edges(last), saved.vertices(last))
-        else:
-            graph = Graph.of(load_edges(lines, output, edge_format, partitions))
-        labelling = local_phase(graph, stop_rule, partitions)
-        saved.add(_next_level(saved.levels, graph, labelling), labelling.vertices, graph.edges)
+        with scratch_scope(lines.sparkSession):
+            if saved.levels:
+                graph = saved.compress_last(partitions)
+            else:
+                graph = Graph.of(load_edges(lines, output, edge_format, partitions))
+            labelling = local_phase(graph, stop_rule, partitions)
+            saved.add(_next_level(saved.levels, graph, labelling), labelling.vertices, graph.edges)
         logger.info("saved %s", saved.levels[-1])
         _call(on_level, saved)
     _call(on_finish, saved)

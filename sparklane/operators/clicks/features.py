@@ -13,10 +13,12 @@ from sparklane.functions.text import ALL
 from sparklane.functions.tokens import matching_pairs, token_counts
 from sparklane.operators.clicks.ad_log import click_rate, shown_and_clicked
 from sparklane.operators.ordering import Numbered, number_rows
+from sparklane.operators.sizing import will_broadcast
 from sparklane.operators.skew import look_up
 from sparklane.storage.workspace import measured, stage
 
 FEATURE = ("kind", "term", "ctx")
+LABELS = ("positives", "negatives")
 HITS = ("keyword_hits", "title_hits", "description_hits")
 
 # 2^14 registers: a standard error of 0.8% in at most 16 KB.
@@ -41,8 +43,8 @@ def feature_rows(joined: DataFrame) -> DataFrame:
         F.expr("bigint(IF(usable, click, 0)) AS positives"),
         F.expr("bigint(IF(usable, impression - click, 0)) AS negatives"),
         *(matching_pairs(hits.replace("hits", "list"), "query_list").alias(hits) for hits in HITS),
-        token_counts("query_list").alias("query_terms"),
-        token_counts("attr_list").alias("attr_terms"),
+        token_counts(F.col("query_list")).alias("query_terms"),
+        token_counts(F.col("attr_list")).alias("attr_terms"),
     )
 
 
@@ -72,13 +74,18 @@ def feature_dictionary(rows: DataFrame) -> Numbered:
     return number_rows(counted, "feature_id", start=1)
 
 
-def sparse_rows(rows: DataFrame, dictionary: DataFrame, *keep: str) -> DataFrame:
-    """Each row's `entries`: its features' `feature_id`, `amount` and any other columns of `dictionary`, sorted by id.
+def numbered_features(rows: DataFrame, dictionary: DataFrame, *keep: str) -> DataFrame:
+    """The `crossed_features` of each `row_id` that the dictionary has, with its columns in place of their names."""
+    return look_up(crossed_features(rows, "row_id", *keep), dictionary, spread_by="row_id").drop(*FEATURE)
 
-    Features that the dictionary lacks are left out, and so is a row that has no others.
-    """
-    details = [name for name in dictionary.columns if name not in (*FEATURE, "feature_id")]
-    numbered = look_up(crossed_features(rows, "row_id", *keep), dictionary, spread_by="row_id")
+
+def sparse_rows(rows: DataFrame, dictionary: DataFrame, *keep: str) -> DataFrame:
+    """Each row's `numbered_features` as a list of `entries`, sorted by `feature_id`."""
+    numbered = numbered_features(rows, dictionary, *keep)
+    if not will_broadcast(dictionary):
+        # The join has scattered each row's features, so that collecting them ahead of the shuffle would gain nothing.
+        numbered = numbered.repartition("row_id", *keep)
+    details = dictionary.drop(*FEATURE, "feature_id").columns
     entries = F.sort_array(F.collect_list(F.struct("feature_id", "amount", *details)))
     return numbered.groupBy("row_id", *keep).agg(entries.alias("entries"))
 

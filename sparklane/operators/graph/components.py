@@ -4,13 +4,12 @@ In each turn every vertex joins whichever of itself and its neighbours has the l
 vertices of a smaller graph. Any graph, even one long chain, is used up after a logarithmic number of turns.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparklane.operators.graph.edges import edge_ends, merge_directions
-from sparklane.operators.graph.levels import community_edges, follow_levels, label_edges
+from sparklane.operators.graph.edges import edge_ends
+from sparklane.operators.graph.levels import follow_levels, label_edges
+from sparklane.operators.sizing import sized_for
 from sparklane.operators.skew import look_up
 from sparklane.storage.workspace import LoopState, stage
 
@@ -18,17 +17,25 @@ from sparklane.storage.workspace import LoopState, stage
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each vertex's `component`, named by its smallest member, and the `component_size`. Direction plays no role."""
     loop, levels = LoopState(), []
-    remaining, _ = loop.advance(edges.selectExpr("src", "dst", "0 AS weight"), edge_count=F.count("*"))
-    for turn in count():
-        lowest = f"IF(xxhash64(src, {turn}) < xxhash64(dst, {turn}), src, dst)"
-        choice = F.expr(f"min_by({lowest}, xxhash64({lowest}, {turn})) AS community")
-        levels.append(stage(edge_ends(remaining).groupBy("vertex_id").agg(choice)))
-        between_groups = community_edges(label_edges(remaining, levels[-1])).where("src <> dst")
-        remaining, figures = loop.advance(merge_directions(between_groups), edge_count=F.count("*"))
-        if figures.edge_count == 0:
-            break
+    remaining, size = loop.advance(edges.select("src", "dst"), edge_count=F.count("*"))
+    while size.edge_count or not levels:
+        with sized_for(edges.sparkSession, size.edge_count):
+            levels.append(stage(_join_lowest(remaining, seed=len(levels))))
+            remaining, size = loop.advance(_between_groups(remaining, levels[-1]), edge_count=F.count("*"))
     labels = follow_levels(levels)
     components = labels.groupBy("community").agg(
         F.min("vertex_id").alias("component"), F.count("*").alias("component_size")
     )
     return look_up(labels, components, spread_by="vertex_id").select("vertex_id", "component", "component_size")
+
+
+def _join_lowest(edges: DataFrame, seed: int) -> DataFrame:
+    offered = edges.selectExpr("*", f"IF(xxhash64(src, '{seed}') < xxhash64(dst, '{seed}'), src, dst) AS lower_end")
+    choice = F.expr(f"min_by(lower_end, xxhash64(lower_end, '{seed}')) AS community")
+    return edge_ends(offered).groupBy("vertex_id").agg(choice)
+
+
+def _between_groups(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    ends = "src_community, dst_community"
+    pairs = label_edges(edges, labels).selectExpr(f"least({ends}) AS src", f"greatest({ends}) AS dst")
+    return pairs.where("src <> dst").distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparklane.operators.graph.edges import edge_ends, merge_directions
+from sparklane.operators.sizing import will_broadcast
 from sparklane.operators.skew import look_up
 from sparklane.storage.workspace import measured, stage
 
@@ -88,13 +89,18 @@ def compress(edges: DataFrame, vertices: DataFrame) -> Graph:
 def follow_levels(levels: Sequence[DataFrame]) -> DataFrame:
     """The rows of the first level's labels with their `community_path` through all levels and its end, `community`.
 
-    A community that a level doesn't list ends there. Levels are joined from the top down, the small ones first.
+    A community that a level doesn't list ends there. Levels too large to broadcast are first followed among
+    themselves, so that each is shuffled only once. The result is staged.
     """
-    above = levels[-1].withColumn("community_path", F.array("community"))
-    for labels in reversed(levels[:-1]):
-        onward = above.selectExpr("vertex_id AS community", "community AS end", "community_path AS onward_path")
-        joined = look_up(labels, onward, spread_by="vertex_id", how="left")
-        path = F.expr("concat(array(community), coalesce(onward_path, array()))")
-        followed = joined.withColumns({"community_path": path, "community": F.coalesce("end", "community")})
-        above = stage(followed.select(*labels.columns, "community_path"))
-    return above
+    followed, *above = (labels.withColumn("community_path", F.array("community")) for labels in levels)
+    if len(above) > 1 and not will_broadcast(above[0]):
+        above = [follow_levels(levels[1:])]
+    kept = levels[0].drop("community").columns
+    for labels in above:
+        onward = labels.selectExpr("vertex_id AS community", "community AS last", "community_path AS onward_path")
+        followed = look_up(followed, onward, spread_by="vertex_id", how="left").selectExpr(
+            *kept,
+            "coalesce(last, community) AS community",
+            "concat(community_path, coalesce(onward_path, array())) AS community_path",
+        )
+    return stage(followed)

@@ -9,7 +9,6 @@ the sum of k over its community's senders; any other vertex, a sink, keeps the o
 """
 
 import logging
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sparklane.operators.graph.levels import Graph
 from sparklane.operators.graph.neighbourhood import Neighbourhood, with_community_total
-from sparklane.operators.sizing import fixed_partitions, task_count
+from sparklane.operators.sizing import sized_for
 from sparklane.storage.workspace import LoopState, stage
 
 logger = logging.getLogger(__name__)
@@ -26,6 +25,10 @@ logger = logging.getLogger(__name__)
 MAX_PASSES = 50_000
 STATE_COLUMNS = ("vertex_id", "community", "sigma_tot", "internal_weight", "node_weight")
 
+# The two cycles, as the comparison that a new community id must pass against the old one.
+_DOWN, _UP = "<", ">"
+
+# The columns of a vertex that no cycle changes.
 _FIXED = ("vertex_id", "k", "internal_weight", "sender")
 
 
@@ -62,35 +65,32 @@ def initial_state(vertices: DataFrame) -> DataFrame:
 
 def first_pass(graph: Graph) -> DataFrame:
     """Every vertex's `community` and `sigma_tot` after `cycle_no` 1 and 2, and whether it `changed` in that cycle."""
-    with _sized_for(graph):
+    with sized_for(graph.edges.sparkSession, graph.edge_count + graph.vertex_count):
         level = _Level(graph)
-        down = stage(level.cycle(level.start, "<"))
-        up = stage(level.cycle(down.withColumn("moves", F.lit(0)), ">"))
+        down = stage(level.cycle(level.start, _DOWN))
+        up = stage(level.cycle(down.withColumn("moves", F.lit(0)), _UP))
     shown = ("vertex_id", "community", "sigma_tot", "moves > 0 AS changed")
     return down.selectExpr("1 AS cycle_no", *shown).union(up.selectExpr("2 AS cycle_no", *shown))
 
 
 def local_phase(graph: Graph, stop_rule: StopRule, partitions: int | None = None) -> Labelling:
     """Run passes, one Spark job each, until progress stalls."""
-    with _sized_for(graph, partitions):
+    with sized_for(graph.edges.sparkSession, graph.edge_count + graph.vertex_count, partitions):
         level = _Level(graph)
         loop, state, moves = LoopState(), level.start, []
         while not (moves and stop_rule.is_met(moves)):
-            after_pass = level.cycle(level.cycle(state.withColumn("moves", F.lit(0)), "<"), ">")
-            state, figures = loop.advance(after_pass, moved=F.zeroifnull(F.sum("moves")))
-            moves.append(figures.moved)
-            logger.info("pass %d: %d moves", len(moves), figures.moved)
+            after_pass = level.cycle(level.cycle(state, _DOWN), _UP)
+            state, figures = loop.advance(after_pass, moves_so_far=F.expr("zeroifnull(sum(moves))"))
+            moves.append(figures.moves_so_far - sum(moves))
+            logger.info("pass %d: %d moves", len(moves), moves[-1])
         q, community_count = level.assess(state)
     vertices = state.withColumn("node_weight", F.expr("k - internal_weight")).select(*STATE_COLUMNS)
     return Labelling(vertices, moves, q, community_count)
 
 
-def _sized_for(graph: Graph, partitions: int | None = None) -> AbstractContextManager[None]:
-    spark = graph.edges.sparkSession
-    return fixed_partitions(spark, partitions or task_count(spark, graph.edge_count + graph.vertex_count))
-
-
 class _Level:
+    """The cycles of one graph. Their state has each vertex's `community`, `sigma_tot` and its `moves` so far."""
+
     def __init__(self, graph: Graph):
         vertices = graph.vertices.selectExpr("*", "node_weight + internal_weight AS k", "out_weight > 0 AS sender")
         self.start = initial_state(vertices).withColumn("moves", F.lit(0))

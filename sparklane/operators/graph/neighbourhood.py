@@ -13,7 +13,7 @@ from sparklane.storage.workspace import checkpoint
 class Links:
     """Unchanging rows that each point at a vertex `dst`, partitioned once for many joins with the vertices' state.
 
-    The links to a hub are spread over several partitions by `spread_by`. Use them within `fixed_partitions`.
+    The links to a hub are spread over several partitions by `spread_by`. Use them within `sized_for`.
     """
 
     def __init__(self, rows: DataFrame, by_target: JoinKey, spread_by: str):

@@ -57,7 +57,7 @@ def community_profiles(labelled: DataFrame, total_weight: int) -> DataFrame:
 
 
 def bridge_vertices(labelled: DataFrame) -> DataFrame:
-    """The vertices with an edge into another community: their weight inside and outside, and their closest other one."""
+    """The vertices with an edge into another community: their weight inside and outside, and the closest other."""
     ends = _labelled_ends(labelled.where("src <> dst"))
     ties = ends.groupBy("vertex_id", "community", "other").agg(F.sum("weight").alias("weight"))
     vertices = ties.groupBy("vertex_id", "community").agg(

@@ -1,7 +1,5 @@
 """Finding and reading the JSON payload of a captured search page."""
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +33,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     by item, so that a value of the wrong type costs no more than its own item.
     """
     payload = F.col("payload")
-    extracted = compute_once(pages, payload=_payload())
+    extracted = _with_payload(pages)
     parsed = compute_once(extracted, document=_read_json(payload, _with_items(ITEM_SCHEMA)))
     fits = F.isnull("document.misfit") & F.isnotnull("document.complete")
     checked = compute_once(parsed, valid=fits | _read_json(payload)["complete"].isNotNull())
@@ -46,10 +44,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         F.when(F.isnotnull("items"), USABLE)
         .when(F.col("valid"), "no_list")
         .when(payload.isNotNull(), "bad_json")
-        .when(F.isnotnull("html"), "no_payload")
+        .when(F.col("fetched"), "no_payload")
         .otherwise("fetch_failed")
     )
-    return listed.withColumn("status", status).drop("html", "document", "valid")
+    return listed.withColumn("status", status).drop("fetched", "document", "valid")
 
 
 def page_status(parsed: DataFrame) -> DataFrame:
@@ -57,11 +55,12 @@ def page_status(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns({"payload_chars": F.length("payload"), "item_count": F.array_size("items")}).drop("items")
 
 
-def _payload() -> Column:
-    # The flag d makes the line feed the only end of a line; titles may hold other Unicode separators.
-    line = F.regexp_extract("html", f"(?dm)^{re.escape(PAYLOAD_PREFIX)}.*", 0)
-    start = len(PAYLOAD_PREFIX) + 1
-    return F.when(line != "", F.substring(line, start, F.length(line) - start))
+def _with_payload(pages: DataFrame) -> DataFrame:
+    """Lines end at line feeds only, since titles may hold other Unicode separators."""
+    text, start = F.concat(F.lit("\n"), "html"), F.lit(f"\n{PAYLOAD_PREFIX}")
+    rest_of_line = F.when(text.contains(start), F.substring_index(F.split_part(text, start, F.lit(2)), "\n", 1))
+    found = compute_once(pages, fetched=F.isnotnull("html"), rest=rest_of_line)
+    return compute_once(found, payload=F.left("rest", F.length("rest") - 1)).drop("html", "rest")
 
 
 def _with_items(item_type: str) -> str:

@@ -16,31 +16,32 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class JoinedLoss:
-    """A `Loss` whose vectors are staged tables of `feature_id` and `value`, joined to the examples' features.
+    """A `Loss` whose vectors are staged tables of `feature_id` and `value`, joined to the entries.
 
     A table is removed once the optimiser has let go of its vector.
     """
 
-    def __init__(self, examples: DataFrame, feature_count: int, example_count: int):
-        self._examples = stage(examples.withColumn("example_no", F.monotonically_increasing_id()))
+    def __init__(self, entries: DataFrame, feature_count: int, example_count: int):
+        self._entries = stage(entries)
         self._feature_count = feature_count
         self._example_count = example_count
         self._tables = TransientTables()
-        (self._by_feature,) = find_hot_keys(_entries(self._examples), ["feature_id"])
+        (self._by_feature,) = find_hot_keys(self._entries, ["feature_id"])
 
     def zeros(self) -> DataFrame:
-        return self._examples.sparkSession.range(self._feature_count + 1).selectExpr("id AS feature_id", "0D AS value")
+        return self._entries.sparkSession.range(self._feature_count + 1).selectExpr("id AS feature_id", "0D AS value")
 
     def evaluate(self, weights: DataFrame) -> tuple[float, DataFrame]:
-        weighted = self._by_feature.join(_entries(self._examples), weights.where("value <> 0"), "example_no")
-        sums = weighted.groupBy("example_no").agg(F.expr("sum(amount * value) AS weighted"))
-        margins = self._examples.join(sums, "example_no", "left").selectExpr("*", "offset + zeroifnull(weighted) AS z")
-        scored = margins.selectExpr("*", "greatest(-z, 0) + log1p(exp(-abs(z))) AS if_positive")
-        loss = F.expr("zeroifnull(sum(positives * if_positive + negatives * (if_positive + z)))")
-        stored, figures = measured(self._tables.stage, scored, loss=loss)
-        part = f"((positives + negatives) * exp(-if_positive) - positives) * amount / {self._example_count}"
-        parts = self.zeros().union(_entries(stored).selectExpr("feature_id", part))
-        gradient = parts.groupBy("feature_id").agg(F.sum("value").alias("value"))
+        weighted = self._by_feature.join(self._entries, weights, spread_by="row_id")
+        margins = weighted.groupBy("row_id", "positives", "negatives").agg(F.expr("sum(offset + amount * value) AS z"))
+        rows = margins.selectExpr("*", "greatest(-z, 0) + log1p(exp(-abs(z))) AS loss_if_positive").selectExpr(
+            "row_id",
+            "(positives + negatives) * loss_if_positive + negatives * z AS loss",
+            "(positives + negatives) * exp(-loss_if_positive) - positives AS error",
+        )
+        errors, figures = measured(self._tables.stage, rows, loss=F.zeroifnull(F.sum("loss")))
+        parts = self._entries.join(errors, "row_id").selectExpr("feature_id", f"error * amount / {self._example_count}")
+        gradient = self.zeros().union(parts).groupBy("feature_id").agg(F.sum("value").alias("value"))
         return figures.loss / self._example_count, self._tables.stage(gradient)
 
     def map(self, function: Callable[..., np.ndarray], *vectors: DataFrame) -> DataFrame:
@@ -66,10 +67,6 @@ class JoinedLoss:
         self._tables.tidy()
 
 
-def _entries(examples: DataFrame) -> DataFrame:
-    return examples.select("*", F.inline(F.arrays_zip("feature_ids", "amounts")).alias("feature_id", "amount"))
-
-
 def _side_by_side(vectors: tuple[DataFrame, ...]) -> DataFrame:
     named = (vector.withColumnRenamed("value", f"value_{place}") for place, vector in enumerate(vectors))
     return reduce(lambda left, right: left.join(right, "feature_id"), named)

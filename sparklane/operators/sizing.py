@@ -44,14 +44,14 @@ def task_count(spark: SparkSession, row_count: int, min_task_rows: int = MIN_TAS
     return max(worthwhile, math.ceil(row_count / MAX_TASK_ROWS), 1)
 
 
-def fixed_partitions(spark: SparkSession, count: int) -> AbstractContextManager[None]:
-    """Run a loop with that many partitions in every shuffle.
+def sized_for(spark: SparkSession, row_count: int, partitions: int | None = None) -> AbstractContextManager[None]:
+    """Run a loop over that many rows with the same `partitions`, by default their `task_count`, in every shuffle.
 
     Adaptive execution is off meanwhile. It would hide how a checkpoint is partitioned, so that the loop's large,
-    unchanging table would be shuffled again in every turn.
+    unchanging table would be shuffled again in every turn. The loop must therefore salt its own hot keys.
     """
     settings = {
-        "spark.sql.shuffle.partitions": count,
+        "spark.sql.shuffle.partitions": partitions or task_count(spark, row_count),
         "spark.sql.adaptive.enabled": "false",
         # A turn has no filters to infer, and looking for them is a large part of planning it.
         "spark.sql.constraintPropagation.enabled": "false",

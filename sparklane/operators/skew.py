@@ -80,7 +80,8 @@ def look_up(rows: DataFrame, *tables: DataFrame, spread_by: Column | str, how: s
 
     Spark broadcasts the tables that are within its limit; for the others, hot keys are found and salted.
     """
-    keys = [tuple(name for name in table.columns if name in rows.columns) for table in tables]
+    # Keys tend to list their coarsest column first, and a merge join sorts faster by the finest.
+    keys = [tuple(name for name in reversed(table.columns) if name in rows.columns) for table in tables]
     shuffled = [key for key, table in zip(keys, tables) if not will_broadcast(table)]
     found = dict(zip(shuffled, find_hot_keys(rows, *shuffled)))
     for key, table in zip(keys, tables):

@@ -17,7 +17,9 @@ VALID_ROWS = f"SELECT * FROM ({CHECKED_LOG}) WHERE status = 'ok'"
 
 LOADED_LOG = f"SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS row_no, status FROM ({CHECKED_LOG})"
 
-_ALL_TOKENS = " UNION ALL ".join(f"SELECT '{s}' AS source, {s}_id AS text_id, tokens FROM {s}_tokens" for s in _TEXT_SOURCES)
+_ALL_TOKENS = " UNION ALL ".join(
+    f"SELECT '{s}' AS source, {s}_id AS text_id, tokens FROM {s}_tokens" for s in _TEXT_SOURCES
+)
 
 TOKEN_LISTS = f"""
 SELECT source, text_id, coalesce(string_split(nullif(rtrim(min(tokens), '|'), ''), '|'), []) AS token_list,

@@ -193,8 +193,7 @@ def rank_keywords(
             hours = changes.select("hour_start").distinct()
             touched = counts.read_near(hours).join(hours, "hour_start", "left_semi")
             ranked = top_per_group(touched, ["hour_start"], [F.desc("pv"), "keyword"], metrics.TOP_COUNT)
-            fresh = ranked.select("hour_start", "place", "keyword", "pv")
-            ranking.update(fresh, lambda stored: stored.join(hours, "hour_start", "left_anti").union(fresh), batch_id)
+            ranking.replace(ranked.select("hour_start", "place", "keyword", "pv"), ["hour_start"], batch_id)
 
     searches = parsing.search_referrals(parsing.parse_lines(log), engines).where(F.col("keyword") != "")
     single_searches = metrics.with_log_hour(searches).select("hour_start", "keyword", F.lit(1).alias("pv"))

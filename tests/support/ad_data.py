@@ -20,9 +20,10 @@ def odd_ad_tables():
         click = sum(chance.random() < (0.5 if ids["query"] == ids["keyword"] else 0.1) for _ in range(impression))
         user, position = chance.choice([0, 0, 1, 2, 3, 4]), chance.choice([1, 2, None])
         log.append(ad_row(row_id, click, impression, advertiser=ids["ad"] % 3, position=position, user=user, **ids))
+    looked_up = ("query", "keyword", "title", "text", "user")
     damaged = [
-        *({name: None} for name in ("click", "impression", "ad", "advertiser", "query", "keyword", "title", "text", "user")),
-        *({name: 9} for name in ("query", "keyword", "title", "text", "user")),
+        *({name: None} for name in ("click", "impression", "ad", "advertiser", *looked_up)),
+        *({name: 9} for name in looked_up),
         {"query": 9, "user": None},
         {"impression": 0, "ad": 50},
         {"impression": -1, "click": -2},

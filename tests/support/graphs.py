@@ -88,7 +88,10 @@ class DirectedLevel:
         return DirectedLevel(edges, internal)
 
     def state(self):
-        return [(v, self.community[v], self.sigma[v], self.internal[v], k - self.internal[v]) for v, k in self.k.items()]
+        return [
+            (vertex, self.community[vertex], self.sigma[vertex], internal, self.k[vertex] - internal)
+            for vertex, internal in self.internal.items()
+        ]
 
 
 def directed_levels(edges, min_progress=2000, progress_counter=2):
@@ -160,7 +163,7 @@ def sequential_modularity(edges):
 
 
 def assert_good_labels(edges, community):
-    """Every vertex is in one community, named by its smallest member, within one component, and the division is good."""
+    """Communities cover all vertices, are named by their smallest member, span no two components and are good."""
     component = components(edges)
     assert community.keys() == component.keys()
     for vertex, name in community.items():

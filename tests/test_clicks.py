@@ -9,7 +9,7 @@ from sparklane.jobs import click_data as jobs
 from sparklane.operators.clicks.lookups import star_join
 from sparklane.plans import clicks as plans
 from sparklane.plans import clicks_sql as sql
-from sparklane.sources.ad_files import LOOKUP_FILES, AdData, read_ad_files, stream_ad_log
+from sparklane.sources.ad_files import LOOKUP_FILES, read_ad_files, stream_ad_log
 from sparklane.sources.folders import WatchedFolder
 from sparklane.storage.merge_table import MergeTable
 from sparklane.streaming.batches import UNTIL_CAUGHT_UP
@@ -61,7 +61,8 @@ def test_dictionary_numbers_every_feature_once(spark, data_dir):
 
 def test_an_extended_dictionary_keeps_the_old_numbers(spark, data_dir):
     loads = "SELECT row_id, 1 + (row_number() OVER (ORDER BY row_id) > count(*) OVER () // 2)::int AS no FROM ad_log"
-    first_loads = f"SELECT kind, term, ctx, min(no) FROM ({sql.CROSSED_FEATURES}) JOIN ({loads}) USING (row_id) GROUP BY ALL"
+    loaded = f"({sql.CROSSED_FEATURES}) JOIN ({loads}) USING (row_id)"
+    first_loads = f"SELECT kind, term, ctx, min(no) FROM {loaded} GROUP BY ALL"
     extended = plans.extended_dictionary(spark, data_dir)
     assert_rows(extended.drop("old_id", "feature_id"), sql_rows(data_dir, first_loads))
     for place, (load, number, old_number) in enumerate(rows_of(extended, "first_load", "feature_id", "old_id"), 1):
@@ -112,7 +113,8 @@ def test_feature_count_estimates_are_close(spark, data_dir):
 
 
 def test_auc_estimates_are_close(spark, data_dir):
-    assert_rows(plans.estimated_baseline_auc(spark, data_dir), sql_rows(data_dir, sql.BASELINE_BY_SLOT), tolerance=0.001)
+    exact = sql_rows(data_dir, sql.BASELINE_BY_SLOT)
+    assert_rows(plans.estimated_baseline_auc(spark, data_dir), exact, tolerance=0.001)
 
 
 def test_loading_the_log_separates_valid_rows_from_the_others(spark, odd_dir, tmp_path):
@@ -129,7 +131,7 @@ def test_raw_files_without_row_ids_are_numbered_by_line(spark, tmp_path):
     for source, name in LOOKUP_FILES.items():
         (tmp_path / name).write_text("no id\tx\n1\t0\t5\n" if source == "user" else f"1\t{source}|x\n2\n")
     data = read_ad_files(spark, str(tmp_path), "log.txt")
-    assert isinstance(data, AdData) and data.log.count() == 2
+    assert data.log.count() == 2
     columns = ("row_id", "click", "impression", "ad_position", "title_list", "attr_list")
     assert rows_of(star_join(*data), *columns) == [(2, 1, 2, None, ["title", "x"], ["0", "5"])]
 

@@ -38,7 +38,8 @@ def full_or_empty_dir(request):
 
 
 def edges_in(data_dir, condition="true"):
-    lines = f"(SELECT *, row_number() OVER (ORDER BY line_no) AS place, count(*) OVER () AS n FROM ({graph_sql.PARSED_LINES}))"
+    places = "row_number() OVER (ORDER BY line_no) AS place, count(*) OVER () AS n"
+    lines = f"(SELECT *, {places} FROM ({graph_sql.PARSED_LINES}))"
     return sql_rows(data_dir, f"SELECT src, dst, weight FROM {lines} WHERE NOT rejected AND {condition}")
 
 
@@ -66,7 +67,8 @@ def test_a_hub_is_divided_alike_with_and_without_salting(spark, request, monkeyp
     request.getfixturevalue("no_broadcast")
     monkeypatch.setattr(sizing, "MAX_TASK_ROWS", 300)
     monkeypatch.setattr(sizing, "MAX_GROUP_ROWS", 50)
-    assert rows_of(find_communities(EdgeNetwork.undirected(frame(spark, edges, EDGES))).members) == [r[:3] for r in plain]
+    salted = find_communities(EdgeNetwork.undirected(frame(spark, edges, EDGES)))
+    assert rows_of(salted.members) == [row[:3] for row in plain]
 
 
 def test_updated_communities(spark, data_dir):

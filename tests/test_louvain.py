@@ -55,7 +55,7 @@ def test_first_pass(spark, data_dir):
     level, expected = DirectedLevel.of(edges_in(data_dir)), []
     for cycle_no in (1, 2):
         moved = level.cycle(upward=cycle_no == 2)
-        expected += [(cycle_no, vertex, community, sigma, vertex in moved) for vertex, community, sigma, *_ in level.state()]
+        expected += [(cycle_no, *row[:3], row[0] in moved) for row in level.state()]
     assert_rows(plans.first_pass(spark, data_dir), expected)
 
 

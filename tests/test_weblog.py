@@ -61,7 +61,7 @@ def made_up_log():
     ]
     gaps = [0, 1800, 3601, 3601, 9000, 7200, 5401]
     return [
-        *((5, log_line(referrer=referrer, path=f"/p{place % 3}?id={place}")) for place, referrer in enumerate(referrers)),
+        *((5, log_line(referrer=url, path=f"/p{place % 3}?id={place}")) for place, url in enumerate(referrers)),
         *((7, line) for line in damaged),
         *((9, log_line(agent=agent, ip="::1")) for agent in ("iPhone", "iPhone Android", "android", " ")),
         *((9000 + place, log_line(gap, "10.0.0.3", f"/v{place}")) for place, gap in enumerate(gaps)),
