@@ -11,17 +11,17 @@ from sparklane.operators.graph.edges import edge_ends
 from sparklane.operators.graph.levels import follow_levels, label_edges
 from sparklane.operators.sizing import sized_for
 from sparklane.operators.skew import look_up
-from sparklane.storage.workspace import LoopState, stage
+from sparklane.storage.workspace import checkpoint, measured, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each vertex's `component`, named by its smallest member, and the `component_size`. Direction plays no role."""
-    loop, levels = LoopState(), []
-    remaining, size = loop.advance(edges.select("src", "dst"), edge_count=F.count("*"))
+    levels = []
+    remaining, size = measured(checkpoint, edges.select("src", "dst"), edge_count=F.count("*"))
     while size.edge_count or not levels:
         with sized_for(edges.sparkSession, size.edge_count):
             levels.append(stage(_join_lowest(remaining, seed=len(levels))))
-            remaining, size = loop.advance(_between_groups(remaining, levels[-1]), edge_count=F.count("*"))
+            remaining, size = measured(checkpoint, _between_groups(remaining, levels[-1]), edge_count=F.count("*"))
     labels = follow_levels(levels)
     components = labels.groupBy("community").agg(
         F.min("vertex_id").alias("component"), F.count("*").alias("component_size")

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparklane.operators.graph.levels import Graph
-from sparklane.operators.graph.neighbourhood import Neighbourhood, with_community_total
+from sparklane.operators.graph.neighbourhood import edge_links, with_community_total
 from sparklane.operators.sizing import sized_for
-from sparklane.storage.workspace import LoopState, stage
+from sparklane.storage.workspace import checkpoint, measured
 
 logger = logging.getLogger(__name__)
 
@@ -67,20 +67,20 @@ def first_pass(graph: Graph) -> DataFrame:
     """Every vertex's `community` and `sigma_tot` after `cycle_no` 1 and 2, and whether it `changed` in that cycle."""
     with sized_for(graph.edges.sparkSession, graph.edge_count + graph.vertex_count):
         level = _Level(graph)
-        down = stage(level.cycle(level.start, _DOWN))
-        up = stage(level.cycle(down.withColumn("moves", F.lit(0)), _UP))
+        down = checkpoint(level.cycle(level.start, _DOWN))
+        up = checkpoint(level.cycle(down.withColumn("moves", F.lit(0)), _UP))
     shown = ("vertex_id", "community", "sigma_tot", "moves > 0 AS changed")
     return down.selectExpr("1 AS cycle_no", *shown).union(up.selectExpr("2 AS cycle_no", *shown))
 
 
 def local_phase(graph: Graph, stop_rule: StopRule, partitions: int | None = None) -> Labelling:
-    """Run passes, one Spark job each, until progress stalls."""
+    """Run passes until progress stalls."""
     with sized_for(graph.edges.sparkSession, graph.edge_count + graph.vertex_count, partitions):
         level = _Level(graph)
-        loop, state, moves = LoopState(), level.start, []
+        state, moves = level.start, []
         while not (moves and stop_rule.is_met(moves)):
             after_pass = level.cycle(level.cycle(state, _DOWN), _UP)
-            state, figures = loop.advance(after_pass, moves_so_far=F.expr("zeroifnull(sum(moves))"))
+            state, figures = measured(checkpoint, after_pass, moves_so_far=F.expr("zeroifnull(sum(moves))"))
             moves.append(figures.moves_so_far - sum(moves))
             logger.info("pass %d: %d moves", len(moves), moves[-1])
         q, community_count = level.assess(state)
@@ -95,7 +95,7 @@ class _Level:
         vertices = graph.vertices.selectExpr("*", "node_weight + internal_weight AS k", "out_weight > 0 AS sender")
         self.start = initial_state(vertices).withColumn("moves", F.lit(0))
         self._graph = graph
-        self._links = Neighbourhood(graph.edges, vertices.select(*_FIXED))
+        self._links = edge_links(graph.edges, vertices.select(*_FIXED))
 
     def cycle(self, state: DataFrame, direction: str) -> DataFrame:
         """Move each vertex whose best community lies in that direction from its own, and renew the totals."""

@@ -11,41 +11,44 @@ from sparklane.storage.workspace import checkpoint
 
 
 class Links:
-    """Unchanging rows that each point at a vertex `dst`, partitioned once for many joins with the vertices' state.
+    """Unchanging rows that each lead from an `owner` to a vertex `dst`, laid out once for many joins with its state.
 
-    The links to a hub are spread over several partitions by `spread_by`. Use them within `sized_for`.
+    While the stored `vertices` are within the session's broadcast limit, their state is broadcast and the links are
+    never shuffled. Beyond it, links lie with their `dst`, those of a hub spread over several partitions, and the
+    state is shuffled to them. Use them within `sized_for`.
     """
 
-    def __init__(self, rows: DataFrame, by_target: JoinKey, spread_by: str):
-        self._by_target = by_target
-        self._rows = checkpoint(by_target.salt(rows, spread_by).repartition(*by_target.salted_columns))
+    def __init__(self, rows: DataFrame, vertices: DataFrame, owner: JoinKey, target: JoinKey):
+        self._owner, self._target = owner, target
+        self._broadcast = sizing.will_broadcast(vertices)
+        if self._broadcast:
+            laid_out = owner.salt(rows, "dst").repartition(*owner.salted_columns)
+        else:
+            laid_out = target.salt(rows, *owner.columns).repartition(*target.salted_columns)
+        self._rows = checkpoint(laid_out)
 
     def meet(self, state: DataFrame) -> DataFrame:
-        """Every link with the state of its `dst`. Only the state is shuffled."""
-        return self._by_target.join_salted(self._rows, state.hint("shuffle_hash"))
+        """Every link with the state of its `dst`, ready to be aggregated by owner in one or more steps.
+
+        An owner's links come together, so that those steps need no shuffle, unless some owner has too many for
+        that. Then each step combines what it can before a shuffle of its own.
+        """
+        if self._broadcast:
+            return self._rows.join(F.broadcast(state), "dst")
+        met = self._target.join_salted(self._rows, state.hint("shuffle_hash"))
+        return met if self._owner.hot else met.repartition(*self._owner.columns)
 
 
-class Neighbourhood:
+def edge_links(edges: DataFrame, vertices: DataFrame) -> Links:
     """A graph's edges as `Links` that carry their source's `vertex_id` and its other columns of `vertices`.
 
     Every vertex also gets an `own` link to itself, of weight 0. Through it the vertex learns its own state in the
     same join as its neighbours', so that a turn needs no second join on the source.
     """
-
-    def __init__(self, edges: DataFrame, vertices: DataFrame):
-        outgoing = edges.selectExpr("src AS vertex_id", "dst", "weight", "false AS own")
-        own = vertices.selectExpr("*", "vertex_id AS dst", "0L AS weight", "true AS own")
-        self._by_source, by_target = find_hot_keys(outgoing, ["vertex_id"], ["dst"])
-        self._links = Links(self._by_source.join(outgoing, vertices, "dst").unionByName(own), by_target, "vertex_id")
-
-    def meet(self, state: DataFrame) -> DataFrame:
-        """Every link with the state of its `dst`, ready to be aggregated by `vertex_id` in one or more steps.
-
-        One shuffle serves all those steps, unless a vertex has too many links for that. Then each step combines
-        what it can before a shuffle of its own.
-        """
-        met = self._links.meet(state)
-        return met if self._by_source.hot else met.repartition("vertex_id")
+    outgoing = edges.selectExpr("src AS vertex_id", "dst", "weight", "false AS own")
+    own = vertices.selectExpr("*", "vertex_id AS dst", "0L AS weight", "true AS own")
+    source, target = find_hot_keys(outgoing, ["vertex_id"], ["dst"])
+    return Links(source.join(outgoing, vertices, spread_by="dst").unionByName(own), vertices, source, target)
 
 
 def with_community_total(state: DataFrame, name: str, value: Column, vertex_count: int) -> DataFrame:

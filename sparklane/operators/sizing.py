@@ -55,7 +55,7 @@ def sized_for(spark: SparkSession, row_count: int, partitions: int | None = None
         "spark.sql.adaptive.enabled": "false",
         # A turn has no filters to infer, and looking for them is a large part of planning it.
         "spark.sql.constraintPropagation.enabled": "false",
-        # The rows were counted, so Spark's far higher guess at a join's size shouldn't add shuffles.
-        "spark.sql.maxSinglePartitionBytes": 2**63 - 1,
+        # A broadcast may have to wait for a whole earlier step of the same turn.
+        "spark.sql.broadcastTimeout": -1,
     }
     return session_settings(spark, settings)

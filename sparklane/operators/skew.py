@@ -109,7 +109,10 @@ def with_group_total(
     salted = rows.withColumn(SALT, F.pmod(F.hash(spread_by), F.lit(salts)))
     subtotals = salted.groupBy(group, SALT).agg(total(value).alias(name))
     totals = subtotals.withColumn(name, total(F.col(name)).over(whole_group))
-    return salted.join(totals, [group, SALT]).select(*rows.columns, name)
+    # A join would square Spark's size estimate, which checkpoints hand on, until a loop took ever longer to plan.
+    together = salted.unionByName(totals.withColumn("_is_total", F.lit(True)), allowMissingColumns=True)
+    handed_out = together.withColumn(name, F.max(name).over(Window.partitionBy(group, SALT)))
+    return handed_out.where(F.isnull("_is_total")).select(*rows.columns, name)
 
 
 def with_group_size(rows: DataFrame, name: str, group: str, spread_by: str) -> DataFrame:
