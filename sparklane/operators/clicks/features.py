@@ -65,13 +65,9 @@ def feature_dictionary(rows: DataFrame) -> Numbered:
 
     `label_amount` is its total amount in the examples of one label, whichever has more.
     """
-    features = crossed_features(rows, "positives", "negatives").groupBy(*FEATURE)
-    counted = features.agg(
-        F.count("*").alias("row_count"),
-        F.sum("amount").alias("occurrences"),
-        F.expr("greatest(sum(amount * positives), sum(amount * negatives)) AS label_amount"),
-    )
-    return number_rows(counted, "feature_id", start=1)
+    features = crossed_features(rows, *LABELS).groupBy(*FEATURE)
+    label_amount = F.expr("greatest(sum(amount * positives), sum(amount * negatives)) AS label_amount")
+    return number_rows(features.agg(*_frequencies(), label_amount), "feature_id", start=1)
 
 
 def numbered_features(rows: DataFrame, dictionary: DataFrame, *keep: str) -> DataFrame:
@@ -99,6 +95,15 @@ def feature_rates(rows: DataFrame) -> DataFrame:
     return rates.withColumn("lift", F.col("click_rate") / F.lit(figures.click_rate))
 
 
+def feature_sparsity(rows: DataFrame) -> DataFrame:
+    """How many `features` of each kind occur in at least `min_rows` rows but fewer than twice that, and how often."""
+    counted = crossed_features(rows).groupBy(*FEATURE).agg(*_frequencies())
+    min_rows = F.expr("shiftleft(1L, length(bin(row_count)) - 1) AS min_rows")
+    return counted.groupBy("kind", min_rows).agg(
+        F.count("*").alias("features"), F.sum("occurrences").alias("occurrences")
+    )
+
+
 def estimate_feature_counts(rows: DataFrame) -> DataFrame:
     """Exact `occurrences` and estimated `distinct_features` per kind and for '(all)'. Tasks send only sketches."""
     kinds = (
@@ -110,3 +115,7 @@ def estimate_feature_counts(rows: DataFrame) -> DataFrame:
         F.sum("occurrences").alias("occurrences"), F.sum(F.hll_sketch_estimate("sketch")).alias("distinct_features")
     )
     return totals.fillna(ALL)
+
+
+def _frequencies() -> list[Column]:
+    return [F.count("*").alias("row_count"), F.sum("amount").alias("occurrences")]

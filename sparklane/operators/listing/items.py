@@ -67,6 +67,27 @@ def item_rejects(parsed: DataFrame) -> DataFrame:
     return rejects.where(F.isnotnull("missing_field"))
 
 
+def crawl_yield(parsed: DataFrame) -> DataFrame:
+    """Per crawl date and top category: the pages, how many were usable, and what became of their items.
+
+    `items_cut_off` are complete, but give no records because they follow a bad item.
+    """
+    pages = with_crawl_date(parsed).selectExpr(
+        "crawl_date",
+        "class_one",
+        "array_size(items) AS item_count",
+        f"array_size(filter(items, item -> {_MISSING_FIELD} IS NULL)) AS complete",
+        f"{_FIRST_BAD_ITEM} AS first_bad",
+    )
+    return pages.groupBy("crawl_date", "class_one").agg(
+        F.expr("count(*) AS pages"),
+        F.expr("count(item_count) AS usable_pages"),
+        F.expr("zeroifnull(sum(complete)) AS complete_items"),
+        F.expr("zeroifnull(sum(item_count - complete)) AS bad_items"),
+        F.expr("sum(IF(first_bad > 0, complete - first_bad + 1, 0)) AS items_cut_off"),
+    )
+
+
 def _each(items: Column | str) -> Column:
     return F.posexplode(items).alias("item_pos", "item")
 

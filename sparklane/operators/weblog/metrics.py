@@ -46,9 +46,9 @@ def overall_metrics(counts: DataFrame) -> DataFrame:
     return add_up_metrics(counts.select(no_views.columns).union(no_views))
 
 
-def top_items(counts: DataFrame, metric: str, count: int = TOP_COUNT) -> DataFrame:
-    """The most viewed items of one metric, most views first."""
-    return counts.where(F.col("metric") == metric).orderBy(F.desc("pv"), "item").limit(count)
+def top_items(counts: DataFrame, count: int = TOP_COUNT) -> DataFrame:
+    """The most viewed items of each metric, with their `place`."""
+    return top_per_group(counts, ["metric"], [F.desc("pv"), "item"], count).select("metric", "place", "item", "pv")
 
 
 def with_log_hour(views: DataFrame) -> DataFrame:

@@ -91,6 +91,11 @@ def feature_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(features.feature_rates(_rows(spark, data_dir)))
 
 
+def feature_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the features of each kind divide into rare and common ones, which decides how much regularising they need."""
+    return features.feature_sparsity(_rows(spark, data_dir))
+
+
 def estimated_feature_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated size of the feature dictionary, per kind, without building it."""
     return features.estimate_feature_counts(_rows(spark, data_dir))

@@ -91,6 +91,12 @@ FEATURE_COUNTS = f"""
 SELECT kind, term, ctx, count(*) AS row_count, sum(amount)::bigint AS occurrences FROM ({CROSSED_FEATURES}) GROUP BY ALL
 """
 
+FEATURE_SPARSITY = f"""
+SELECT kind, (2 ** floor(log2(row_count + 0.5)))::bigint AS min_rows, count(*) AS features,
+    sum(occurrences)::bigint AS occurrences
+FROM ({FEATURE_COUNTS}) GROUP BY ALL
+"""
+
 # The training set without its feature numbers.
 NAMED_EXAMPLES = f"""
 SELECT row_id, click::bigint AS positives, (impression - click)::bigint AS negatives,

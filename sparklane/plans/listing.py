@@ -45,6 +45,11 @@ def item_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.reject_items(_pages(spark, data_dir), scratch_path(spark, "rejects"))
 
 
+def crawl_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pages and items each day's crawl of each top category brought, and how many of them were lost."""
+    return items.crawl_yield(parse_pages(_pages(spark, data_dir)))
+
+
 def tagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The goods, store and credit records made from the capture files, each page ending at its first bad item."""
     pages = read_pages(spark, replay.as_json_files(_pages(spark, data_dir)))

@@ -88,6 +88,15 @@ SELECT page_id, item_pos, goods_id,
 FROM ({ALL_ITEMS}) WHERE fault IS NOT NULL
 """
 
+CRAWL_YIELD = f"""
+SELECT fetched_at::date AS crawl_date, class_one, count(DISTINCT page_id) AS pages,
+    count(DISTINCT page_id) FILTER (status = 'ok') AS usable_pages,
+    count(item_pos) FILTER (fault IS NULL) AS complete_items, count(fault) AS bad_items,
+    count(*) FILTER (fault IS NULL AND item_pos > first_bad) AS items_cut_off
+FROM ({PARSED_PAGES}) LEFT JOIN (SELECT page_id, item_pos, fault, first_bad FROM ({ALL_ITEMS})) USING (page_id)
+GROUP BY ALL
+"""
+
 TAGGED_RECORDS = f"""
 WITH kept AS (SELECT * FROM ({ALL_ITEMS}) WHERE first_bad IS NULL OR item_pos <= first_bad)
 SELECT page_id, item_pos, 'goods_base_info' AS tag,

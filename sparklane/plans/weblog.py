@@ -35,6 +35,12 @@ def hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.backfill_hourly_report(_log(spark, data_dir), _engines(spark, data_dir), scratch_path(spark, "report"))
 
 
+def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The total, and the ten most viewed addresses, pages, devices, engines and keywords of the whole log."""
+    views = parsing.with_search(page_views(spark, data_dir), _engines(spark, data_dir))
+    return metrics.top_items(metrics.count_metrics(views))
+
+
 def batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and files per 10 seconds of landing time, empty intervals included, to show load and delivery gaps."""
     return metrics.batch_totals(read_table(spark, data_dir, "access_log"))

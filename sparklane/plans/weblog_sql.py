@@ -130,6 +130,11 @@ SELECT metric, item, count(*) AS pv FROM ({METRIC_ITEMS}) WHERE metric <> 'total
 UNION ALL SELECT 'total', '', count(*) FROM access_log
 """
 
+TOP_ITEMS = f"""
+SELECT metric, row_number() OVER (PARTITION BY metric ORDER BY pv DESC, item)::int AS place, item, pv
+FROM ({PAGE_VIEW_COUNTS}) WHERE pv > 0 QUALIFY place <= 10
+"""
+
 WINDOW_COUNTS = f"""
 SELECT time_bucket(INTERVAL 10 SECOND, logged_at) AS window_start, metric, item, count(*) AS pv
 FROM ({METRIC_ITEMS}) WHERE landed_at <= logged_at + INTERVAL 60 SECOND GROUP BY ALL

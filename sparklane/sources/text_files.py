@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparklane.functions.text import after_first
+from sparklane.operators.skew import look_up
 from sparklane.storage.workspace import stage
 
 LINE_FEED = "\n"
@@ -28,6 +29,7 @@ def read_numbered_lines(spark: SparkSession, path: str, prenumbered: bool = Fals
 
     With `prenumbered`, lines already start with their number and a tab, as `cat -n` writes them.
     Otherwise files are read in parallel splits, and each split's lines are shifted by the sizes of those before it.
+    Only those sizes, one row per split, come together.
     """
     if prenumbered:
         return split_key(read_lines(spark, path), "line_no", "line")
@@ -38,7 +40,7 @@ def read_numbered_lines(spark: SparkSession, path: str, prenumbered: bool = Fals
     lines = stage(tagged)
     splits = lines.groupBy("split").agg(F.count("*").alias("size"), F.max("position").alias("last_position"))
     shift = F.sum("size").over(Window.orderBy("split")) - F.col("last_position")
-    shifted = lines.join(splits.select("split", shift.alias("shift")), "split", "left")
+    shifted = look_up(lines, stage(splits.select("split", shift.alias("shift"))), spread_by="position")
     return shifted.select((F.col("position") + F.col("shift")).alias("line_no"), "line")
 
 

@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Callable
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparklane.functions.times import HOUR, add_seconds, interval_start
+from sparklane.functions.times import add_seconds, interval_start
 from sparklane.operators.ranking import top_per_group
 from sparklane.operators.weblog import metrics, parsing, visits
 from sparklane.sources.access_log import stream_log
@@ -25,9 +26,10 @@ BURST_SECONDS = 60
 BURST_VIEWS = 20
 
 
-def log_top_addresses(batch_id: int, top: list[Row]) -> None:
-    """Report a batch's busiest addresses through `logging`."""
-    logger.info("batch %d, busiest addresses: %s", batch_id, ", ".join(f"{row.item} ({row.pv})" for row in top))
+def log_top_items(batch_id: int, top: list[Row]) -> None:
+    """Report a batch's `top_items` through `logging`, one line per metric."""
+    for metric, rows in groupby(top, key=lambda row: row.metric):
+        logger.info("batch %d, %s: %s", batch_id, metric, ", ".join(f"{row.item!r} {row.pv}" for row in rows))
 
 
 def count_page_views(
@@ -36,13 +38,16 @@ def count_page_views(
     engines: DataFrame,
     output: str,
     batch_seconds: int | None = DEFAULT_BATCH_SECONDS,
-    report: Callable[[int, list[Row]], None] = log_top_addresses,
+    report: Callable[[int, list[Row]], None] = log_top_items,
 ) -> StreamingQuery:
-    """Watch a folder of logs, append each batch's six metrics to `counts` and report its ten busiest addresses."""
+    """Watch a folder of logs and append each batch's six metrics to `counts`.
+
+    `report` is given the batch's ten busiest addresses, and the top ten of each other metric, most views first.
+    """
 
     def handle(items: DataFrame, batch_id: int) -> None:
         counts = write_batch(metrics.overall_metrics(items), f"{output}/counts", batch_id)
-        report(batch_id, metrics.top_items(counts, "ip").collect())
+        report(batch_id, sorted(metrics.top_items(counts).collect()))
 
     views = parsing.with_search(parsing.parse_lines(stream_log(spark, folder)), engines)
     return for_each_batch(metrics.metric_items(views).withColumn("pv", F.lit(1)), handle, output, batch_seconds)
@@ -61,7 +66,7 @@ def count_windows(
     A line is late by its own landing time rather than by a watermark. The verdict therefore doesn't depend on
     batch boundaries, and a clock that runs ahead on one server can't make the others' lines late.
     """
-    windows = MergeTable(log.sparkSession, f"{output}/windows", _hour_of("window_start"))
+    windows = MergeTable(log.sparkSession, f"{output}/windows", "window_start")
     deadline = add_seconds(F.col("logged_at"), LATE_AFTER_SECONDS)
     on_time = F.coalesce(F.col("landed_at") <= deadline, F.lit(False))
 
@@ -134,9 +139,9 @@ def flag_bursts(
     Counts are stored once per 10-second step, in `steps`. A batch rebuilds the windows around the steps that it
     touched. A window only ever grows, so the largest count seen for it is the right one.
     """
-    steps = MergeTable(log.sparkSession, f"{output}/steps", _hour_of("step_start"))
-    alerts = MergeTable(log.sparkSession, f"{output}/alerts", _hour_of("window_start"))
     step_start = F.col("step_start")
+    steps = MergeTable(log.sparkSession, f"{output}/steps", interval_start(step_start, BURST_SECONDS))
+    alerts = MergeTable(log.sparkSession, f"{output}/alerts", "window_start")
 
     def summarise(rows: DataFrame, start: Column | str, pv: Column) -> DataFrame:
         return rows.groupBy(start, "ip").agg(
@@ -149,7 +154,7 @@ def flag_bursts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with reused(add_up(batch)) as changes:
             steps.merge(changes, add_up, batch_id)
-            reach = F.array(add_seconds(step_start, -BURST_SECONDS), add_seconds(step_start, BURST_SECONDS))
+            reach = F.array(*(add_seconds(step_start, shift) for shift in (-BURST_SECONDS, 0, BURST_SECONDS)))
             nearby = steps.read_near(changes.select(F.explode(reach).alias("step_start")))
             window = F.window("step_start", f"{BURST_SECONDS} seconds", f"{WINDOW_SECONDS} seconds")
             windowed = nearby.join(changes, "ip", "left_semi").withColumn("window_start", window["start"])
@@ -198,7 +203,3 @@ def rank_keywords(
     searches = parsing.search_referrals(parsing.parse_lines(log), engines).where(F.col("keyword") != "")
     single_searches = metrics.with_log_hour(searches).select("hour_start", "keyword", F.lit(1).alias("pv"))
     return for_each_batch(single_searches, handle, output, batch_seconds)
-
-
-def _hour_of(column: str) -> Column:
-    return interval_start(F.col(column), HOUR)

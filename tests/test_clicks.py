@@ -34,6 +34,7 @@ EXACT_QUERIES = {
     plans.crossed_features: sql.CROSSED_FEATURES,
     plans.expanded_examples: sql.EXPANDED_EXAMPLES,
     plans.feature_rates: sql.FEATURE_RATES,
+    plans.feature_sparsity: sql.FEATURE_SPARSITY,
     plans.rate_rollup: sql.RATE_ROLLUP,
     plans.streamed_match_rates: sql.MATCH_RATES,
     plans.baseline_metrics: sql.BASELINE_METRICS,

@@ -92,6 +92,7 @@ EXACT_QUERIES = {
     plans.parsed_lines: sql.PARSED_LINES,
     plans.search_referrals: sql.SEARCH_REFERRALS,
     plans.hourly_report: sql.HOURLY_REPORT,
+    plans.top_items: sql.TOP_ITEMS,
     plans.batch_totals: sql.BATCH_TOTALS,
     plans.batch_top_ips: sql.BATCH_TOP_IPS,
     plans.keyword_report: sql.KEYWORD_REPORT,
@@ -190,7 +191,7 @@ def test_each_batch_is_counted_and_reported_once_across_a_restart(spark, tmp_pat
     landing.mkdir()
 
     def report(batch_id, top):
-        reports[batch_id] = [(row.item, row.pv) for row in top]
+        reports[batch_id] = [(row.item, row.pv) for row in top if row.metric == "ip"]
 
     def run():
         folder, engines = WatchedFolder(str(landing)), read_search_engines(spark)
