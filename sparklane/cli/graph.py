@@ -22,6 +22,7 @@ _EDGES = argument("edges", "an edge file or a folder of them")
 _FORMAT = (
     argument("--delimiter", "the text between a line's tokens", default=EdgeFormat.delimiter),
     argument("--addresses", "ids are dotted IPv4 addresses", action="store_true"),
+    argument("--strict", "reject lines with the wrong number of tokens", action="store_true"),
 )
 _LOAD = (_EDGES, OUTPUT, *_FORMAT, PRENUMBERED, argument("--partitions", "if not by the graph's size", type=int))
 
@@ -74,7 +75,7 @@ def degrees(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 
 def _format(args: Namespace) -> EdgeFormat:
-    return EdgeFormat(args.delimiter, args.addresses)
+    return EdgeFormat(args.delimiter, args.addresses, args.strict)
 
 
 def _loaded(spark: SparkSession, args: Namespace, output: str) -> DataFrame:

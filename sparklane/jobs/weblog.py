@@ -5,22 +5,21 @@ from pyspark.sql import functions as F
 
 from sparklane.operators.weblog import metrics, parsing, sketches
 from sparklane.session import run_together
-from sparklane.storage.sinks import gathered_by, replace_partitions, write_table
+from sparklane.storage.sinks import gathered_by, replace_partitions
 
 
 def load_page_views(log: DataFrame, output: str) -> DataFrame:
-    """Parse a log into `views`, split by log date, and put malformed lines into `quarantine` as they came.
+    """Parse a log into `views` and put malformed lines into `quarantine` as they came, replacing the dates covered.
 
-    Returns all lines, parsed as far as they can be.
+    Returns all stored lines, parsed as far as they can be.
     """
-    parsed = parsing.parse_lines(log)
-    good = parsed.where("well_formed").drop("line").withColumn("log_date", F.to_date("logged_at"))
+    parsed = parsing.parse_lines(log).withColumn("log_date", parsing.log_date())
     views, quarantine = run_together(
         log.sparkSession,
-        lambda: replace_partitions(good, f"{output}/views", "log_date"),
-        lambda: write_table(parsed.where("NOT well_formed"), f"{output}/quarantine"),
+        lambda: replace_partitions(parsed.where("well_formed").drop("line"), f"{output}/views", "log_date"),
+        lambda: replace_partitions(parsed.where("NOT well_formed"), f"{output}/quarantine", "log_date"),
     )
-    return views.drop("log_date").unionByName(quarantine.drop("line"))
+    return views.unionByName(quarantine.drop("line")).drop("log_date")
 
 
 def backfill_hourly_report(log: DataFrame, engines: DataFrame, output: str) -> DataFrame:

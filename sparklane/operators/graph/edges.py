@@ -17,10 +17,14 @@ _SPACE_AND_CONTROLS = "".join(map(chr, range(ord(" ") + 1)))
 
 @dataclass(frozen=True)
 class EdgeFormat:
-    """The text between a line's tokens, and whether its ids are dotted IPv4 addresses rather than 64-bit integers."""
+    """The text between a line's tokens, and whether its ids are dotted IPv4 addresses rather than 64-bit integers.
+
+    A `strict` format rejects a line with the wrong number of tokens instead of taking it for the placeholder edge.
+    """
 
     delimiter: str = " "
     addresses: bool = False
+    strict: bool = False
 
 
 NUMERIC_IDS = EdgeFormat()
@@ -35,13 +39,14 @@ def parse_edge_lines(lines: DataFrame, edge_format: EdgeFormat = NUMERIC_IDS) ->
     read_id = address_to_number if edge_format.addresses else whole_number
     src, dst, weight = (F.btrim(F.get("tokens", place), F.lit(_SPACE_AND_CONTROLS)) for place in range(3))
     token_count = F.array_size("tokens")
-    placeholder = ~token_count.isin(2, 3)
+    is_edge = token_count.isin(2, 3)
+    stand_in = None if edge_format.strict else PLACEHOLDER_VERTEX
     parsed = compute_once(
         compute_once(lines, tokens=fields(F.col("line"), edge_format.delimiter)),
-        src=F.when(placeholder, PLACEHOLDER_VERTEX).otherwise(read_id(src)),
-        dst=F.when(placeholder, PLACEHOLDER_VERTEX).otherwise(read_id(dst)),
+        src=F.when(is_edge, read_id(src)).otherwise(stand_in),
+        dst=F.when(is_edge, read_id(dst)).otherwise(stand_in),
         weight=F.when(token_count == 3, whole_number(weight)).otherwise(1),
-        placeholder=placeholder,
+        placeholder=~(is_edge | F.lit(edge_format.strict)),
     )
     rejected = F.expr("src IS NULL OR dst IS NULL OR weight IS NULL OR weight < 1")
     return parsed.withColumn("rejected", rejected).drop("tokens")

@@ -85,9 +85,14 @@ def search_referrals(views: DataFrame, engines: DataFrame) -> DataFrame:
     return with_search(views, engines).where(F.isnotnull("engine"))
 
 
+def log_date(logged_at: Column | str = "logged_at") -> Column:
+    """The date that a line is filed under: that of its log time or, without one, of its landing."""
+    return F.to_date(F.coalesce(logged_at, "landed_at"))
+
+
 def logged_on(log: DataFrame, dates: Collection[date]) -> DataFrame:
-    """The lines logged on those dates. A backfill uses it so that a day's stray late lines don't replace that day."""
-    return log.where(F.to_date(log_time()).isin(*dates))
+    """The lines of those dates. A backfill uses it so that a day's stray late lines don't replace that day."""
+    return log.where(log_date(log_time()).isin(*dates))
 
 
 def distinct_lines(log: DataFrame) -> DataFrame:

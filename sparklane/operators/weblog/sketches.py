@@ -16,6 +16,9 @@ HEAVY_SHARE = 0.002
 # Quantiles are off by about one position in this many rows.
 _DELAY_ACCURACY = 10_000
 
+# The tasks' sketches of one metric are merged in this many lots first, so that no task has to read them all.
+_MERGE_LOTS = 512
+
 
 def daily_visitor_sketches(views: DataFrame) -> DataFrame:
     """Exact views and a HyperLogLog `sketch` of the addresses per `page` and `log_date`."""
@@ -42,8 +45,12 @@ def heavy_hitters(views: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """
     candidates, counters = int(2 / share), int(20 / share)
     items = metric_items(views, metrics=("ip", "page", "keyword"))
-    sketches = items.groupBy("metric").agg(
-        F.expr(f"approx_top_k(item, {candidates}, {counters})").alias("top"), F.count("*").alias("metric_total")
+    lots = items.groupBy("metric", F.spark_partition_id() % _MERGE_LOTS).agg(
+        F.expr(f"approx_top_k_accumulate(item, {counters}) AS sketch"), F.count("*").alias("pv")
+    )
+    sketches = lots.groupBy("metric").agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates}) AS top"),
+        F.sum("pv").alias("metric_total"),
     )
     estimates = sketches.select("metric", F.inline("top").alias("item", "pv"), "metric_total")
     return estimates.where(F.col("pv") >= F.col("metric_total") * (0.75 * share))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklane.jobs import listing as jobs
-from sparklane.operators.listing import goods, items, records, stores
+from sparklane.operators.listing import goods, items, stores
 from sparklane.operators.listing.pages import parse_pages
 from sparklane.operators.sizing import spread
 from sparklane.sources import replay
@@ -26,52 +26,45 @@ def search_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 def remaining_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search URLs that still have no usable capture, with their attempts so far."""
     lines = read_table(spark, data_dir, "category_lines")
-    return jobs.resume_frontier(lines, _pages(spark, data_dir), scratch_path(spark, "frontier"))
+    return jobs.resume_frontier(lines, captured_pages(spark, data_dir), scratch_path(spark, "frontier"))
 
 
 def page_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each captured page can be used, with the size of its payload and of its item list."""
-    checked = jobs.extract_payloads(_pages(spark, data_dir), scratch_path(spark, "payloads"))
+    checked = jobs.extract_payloads(captured_pages(spark, data_dir), scratch_path(spark, "payloads"))
     return checked.select("page_id", "status", "payload_chars", "item_count")
 
 
 def typed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per complete item of every usable page."""
-    return jobs.load_items(_pages(spark, data_dir), scratch_path(spark, "items"))
+    return jobs.load_items(captured_pages(spark, data_dir), scratch_path(spark, "items"))
 
 
 def item_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incomplete items, with what they lack and how many items follow them on their page."""
-    return jobs.reject_items(_pages(spark, data_dir), scratch_path(spark, "rejects"))
+    return jobs.reject_items(captured_pages(spark, data_dir), scratch_path(spark, "rejects"))
 
 
 def crawl_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pages and items each day's crawl of each top category brought, and how many of them were lost."""
-    return items.crawl_yield(parse_pages(_pages(spark, data_dir)))
+    return items.crawl_yield(parse_pages(captured_pages(spark, data_dir)))
 
 
 def tagged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The goods, store and credit records made from the capture files, each page ending at its first bad item."""
-    pages = read_pages(spark, replay.as_json_files(_pages(spark, data_dir)))
+    pages = read_pages(spark, replay.as_json_files(captured_pages(spark, data_dir)))
     return jobs.write_records(pages, scratch_path(spark, "records"))
 
 
-def reloaded_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crawl's record lines read back from text: each distinct record's values and its number of copies."""
-    kept = items.items_until_first_bad(parse_pages(_pages(spark, data_dir)))
-    lines = records.text_records(kept).select(records.record_line())
-    return jobs.reload_records(spark, replay.as_tab_separated_files(lines), scratch_path(spark, "reloaded"))
-
-
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price, shipping fee and detail address as last seen on each crawl date."""
-    return jobs.load_daily_sales(_pages(spark, data_dir), scratch_path(spark, "sales"))
+    return jobs.load_daily_sales(captured_pages(spark, data_dir), scratch_path(spark, "sales"))
 
 
 def merged_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current goods table after the captures have been merged into it load by load."""
     output = scratch_path(spark, "goods")
-    *earlier_loads, last_load = replay.as_loads(_pages(spark, data_dir), F.col("page_id"))
+    *earlier_loads, last_load = replay.as_loads(captured_pages(spark, data_dir), F.col("page_id"))
     for load in earlier_loads:
         jobs.merge_goods(load, output)
     return jobs.merge_goods(last_load, output)
@@ -85,7 +78,7 @@ def streamed_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each store's credit, with the dates between which they were valid."""
-    return jobs.load_credit_history(_pages(spark, data_dir), scratch_path(spark, "credit"))
+    return jobs.load_credit_history(captured_pages(spark, data_dir), scratch_path(spark, "credit"))
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +103,9 @@ def price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete items of the archived pages."""
-    return items.complete_items(parse_pages(_pages(spark, data_dir)))
+    return items.complete_items(parse_pages(captured_pages(spark, data_dir)))
 
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def captured_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived pages."""
     return spread(read_table(spark, data_dir, "listing_pages"), "page_id")

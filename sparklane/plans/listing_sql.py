@@ -110,23 +110,6 @@ SELECT page_id, item_pos, 'store_credit_info', concat_ws('|', store_id, {_CREDIT
 FROM kept WHERE fault IS NULL OR fault > 12
 """
 
-RELOADED_RECORDS = f"""
-WITH lines AS (
-    SELECT line, count(*) AS copies
-    FROM (SELECT unnest(string_split(tag || ' ' || record, chr(10))) AS line FROM ({TAGGED_RECORDS})) GROUP BY line
-), pieces AS (
-    SELECT copies, string_split(line, ' ')[1] AS tag, string_split(substr(line, length(tag) + 2), '|') AS p,
-        len(p) - CASE tag WHEN 'goods_base_info' THEN 7 WHEN 'store_base_info' THEN 5
-                          WHEN 'store_credit_info' THEN 6 END AS surplus,
-        try_cast(p[-1] AS date) AS crawl_date
-    FROM lines
-)
-SELECT tag, crawl_date, [p[1], array_to_string(p[2 : 2 + surplus], '|')] || p[3 + surplus : -2] AS record_values,
-    record_values[if(tag = 'goods_base_info', 3, 1)] AS store_id, copies
-FROM pieces
-WHERE (surplus = 0 OR surplus > 0 AND tag <> 'store_credit_info') AND crawl_date::varchar = p[-1]
-"""
-
 DAILY_SALES = f"""
 SELECT goods_id, fetched_at::date AS crawl_date, store_id, price, express_price, detail_url,
     count(*) OVER (PARTITION BY goods_id, crawl_date) AS sightings

@@ -46,7 +46,7 @@ def read_numbered_lines(spark: SparkSession, path: str, prenumbered: bool = Fals
 
 def write_lines(rows: DataFrame, line: Column | str, path: str) -> None:
     """Write one text line per row."""
-    rows.select(line).write.mode("overwrite").text(path, lineSep=LINE_FEED)
+    rows.select(line).write.text(path, lineSep=LINE_FEED)
 
 
 def write_tab_separated(rows: DataFrame, path: str) -> None:

@@ -1,15 +1,23 @@
 """Writing result tables."""
 
 from collections.abc import Iterable
+from fnmatch import fnmatch
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sparklane.storage.files import list_names
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Make `rows` the content of the Parquet table at `path`, and return that table."""
+    """Make `rows` the content of the Parquet table at `path`, and return that table.
+
+    A rerun thus replaces its earlier result. A folder that holds anything else, such as the job's input, is refused.
+    """
+    if not all(fnmatch(name, "part-*.parquet") for name in list_names(rows.sparkSession, path)):
+        raise FileExistsError(f"{path} exists and isn't a result table")
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -195,9 +195,8 @@ def rank_keywords(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with reused(add_up(batch)) as changes:
             counts.merge(changes, add_up, batch_id)
-            hours = changes.select("hour_start").distinct()
-            touched = counts.read_near(hours).join(hours, "hour_start", "left_semi")
-            ranked = top_per_group(touched, ["hour_start"], [F.desc("pv"), "keyword"], metrics.TOP_COUNT)
+            whole_hours = counts.read_near(changes)
+            ranked = top_per_group(whole_hours, ["hour_start"], [F.desc("pv"), "keyword"], metrics.TOP_COUNT)
             ranking.replace(ranked.select("hour_start", "place", "keyword", "pv"), ["hour_start"], batch_id)
 
     searches = parsing.search_referrals(parsing.parse_lines(log), engines).where(F.col("keyword") != "")

@@ -67,6 +67,16 @@ def test_a_plain_file_is_loaded_with_its_delimiter_and_rejects_keep_their_line_n
     edges = load_edges(lines, str(tmp_path), EdgeFormat(delimiter="||"), partitions=2)
     assert_rows(edges, [(0, 0, 1, 1), (1, 2, 6, 2)])
     assert_rows(spark.read.parquet(str(tmp_path / "rejects")), [(3, "x||2")])
+    assert_rows(load_edges(lines, str(tmp_path), EdgeFormat(delimiter="||", strict=True)), [(1, 2, 6, 2)])
+    assert_rows(spark.read.parquet(str(tmp_path / "rejects")), [(3, "x||2"), (4, "1 2")])
+
+
+def test_an_input_folder_that_is_named_like_a_result_table_is_not_replaced(spark, tmp_path):
+    (tmp_path / "edges").mkdir()
+    (tmp_path / "edges/1.txt").write_text("1 2\n")
+    with pytest.raises(FileExistsError):
+        load_edges(read_numbered_lines(spark, str(tmp_path / "edges")), str(tmp_path))
+    assert (tmp_path / "edges/1.txt").exists()
 
 
 def test_edge_stream_survives_a_stop_between_its_two_tables(spark, odd_dir, tmp_path):

@@ -126,7 +126,7 @@ def test_page_transitions_match_their_sql(spark, data_dir):
 
 def test_keywords_are_decoded_once_unless_broken(spark, odd_dir):
     keywords = {keyword for (keyword,) in rows_of(plans.keyword_report(spark, odd_dir), "keyword")}
-    assert keywords == {"red tea", "red tea#top", "茶", "%e8%8c", "100%", "%zz+a", "a", "É", "�", "nopath"}
+    assert keywords == {"red tea", "red tea#top", "茶", "%e8%8c", "100%", "%zz+a", "a", "É", "\ufffd", "nopath"}
 
 
 def test_distinct_lines_keep_one_whole_copy(spark, data_dir):
