@@ -86,8 +86,8 @@ def land_distinct_lines(
 ) -> StreamingQuery:
     """Append every shipped line to `lines` once, however much later a copy of it arrives.
 
-    The table is its own memory: a batch adds only what the table lacks, so repeating a batch, or all input, adds
-    nothing. The lookup is limited to the batch's range of line ids, which lets Parquet skip the other files' rows.
+    The table is its own memory: a batch stores only what the other batches lack, so repeating a batch, or all input,
+    adds nothing. The lookup is limited to the batch's range of line ids, which lets Parquet skip most stored rows.
     """
     path = f"{output}/lines"
 
@@ -98,11 +98,12 @@ def land_distinct_lines(
             raise ValueError(f"batch {batch_id} has {unnumbered} lines without the line_id that identifies copies")
         lines = parsing.distinct_lines(batch)
         if files.exists(spark, path):
-            stored = spark.read.schema(batch.schema).parquet(path).where(F.col("line_id").between(low, high))
+            table = spark.read.schema("line_id bigint, line string, batch_id bigint").parquet(path)
+            stored = table.where((F.col("batch_id") != batch_id) & F.col("line_id").between(low, high))
             # As an outer join it stays behind the aggregate, so that a flood of copies reaches it as one row.
             known = stored.select("line_id", "line", F.lit(True).alias("known"))
             lines = lines.join(known, ["line_id", "line"], "left").where(F.isnull("known"))
-        lines.select(batch.columns).write.mode("append").parquet(path)
+        write_batch(lines.select(batch.columns), path, batch_id)
 
     return for_each_batch(log, handle, output, batch_seconds)
 

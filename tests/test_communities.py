@@ -97,6 +97,14 @@ def test_levels_are_saved_and_an_update_leaves_them(spark, tmp_path):
         update_communities(frame(spark, [], EDGES), earlier, earlier)
 
 
+def test_heavy_new_edges_split_old_communities(spark, tmp_path):
+    old = clustered_edges(1800, groups=3, size=60)
+    new = [(src, dst, 30 * weight) for src, dst, weight in clustered_edges(200, groups=30, size=6)]
+    divide_graph(frame(spark, old, EDGES), str(tmp_path / "earlier"))
+    updated = update_communities(frame(spark, new, EDGES), str(tmp_path / "earlier"), str(tmp_path / "later"))
+    assert_good_division(old + new, rows_of(updated.table().drop("old_community")))
+
+
 def test_page_communities(spark, full_or_empty_dir):
     edges = sql_rows(full_or_empty_dir, weblog_sql.PAGE_TRANSITIONS)
     assert_good_division(edges, rows_of(plans.page_communities(spark, full_or_empty_dir)))
