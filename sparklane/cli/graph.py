@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sparklane.cli.commands import OUTPUT, PRENUMBERED, STREAM, Commands, argument, watched_folder
 from sparklane.jobs.communities import divide_graph, update_communities
 from sparklane.jobs.graph import load_edges
-from sparklane.jobs.louvain import detect_communities, write_membership
+from sparklane.jobs.louvain import SavedLevels, detect_communities, write_membership
 from sparklane.operators.graph.components import connected_components
 from sparklane.operators.graph.edges import EdgeFormat, parse_edge_lines, summarise_lines
 from sparklane.operators.graph.louvain import StopRule
@@ -52,7 +52,8 @@ def components(spark: SparkSession, args: Namespace) -> None:
 )
 def louvain(spark: SparkSession, args: Namespace) -> None:
     """Detect directed communities level by level, or resume a run that stopped."""
-    lines = read_numbered_lines(spark, args.edges, args.prenumbered)
+    resuming = bool(SavedLevels(spark, args.output).levels)
+    lines = read_lines(spark, args.edges) if resuming else read_numbered_lines(spark, args.edges, args.prenumbered)
     stop_rule = StopRule(args.min_progress, args.progress_counter)
     detect_communities(lines, args.output, _format(args), stop_rule, args.partitions)
     write_membership(spark, args.output)

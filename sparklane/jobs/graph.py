@@ -17,12 +17,16 @@ logger = logging.getLogger(__name__)
 
 
 def load_edges(
-    lines: DataFrame, output: str, edge_format: EdgeFormat = NUMERIC_IDS, partitions: int | None = None
+    lines: DataFrame,
+    output: str,
+    edge_format: EdgeFormat = NUMERIC_IDS,
+    partitions: int | None = None,
+    table: str = "edges",
 ) -> DataFrame:
-    """Write the merged `edges` of numbered lines and the lines that are `rejects`. Returns the edges."""
+    """Write the merged edges of numbered lines to `table` and the bad lines to `rejects`. Returns the edges."""
     parsed = parse_edge_lines(lines, edge_format)
     merged = merge_edges(parsed).repartition(partitions, "src", "dst") if partitions else merge_edges(parsed)
-    write_edges = partial(write_table, path=f"{output}/edges")
+    write_edges = partial(write_table, path=f"{output}/{table}")
     (edges, loaded), _ = run_together(
         lines.sparkSession,
         lambda: measured(write_edges, merged, edges=F.count("*"), lines=F.zeroifnull(F.sum("line_count"))),

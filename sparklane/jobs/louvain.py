@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ logger = logging.getLogger(__name__)
 MIN_LEVEL_PASSES = 3
 MIN_LEVEL_GAIN = 0.001
 
+_VERTICES = "level_vertices/level_no={}"
+_EDGES = "level_edges/level_no={}"
+
 _VERTEX_SCHEMA = "vertex_id bigint, community bigint, sigma_tot bigint, internal_weight bigint, node_weight bigint"
 _EDGE_SCHEMA = "src bigint, dst bigint, weight bigint"
 _TRACE_SCHEMA = (
@@ -64,11 +68,11 @@ class SavedLevels:
 
     def vertices(self, level_no: int) -> DataFrame:
         """The state of a level's vertices after its passes."""
-        return self._spark.read.schema(_VERTEX_SCHEMA).parquet(f"{self.output}/level_vertices/level_no={level_no}")
+        return self._spark.read.schema(_VERTEX_SCHEMA).parquet(f"{self.output}/{_VERTICES.format(level_no)}")
 
     def edges(self, level_no: int) -> DataFrame:
         """The edges of a level's graph."""
-        return self._spark.read.schema(_EDGE_SCHEMA).parquet(f"{self.output}/level_edges/level_no={level_no}")
+        return self._spark.read.schema(_EDGE_SCHEMA).parquet(f"{self.output}/{_EDGES.format(level_no)}")
 
     def all_vertices(self) -> DataFrame:
         """The vertices of all saved levels, with their `level_no`."""
@@ -90,12 +94,13 @@ class SavedLevels:
             return compress(self.edges(last.level_no), self.vertices(last.level_no))
 
     def add(self, level: Level, vertices: DataFrame, edges: DataFrame) -> None:
-        """Save the next level."""
+        """Save the next level. The edges of the first, by far the most, were loaded straight into their place."""
+        tables = {_VERTICES: vertices, _EDGES: edges} if self.levels else {_VERTICES: vertices}
+        paths = (f"{self.output}/{table.format(level.level_no)}" for table in tables)
         trace = [asdict(figures) for figures in (*self.levels, level)]
         run_together(
             self._spark,
-            lambda: write_table(vertices, f"{self.output}/level_vertices/level_no={level.level_no}"),
-            lambda: write_table(edges, f"{self.output}/level_edges/level_no={level.level_no}"),
+            *(partial(write_table, rows, path) for rows, path in zip(tables.values(), paths)),
             lambda: write_summary(self._spark, trace, _TRACE_SCHEMA, f"{self.output}/trace"),
         )
         files.publish_json(self._spark, f"{self.output}/finished/{level.level_no:04d}.json", asdict(level))
@@ -124,7 +129,7 @@ def detect_communities(
             if saved.levels:
                 graph = saved.compress_last(partitions)
             else:
-                graph = Graph.of(load_edges(lines, output, edge_format, partitions))
+                graph = Graph.of(load_edges(lines, output, edge_format, partitions, _EDGES.format(0)))
             labelling = local_phase(graph, stop_rule, partitions)
             saved.add(_next_level(saved.levels, graph, labelling), labelling.vertices, graph.edges)
         logger.info("saved %s", saved.levels[-1])

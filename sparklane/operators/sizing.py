@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sparklane.session import session_settings
 
 SMALL_TABLE_BYTES = 1 << 20
-MIN_TASK_ROWS = 20_000
+MIN_TASK_ROWS = 10_000
 MAX_TASK_ROWS = 2_000_000
 MAX_GROUP_ROWS = 200_000
 

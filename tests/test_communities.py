@@ -120,7 +120,7 @@ def test_a_huge_group_a_member_of_all_groups_and_a_loner(spark):
     everywhere = [(group, "everywhere") for group in range(200)]
     appearances = [*((0, f"big{member}") for member in range(90)), *small, *everywhere, (-1, "loner"), (-1, "loner")]
     network = GroupNetwork.of(frame(spark, appearances, "page bigint, store string"), "page", "store")
-    assert network.link_count <= len(appearances)
+    assert network.appearances.count() <= len(appearances)
     assert_good_division(pairs_within_groups(appearances), rows_of(find_communities(network).table()))
 
 
