@@ -8,7 +8,8 @@ from sparklane.operators.graph.edges import NUMERIC_IDS, EdgeFormat, edge_ends,
 from sparklane.session import run_together
 from sparklane.storage.merge_table import MergeTable
 from sparklane.storage.sinks import write_batch
-from sparklane.streaming.batches import DEFAULT_BATCH_SECONDS, for_each_batch, reused
+from sparklane.storage.workspace import stage
+from sparklane.streaming.batches import DEFAULT_BATCH_SECONDS, for_each_batch
 
 _DEGREES = {
     "in_weight": "IF(outgoing, 0, weight)",
@@ -33,18 +34,18 @@ def track_graph(
     vertices = MergeTable(lines.sparkSession, f"{output}/vertices", "vertex_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with reused(batch) as parsed:
-            accepted = parsed.where("NOT rejected").selectExpr(
-                "src", "dst", "weight", "1L AS line_count", f"{batch_id}L AS first_batch"
-            )
-            rejects = parsed.where("rejected").select("file_name", "line")
-            run_together(
-                batch.sparkSession,
-                lambda: edges.merge(accepted, _add_up_edges, batch_id),
-                lambda: write_batch(rejects, f"{output}/rejects", batch_id),
-            )
-            new_pairs = edges.read_near(accepted).where(F.col("first_batch") == batch_id)
-            vertices.merge(_degree_changes(accepted, new_pairs), _add_up_degrees, batch_id)
+        parsed = stage(batch.withColumn("line", F.when(F.col("rejected"), F.col("line"))))
+        accepted = parsed.where("NOT rejected").selectExpr(
+            "src", "dst", "weight", "1L AS line_count", f"{batch_id}L AS first_batch"
+        )
+        rejects = parsed.where("rejected").select("file_name", "line")
+        run_together(
+            batch.sparkSession,
+            lambda: edges.merge(accepted, _add_up_edges, batch_id),
+            lambda: write_batch(rejects, f"{output}/rejects", batch_id),
+        )
+        new_pairs = edges.read_near(accepted).where(F.col("first_batch") == batch_id)
+        vertices.merge(_degree_changes(accepted, new_pairs), _add_up_degrees, batch_id)
 
     named = lines.select("_metadata.file_name", "line")
     return for_each_batch(parse_edge_lines(named, edge_format), handle, output, batch_seconds)
