@@ -1,13 +1,13 @@
 """The five lookup tables of the ad log, and joining the log with them."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparklane.functions.text import fields
 from sparklane.operators.clicks.ad_log import has_possible_counts
+from sparklane.operators.columns import union_all
 from sparklane.operators.skew import look_up
 
 TEXT_SOURCES = ("query", "keyword", "title", "description")
@@ -56,32 +56,28 @@ def star_join(log: DataFrame, lookups: Lookups) -> DataFrame:
 
 def join_losses(log: DataFrame, lookups: Lookups) -> DataFrame:
     """For each source, the log rows that it matches and loses, those that it alone loses, and its unused ids."""
-    flags = (lookups[source].selectExpr(f"{source}_id", f"1 AS in_{source}") for source in SOURCES)
-    flagged = look_up(log, *flags, spread_by="row_id", how="left")
-    matches = " + ".join(f"zeroifnull(in_{source})" for source in SOURCES)
-    ids = flagged.selectExpr(f"{matches} = {len(SOURCES) - 1} AS one_loss", *(f"{s}_id AS `{s}`" for s in SOURCES))
-    named = ids.unpivot("one_loss", list(SOURCES), "source", "id").selectExpr("source", "id", "one_loss")
-    known = (lookups[source].selectExpr(f"'{source}'", f"{source}_id", "NULL") for source in SOURCES)
-    per_id = (
-        reduce(lambda rows, more: rows.union(more), known, named)
-        .groupBy("source", "id")
-        .agg(
-            F.expr("count(one_loss) AS log_rows"),
-            F.expr("count_if(one_loss) AS one_loss_rows"),
-            F.expr("bool_or(one_loss IS NULL AND id IS NOT NULL) AS known"),
-        )
-    )
-    figures = {
-        "matched_rows": "IF(known, log_rows, 0)",
-        "null_rows": "IF(id IS NULL, log_rows, 0)",
-        "unknown_rows": "IF(NOT known AND id IS NOT NULL, log_rows, 0)",
-        "unknown_ids": "int(NOT known AND id IS NOT NULL)",
-        "only_cause_rows": "IF(NOT known, one_loss_rows, 0)",
-        "unused_ids": "int(known AND log_rows = 0)",
-    }
+    known = (lookups[s].selectExpr(f"'{s}' AS source", f"{s}_id AS id", "true AS known") for s in SOURCES)
     every_source = log.sparkSession.tvf.explode(F.lit(list(SOURCES))).toDF("source")
-    return (
-        per_id.unionByName(every_source, allowMissingColumns=True)
-        .groupBy("source")
-        .agg(*(F.expr(f"zeroifnull(sum({figure}))").alias(name) for name, figure in figures.items()))
+    mentions = union_all(_named_ids(log, lookups), *known, every_source)
+    ids = mentions.groupBy("source", "id").agg(
+        F.expr("count(matches) AS log_rows"),
+        F.expr(f"count_if(matches = {len(SOURCES) - 1}) AS rows_with_one_loss"),
+        F.expr("count(known) > 0 AS known"),
+    )
+    return ids.groupBy("source").agg(
+        F.expr("sum(IF(known, log_rows, 0)) AS matched_rows"),
+        F.expr("sum(IF(id IS NULL, log_rows, 0)) AS null_rows"),
+        F.expr("sum(IF(NOT known AND id IS NOT NULL, log_rows, 0)) AS unknown_rows"),
+        F.expr("count_if(NOT known AND id IS NOT NULL) AS unknown_ids"),
+        F.expr("sum(IF(NOT known, rows_with_one_loss, 0)) AS only_cause_rows"),
+        F.expr("count_if(known AND log_rows = 0) AS unused_ids"),
     )
+
+
+def _named_ids(log: DataFrame, lookups: Lookups) -> DataFrame:
+    """Each row's `id` for each `source`, with the number of tables that the row `matches`."""
+    flags = (lookups[source].selectExpr(f"{source}_id", f"1 AS in_{source}") for source in SOURCES)
+    flagged = look_up(log, *flags, spread_by="row_id", how="left")
+    matches = F.expr(" + ".join(f"zeroifnull(in_{source})" for source in SOURCES))
+    ids = flagged.select(matches.alias("matches"), *(F.col(f"{source}_id").alias(source) for source in SOURCES))
+    return ids.unpivot("matches", list(SOURCES), "source", "id")

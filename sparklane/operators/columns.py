@@ -1,4 +1,6 @@
-"""Control over how often an expensive column is evaluated."""
+"""Small helpers for a DataFrame's columns."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +13,8 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     It can't do so with the output of a generator, so the columns come from a generator of one row.
     """
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
+def union_all(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, matched by column name, with null for the columns that a table lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

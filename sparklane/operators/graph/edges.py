@@ -14,6 +14,18 @@ PLACEHOLDER_VERTEX = 0
 
 _SPACE_AND_CONTROLS = "".join(map(chr, range(ord(" ") + 1)))
 
+# What a summary counts, as aggregates over the lines of one unordered pair.
+_LINE_COUNTS = {
+    "line_count": "count(*)",
+    "placeholder_lines": "count_if(placeholder)",
+    "rejected_lines": "count_if(rejected)",
+}
+_EDGE_COUNTS = {
+    "edge_count": "int(bool_or(src <= dst)) + int(bool_or(src > dst))",
+    "self_loops": "int(bool_or(src = dst))",
+    "mutual_pairs": "int(bool_or(src < dst) AND bool_or(src > dst))",
+}
+
 
 @dataclass(frozen=True)
 class EdgeFormat:
@@ -73,36 +85,31 @@ def edge_ends(edges: DataFrame) -> DataFrame:
 def summarise_lines(parsed: DataFrame) -> DataFrame:
     """One row with the size, weight and input quality of a graph, from one scan of its lines.
 
-    Lines are reduced to unordered pairs and those to vertices; a pair's figures travel with its lower end.
+    Lines are reduced to unordered pairs and those to vertices; a pair's counts travel with its lower end.
     """
-    ends = {name: F.when(~F.col("rejected"), F.col(name)) for name in ("src", "dst")}
-    lines = parsed.withColumns(ends).withColumns({"up": F.expr("src <= dst"), "down": F.expr("src > dst")})
-    per_pair = {
-        "line_count": "count(*)",
-        "placeholder_lines": "count_if(placeholder)",
-        "rejected_lines": "count_if(rejected)",
-        "edge_count": "int(bool_or(up)) + int(bool_or(down))",
-        "self_loops": "int(bool_or(src = dst))",
-        "mutual_pairs": "int(bool_or(up) AND bool_or(down))",
-    }
-    pairs = lines.groupBy(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")).agg(
-        *(F.expr(figure).alias(name) for name, figure in per_pair.items()),
-        F.sum(F.when(~F.col("rejected"), F.col("weight"))).alias("weight"),
-        F.bool_or("up").alias("up"),
-        F.bool_or("down").alias("down"),
-    )
-    pair_ends = edge_ends(pairs.withColumnsRenamed({"low": "src", "high": "dst"}))
-    vertices = pair_ends.groupBy("vertex_id").agg(
-        *(F.sum(F.when(F.col("outgoing"), F.col(name))).alias(name) for name in per_pair),
-        F.sum("weight").alias("node_weight"),
-        F.expr("bool_or(IF(outgoing, up, down))").alias("sender"),
+    ends = edge_ends(_unordered_pairs(parsed))
+    vertices = ends.groupBy("vertex_id").agg(
+        *(F.expr(f"sum({name}) FILTER (WHERE outgoing) AS {name}") for name in _LINE_COUNTS | _EDGE_COUNTS),
+        F.expr("sum(weight) AS node_weight"),
+        F.expr("bool_or(IF(outgoing, leads_up, leads_down)) AS sender"),
     )
-    overall = {
-        **{name: F.sum(name) for name in ("line_count", "placeholder_lines", "rejected_lines")},
+    figures = {
+        **{name: F.sum(name) for name in _LINE_COUNTS},
         "vertex_count": F.count("vertex_id"),
-        **{name: F.sum(name) for name in ("edge_count", "self_loops", "mutual_pairs")},
+        **{name: F.sum(name) for name in _EDGE_COUNTS},
         "sinks": F.count_if(~F.col("sender")),
         "total_weight": F.sum("node_weight"),
         "max_node_weight": F.max("node_weight"),
     }
-    return vertices.agg(*(F.zeroifnull(figure).alias(name) for name, figure in overall.items()))
+    return vertices.agg(*(F.zeroifnull(figure).alias(name) for name, figure in figures.items()))
+
+
+def _unordered_pairs(parsed: DataFrame) -> DataFrame:
+    """Each pair's counts, `weight` and directions, the lower id as `src`. The rejected lines form a pair of nulls."""
+    edges = parsed.withColumns({name: F.when(~F.col("rejected"), F.col(name)) for name in ("src", "dst", "weight")})
+    return edges.groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).agg(
+        *(F.expr(count).alias(name) for name, count in (_LINE_COUNTS | _EDGE_COUNTS).items()),
+        F.expr("sum(weight) AS weight"),
+        F.expr("bool_or(src <= dst) AS leads_up"),
+        F.expr("bool_or(src > dst) AS leads_down"),
+    )

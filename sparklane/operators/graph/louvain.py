@@ -6,6 +6,10 @@ id, the second only to a higher one. Gains are compared as whole numbers, so the
 
 A vertex's k is its `node_weight` plus its `internal_weight`, and M is the sum of all k. A sender's `sigma_tot` is
 the sum of k over its community's senders; any other vertex, a sink, keeps the one it starts with.
+
+The gain of joining the targets that share a community and a `sigma_tot` is the out-weight to them, less
+k * sigma_tot / M. Within its own community a vertex adds its internal weight and takes itself out of `sigma_tot`;
+if that leaves nothing, the gain is 0. The highest positive gain wins, and of equal ones the higher community.
 """
 
 import logging
@@ -95,7 +99,7 @@ class _Level:
         vertices = graph.vertices.selectExpr("*", "node_weight + internal_weight AS k", "out_weight > 0 AS sender")
         self.start = initial_state(vertices).withColumn("moves", F.lit(0))
         self._graph = graph
-        self._links = edge_links(graph.edges, vertices.select(*_FIXED))
+        self._links = edge_links(graph.edges, vertices.select(*_FIXED), graph.vertex_count)
 
     def cycle(self, state: DataFrame, direction: str) -> DataFrame:
         """Move each vertex whose best community lies in that direction from its own, and renew the totals."""

@@ -9,18 +9,24 @@ from sparklane.operators import sizing
 from sparklane.operators.skew import JoinKey, find_hot_keys, with_group_total
 from sparklane.storage.workspace import checkpoint
 
+MAX_BROADCAST_VERTICES = 500_000
+
+
+def state_fits_broadcast(vertices: DataFrame, vertex_count: int) -> bool:
+    """Whether stored vertices are few, and also within the session's broadcast limit, since ids may be long texts."""
+    return vertex_count <= MAX_BROADCAST_VERTICES and sizing.will_broadcast(vertices)
+
 
 class Links:
     """Unchanging rows that each lead from an `owner` to a vertex `dst`, laid out once for many joins with its state.
 
-    While the stored `vertices` are within the session's broadcast limit, their state is broadcast and the links are
-    never shuffled. Beyond it, links lie with their `dst`, those of a hub spread over several partitions, and the
-    state is shuffled to them. Use them within `sized_for`.
+    If the `state_fits_broadcast`, the links lie with their owner and are never shuffled. Otherwise they lie with their
+    `dst`, those of a hub spread over several partitions, and the state is shuffled to them.
+    Use them within `sized_for`.
     """
 
-    def __init__(self, rows: DataFrame, vertices: DataFrame, owner: JoinKey, target: JoinKey):
-        self._owner, self._target = owner, target
-        self._broadcast = sizing.will_broadcast(vertices)
+    def __init__(self, rows: DataFrame, owner: JoinKey, target: JoinKey, broadcast: bool):
+        self._owner, self._target, self._broadcast = owner, target, broadcast
         if self._broadcast:
             laid_out = owner.salt(rows, "dst").repartition(*owner.salted_columns)
         else:
@@ -39,7 +45,7 @@ class Links:
         return met if self._owner.hot else met.repartition(*self._owner.columns)
 
 
-def edge_links(edges: DataFrame, vertices: DataFrame) -> Links:
+def edge_links(edges: DataFrame, vertices: DataFrame, vertex_count: int) -> Links:
     """A graph's edges as `Links` that carry their source's `vertex_id` and its other columns of `vertices`.
 
     Every vertex also gets an `own` link to itself, of weight 0. Through it the vertex learns its own state in the
@@ -48,7 +54,8 @@ def edge_links(edges: DataFrame, vertices: DataFrame) -> Links:
     outgoing = edges.selectExpr("src AS vertex_id", "dst", "weight", "false AS own")
     own = vertices.selectExpr("*", "vertex_id AS dst", "0L AS weight", "true AS own")
     source, target = find_hot_keys(outgoing, ["vertex_id"], ["dst"])
-    return Links(source.join(outgoing, vertices, spread_by="dst").unionByName(own), vertices, source, target)
+    rows = source.join(outgoing, vertices, spread_by="dst").unionByName(own)
+    return Links(rows, source, target, state_fits_broadcast(vertices, vertex_count))
 
 
 def with_community_total(state: DataFrame, name: str, value: Column, vertex_count: int) -> DataFrame:

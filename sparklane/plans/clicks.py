@@ -1,6 +1,6 @@
 """Queries over `ad_log` and its five lookup tables that need no trained model."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparklane.jobs import click_data as jobs
 from sparklane.operators.clicks import ad_log, evaluation, features, lookups
 from sparklane.operators.clicks.features import FEATURE
+from sparklane.operators.columns import union_all
 from sparklane.operators.ordering import split_in_order
 from sparklane.operators.sizing import spread
 from sparklane.session import run_together
@@ -33,8 +34,8 @@ def loaded_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The query, keyword, title and description files as token lists, one row per source and id."""
     tables = _loaded_lookups(spark, data_dir, *lookups.TEXT_SOURCES)
-    named = (rows.select(F.lit(source), "*") for source, rows in tables.items())
-    return reduce(lambda rows, more: rows.union(more), named).toDF("source", "text_id", "token_list", "source_rows")
+    columns = ("source", "text_id", "token_list", "source_rows")
+    return union_all(*(rows.select(F.lit(source), "*").toDF(*columns) for source, rows in tables.items()))
 
 
 def user_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def test_the_links_of_a_hub_are_spread(spark, broadcast_limit):
     limited = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     with limited, sizing.sized_for(spark, ROWS, PARTITIONS):
         state = graph.vertices.selectExpr("vertex_id AS dst")
-        met = edge_links(graph.edges, graph.vertices.select("vertex_id")).meet(state)
+        met = edge_links(graph.edges, graph.vertices.select("vertex_id"), graph.vertex_count).meet(state)
         assert met.count() == graph.edge_count + graph.vertex_count
         assert largest_share(met) < 2.5 / PARTITIONS
 
