@@ -6,16 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql.streaming import StreamingQuery
 
-from sparklane.cli import clicks, graph, listing, weblog
+from sparklane.cli import archive, clicks, graph, listing, weblog
 from sparklane.session import create_session
 from sparklane.storage.workspace import scratch_scope
 
+_DOMAINS = {"weblog": weblog, "listing": listing, "graph": graph, "clicks": clicks, "archive": archive}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all domains and their jobs."""
     parser = argparse.ArgumentParser("sparklane", description=__doc__)
     domains = parser.add_subparsers(required=True, metavar="domain")
-    for name, module in {"weblog": weblog, "listing": listing, "graph": graph, "clicks": clicks}.items():
+    for name, module in _DOMAINS.items():
         module.commands.add_to(domains.add_parser(name, help=module.__doc__))
     return parser
 

@@ -1,11 +1,14 @@
 """Access logs as `line_id`, `file_name`, `landed_at` and `line`.
 
 A log shipper delivers these four columns as JSON lines or Parquet. The format "text" is the web server's own file:
-its name and modification time stand in for the shipper's, and its lines have no `line_id`.
+its name and modification time stand in for the shipper's, and its lines have no `line_id`. A JSON line that
+can't be read is taken for such a line, so that it is counted and quarantined rather than lost.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sparklane.operators.columns import compute_once
 from sparklane.sources.folders import WatchedFolder
 from sparklane.sources.tables import SCHEMAS
 from sparklane.sources.text_files import read_lines
@@ -19,18 +22,20 @@ DEFAULT_SEARCH_ENGINES = {
     "www.sogou.com": "query",
 }
 
+_TEXT_FORMATS = ("text", "json")
+
 
 def read_log(spark: SparkSession, path: str, file_format: str = "text") -> DataFrame:
     """Read the log files at `path`."""
-    if file_format == "text":
-        return _with_file_details(read_lines(spark, path))
+    if file_format in _TEXT_FORMATS:
+        return _from_text(read_lines(spark, path), file_format)
     return spark.read.schema(SCHEMAS["access_log"]).format(file_format).load(path)
 
 
 def stream_log(spark: SparkSession, folder: WatchedFolder) -> DataFrame:
     """Read log files as they land."""
-    if folder.file_format == "text":
-        return _with_file_details(folder.lines(spark))
+    if folder.file_format in _TEXT_FORMATS:
+        return _from_text(folder.lines(spark), folder.file_format)
     return folder.rows(spark, SCHEMAS["access_log"])
 
 
@@ -42,10 +47,14 @@ def read_search_engines(spark: SparkSession, path: str | None = None) -> DataFra
     return spark.sql(f"SELECT * FROM VALUES {values} AS engines(host, param)")
 
 
-def _with_file_details(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr(
+def _from_text(lines: DataFrame, file_format: str) -> DataFrame:
+    plain = lines.selectExpr(
         "CAST(NULL AS bigint) AS line_id",
         "_metadata.file_name",
         "CAST(_metadata.file_modification_time AS timestamp_ntz) AS landed_at",
         "line",
     )
+    if file_format == "text":
+        return plain
+    wrapped = compute_once(plain, shipped=F.from_json("line", SCHEMAS["access_log"]))
+    return wrapped.select(*(F.coalesce(f"shipped.{name}", name).alias(name) for name in plain.columns))

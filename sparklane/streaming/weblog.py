@@ -89,6 +89,7 @@ def land_distinct_lines(
 
     The table is its own memory: a batch stores only what the other batches lack, so repeating a batch, or all input,
     adds nothing. The lookup is limited to the batch's range of line ids, which lets Parquet skip most stored rows.
+    Lines without an id can't be told from their copies and go to `set_aside`.
     """
     path = f"{output}/lines"
 
@@ -96,8 +97,8 @@ def land_distinct_lines(
         spark = batch.sparkSession
         low, high, unnumbered = batch.agg(F.min("line_id"), F.max("line_id"), F.count_if(F.isnull("line_id"))).first()
         if unnumbered:
-            raise ValueError(f"batch {batch_id} has {unnumbered} lines without the line_id that identifies copies")
-        lines = parsing.distinct_lines(batch)
+            write_batch(batch.where(F.isnull("line_id")), f"{output}/set_aside", batch_id)
+        lines = parsing.distinct_lines(batch.where(F.isnotnull("line_id")))
         if files.exists(spark, path):
             table = spark.read.schema("line_id bigint, line string, batch_id bigint").parquet(path)
             stored = table.where((F.col("batch_id") != batch_id) & F.col("line_id").between(low, high))

@@ -238,6 +238,34 @@ def test_late_and_undated_lines_are_set_aside(spark, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "set_aside")).select("line"), odd_dir, late)
 
 
+def test_a_damaged_shipper_line_is_set_aside_whole(spark, tmp_path):
+    cut_off = '{"line_id": 2, "li'
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs/1.json").write_text('{"line_id": 1, "line": "a"}\n' * 2)
+    (tmp_path / "logs/2.json").write_text(cut_off)
+    log = stream_log(spark, WatchedFolder(str(tmp_path / "logs"), "json", files_per_batch=1))
+    streams.land_distinct_lines(log, str(tmp_path), UNTIL_CAUGHT_UP).awaitTermination()
+    assert rows_of(spark.read.parquet(str(tmp_path / "lines")), "line_id", "line") == [(1, "a")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "set_aside")), "file_name", "line") == [("2.json", cut_off)]
+
+
+def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path):
+    landing, output = tmp_path / "logs", str(tmp_path / "out")
+    landing.mkdir()
+    query = streams.count_page_views(spark, WatchedFolder(str(landing)), read_search_engines(spark), output, 1)
+    try:
+        for count in (1, 2):
+            (tmp_path / "arriving").write_text(f"{log_line()}\n" * count)
+            (tmp_path / "arriving").rename(landing / f"{count}.log")
+            # The first wait may end with a look at the folder that began before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    totals = streams.read_batch_counts(spark, output).where("metric = 'total'")
+    assert rows_of(totals, "batch_id", "pv") == [(0, 1), (1, 2)]
+
+
 def test_landing_all_lines_again_adds_nothing(spark, tmp_path):
     landing, output = tmp_path / "logs", str(tmp_path / "out")
     for rows in (log_rows()[::2], log_rows(), log_rows()):
