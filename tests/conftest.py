@@ -7,6 +7,7 @@ import pytest
 
 from sparklane.session import create_session, session_settings
 from sparklane.sources.tables import SCHEMAS
+from sparklane.storage import merge_table
 from tests.support.tables import write_tables
 
 
@@ -51,3 +52,9 @@ def no_broadcast(spark):
     """Treat every table as too large to broadcast, as on a cluster."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
+
+
+@pytest.fixture
+def many_buckets(monkeypatch):
+    """Split merged tables into buckets from their second load on, as if they were large."""
+    monkeypatch.setattr(merge_table, "BUCKET_BYTES", 400)

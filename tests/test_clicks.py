@@ -70,6 +70,7 @@ def test_an_extended_dictionary_keeps_the_old_numbers(spark, data_dir):
         assert (number, old_number) == (place, place if load == 1 else None)
 
 
+@pytest.mark.usefixtures("many_buckets")
 def test_merging_a_load_into_the_dictionary_again_changes_nothing(spark, odd_dir, tmp_path):
     data = plans.ad_data(spark, odd_dir)
     once = rows_of(jobs.extend_dictionary(data, str(tmp_path), load_no=1))
@@ -137,6 +138,7 @@ def test_raw_files_without_row_ids_are_numbered_by_line(spark, tmp_path):
     assert rows_of(star_join(*data), *columns) == [(2, 1, 2, None, ["title", "x"], ["0", "5"])]
 
 
+@pytest.mark.usefixtures("many_buckets")
 def test_match_rates_from_text_files_survive_replayed_batches(spark, odd_dir, tmp_path):
     landing, output = tmp_path / "log", str(tmp_path / "out")
     landing.mkdir()

@@ -79,6 +79,7 @@ def test_an_input_folder_that_is_named_like_a_result_table_is_not_replaced(spark
     assert (tmp_path / "edges/1.txt").exists()
 
 
+@pytest.mark.usefixtures("many_buckets")
 def test_edge_stream_survives_a_stop_between_its_two_tables(spark, odd_dir, tmp_path):
     landing, output = tmp_path / "edges", tmp_path / "out"
     landing.mkdir()

@@ -41,8 +41,9 @@ def test_a_load_that_fails_midway_leaves_the_table_and_can_be_repeated(spark, tm
     assert_rows(table.read(), [(0, 2), (1, 1)])
 
 
-def test_a_grown_table_rewrites_only_the_buckets_that_a_load_touches(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), "key", bucket_bytes=4000)
+def test_a_grown_table_rewrites_only_the_buckets_that_a_load_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sparklane.storage.merge_table.BUCKET_BYTES", 4000)
+    table = MergeTable(spark, str(tmp_path), "key")
     table.merge(ones(spark, 4000), add_up, 0)
     table.merge(ones(spark, 4000), add_up, 1)
     before = set(table.read().inputFiles())

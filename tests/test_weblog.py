@@ -217,6 +217,7 @@ def test_each_batch_is_counted_and_reported_once_across_a_restart(spark, tmp_pat
         pytest.param(streams.rank_keywords, True, "ranking", sql.TOP_KEYWORDS, id="keywords"),
     ],
 )
+@pytest.mark.usefixtures("many_buckets")
 def test_streams_survive_interleaved_rows_and_replayed_batches(
     spark, odd_dir, tmp_path, job, uses_engines, table, expected
 ):
