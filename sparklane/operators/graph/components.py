@@ -17,7 +17,7 @@ from sparklane.storage.workspace import checkpoint, measured, stage
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each vertex's `component`, named by its smallest member, and the `component_size`. Direction plays no role."""
     levels = []
-    remaining, size = measured(checkpoint, edges.select("src", "dst"), edge_count=F.count("*"))
+    remaining, size = measured(checkpoint, edges.select("src", "dst").distinct(), edge_count=F.count("*"))
     while size.edge_count or not levels:
         with sized_for(edges.sparkSession, size.edge_count):
             levels.append(stage(_join_lowest(remaining, seed=len(levels))))

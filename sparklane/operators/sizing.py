@@ -32,10 +32,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if estimated_bytes(table) <= SMALL_TABLE_BYTES else table
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a small input ahead of costly work on each row. A large input isn't shuffled."""
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Give every core an equal share of a small input ahead of costly work on each row. A large input isn't shuffled.
+
+    A key that no two rows share saves Spark the sort that it needs to deal rows out repeatably.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * _SPLITTABLE_BYTES_PER_CORE else rows
+    return rows.repartition(cores, *unique_key) if estimated_bytes(rows) < cores * _SPLITTABLE_BYTES_PER_CORE else rows
 
 
 def task_count(spark: SparkSession, row_count: int, min_task_rows: int = MIN_TASK_ROWS) -> int:

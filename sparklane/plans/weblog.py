@@ -140,7 +140,7 @@ def distinct_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "access_log"), "line_id")
+    return spread(read_table(spark, data_dir, "access_log"))
 
 
 def _engines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,5 +53,5 @@ def as_watched_folder(
     path = scratch_path(spark, "landing")
     columns = ["line"] if file_format == "text" else rows.columns
     for load in as_loads(rows, order, batches):
-        spread(load, rows.columns[0]).select(columns).write.mode("append").format(file_format).save(path)
+        spread(load.select(columns)).write.mode("append").format(file_format).save(path)
     return WatchedFolder(path, file_format, math.ceil(len(list_names(spark, path)) / batches))

@@ -54,6 +54,11 @@ def test_hot_and_null_keys_are_spread_and_lose_no_rows(spark, skewed, many_parti
     assert largest_share(plain) > 1 / 3 and largest_share(salted) < 2.5 / PARTITIONS
 
 
+def test_copies_of_one_row_are_spread(spark):
+    copies = spark.range(0, 1000, numPartitions=1).selectExpr("'same' AS line")
+    assert largest_share(sizing.spread(copies)) == 1 / spark.sparkContext.defaultParallelism
+
+
 def test_only_hot_keys_are_salted(skewed, many_partitions):
     by_key, by_id = find_hot_keys(skewed, ["key"], ["id"])
     assert sum(map(len, by_key.hot.values())) == 2 and not by_id.hot
