@@ -44,14 +44,19 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def publish_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Create a small JSON file that readers see either whole or not at all. The path must be free."""
+    """Create a small JSON file by `publish_bytes`."""
+    publish_bytes(spark, path, json.dumps(document, indent=1).encode())
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see either whole or not at all. The path must be free."""
     system, location = _resolve(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(json.dumps(document, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, location):
