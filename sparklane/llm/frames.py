@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ from sparklane.shipping import ship_library
 
 ROW_KEY = "row_key"
 
+_ROWS_AT_ONCE = 256
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -69,8 +72,31 @@ def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema
     return rows.mapInArrow(transform, schema)
 
 
+def map_rows(rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """`map_batches` for work that is row by row anyway, such as file access, with a task's rows as tuples."""
+    record_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+    return map_batches(rows, lambda batches: _as_batches(transform(_as_tuples(batches)), record_type), schema)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A few rows as a table that Spark holds in its plan, so that reading it needs no Python worker."""
     fields = StructType.fromDDL(schema)
     records = pa.array(rows, pa.struct(to_arrow_schema(fields)))
     return spark.createDataFrame(pa.Table.from_struct_array(records), fields)
+
+
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The `size` rows whose `key` has the lowest hash. Only about twice as many are ever sorted."""
+    draw = F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53
+    likely = rows.where(draw < (2 * size + 100) / max(rows.count(), 1))
+    return likely.orderBy(draw).limit(size)
+
+
+def _as_tuples(batches: Batches) -> Iterator[tuple]:
+    for batch in batches:
+        for first in range(0, len(batch), _ROWS_AT_ONCE):
+            yield from zip(*(column.to_pylist() for column in batch.slice(first, _ROWS_AT_ONCE).columns))
+
+
+def _as_batches(rows: Iterator[tuple], record_type: pa.StructType) -> Batches:
+    return (pa.RecordBatch.from_struct_array(pa.array(some, record_type)) for some in batched(rows, _ROWS_AT_ONCE))

@@ -4,12 +4,19 @@ Every query takes a session and the folder that holds the Parquet tables `docume
 `embeddings`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklane.llm import packing, sentence_pieces
+from sparklane.llm import credentials, packing, quality, sentence_pieces, simhash, top_k, toxicity
+from sparklane.llm.extraction import main_text
 from sparklane.llm.frames import text_of
 from sparklane.llm.token_counts import count_tokens
+from sparklane.llm.warc import archive, index
+from sparklane.storage.workspace import scratch_path
+
+VECTOR_SCALE = 256
+QUERY_EVERY = 50
+NEIGHBOURS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +30,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, whether it is kept, and how much of it is its source's boilerplate."""
+    judged = quality.apply_rules(read_table(spark, data_dir, "documents"))
+    removed = [F.size("removed_lines").alias("n_removed_lines"), "n_removed_words", "depleted"]
+    return judged.select("doc_id", *quality.MEASURES, "base_failed", "kept", *removed)
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, the text decoded from them, and whether that is the document's own."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -31,6 +45,59 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "decoded", round_trip)
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's count of every strong kind of secret, a digest of those spans, and all reported spans."""
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*names))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    strong = [kind.name for kind in credentials.STRONG_KINDS]
+    return credentials.find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in strong),
+        F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product after quantising."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", top_k.quantise("embedding", VECTOR_SCALE).alias("vector"))
+    return top_k.search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+
+
+def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hex, and the smallest id among its near-duplicates."""
+    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by a labeller that has learned from a sample of them."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = main_text.extract(pages, main_text.train(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that hasn't seen the labels of the `held_out` ones."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~toxicity.is_held_out()))
+    return toxicity.score(docs, model).select("doc_id", toxicity.is_held_out().alias("held_out"), "score", "predicted")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and index all pages, then look up every URL and describe the records that are read back."""
+    pages, folder = read_table(spark, data_dir, "pages"), scratch_path(spark, "archive")
+    index.build_index(archive.write_archive(pages, folder), f"{folder}/index")
+    records = archive.read_records(index.find_urls(pages, f"{folder}/index"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it is longer than a training sequence."""
     counted = count_tokens(read_table(spark, data_dir, "documents").withColumn("n_bytes", F.octet_length(text_of())))
