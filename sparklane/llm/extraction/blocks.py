@@ -112,6 +112,10 @@ class _BlockParser(HTMLParser):
             self._pieces.append(data)
             self._link_chars += self._in_link and len(data.strip())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        # Browsers read `<![...>` as a comment; the base class raises an error for most of them.
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.page.blocks.append(Block(text, self._element, min(self._link_chars, len(text))))
