@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparklane.operators.graph.levels import Graph
-from sparklane.operators.graph.neighbourhood import edge_links, with_community_total
+from sparklane.operators.graph.neighbourhood import community_salts, edge_links, with_community_total
 from sparklane.operators.sizing import sized_for
 from sparklane.storage.workspace import checkpoint, measured
 
@@ -122,6 +122,8 @@ class _Level:
             f"moves + int({moving}) AS moves",
             "sink_sigma",
         )
+        if community_salts(self._graph.vertex_count) > 1:
+            moved = checkpoint(moved)
         totalled = with_community_total(moved, "sender_sigma", F.expr("IF(sender, k, 0)"), self._graph.vertex_count)
         return totalled.selectExpr(*_FIXED, "community", "moves", "IF(sender, sender_sigma, sink_sigma) AS sigma_tot")
 

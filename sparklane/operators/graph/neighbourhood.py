@@ -1,6 +1,7 @@
 """Showing every vertex the changing state of its neighbours, turn after turn."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +59,16 @@ def edge_links(edges: DataFrame, vertices: DataFrame, vertex_count: int) -> Link
     return Links(rows, source, target, state_fits_broadcast(vertices, vertex_count))
 
 
-def with_community_total(state: DataFrame, name: str, value: Column, vertex_count: int) -> DataFrame:
-    """Give every vertex the sum of `value` over its community, however many of the vertices that holds."""
-    salts = math.ceil(vertex_count / sizing.MAX_GROUP_ROWS)
-    return with_group_total(state, name, F.sum, value, "community", "vertex_id", max(salts, 1))
+def community_salts(vertex_count: int) -> int:
+    """Into how many parts a community of that graph is split for `with_community_total`."""
+    return max(math.ceil(vertex_count / sizing.MAX_GROUP_ROWS), 1)
+
+
+def with_community_total(
+    state: DataFrame, name: str, value: Column, vertex_count: int, total: Callable[[Column], Column] = F.sum
+) -> DataFrame:
+    """Give every vertex the `total` of `value` over its community, however many of the vertices that holds.
+
+    With more than one of `community_salts` the state is read twice, so it should then be stored.
+    """
+    return with_group_total(state, name, total, value, "community", "vertex_id", community_salts(vertex_count))
