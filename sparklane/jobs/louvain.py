@@ -12,9 +12,9 @@ from sparklane.jobs.graph import load_edges
 from sparklane.operators.graph.edges import NUMERIC_IDS, EdgeFormat
 from sparklane.operators.graph.levels import Graph, compress, follow_levels
 from sparklane.operators.graph.louvain import Labelling, StopRule, local_phase
-from sparklane.operators.sizing import sized_for
+from sparklane.operators.sizing import loop_session
 from sparklane.operators.skew import with_group_size
-from sparklane.session import run_together
+from sparklane.session import in_session, run_together
 from sparklane.storage import files
 from sparklane.storage.sinks import write_summary, write_table
 from sparklane.storage.workspace import scratch_scope
@@ -90,8 +90,9 @@ class SavedLevels:
     def compress_last(self, partitions: int | None = None) -> Graph:
         """The graph that has the last saved level's communities as its vertices."""
         last = self.levels[-1]
-        with sized_for(self._spark, last.edge_count + last.vertex_count, partitions):
-            return compress(self.edges(last.level_no), self.vertices(last.level_no))
+        sized = loop_session(self._spark, last.edge_count + last.vertex_count, partitions)
+        edges, vertices = (in_session(sized, read(last.level_no)) for read in (self.edges, self.vertices))
+        return compress(edges, vertices).in_session(self._spark)
 
     def add(self, level: Level, vertices: DataFrame, edges: DataFrame) -> None:
         """Save the next level. The edges of the first, by far the most, were loaded straight into their place."""

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from sparklane.operators.graph.edges import edge_ends
 from sparklane.operators.graph.levels import follow_levels, label_edges
-from sparklane.operators.sizing import sized_for
+from sparklane.operators.sizing import loop_session
 from sparklane.operators.skew import look_up
+from sparklane.session import in_session
 from sparklane.storage.workspace import checkpoint, measured, stage
 
 
@@ -19,9 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     remaining, size = measured(checkpoint, edges.select("src", "dst").distinct(), edge_count=F.count("*"))
     while size.edge_count or not levels:
-        with sized_for(edges.sparkSession, size.edge_count):
-            levels.append(stage(_join_lowest(remaining, seed=len(levels))))
-            remaining, size = measured(checkpoint, _between_groups(remaining, levels[-1]), edge_count=F.count("*"))
+        remaining = in_session(loop_session(edges.sparkSession, size.edge_count), remaining)
+        groups = stage(_join_lowest(remaining, seed=len(levels)))
+        remaining, size = measured(checkpoint, _between_groups(remaining, groups), edge_count=F.count("*"))
+        levels.append(in_session(edges.sparkSession, groups))
     labels = follow_levels(levels)
     components = labels.groupBy("community").agg(
         F.min("vertex_id").alias("component"), F.count("*").alias("component_size")

@@ -1,15 +1,16 @@
 """Graphs whose vertices stand for whole communities of a finer graph."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklane.operators.graph.edges import edge_ends, merge_directions
 from sparklane.operators.sizing import will_broadcast
 from sparklane.operators.skew import look_up
+from sparklane.session import in_session
 from sparklane.storage.workspace import measured, stage
 
 
@@ -66,6 +67,15 @@ class Graph:
         """The graph of any edges, with both directions merged and self-loops as internal weight."""
         return cls.of(stage(merge_directions(edges)), fold_loops=True)
 
+    def in_session(self, spark: SparkSession) -> Self:
+        """The same graph in another session."""
+        return replace(self, vertices=in_session(spark, self.vertices), edges=in_session(spark, self.edges))
+
+
+def gain_type(total_weight: int) -> str:
+    """The SQL type in which gains, times the total weight M, are whole numbers. They are at most 2 M²."""
+    return "bigint" if 2 * total_weight**2 < 2**63 else "decimal(19,0)"
+
 
 def stage_vertices(vertices: DataFrame, **more_figures: str) -> tuple[DataFrame, dict]:
     """Stage weighed vertices and take their `vertex_count`, `total_weight` and `modularity` on the way."""

@@ -19,9 +19,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparklane.operators.graph.levels import Graph
+from sparklane.operators.graph.levels import Graph, gain_type
 from sparklane.operators.graph.neighbourhood import community_salts, edge_links, with_community_total
-from sparklane.operators.sizing import sized_for
+from sparklane.operators.sizing import loop_session
+from sparklane.session import in_session
 from sparklane.storage.workspace import checkpoint, measured
 
 logger = logging.getLogger(__name__)
@@ -69,33 +70,33 @@ def initial_state(vertices: DataFrame) -> DataFrame:
 
 def first_pass(graph: Graph) -> DataFrame:
     """Every vertex's `community` and `sigma_tot` after `cycle_no` 1 and 2, and whether it `changed` in that cycle."""
-    with sized_for(graph.edges.sparkSession, graph.edge_count + graph.vertex_count):
-        level = _Level(graph)
-        down = checkpoint(level.cycle(level.start, _DOWN))
-        up = checkpoint(level.cycle(down.withColumn("moves", F.lit(0)), _UP))
+    level = _Level(graph)
+    down = checkpoint(level.cycle(level.start, _DOWN))
+    up = checkpoint(level.cycle(down.withColumn("moves", F.lit(0)), _UP))
     shown = ("vertex_id", "community", "sigma_tot", "moves > 0 AS changed")
-    return down.selectExpr("1 AS cycle_no", *shown).union(up.selectExpr("2 AS cycle_no", *shown))
+    both = down.selectExpr("1 AS cycle_no", *shown).union(up.selectExpr("2 AS cycle_no", *shown))
+    return in_session(graph.edges.sparkSession, both)
 
 
 def local_phase(graph: Graph, stop_rule: StopRule, partitions: int | None = None) -> Labelling:
     """Run passes until progress stalls."""
-    with sized_for(graph.edges.sparkSession, graph.edge_count + graph.vertex_count, partitions):
-        level = _Level(graph)
-        state, moves = level.start, []
-        while not (moves and stop_rule.is_met(moves)):
-            after_pass = level.cycle(level.cycle(state, _DOWN), _UP)
-            state, figures = measured(checkpoint, after_pass, moves_so_far=F.expr("zeroifnull(sum(moves))"))
-            moves.append(figures.moves_so_far - sum(moves))
-            logger.info("pass %d: %d moves", len(moves), moves[-1])
-        q, community_count = level.assess(state)
+    level = _Level(graph, partitions)
+    state, moves = level.start, []
+    while not (moves and stop_rule.is_met(moves)):
+        after_pass = level.cycle(level.cycle(state, _DOWN), _UP)
+        state, figures = measured(checkpoint, after_pass, moves_so_far=F.expr("zeroifnull(sum(moves))"))
+        moves.append(figures.moves_so_far - sum(moves))
+        logger.info("pass %d: %d moves", len(moves), moves[-1])
     vertices = state.withColumn("node_weight", F.expr("k - internal_weight")).select(*STATE_COLUMNS)
-    return Labelling(vertices, moves, q, community_count)
+    return Labelling(in_session(graph.edges.sparkSession, vertices), moves, *level.assess(state))
 
 
 class _Level:
     """The cycles of one graph. Their state has each vertex's `community`, `sigma_tot` and its `moves` so far."""
 
-    def __init__(self, graph: Graph):
+    def __init__(self, graph: Graph, partitions: int | None = None):
+        link_count = graph.edge_count + graph.vertex_count
+        graph = graph.in_session(loop_session(graph.edges.sparkSession, link_count, partitions))
         vertices = graph.vertices.selectExpr("*", "node_weight + internal_weight AS k", "out_weight > 0 AS sender")
         self.start = initial_state(vertices).withColumn("moves", F.lit(0))
         self._graph = graph
@@ -156,9 +157,8 @@ class _Level:
         )
 
     def _gain(self, weight: str, sigma: str) -> str:
-        """SQL for M times the gain, or null without any weight. It is at most 2 M², which decides its type."""
-        total = self._graph.total_weight
-        whole = "bigint" if 2 * total**2 < 2**63 else "decimal(19,0)"
+        """SQL for M times the gain, or null without any weight."""
+        total, whole = self._graph.total_weight, gain_type(self._graph.total_weight)
         attraction = f"CAST({weight} + IF(own, internal_weight, 0) AS {whole}) * {total}"
         expected = f"CAST({sigma} - IF(own, k, 0) AS {whole}) * k"
         return f"CASE WHEN {weight} = 0 THEN NULL WHEN own AND {sigma} = k THEN 0 ELSE {attraction} - {expected} END"

@@ -23,7 +23,7 @@ class Links:
 
     If the `state_fits_broadcast`, the links lie with their owner and are never shuffled. Otherwise they lie with their
     `dst`, those of a hub spread over several partitions, and the state is shuffled to them.
-    Use them within `sized_for`.
+    Use them in a `loop_session`.
     """
 
     def __init__(self, rows: DataFrame, owner: JoinKey, target: JoinKey, broadcast: bool):

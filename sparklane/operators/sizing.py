@@ -1,12 +1,11 @@
 """Decisions that depend on how large a table is."""
 
 import math
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklane.session import session_settings
+from sparklane.session import side_session
 
 SMALL_TABLE_BYTES = 1 << 20
 MIN_TASK_ROWS = 10_000
@@ -47,10 +46,10 @@ def task_count(spark: SparkSession, row_count: int, min_task_rows: int = MIN_TAS
     return max(worthwhile, math.ceil(row_count / MAX_TASK_ROWS), 1)
 
 
-def sized_for(spark: SparkSession, row_count: int, partitions: int | None = None) -> AbstractContextManager[None]:
-    """Run a loop over that many rows with the same `partitions`, by default their `task_count`, in every shuffle.
+def loop_session(spark: SparkSession, row_count: int, partitions: int | None = None) -> SparkSession:
+    """A session for a loop over that many rows, with `partitions`, by default their `task_count`, in every shuffle.
 
-    Adaptive execution is off meanwhile. It would hide how a checkpoint is partitioned, so that the loop's large,
+    Adaptive execution is off in it. It would hide how a checkpoint is partitioned, so that the loop's large,
     unchanging table would be shuffled again in every turn. The loop must therefore salt its own hot keys.
     """
     settings = {
@@ -61,4 +60,4 @@ def sized_for(spark: SparkSession, row_count: int, partitions: int | None = None
         # A broadcast may have to wait for a whole earlier step of the same turn.
         "spark.sql.broadcastTimeout": -1,
     }
-    return session_settings(spark, settings)
+    return side_session(spark, settings)

@@ -1,5 +1,6 @@
 """Creating a Spark session, and running work in it."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -7,7 +8,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -47,6 +48,26 @@ def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A session that differs from `spark` in some SQL settings, so that queries beside it don't get them too."""
+    side = spark.newSession()
+    # Isolated sessions have a class loader each, and would all compile the same generated code anew.
+    side.conf.set("spark.sql.artifact.isolation.enabled", "false")
+    for key, value in {**dict(spark.conf.getAll.items() - side.conf.getAll.items()), **settings}.items():
+        side.conf.set(key, value)
+    return side
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows as a DataFrame of another session, whose settings then apply to all that is built on it."""
+    name = f"handed_over_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle planned now would have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -162,12 +162,29 @@ def sequential_modularity(edges):
     return sequential_modularity([(community[src], community[dst], weight) for src, dst, weight in edges])
 
 
+def assert_no_move_gains(edges, community):
+    """No vertex would raise the modularity by joining a neighbour's community or by leaving its own."""
+    neighbours, sigma = neighbours_of(edges), Counter()
+    for vertex, weights in neighbours.items():
+        sigma[community[vertex]] += weights.total()
+    total = sigma.total()
+    for vertex, weights in neighbours.items():
+        k, home, ties = weights.total(), community[vertex], Counter()
+        for other, weight in weights.items():
+            ties[community[other]] += weight * (other != vertex)
+        staying = ties.pop(home, 0) * total - k * (sigma[home] - k)
+        assert staying >= max([0, *(tie * total - k * sigma[choice] for choice, tie in ties.items())])
+
+
 def assert_good_labels(edges, community):
     """Communities cover all vertices, are named by their smallest member, span no two components and are good."""
     component = components(edges)
     assert community.keys() == component.keys()
     for vertex, name in community.items():
         assert name <= vertex and community[name] == name and component[name] == component[vertex]
+    assert_no_move_gains(edges, community)
+    between = [(community[src], community[dst], weight) for src, dst, weight in edges]
+    assert_no_move_gains(between, {name: name for name in community.values()})
     assert modularity(edges, community) >= sequential_modularity(edges) - QUALITY_MARGIN
 
 

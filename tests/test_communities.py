@@ -2,18 +2,21 @@
 
 from collections import Counter, defaultdict
 from itertools import combinations
+from random import Random
 
 import pytest
 
 from sparklane.jobs.communities import divide_graph, update_communities
 from sparklane.operators import sizing
+from sparklane.operators.graph import moves, undirected
 from sparklane.operators.graph.cooccurrence import GroupNetwork
-from sparklane.operators.graph.undirected import EdgeNetwork, find_communities
+from sparklane.operators.graph.undirected import EdgeNetwork, find_communities, revise_communities
 from sparklane.plans import clicks_sql, graph_sql, listing_sql, weblog_sql
 from sparklane.plans import communities as plans
 from tests.support.compare import rows_of, sql_rows
-from tests.support.edge_lists import ODD_LINES, clustered_edges
+from tests.support.edge_lists import ODD_LINES, as_lines, clustered_edges
 from tests.support.graphs import assert_good_division, assert_good_labels, modularity
+from tests.support.plans import record_checkpoints
 from tests.support.tables import frame, numbered, write_tables
 
 EDGES = "src bigint, dst bigint, weight bigint"
@@ -26,6 +29,12 @@ SHAPES = {
     "two dense halves": [(a, b, 3 if a % 2 == b % 2 else 1) for a, b in combinations(range(150), 2)],
 }
 
+# Small graphs in which unlucky first moves lead far below the sequential method.
+TRAPS = [
+    [(1, 4), (1, 5), (3, 6), (3, 7), (3, 8), (4, 7), (5, 6), (5, 7), (6, 9), (8, 9)],
+    [(1, 2), (1, 4), (1, 6), (2, 3), (2, 6), (3, 4), (3, 5), (5, 6)] * 10,
+]
+
 
 @pytest.fixture(scope="module")
 def odd_dir(tmp_path_factory):
@@ -60,6 +69,30 @@ def test_shapes_on_which_simultaneous_moves_go_wrong(spark, shape):
     assert_good_division(SHAPES[shape], rows_of(division.table()))
 
 
+@pytest.mark.parametrize("pairs", TRAPS)
+def test_small_traps_cold_and_warm(spark, tmp_path, pairs):
+    edges = [(*pair, 1) for pair in pairs]
+    data_dir = write_tables(tmp_path, edge_lines=numbered(as_lines(edges)))
+    assert_good_division(edges, rows_of(plans.undirected_communities(spark, data_dir)))
+    assert_good_labels(edges, dict(rows_of(plans.updated_communities(spark, data_dir), "vertex_id", "community")))
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_random_small_graphs(spark, seed):
+    random = Random(seed)
+    edges = [(random.randrange(6 + seed), random.randrange(6 + seed), random.randint(1, 3)) for _ in range(14)]
+    assert_good_division(edges, rows_of(find_communities(EdgeNetwork.undirected(frame(spark, edges, EDGES))).table()))
+
+
+def test_a_vertex_leaves_the_community_that_bears_its_name(spark, monkeypatch):
+    monkeypatch.setattr(undirected, "MAX_ATTEMPTS", 1)
+    network = EdgeNetwork.undirected(frame(spark, [(1, 1, 9), (1, 2, 1), (2, 3, 9)], EDGES))
+    for old_weight in (1, 19):
+        members = [(1, old_weight, 1), (2, 10, 1), (3, 9, 1)]
+        earlier = frame(spark, members, "vertex_id bigint, node_weight bigint, community bigint")
+        assert rows_of(revise_communities(network, earlier).members) == [(1, 19, 1), (2, 10, 2), (3, 9, 2)]
+
+
 def test_a_hub_is_divided_alike_with_and_without_salting(spark, request, monkeypatch):
     edges = clustered_edges(1500, 10, 30, hub=7)
     plain = rows_of(find_communities(EdgeNetwork.undirected(frame(spark, edges, EDGES))).table())
@@ -67,8 +100,10 @@ def test_a_hub_is_divided_alike_with_and_without_salting(spark, request, monkeyp
     request.getfixturevalue("no_broadcast")
     monkeypatch.setattr(sizing, "MAX_TASK_ROWS", 300)
     monkeypatch.setattr(sizing, "MAX_GROUP_ROWS", 50)
+    sweeps = record_checkpoints(monkeypatch, moves)
     salted = find_communities(EdgeNetwork.undirected(frame(spark, edges, EDGES)))
     assert rows_of(salted.members) == [row[:3] for row in plain]
+    assert {plan.count("Join ") for plan in sweeps} == {1}
 
 
 def test_updated_communities(spark, data_dir):

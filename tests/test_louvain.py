@@ -6,6 +6,7 @@ import pytest
 
 from sparklane.jobs.louvain import SavedLevels, detect_communities
 from sparklane.operators import sizing
+from sparklane.operators.graph import louvain
 from sparklane.operators.graph.levels import Graph
 from sparklane.operators.graph.louvain import StopRule, local_phase
 from sparklane.plans import communities as plans
@@ -14,6 +15,7 @@ from sparklane.sources.tables import SCHEMAS
 from tests.support.compare import assert_rows, sql_rows
 from tests.support.edge_lists import ODD_ADDRESS_LINES, ODD_LINES, as_lines, clustered_edges
 from tests.support.graphs import DirectedLevel, community_paths, directed_levels, neighbours_of
+from tests.support.plans import record_checkpoints
 from tests.support.tables import frame, numbered, write_tables
 
 # Log lines made up for the test: two spellings of a known host, an unknown one, and two that are no address.
@@ -133,7 +135,9 @@ def test_salted_hubs_large_communities_and_huge_weights_change_nothing(spark, no
     edges = [(src, dst, weight * 10**14 + 1) for src, dst, weight in clustered_edges(3000, 30, 40, hub=7)]
     level = DirectedLevel.of(edges)
     merged = frame(spark, [(*pair, w) for pair, w in level.edges.items()], "src bigint, dst bigint, weight bigint")
+    steps = record_checkpoints(monkeypatch, louvain)
     labelling = local_phase(Graph.of(merged), StopRule(), partitions=6)
+    assert sum(plan.count("Join ") for plan in steps) == 2 * len(labelling.moves)
     level.run(2000, 2)
     assert_rows(labelling.vertices, level.state())
     assert (labelling.moves, labelling.q) == (level.moves, pytest.approx(level.q()))

@@ -15,7 +15,7 @@ from sparklane.operators.graph.neighbourhood import edge_links
 from sparklane.operators.ordering import number_rows, split_in_order, with_running_totals
 from sparklane.operators.skew import find_hot_keys, look_up, with_group_size
 from sparklane.plans import clicks, listing, weblog
-from sparklane.session import session_settings
+from sparklane.session import in_session, session_settings
 from sparklane.sources.text_files import read_numbered_lines
 from sparklane.storage.workspace import stage
 from tests.support.compare import assert_rows, rows_of
@@ -75,8 +75,8 @@ def test_a_large_group_gets_its_size_without_coming_together(skewed, many_partit
 def test_the_links_of_a_hub_are_spread(spark, broadcast_limit):
     ends = ("IF(id % 3 = 0, 0, id) AS src", "IF(id % 3 = 1, 0, -id) AS dst")
     graph = Graph.of(stage(spark.range(1, ROWS).selectExpr(*ends, "1L AS weight")))
-    limited = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
-    with limited, sizing.sized_for(spark, ROWS, PARTITIONS):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        graph = graph.in_session(sizing.loop_session(spark, ROWS, PARTITIONS))
         state = graph.vertices.selectExpr("vertex_id AS dst")
         met = edge_links(graph.edges, graph.vertices.select("vertex_id"), graph.vertex_count).meet(state)
         assert met.count() == graph.edge_count + graph.vertex_count
@@ -111,11 +111,11 @@ def test_task_counts_follow_the_data(spark):
     assert counts == [1, 2, cores, 10**12 // sizing.MAX_TASK_ROWS]
 
 
-def test_a_loop_leaves_the_session_as_it_found_it(spark):
+def test_a_loop_has_settings_of_its_own_on_top_of_its_callers(spark, no_broadcast):
     before = spark.conf.getAll
-    with pytest.raises(ZeroDivisionError), sizing.sized_for(spark, 10):
-        raise ZeroDivisionError
-    assert spark.conf.getAll == before
+    rows = in_session(sizing.loop_session(spark, 10, partitions=7), spark.range(10))
+    assert rows.repartition("id").rdd.getNumPartitions() == 7
+    assert not sizing.will_broadcast(rows) and spark.conf.getAll == before
 
 
 def test_tokens_are_counted_and_matched_with_their_repeats(spark):
