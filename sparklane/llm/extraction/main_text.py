@@ -21,7 +21,7 @@ from sparklane.llm.extraction.features import block_vectors, marked_labels
 from sparklane.llm.extraction.layouts import labelled_page
 from sparklane.llm.extraction.lstm import BiLstm
 from sparklane.llm.frames import bounded_sample, text_of, with_computed
-from sparklane.llm.words import flat_bytes, slices
+from sparklane.llm.words import text_slices
 
 _HTML_AT_ONCE = 1 << 20
 
@@ -63,8 +63,8 @@ def extract(pages: DataFrame, labeller: BiLstm) -> DataFrame:
 
 def _extract(labeller: BiLstm, htmls: pa.Array) -> list[pa.Array]:
     texts = []
-    for first, end in slices(flat_bytes(htmls)[1], _HTML_AT_ONCE):
-        pages = [parse(html) for html in htmls[first:end].to_pylist()]
+    for some in text_slices(htmls, _HTML_AT_ONCE):
+        pages = [parse(html) for html in some.to_pylist()]
         lengths = np.array([len(page.blocks) for page in pages])
         is_main = np.split(labeller.probabilities(block_vectors(pages), lengths) >= 0.5, lengths.cumsum())
         texts += ("\n".join(block.text for block in compress(page.blocks, kept)) for page, kept in zip(pages, is_main))

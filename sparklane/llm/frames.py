@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
@@ -66,7 +67,29 @@ def with_computed(
     return extended.withColumns(fields).drop(result, f"{result}_once")
 
 
-def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def with_streamed(
+    rows: DataFrame, compute: Callable[[pa.Array], Iterator[list[pa.Array]]], source: Column, **types: str
+) -> DataFrame:
+    """`with_computed` for bulky results: `compute` yields them for a few rows at a time, and they leave at once.
+
+    For that the other columns travel through Python too.
+    """
+
+    def extend(batches: Batches) -> Batches:
+        for batch in batches:
+            first = 0
+            for results in compute(batch["source"]):
+                yield pa.record_batch([batch["row"].slice(first, len(results[0])), *results], ["row", *types])
+                first += len(results[0])
+
+    added = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
+    wrapped = rows.select(F.struct("*").alias("row"), source.alias("source"))
+    extended = map_batches(wrapped, extend, StructType([wrapped.schema["row"], *added]))
+    whole_row = reduce(lambda row, name: row.withField(name, F.col(name)), types, F.col("row"))
+    return extended.select(whole_row.alias("row")).select("row.*")
+
+
+def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """`mapInArrow` with a function of this library."""
     ship_library(rows.sparkSession)
     return rows.mapInArrow(transform, schema)

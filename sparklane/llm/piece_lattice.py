@@ -14,13 +14,12 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from typing import NamedTuple
 
 # What SentencePiece takes off its lowest score for a character that is no piece.
 UNKNOWN_PENALTY = 10.0
 
-_MEMO_ENTRIES = 1 << 18
+_MEMO_ENTRIES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -34,16 +33,21 @@ class Vocabulary:
 
 
 class Edge(NamedTuple):
-    """A piece that can end at a position."""
+    """A piece that can end at a position, with what is known of the pieces that it `may_follow`."""
 
     size: int
     piece: str
-    ids: tuple[int, ...]
+    reversed_ids: tuple[int, ...]
     score: float
+    may_follow: dict[str, bool]
 
 
-# The best path to a position: its score, its last piece and all its ids.
-Forward = tuple[float, str, tuple[int, ...]]
+# The best path to a position: its last piece with the reversed ids, its score, and the path up to that piece.
+Forward = tuple[str, tuple[int, ...], float, "Forward | None"]
+
+# What reading a character leads to: the longest end of the text that may grow into a piece, the transitions known
+# from there, and the pieces that the text ends with, longest first.
+Transition = tuple[str, dict[str, "Transition"], tuple[Edge, ...]]
 
 
 class Lattice(ABC):
@@ -53,61 +57,81 @@ class Lattice(ABC):
         self._vocabulary = vocabulary
         self._prefixes = {piece[:end] for piece in vocabulary.ids for end in range(len(piece) + 1)} | {""}
         self._unknown_score = min(vocabulary.scores.values(), default=0.0) - UNKNOWN_PENALTY
-        self._read = lru_cache(_MEMO_ENTRIES)(self._pieces_ending)
+        self._transitions: dict[str, dict[str, Transition]] = {"": {}}
+        self._edges: dict[str, Edge] = {}
+        self._remembered = 0
 
-    def segment_sorted(self, words: Iterable[str]) -> Iterator[tuple[int, ...]]:
+    def segment_sorted(self, words: Iterable[str]) -> Iterator[list[int]]:
         """The ids of each word. Any order gives the same ids; sorted order shares the most work."""
-        prefix, tails, forward = "", [""], [(0.0, "", ())]
+        before, states, forward = "", [("", self._transitions[""], ())], [("", (), 0.0, None)]
         for word in words:
-            while not word.startswith(prefix):
-                prefix = prefix[:-1]
-            depth = len(prefix)
-            del tails[depth + 1 :], forward[depth + 1 :]
+            depth = 0
+            for char, char_before in zip(word, before):
+                if char != char_before:
+                    break
+                depth += 1
+            del states[depth + 1 :], forward[depth + 1 :]
+            state = states[-1]
             for char in word[depth:]:
-                tail, edges = self._read(tails[-1] + char)
-                tails.append(tail)
-                forward.append(self._best_step(forward, edges))
-            prefix = word
-            yield forward[-1][2]
+                state = state[1].get(char) or self._read(state, char)
+                states.append(state)
+                forward.append(self._best_step(forward, state[2]))
+            before = word
+            yield _ids_along(forward[-1])
 
     @abstractmethod
     def _best_step(self, forward: list[Forward], edges: Sequence[Edge]) -> Forward:
-        """The best path to the next position, which one of `edges`, longest first, must end."""
-
-    def _pieces_ending(self, text: str) -> tuple[str, tuple[Edge, ...]]:
-        """The longest end of `text` that may grow into a piece, and the pieces that `text` ends with."""
+        """The best path to the next position, which one of `edges` must end."""
+
+    def _read(self, state: Transition, char: str) -> Transition:
+        self._make_room()
+        text, known = state[0] + char, state[1]
+        ends = [text[start:] for start in range(len(text) + 1)]
+        tail = next(end for end in ends if end in self._prefixes)
+        edges = tuple(self._edge(end) for end in ends if end in self._vocabulary.ids or end == char)
+        known[char] = tail, self._transitions.setdefault(tail, {}), edges
+        return known[char]
+
+    def _edge(self, piece: str) -> Edge:
         known = self._vocabulary
-        suffixes = [text[start:] for start in range(len(text) + 1)]
-        edges = [Edge(len(end), end, (known.ids[end],), known.scores[end]) for end in suffixes if end in known.ids]
-        if text[-1] not in known.ids:
-            ids = [known.byte_ids[byte] for byte in text[-1].encode()] if known.byte_ids else [known.unknown_id]
-            edges.append(Edge(1, text[-1], tuple(ids), self._unknown_score))
-        return next(end for end in suffixes if end in self._prefixes), tuple(edges)
+        if piece not in self._edges:
+            fallback = [known.byte_ids[byte] for byte in piece.encode()] if known.byte_ids else [known.unknown_id]
+            ids = [known.ids[piece]] if piece in known.ids else fallback
+            score = known.scores.get(piece, self._unknown_score)
+            self._edges[piece] = Edge(len(piece), piece, tuple(reversed(ids)), score, {})
+        return self._edges[piece]
+
+    def _make_room(self) -> None:
+        """Count one more remembered result, and forget them all when there are too many."""
+        self._remembered += 1
+        if self._remembered > _MEMO_ENTRIES:
+            for memo in [*self._transitions.values(), *(edge.may_follow for edge in self._edges.values())]:
+                memo.clear()
+            self._remembered = 0
 
 
 class UnigramLattice(Lattice):
     """The path of the highest total score. Of equal ones, that with the longest last piece wins."""
 
     def _best_step(self, forward: list[Forward], edges: Sequence[Edge]) -> Forward:
-        size, piece, ids, score = max(edges, key=lambda edge: forward[-edge.size][0] + edge.score)
-        score_before, _, ids_before = forward[-size]
-        return score_before + score, piece, ids_before + ids
+        size, piece, ids, score, _ = max(edges, key=lambda edge: forward[-edge.size][2] + edge.score)
+        return piece, ids, forward[-size][2] + score, forward[-size]
 
 
 class MergeLattice(Lattice):
     """The path that results from always merging the leftmost of the best-scoring neighbours."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__(vocabulary)
-        self._may_follow = lru_cache(_MEMO_ENTRIES)(self._stay_apart)
-
     def _best_step(self, forward: list[Forward], edges: Sequence[Edge]) -> Forward:
         # Exactly one step is possible, so the last candidate, a single character, needs no test.
-        for size, piece, ids, _ in edges:
-            _, piece_before, ids_before = forward[-size]
-            if size == 1 or self._may_follow(piece_before, piece):
+        for size, piece, ids, _, may_follow in edges:
+            path = forward[-size]
+            is_possible = size == 1 or may_follow.get(path[0])
+            if is_possible is None:
+                self._make_room()
+                is_possible = may_follow[path[0]] = self._stay_apart(path[0], piece)
+            if is_possible:
                 break
-        return 0.0, piece, ids_before + ids
+        return piece, ids, 0.0, path
 
     def _stay_apart(self, left: str, right: str) -> bool:
         score_of = self._vocabulary.scores.get
@@ -122,3 +146,12 @@ class MergeLattice(Lattice):
             if at < len(scores):
                 scores[at] = score_of(symbols[at] + symbols[at + 1], -math.inf)
         return symbols == ([left, right] if left else [right])
+
+
+def _ids_along(path: Forward | None) -> list[int]:
+    ids = []
+    while path:
+        ids += path[1]
+        path = path[3]
+    ids.reverse()
+    return ids

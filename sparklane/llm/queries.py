@@ -40,7 +40,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, the text decoded from them, and whether that is the document's own."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = sentence_pieces.decode(sentence_pieces.encode(docs))
+    coded = sentence_pieces.encode(docs, also_decode=True)
     round_trip = (F.col("decoded") == text_of()).alias("round_trip")
     return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "decoded", round_trip)
 

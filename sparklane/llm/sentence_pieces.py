@@ -5,8 +5,9 @@ A task normalises its texts, which marks the start of each word, sorts their dis
 encodes nor decodes.
 """
 
+from collections.abc import Iterator
 from functools import cache, partial
-from itertools import pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,37 +16,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from sparklane.llm.frames import text_of, with_computed
+from sparklane.llm.frames import text_of, with_streamed
 from sparklane.llm.piece_lattice import MergeLattice, UnigramLattice, Vocabulary
-from sparklane.llm.words import cut_into_words, flat_bytes, slices, vocabulary_file
+from sparklane.llm.words import Words, flat_bytes, slices, text_slices, vocabulary_file
 
 DEFAULT_FILE = "piece_bpe_32k.model"
 WORD_MARK = "▁"
 
-_TRIE_TEXT_BYTES = 8 << 20
-_DECODED_IDS = 1 << 20
+_WORDS_AT_ONCE = 512
+_DECODED_IDS = 1 << 19
 _UNDECODABLE = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 
-def encode(docs: DataFrame, model_file: str | None = None, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Add the piece ids of each whole text, without begin or end ids.
+def encode(docs: DataFrame, model_file: str | None = None, also_decode: bool = False) -> DataFrame:
+    """Add the piece `ids` of each whole text, without begin or end ids, and on request what `decode` would add.
 
     A null or empty text has none. Characters outside the vocabulary become their bytes' ids if the model has those,
     and else each run of them one unknown id. Rows are independent, so repeated rows get equal ids.
     """
-    compute = partial(_encode, model_file or vocabulary_file(DEFAULT_FILE))
-    return with_computed(docs, compute, text_of(text), **{ids: "array<int>"})
+    compute = partial(_encode, model_file or vocabulary_file(DEFAULT_FILE), also_decode)
+    return with_streamed(docs, compute, text_of(), ids="array<int>", **({"decoded": "string"} if also_decode else {}))
 
 
-def decode(rows: DataFrame, model_file: str | None = None, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """Add the text that each list of piece ids spells: the normalised text that they were encoded from.
+def decode(rows: DataFrame, model_file: str | None = None) -> DataFrame:
+    """Add the `decoded` text that each list of piece `ids` spells: the normalised text that they were encoded from.
 
     A null or empty list gives an empty text. Control ids spell nothing, an id that is null or not the model's is
     read as the unknown id, and each byte that isn't part of a character becomes U+FFFD.
     """
-    compute = partial(_decode, model_file or vocabulary_file(DEFAULT_FILE))
-    lists = F.coalesce(F.col(ids).cast("array<long>"), F.array().cast("array<long>"))
-    return with_computed(rows, compute, lists, **{text: "string"})
+    lists = F.coalesce(F.col("ids").cast("array<long>"), F.array())
+    return with_streamed(rows, partial(_decode, model_file or vocabulary_file(DEFAULT_FILE)), lists, decoded="string")
 
 
 class PieceModel:
@@ -64,17 +64,17 @@ class PieceModel:
         self._lattice = (UnigramLattice if _is_unigram(library) else MergeLattice)(self._vocabulary)
         self._marks_first_word = library.normalize("a").startswith(WORD_MARK)
         self._spellings = pa.array(map(self._spelling, range(len(pieces))), pa.large_binary())
+        self._can_cut = np.tile(np.arange(256) & 0xC0 != 0x80, 256)
+        self._can_cut[[first << 8 | second for piece in ids for first, second in pairwise(piece.encode())]] = False
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        encoded = [pa.array([], pa.list_(pa.int32()))]
-        marked = pa.array((self._library.normalize(text.as_py()) for text in texts), pa.large_string(), size=len(texts))
-        for words in cut_into_words(marked, _marked_word_starts, _TRIE_TEXT_BYTES):
-            order = pc.sort_indices(words.distinct).to_numpy()
-            segmented = self._lattice.segment_sorted(words.distinct.take(order).to_pylist())
-            in_order = pa.array(segmented, pa.list_(pa.int32()), size=len(order))
-            encoded.append(self._fuse_unknown(words.per_text(in_order.take(np.argsort(order)))))
-        return pa.concat_arrays(encoded)
+        marked = pa.array((self._library.normalize(text.as_py()) for text in texts), pa.string(), size=len(texts))
+        words = Words.of(marked, self._word_starts)
+        order = pc.sort_indices(words.distinct).to_numpy()
+        segmented = self._lattice.segment_sorted(words.distinct.take(order).to_pylist())
+        parts = (pa.array(some, pa.list_(pa.int32())) for some in chain([()], batched(segmented, _WORDS_AT_ONCE)))
+        return self._fuse_unknown(words.per_text(pa.concat_arrays(list(parts)).take(order.argsort())))
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -82,6 +82,14 @@ class PieceModel:
         parts = (self._decode_slice(id_lists[first:end]) for first, end in slices(offsets, _DECODED_IDS))
         return pa.concat_arrays([pa.array([], pa.string()), *parts])
 
+    def _word_starts(self, content: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        """The first of each run of word marks, and any place that no piece can span, as in front of punctuation."""
+        first, second, third = WORD_MARK.encode()
+        marks = np.flatnonzero((content[:-2] == first) & (content[1:-1] == second) & (content[2:] == third))
+        first_marks = marks[np.diff(marks, prepend=marks[:1]) != len(WORD_MARK.encode())]
+        byte_pairs = content[:-1].astype(np.uint16) << 8 | content[1:]
+        return np.append(first_marks, 1 + np.flatnonzero(self._can_cut[byte_pairs]))
+
     def _decode_slice(self, id_lists: pa.ListArray) -> pa.Array:
         ids = id_lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._pieces)), ids, self._vocabulary.unknown_id)
@@ -131,16 +139,11 @@ def _is_unigram(library: SentencePieceProcessor) -> bool:
         return False
 
 
-def _marked_word_starts(content: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """The first mark of each run of word marks."""
-    first, second, third = WORD_MARK.encode()
-    marks = np.flatnonzero((content[:-2] == first) & (content[1:-1] == second) & (content[2:] == third))
-    return marks[np.diff(marks, prepend=text_starts[0] - 4) != len(WORD_MARK.encode())]
-
-
-def _encode(path: str, texts: pa.Array) -> list[pa.Array]:
-    return [load(path).encode(texts)]
+def _encode(path: str, also_decode: bool, texts: pa.Array) -> Iterator[list[pa.Array]]:
+    for some in text_slices(texts):
+        ids = load(path).encode(some)
+        yield [ids, load(path).decode(ids)] if also_decode else [ids]
 
 
-def _decode(path: str, id_lists: pa.ListArray) -> list[pa.Array]:
-    return [load(path).decode(id_lists)]
+def _decode(path: str, id_lists: pa.ListArray) -> Iterator[list[pa.Array]]:
+    yield [load(path).decode(id_lists)]

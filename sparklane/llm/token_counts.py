@@ -9,6 +9,7 @@ and summed where the texts are read. Only the long tail is shuffled. A sample de
 which moves work between the parts and never changes a count.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sparklane.llm import byte_pairs
 from sparklane.llm.frames import ROW_KEY, Batches, attach, map_batches, row_key, text_of, with_computed
-from sparklane.llm.words import cut_into_words, vocabulary_file
+from sparklane.llm.words import Words, text_slices, vocabulary_file
 from sparklane.operators.columns import union_all
 from sparklane.operators.skew import look_up
 from sparklane.storage.workspace import stage
@@ -75,9 +76,13 @@ def _count_pieces(path: str, pre_tokens: pa.Array) -> list[pa.Array]:
     return [pa.array(map(byte_pairs.load(path).piece_count, pre_tokens.to_pylist()), pa.int32())]
 
 
+def _pre_tokens(path: str, texts: pa.Array) -> Iterator[Words]:
+    return (Words.of(some, byte_pairs.load(path).pre_token_starts) for some in text_slices(texts))
+
+
 def _tally(path: str, batches: Batches) -> Batches:
     for batch in batches:
-        for words in cut_into_words(batch["text"], byte_pairs.load(path).pre_token_starts):
+        for words in _pre_tokens(path, batch["text"]):
             yield pa.record_batch({"pre_token": words.distinct, "occurrences": np.bincount(words.codes)})
 
 
@@ -85,7 +90,7 @@ def _join_common(path: str, common: Broadcast, batches: Batches) -> Batches:
     """For each text, the tokens of its common pre-tokens and the frequencies of the others."""
     for batch in batches:
         first = 0
-        for words in cut_into_words(batch["text"], byte_pairs.load(path).pre_token_starts):
+        for words in _pre_tokens(path, batch["text"]):
             texts, codes, frequencies = words.frequencies()
             pieces = _known_pieces(words.distinct, common.value)[codes]
             n_tokens = np.bincount(texts, frequencies * pieces, words.text_count).astype(np.int64)

@@ -25,6 +25,18 @@ class Words(NamedTuple):
     codes: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def of(cls, texts: pa.Array, word_starts: WordStarts) -> "Words":
+        """Cut the texts into words without copying them."""
+        all_content, offsets = flat_bytes(texts)
+        content, text_starts = all_content[offsets[0] : offsets[-1]], offsets - offsets[0]
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[text_starts] = is_cut[word_starts(content, text_starts)] = True
+        cuts = np.flatnonzero(is_cut)
+        running = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+        coded = running.dictionary_encode()
+        return cls(coded.dictionary.cast(pa.string()), coded.indices.to_numpy(), np.searchsorted(cuts, text_starts))
+
     @property
     def text_count(self) -> int:
         """How many texts there are."""
@@ -60,15 +72,6 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8), np.frombuffer(offsets, np.int64)[own]
 
 
-def cut_into_words(texts: pa.Array, word_starts: WordStarts, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
-    """Cut the texts into words, about `slice_bytes` of whole texts at a time."""
-    all_content, offsets = flat_bytes(texts)
-    for first, end in slices(offsets, slice_bytes):
-        content = all_content[offsets[first] : offsets[end]]
-        text_starts = offsets[first : end + 1] - offsets[first]
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[text_starts] = is_cut[word_starts(content, text_starts)] = True
-        cuts = np.flatnonzero(is_cut)
-        running = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
-        coded = running.dictionary_encode()
-        yield Words(coded.dictionary.cast(pa.string()), coded.indices.to_numpy(), np.searchsorted(cuts, text_starts))
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """The texts, whole and in order, about `slice_bytes` at a time."""
+    return (texts[first:end] for first, end in slices(flat_bytes(texts)[1], slice_bytes))
