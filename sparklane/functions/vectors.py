@@ -1,25 +1,26 @@
-"""Sparse vectors for `pyspark.ml`, built without leaving the JVM."""
+"""Sparse vectors of any length, and their conversion for `pyspark.ml`, without leaving the JVM."""
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-MAX_VECTOR_SIZE = 2**31 - 1
+SPARSE_VECTOR = "struct<size: bigint, indices: array<bigint>, values: array<double>>"
+MAX_ML_VECTOR_SIZE = 2**31 - 1
 
-# How a stored vector says that it is sparse.
+# How a stored `pyspark.ml` vector says that it is sparse.
 _SPARSE = 0
 
 
 def sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """A vector with `values` at the ascending `indices`.
+    """A `SPARSE_VECTOR` with `values` at the ascending `indices`."""
+    return F.struct(F.lit(size), indices, values).cast(SPARSE_VECTOR)
 
-    `pyspark.ml` has no vectors beyond `MAX_VECTOR_SIZE`. A longer one is a plain struct with the same fields.
-    """
-    fields = F.struct(
-        F.lit(_SPARSE).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
-    )
-    if size > MAX_VECTOR_SIZE:
-        return fields
+
+def to_ml_vector(vector: Column) -> Column:
+    """A `SPARSE_VECTOR` as a `pyspark.ml` vector. The job fails on one longer than `MAX_ML_VECTOR_SIZE`."""
+    too_long = F.raise_error(f"pyspark.ml has no vectors longer than {MAX_ML_VECTOR_SIZE}")
+    size = F.when(vector["size"] > MAX_ML_VECTOR_SIZE, too_long).otherwise(vector["size"])
+    fields = vector.withField("size", size).withField("type", F.lit(_SPARSE))
     # A struct can't be cast to a vector, but the JSON reader builds one from the same fields.
     return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

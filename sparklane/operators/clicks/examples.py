@@ -1,4 +1,4 @@
-"""Labelled sparse vectors, as `pyspark.ml` trainers take them."""
+"""Labelled sparse vectors. `functions.vectors.to_ml_vector` readies their `features` for `pyspark.ml`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

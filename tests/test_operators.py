@@ -5,10 +5,11 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sparklane.functions.tokens import matching_pairs, token_counts
-from sparklane.functions.vectors import MAX_VECTOR_SIZE, sparse_vector
+from sparklane.functions.vectors import MAX_ML_VECTOR_SIZE, sparse_vector, to_ml_vector
 from sparklane.operators import sizing
 from sparklane.operators.graph.levels import Graph
 from sparklane.operators.graph.neighbourhood import edge_links
@@ -127,10 +128,16 @@ def test_tokens_are_counted_and_matched_with_their_repeats(spark):
         assert hits == sum(one == other for one in left for other in right)
 
 
-def test_a_vector_too_long_for_spark_ml_keeps_its_indices(spark):
-    index = MAX_VECTOR_SIZE + 5
-    (vector,) = spark.range(1).select(sparse_vector(index + 1, F.lit([index]), F.lit([2]))).first()
-    assert (vector.size, vector.indices, vector.values) == (index + 1, [index], [2])
+def test_vectors_have_one_schema_at_every_size_and_only_short_ones_convert(spark):
+    def vector(size):
+        return spark.range(1).select(sparse_vector(size, F.lit([size - 1]), F.lit([2])).alias("features"))
+
+    short, long = vector(MAX_ML_VECTOR_SIZE), vector(MAX_ML_VECTOR_SIZE + 6)
+    assert short.schema == long.schema
+    assert tuple(long.first().features) == (MAX_ML_VECTOR_SIZE + 6, [MAX_ML_VECTOR_SIZE + 5], [2.0])
+    assert short.select(to_ml_vector(short.features)).first()[0][MAX_ML_VECTOR_SIZE - 1] == 2
+    with pytest.raises(PySparkException, match="no vectors longer"):
+        long.select(to_ml_vector(long.features)).first()
 
 
 def test_rankings_are_cut_before_their_shuffle_and_scans_are_pruned(spark, sample_dir, capsys):
