@@ -4,13 +4,13 @@ Everything here goes to the shared folder that the cluster names in `spark.check
 """
 
 import tempfile
-import weakref
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from types import SimpleNamespace
 
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from sparklane.storage.files import OwnFolder
@@ -37,7 +37,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return _scratch_folder(spark, label).path
+    scope = _scope.get()
+    return OwnFolder(spark, scope.path if scope else shared_folder(spark), label).path
 
 
 @contextmanager
@@ -54,18 +55,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, keeping their partitions."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    _allow_checkpoints(rows.sparkSession)
     return rows.checkpoint()
 
 
+def checkpoint_later(spark: SparkSession, rdd: RDD) -> None:
+    """Cut the lineage of a persisted RDD after the first job that computes it."""
+    _allow_checkpoints(spark)
+    rdd.checkpoint()
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table.
 
     Unlike a checkpoint, the table can be read column by column and tells Spark its true size.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "stage"))
+    path = scratch_path(rows.sparkSession, "stage")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def measured(
@@ -80,32 +87,6 @@ def measured(
     return stored, SimpleNamespace(**observation.get)
 
 
-class TransientTables:
-    """Staged tables that are removed once nothing refers to the very DataFrame that `stage` returned."""
-
-    def __init__(self) -> None:
-        self._users: dict[OwnFolder, weakref.ref] = {}
-
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Stage `rows`, and then remove the tables that have been let go of."""
-        folder = _scratch_folder(rows.sparkSession, "transient")
-        staged = _write_and_read(rows, folder.path)
-        self._users[folder] = weakref.ref(staged)
-        self.tidy()
-        return staged
-
-    def tidy(self) -> None:
-        """Remove the tables that have been let go of."""
-        for folder, user in list(self._users.items()):
-            if user() is None and self._users.pop(folder, None):
-                folder.remove()
-
-
-def _scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    scope = _scope.get()
-    return OwnFolder(spark, scope.path if scope else shared_folder(spark), label)
-
-
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _allow_checkpoints(spark: SparkSession) -> None:
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
