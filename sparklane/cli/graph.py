@@ -1,6 +1,7 @@
 """Edge lists and their communities."""
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sparklane.cli.commands import OUTPUT, PRENUMBERED, STREAM, Commands, argument, watched_folder
 from sparklane.jobs.communities import divide_graph, update_communities
 from sparklane.jobs.graph import load_edges
-from sparklane.jobs.louvain import SavedLevels, detect_communities, write_membership
+from sparklane.jobs.louvain import SavedLevels, detect_communities, write_final_report, write_membership
 from sparklane.operators.graph.components import connected_components
 from sparklane.operators.graph.edges import EdgeFormat, parse_edge_lines, summarise_lines
 from sparklane.operators.graph.louvain import StopRule
@@ -55,7 +56,8 @@ def louvain(spark: SparkSession, args: Namespace) -> None:
     resuming = bool(SavedLevels(spark, args.output).levels)
     lines = read_lines(spark, args.edges) if resuming else read_numbered_lines(spark, args.edges, args.prenumbered)
     stop_rule = StopRule(args.min_progress, args.progress_counter)
-    detect_communities(lines, args.output, _format(args), stop_rule, args.partitions)
+    report = partial(write_final_report, args.output)
+    detect_communities(lines, args.output, _format(args), stop_rule, args.partitions, on_finish=report)
     write_membership(spark, args.output)
 
 

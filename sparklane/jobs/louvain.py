@@ -34,6 +34,10 @@ _TRACE_SCHEMA = (
     "level_no int, passes int, q double, vertex_count bigint, edge_count bigint, community_count bigint, "
     "total_weight bigint, accepted boolean"
 )
+_REPORT_SCHEMA = (
+    "last_level int, last_q double, accepted_q double, last_communities bigint, accepted_communities bigint, "
+    "last_modularity double, accepted_modularity double"
+)
 
 
 @dataclass(frozen=True)
@@ -50,8 +54,9 @@ class Level:
     accepted: bool
 
 
-# Called with a level's figures, vertices and edges.
+# Called with a level's figures, vertices and edges, and at the end also with the last accepted modularity.
 Hook = Callable[[Level, DataFrame, DataFrame], None]
+FinalHook = Callable[[Level, DataFrame, DataFrame, float], None]
 
 
 class SavedLevels:
@@ -115,7 +120,7 @@ def detect_communities(
     stop_rule: StopRule | None = None,
     partitions: int | None = None,
     on_level: Hook | None = None,
-    on_finish: Hook | None = None,
+    on_finish: FinalHook | None = None,
 ) -> SavedLevels:
     """Find communities among edge lines, compress them and repeat for as long as the modularity rises.
 
@@ -135,7 +140,7 @@ def detect_communities(
             saved.add(_next_level(saved.levels, graph, labelling), labelling.vertices, graph.edges)
         logger.info("saved %s", saved.levels[-1])
         _call(on_level, saved)
-    _call(on_finish, saved)
+    _call(on_finish, saved, _accepted_q(saved.levels))
     return saved
 
 
@@ -146,8 +151,25 @@ def write_membership(spark: SparkSession, output: str) -> DataFrame:
     return write_table(membership, f"{output}/membership")
 
 
+def write_final_report(output: str, last: Level, vertices: DataFrame, edges: DataFrame, accepted_q: float) -> None:
+    """A `FinalHook`, once given the run's `output`, that compares its last accepted and last division in `report`.
+
+    The last level's graph is the accepted division compressed, and compressing keeps the standard modularity. So both
+    are measured as on the original graph without reading that again. An empty graph gives no row.
+    """
+    accepted, final = compress(edges, vertices.withColumn("community", F.col("vertex_id"))), compress(edges, vertices)
+    report = {"last_level": last.level_no, "last_q": last.q, "accepted_q": accepted_q}
+    for name, graph in (("last", final), ("accepted", accepted)):
+        report |= {f"{name}_communities": graph.vertex_count, f"{name}_modularity": graph.modularity}
+    write_summary(edges.sparkSession, [report] if last.vertex_count else [], _REPORT_SCHEMA, f"{output}/report")
+
+
+def _accepted_q(levels: list[Level]) -> float:
+    """The modularity of the last accepted level, or -1 before there is one."""
+    return next((level.q for level in reversed(levels) if level.accepted), -1.0)
+
+
 def _next_level(earlier: list[Level], graph: Graph, labelling: Labelling) -> Level:
-    q_before = earlier[-1].q if earlier else -1
     return Level(
         level_no=len(earlier),
         passes=len(labelling.moves),
@@ -156,7 +178,7 @@ def _next_level(earlier: list[Level], graph: Graph, labelling: Labelling) -> Lev
         edge_count=graph.edge_count,
         community_count=labelling.community_count,
         total_weight=graph.total_weight,
-        accepted=len(labelling.moves) >= MIN_LEVEL_PASSES and labelling.q > q_before + MIN_LEVEL_GAIN,
+        accepted=len(labelling.moves) >= MIN_LEVEL_PASSES and labelling.q > _accepted_q(earlier) + MIN_LEVEL_GAIN,
     )
 
 
@@ -168,7 +190,7 @@ def _keep_settings(spark: SparkSession, output: str, settings: dict) -> None:
         raise ValueError(f"{output} holds a run with other settings: {earlier}")
 
 
-def _call(hook: Hook | None, saved: SavedLevels) -> None:
+def _call(hook: Hook | FinalHook | None, saved: SavedLevels, *more: float) -> None:
     if hook:
         level = saved.levels[-1]
-        hook(level, saved.vertices(level.level_no), saved.edges(level.level_no))
+        hook(level, saved.vertices(level.level_no), saved.edges(level.level_no), *more)

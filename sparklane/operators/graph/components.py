@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparklane.operators.graph.edges import edge_ends
-from sparklane.operators.graph.levels import follow_levels, label_edges
+from sparklane.operators.graph.levels import follow_levels, label_edges, vertex_weights
 from sparklane.operators.sizing import loop_session
 from sparklane.operators.skew import look_up
 from sparklane.session import in_session
@@ -31,6 +31,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return look_up(labels, components, spread_by="vertex_id").select("vertex_id", "component", "component_size")
 
 
+def split_communities(edges: DataFrame, paths: DataFrame) -> DataFrame:
+    """The pieces of every community whose members aren't connected among themselves, at each `level_no`.
+
+    `paths` has each vertex's `community_path` through the levels. A `piece` is named by its smallest member. All levels
+    are searched at once, as separate copies of the graph that keep only the edges within a community.
+    """
+    labelled = label_edges(edges, paths.selectExpr("vertex_id", "community_path AS community"))
+    same = "posexplode(zip_with(src_community, dst_community, (one, other) -> one = other)) AS (level_no, inside)"
+    inside = labelled.selectExpr("src", "dst", same).where("inside")
+    ends = (f"struct(level_no, {end} AS vertex_id) AS {end}" for end in ("src", "dst"))
+    linked = connected_components(inside.selectExpr(*ends)).selectExpr("vertex_id.*", "component.vertex_id AS piece")
+
+    weighed = paths.join(vertex_weights(edges, fold_loops=False), "vertex_id")
+    members = weighed.selectExpr("vertex_id", "node_weight", "posexplode(community_path) AS (level_no, community)")
+    placed = members.join(linked, ["level_no", "vertex_id"], "left")
+    by_piece = placed.groupBy("level_no", "community", F.coalesce("piece", "vertex_id").alias("piece"))
+    pieces = stage(by_piece.agg(F.count("*").alias("piece_size"), F.sum("node_weight").alias("piece_weight")))
+    sizes = F.count("*").alias("piece_count"), F.sum("piece_size").alias("community_size")
+    split = stage(pieces.groupBy("level_no", "community").agg(*sizes).where("piece_count > 1"))
+    return look_up(pieces, split, spread_by="piece").select(*pieces.columns, "piece_count", "community_size")
+
+
 def _join_lowest(edges: DataFrame, seed: int) -> DataFrame:
     offered = edges.selectExpr("*", f"IF(xxhash64(src, '{seed}') < xxhash64(dst, '{seed}'), src, dst) AS lower_end")
     choice = F.expr(f"min_by(lower_end, xxhash64(lower_end, '{seed}')) AS community")

@@ -1,13 +1,15 @@
 """Queries that detect communities: in the edge lists, and among pages, stores, advertisers and keywords."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklane.functions.ipv4 import number_to_address
 from sparklane.jobs.communities import divide_graph, update_communities
-from sparklane.jobs.louvain import SavedLevels, detect_communities, write_membership
+from sparklane.jobs.louvain import SavedLevels, detect_communities, write_final_report, write_membership
 from sparklane.operators.clicks import ad_log, markets
-from sparklane.operators.graph import edges, louvain, quality
+from sparklane.operators.graph import components, edges, louvain, quality
 from sparklane.operators.graph.cooccurrence import GroupNetwork
 from sparklane.operators.graph.levels import Graph, label_edges, vertex_weights
 from sparklane.operators.graph.undirected import EdgeNetwork, find_communities
@@ -65,6 +67,19 @@ def bridge_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bridge_vertices(label_edges(run.edges(0), run.final_labels()))
 
 
+def split_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The communities, at every level, whose members aren't connected among themselves, and their pieces."""
+    run = _run(spark, data_dir)
+    return components.split_communities(run.edges(0), run.final_labels())
+
+
+def final_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A community run's last accepted division beside its last one, by size and by standard modularity."""
+    output = scratch_path(spark, "levels")
+    detect_communities(edge_lines(spark, data_dir), output, on_finish=partial(write_final_report, output))
+    return spark.read.parquet(f"{output}/report")
+
+
 def host_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The communities of the hosts in the connection file, as numbers and as dotted addresses."""
     lines = edge_file(spark, data_dir, "ip_edge_lines")

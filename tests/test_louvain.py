@@ -14,7 +14,7 @@ from sparklane.plans import graph_sql as sql
 from sparklane.sources.tables import SCHEMAS
 from tests.support.compare import assert_rows, sql_rows
 from tests.support.edge_lists import ODD_ADDRESS_LINES, ODD_LINES, as_lines, clustered_edges
-from tests.support.graphs import DirectedLevel, community_paths, directed_levels, neighbours_of
+from tests.support.graphs import DirectedLevel, community_paths, components, directed_levels, modularity, neighbours_of
 from tests.support.plans import record_checkpoints
 from tests.support.tables import frame, numbered, write_tables
 
@@ -116,6 +116,30 @@ def test_bridge_vertices(spark, small_dir):
     assert_rows(plans.bridge_vertices(spark, small_dir), expected)
 
 
+def test_split_communities(spark, data_dir):
+    edges, expected = edges_in(data_dir), []
+    levels, neighbours = directed_levels(edges), neighbours_of(edges)
+    for level_no in range(len(levels)):
+        community = {vertex: path[level_no] for vertex, path in community_paths(levels).items()}
+        linked, pieces = components(e for e in edges if community[e[0]] == community[e[1]]), defaultdict(dict)
+        for vertex, name in community.items():
+            pieces[name].setdefault(linked.get(vertex, vertex), []).append(neighbours[vertex].total())
+        for name, parts in pieces.items():
+            whole = len(parts), sum(map(len, parts.values()))
+            expected += [(level_no, name, p, len(k), sum(k), *whole) for p, k in parts.items() if len(parts) > 1]
+    assert_rows(plans.split_communities(spark, data_dir), expected)
+
+
+def test_final_report(spark, small_dir):
+    edges = edges_in(small_dir)
+    levels = directed_levels(edges)
+    paths = {vertex: [vertex, *path] for vertex, path in community_paths(levels).items()}
+    divisions = [{vertex: path[place] for vertex, path in paths.items()} for place in (-1, -2)]
+    report = [len(levels) - 1, levels[-1].q(), levels[-2].q() if levels[1:] else -1]
+    report += [len(set(labels.values())) for labels in divisions] + [modularity(edges, labels) for labels in divisions]
+    assert_rows(plans.final_report(spark, small_dir), [report] if edges else [])
+
+
 def test_host_communities(spark, small_dir):
     edges = edges_in(small_dir, sql.MERGED_ADDRESS_EDGES)
     community, level_count = final_communities(edges), len(directed_levels(edges))
@@ -161,9 +185,9 @@ def test_a_stopped_run_resumes_after_its_last_saved_level_and_calls_its_hooks(sp
         lines.limit(0),
         str(tmp_path),
         on_level=lambda level, *_: calls.append(level.level_no),
-        on_finish=lambda *_: calls.append("finished"),
+        on_finish=lambda level, vertices, level_edges, accepted_q: calls.append(accepted_q),
     )
-    assert calls == [*range(1, len(expected)), "finished"]
+    assert calls == [*range(1, len(expected)), pytest.approx(expected[-2].q())]
     assert_rows(run.all_vertices(), all_states(expected))
 
 
