@@ -30,5 +30,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = create_session()
     with scratch_scope(spark):
         result = args.run(spark, args)
-        if isinstance(result, StreamingQuery):
-            result.awaitTermination()
+        for started in result if isinstance(result, list) else [result]:
+            if isinstance(started, StreamingQuery):
+                started.awaitTermination()

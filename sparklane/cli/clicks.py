@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sparklane.cli.commands import OUTPUT, PRENUMBERED, STREAM, Commands, argument, watched_folder
 from sparklane.jobs import click_data, click_model
 from sparklane.operators.clicks.model import DEFAULT_STRENGTHS, Training
+from sparklane.operators.clicks.online import ITERATIONS
 from sparklane.sources.ad_files import DEFAULT_LOG_FILE, AdData, read_ad_files, read_lookups, stream_ad_log
 from sparklane.storage.workspace import stage
 from sparklane.streaming import clicks as streams
@@ -72,6 +73,12 @@ def score(spark: SparkSession, args: Namespace) -> None:
     click_model.score_log(stage(click_data.ad_rows(_data(spark, args))), args.model, args.output)
 
 
+@commands.add(*STREAM, _FORMAT)
+def land(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Append log files to a typed table as they land, and quarantine bad lines."""
+    return streams.land_log(_stream(spark, args), args.output, args.batch_seconds)
+
+
 @commands.add(*_STREAM)
 def match_rates(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep click rates by how well query and ad match, as log files land."""
@@ -86,11 +93,11 @@ def score_stream(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return streams.score_stream(_stream(spark, args), lookups, args.model, args.output, args.batch_seconds)
 
 
-@commands.add(*_STREAM)
+@commands.add(*_STREAM, argument("--iterations", "the most optimiser steps per batch", type=int, default=ITERATIONS))
 def learn(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep a click model learning as log files land."""
     lookups = read_lookups(spark, args.data)
-    return streams.learn_from_stream(_stream(spark, args), lookups, args.output, args.batch_seconds)
+    return streams.learn_from_stream(_stream(spark, args), lookups, args.output, args.batch_seconds, args.iterations)
 
 
 def _data(spark: SparkSession, args: Namespace) -> AdData:

@@ -1,6 +1,7 @@
 """Search URLs for a shop crawl, and tables from its captured pages."""
 
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from sparklane.cli.commands import OUTPUT, STREAM, Commands, argument, watched_folder
 from sparklane.jobs import listing as jobs
 from sparklane.operators.listing.frontier import DEFAULT_PAGE_COUNT, SEARCH_URL
-from sparklane.sources.listing_pages import read_pages, stream_pages
+from sparklane.operators.listing.pages import fetched_on
+from sparklane.sources.listing_pages import read_pages, skipped_captures, stream_pages
 from sparklane.sources.text_files import read_numbered_lines
-from sparklane.streaming.listing import track_stores
+from sparklane.streaming.listing import record_skipped, track_stores
 
 commands = Commands()
 
@@ -24,6 +26,7 @@ _PAGES = (
     OUTPUT,
     argument("--format", "the captures' format", choices=("json", "parquet", "html"), default="json"),
 )
+_DATES = argument("--dates", "the crawl dates to replace, if not all that occur", nargs="+", type=date.fromisoformat)
 
 
 @commands.add(_CATEGORIES, OUTPUT, *_SEARCH, argument("--line-no", "only the category on this line", type=int))
@@ -46,10 +49,10 @@ def payloads(spark: SparkSession, args: Namespace) -> None:
     jobs.extract_payloads(_pages(spark, args), args.output)
 
 
-@commands.add(*_PAGES)
+@commands.add(*_PAGES, _DATES)
 def records(spark: SparkSession, args: Namespace) -> None:
     """Write goods, store and credit records, ending each page at its first bad item."""
-    jobs.write_records(_pages(spark, args), args.output)
+    jobs.write_records(_dated_pages(spark, args), args.output)
 
 
 @commands.add(argument("lines", "text files of records"), OUTPUT)
@@ -58,17 +61,18 @@ def reload(spark: SparkSession, args: Namespace) -> None:
     jobs.reload_records(spark, args.lines, args.output)
 
 
-@commands.add(*_PAGES)
+@commands.add(*_PAGES, _DATES)
 def items(spark: SparkSession, args: Namespace) -> None:
     """Write all complete items, and the incomplete ones with what they lack."""
-    jobs.load_items(_pages(spark, args), args.output)
-    jobs.reject_items(_pages(spark, args), args.output)
+    pages = _dated_pages(spark, args)
+    jobs.load_items(pages, args.output)
+    jobs.reject_items(pages, args.output)
 
 
-@commands.add(*_PAGES)
+@commands.add(*_PAGES, _DATES)
 def sales(spark: SparkSession, args: Namespace) -> None:
     """Write each product's daily price and shipping fee."""
-    jobs.load_daily_sales(_pages(spark, args), args.output)
+    jobs.load_daily_sales(_dated_pages(spark, args), args.output)
 
 
 @commands.add(*_PAGES)
@@ -84,10 +88,20 @@ def goods(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.add(*STREAM, argument("--format", "the captures' format", choices=("json", "parquet"), default="json"))
-def stores(spark: SparkSession, args: Namespace) -> StreamingQuery:
+def stores(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
     """Keep each store's current details as pages land."""
-    return track_stores(stream_pages(spark, watched_folder(args, args.format)), args.output, args.batch_seconds)
+    skipped = skipped_captures(spark, args.folder, args.format, stream=True)
+    return [
+        track_stores(stream_pages(spark, watched_folder(args, args.format)), args.output, args.batch_seconds),
+        record_skipped(skipped, args.output, args.batch_seconds),
+    ]
 
 
 def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
+    jobs.record_skipped(skipped_captures(spark, args.pages, args.format), args.output)
     return read_pages(spark, args.pages, args.format)
+
+
+def _dated_pages(spark: SparkSession, args: Namespace) -> DataFrame:
+    pages = _pages(spark, args)
+    return fetched_on(pages, args.dates) if args.dates else pages

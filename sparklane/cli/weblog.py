@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparklane.cli.commands import OUTPUT, STREAM, Commands, argument, watched_folder
 from sparklane.jobs import weblog as jobs
+from sparklane.operators.weblog.metrics import BATCH_SECONDS
 from sparklane.operators.weblog.parsing import logged_on
 from sparklane.sources.access_log import read_log, read_search_engines, stream_log
 from sparklane.streaming import weblog as streams
+from sparklane.streaming.delivery import track_outages
 
 commands = Commands()
 
@@ -56,6 +58,20 @@ def windows(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return streams.count_windows(_stream(spark, args), engines, args.output, args.batch_seconds)
 
 
+@commands.add(*STREAM, _FORMAT, _ENGINES)
+def closed_windows(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Append the six metrics per 10 seconds of log time once a watermark closes the window."""
+    folder, engines = watched_folder(args, args.format), read_search_engines(spark, args.engines)
+    return streams.count_closed_windows(spark, folder, engines, args.output, args.batch_seconds)
+
+
+@commands.add(*STREAM, _FORMAT, argument("--interval-seconds", "an interval's length", type=int, default=BATCH_SECONDS))
+def outages(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Report the lines that land in each interval, also if there are none, and keep a table of the outages."""
+    folder = watched_folder(args, args.format)
+    return track_outages(spark, folder, args.output, args.batch_seconds, args.interval_seconds)
+
+
 @commands.add(*STREAM, argument("--format", "the shipper's format", choices=("json", "parquet"), default="json"))
 def deduplicate(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Land every shipped line exactly once."""

@@ -14,6 +14,7 @@ DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_PATTERN = DATE_PATTERN + " [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def to_seconds(time: Column) -> Column:
@@ -29,3 +30,13 @@ def add_seconds(time: Column, seconds: Column | int) -> Column:
 def interval_start(time: Column, seconds: int) -> Column:
     """The start of the interval holding `time`, among intervals of that length aligned to midnight."""
     return add_seconds(F.expr(_ORIGIN), F.floor(to_seconds(time) / seconds) * seconds)
+
+
+def as_instant(time: Column) -> Column:
+    """The whole second at which a clock in UTC shows `time`. Watermarks need an instant."""
+    return F.timestamp_seconds(to_seconds(time) - to_seconds(F.expr(_EPOCH)))
+
+
+def as_wall_clock(instant: Column) -> Column:
+    """The inverse of `as_instant`."""
+    return add_seconds(F.expr(_EPOCH), F.unix_seconds(instant))

@@ -1,5 +1,6 @@
 """Batch jobs around a shop crawl: what to fetch, and the tables made from what was fetched."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +8,15 @@ from pyspark.sql import functions as F
 
 from sparklane.operators.listing import frontier, goods, items, records, stores
 from sparklane.operators.listing.pages import USABLE, page_status, parse_pages
+from sparklane.operators.narrowing import overlapping
 from sparklane.session import run_together
 from sparklane.sources.text_files import LINE_FEED, read_lines
-from sparklane.storage.merge_table import MergeTable
+from sparklane.storage.merge_table import MergeTable, latest_by, sums
 from sparklane.storage.sinks import gathered_by, partition_writer, replace_partitions, write_table
 from sparklane.storage.workspace import stage
 
+logger = logging.getLogger(__name__)
+
 
 def build_frontier(
     category_lines: DataFrame,
@@ -46,6 +50,15 @@ def resume_frontier(
     return write_table(remaining, f"{output}/remaining_urls")
 
 
+def record_skipped(skipped: DataFrame, output: str) -> DataFrame:
+    """Add what `sources.listing_pages.skipped_captures` found to the table `skipped`, and warn of it."""
+    found = stage(skipped)
+    found.write.mode("append").parquet(f"{output}/skipped")
+    for fault, count in found.groupBy("fault").count().collect():
+        logger.warning("%d times %s, see %s/skipped", count, fault, output)
+    return found
+
+
 def extract_payloads(pages: DataFrame, output: str) -> DataFrame:
     """Write the `payloads` of usable pages and `quarantine` the others. Returns both, with their status."""
     checked = stage(page_status(parse_pages(pages)))
@@ -108,15 +121,19 @@ def load_credit_history(pages: DataFrame, output: str) -> DataFrame:
 def merge_goods(pages: DataFrame, output: str) -> DataFrame:
     """Merge a load into the table `goods` and return that table.
 
-    A load is all captures within a span of page ids. Pages within the spans merged before are skipped, so loads may
-    be repeated, overlap or come in any order.
+    Pages that `merged_pages` lists are skipped, so loads may be repeated, overlap or come in any order. A load lists
+    its pages first, but they count as merged only once the goods table holds that load too.
     """
-    table = MergeTable(pages.sparkSession, f"{output}/goods", "goods_id")
-    first, last = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    for merged in table.loads:
-        pages = pages.where(~F.col("page_id").between(*merged))
-    sightings = goods.goods_sightings(items.complete_items(parse_pages(pages)))
-    table.merge(sightings, goods.current_goods, load=None if first is None else (first, last))
+    details = latest_by(items.SIGHTING_ORDER, *goods.GOODS_DETAILS) | sums("sightings")
+    table = MergeTable(pages.sparkSession, f"{output}/goods", "goods_id", **details, first_seen="min(first_seen)")
+    listed = MergeTable(pages.sparkSession, f"{output}/merged_pages", "page_id", "load_no")
+    load_no = 1 + max((last for _, last in listed.loads), default=0)
+    if table.loads:
+        finished = " OR ".join(f"load_no BETWEEN {first} AND {last}" for first, last in table.loads)
+        nearby = overlapping(pages, F.col("page_id"), F.col("page_id"), "page_id")
+        pages = pages.join(listed.read().where(finished).where(nearby), "page_id", "left_anti")
+    listed.insert(pages.select("page_id", F.lit(load_no).alias("load_no")).distinct(), load_no)
+    table.merge(goods.goods_sightings(items.complete_items(parse_pages(pages))), load_no)
     seen = ("first_seen", "fetched_at AS last_seen", "sightings")
     return table.read().selectExpr("goods_id", *goods.GOODS_DETAILS, *seen)
 

@@ -7,6 +7,7 @@ from sparklane.functions.text import UNKNOWN
 from sparklane.operators.subtotals import cube_with_distinct_counts
 
 VALID = "ok"
+TOO_FEW_FIELDS = "too_few_fields"
 
 _IDS = ("ad_id", "advertiser_id", "query_id", "keyword_id", "title_id", "description_id", "user_id")
 _COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in ("click", "impression", *_IDS))

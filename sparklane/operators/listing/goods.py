@@ -43,21 +43,11 @@ def price_changes(sales: DataFrame) -> DataFrame:
 
 
 def goods_sightings(items: DataFrame) -> DataFrame:
-    """Every sighting in the shape of a row of `current_goods`."""
+    """Every sighting in the shape of a row of the current goods table."""
     seen = ("fetched_at AS first_seen", "1L AS sightings")
     return items.selectExpr("goods_id", *SIGHTING_ORDER, *GOODS_DETAILS, *seen)
 
 
-def current_goods(rows: DataFrame) -> DataFrame:
-    """Reduce sightings and earlier results to each product's latest details.
-
-    A row keeps the place of the sighting that it came from, so that a page which lands late can't overwrite it.
-    """
-    return latest_per_group(
-        rows, ["goods_id"], SIGHTING_ORDER, GOODS_DETAILS, first_seen=F.min("first_seen"), sightings=F.sum("sightings")
-    )
-
-
 def category_rollup(items: DataFrame) -> DataFrame:
     """Goods, stores and prices at every `tree_depth` of the categories. A product counts where it was last seen."""
     goods = latest_per_group(items, ["goods_id"], SIGHTING_ORDER, [*CATEGORY_TREE, "store_id", "is_tmall", "price"])

@@ -47,6 +47,11 @@ def complete_items(parsed: DataFrame) -> DataFrame:
     return items.withColumns({name: F.col(name).try_cast("int") for name in CREDIT}).drop("missing_field")
 
 
+def complete_goods_ids() -> Column:
+    """The goods id at each position of a parsed page, null where the item isn't complete."""
+    return F.expr(f"transform(items, item -> IF({_MISSING_FIELD} IS NULL, item.nid, NULL))")
+
+
 def items_until_first_bad(parsed: DataFrame) -> DataFrame:
     """Each page's dated items up to and including its first incomplete one, which alone has a `missing_field`."""
     kept = F.expr(f"slice(items, 1, coalesce(nullif({_FIRST_BAD_ITEM}, 0), array_size(items)))")

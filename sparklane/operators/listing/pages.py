@@ -1,5 +1,8 @@
 """Finding and reading the JSON payload of a captured search page."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,17 +32,19 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     The status is the first that applies of 'fetch_failed', 'no_payload', 'bad_json', 'no_list' and 'ok'.
     `items` is null unless it is 'ok'.
 
-    A payload that fits the schema is parsed once. Any other is looked at again: for its syntax alone, and then item
-    by item, so that a value of the wrong type costs no more than its own item.
+    A payload that doesn't fit the schema is looked at again: for its syntax alone, and then item by
+    item, so that a value of the wrong type costs no more than its own item.
     """
     payload = F.col("payload")
     extracted = _with_payload(pages)
     parsed = compute_once(extracted, document=_read_json(payload, _with_items(ITEM_SCHEMA)))
     fits = F.isnull("document.misfit") & F.isnotnull("document.complete")
-    checked = compute_once(parsed, valid=fits | _read_json(payload)["complete"].isNotNull())
+    is_field = fits | _read_json(payload)["complete"].isNotNull()
+    checked = compute_once(parsed, valid=is_field & _is_element(payload))
     item_texts = _item_list(_read_json(payload, _with_items("string")))
     one_by_one = F.transform(item_texts, lambda text: F.from_json(text, ITEM_SCHEMA))
-    listed = compute_once(checked, items=F.when(fits, _item_list(F.col("document"))).when(F.col("valid"), one_by_one))
+    found = F.when(fits, _item_list(F.col("document"))).otherwise(one_by_one)
+    listed = compute_once(checked, items=F.when(F.col("valid"), found))
     status = (
         F.when(F.isnotnull("items"), USABLE)
         .when(F.col("valid"), "no_list")
@@ -55,6 +60,11 @@ def page_status(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns({"payload_chars": F.length("payload"), "item_count": F.array_size("items")}).drop("items")
 
 
+def fetched_on(pages: DataFrame, dates: Collection[date]) -> DataFrame:
+    """The pages of those crawl dates. A load uses it so that a day's stray late pages don't replace that day."""
+    return pages.where(F.to_date("fetched_at").isin(*dates))
+
+
 def _with_payload(pages: DataFrame) -> DataFrame:
     """Lines end at line feeds only, since titles may hold other Unicode separators."""
     text, start = F.concat(F.lit("\n"), "html"), F.lit(f"\n{PAYLOAD_PREFIX}")
@@ -72,9 +82,14 @@ def _item_list(document: Column) -> Column:
 
 
 def _read_json(payload: Column, *fields: str) -> Column:
-    """Parse the payload as the field `page`. The field `complete` is null if it isn't one valid JSON value.
+    """Parse the payload as the field `page`. The field `complete` is null if it can't stand there.
 
     `from_json` overlooks text after the first value, so the payload is put into an object with a marker at its end.
     """
     enclosed = F.concat(F.lit('{"page":'), payload, F.lit(',"complete":true}'))
     return F.from_json(enclosed, ", ".join([*fields, "complete boolean"]), _STRICT_JSON)
+
+
+def _is_element(payload: Column) -> Column:
+    """Whether the payload can stand in an array. Only a single JSON value can stand both there and in an object."""
+    return F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))).eqNullSafe(1)

@@ -38,15 +38,22 @@ RECORD_KINDS = (
 )
 
 
+def gives(kind: RecordKind) -> Column:
+    """Whether a row of `items_until_first_bad` gives a record of that kind."""
+    checked = list(REQUIRED_VALUES)
+    not_needed = checked[checked.index(kind.last_needed) + 1 :]
+    return F.isnull("missing_field") | F.col("missing_field").isin(not_needed)
+
+
 def typed_records(items: DataFrame, kind: RecordKind) -> DataFrame:
     """The records of one kind, from the rows of `items_until_first_bad`."""
-    return items.where(_gives(kind)).select("page_id", "item_pos", *kind.columns, "crawl_date")
+    return items.where(gives(kind)).select("page_id", "item_pos", *kind.columns, "crawl_date")
 
 
 def text_records(items: DataFrame) -> DataFrame:
     """The records of all kinds as `tag` and `record` text, from the rows of `items_until_first_bad`."""
     texts = {
-        kind.tag: F.when(_gives(kind), F.concat_ws(SEPARATOR, *kind.columns, "crawl_date")) for kind in RECORD_KINDS
+        kind.tag: F.when(gives(kind), F.concat_ws(SEPARATOR, *kind.columns, "crawl_date")) for kind in RECORD_KINDS
     }
     tagged = items.withColumns(texts).unpivot(["page_id", "item_pos", "crawl_date"], list(texts), "tag", "record")
     return tagged.where(F.isnotnull("record"))
@@ -84,12 +91,6 @@ def retyped_records(parsed: DataFrame, kind: RecordKind) -> DataFrame:
     return of_kind.select(*values, "crawl_date").distinct()
 
 
-def _gives(kind: RecordKind) -> Column:
-    checked = list(REQUIRED_VALUES)
-    not_needed = checked[checked.index(kind.last_needed) + 1 :]
-    return F.isnull("missing_field") | F.col("missing_field").isin(not_needed)
-
-
 def _record_values(kind: RecordKind) -> Column:
     """The `pieces` before the date, with any surplus ones put back into the name."""
     count = len(kind.columns)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparklane.operators.listing.items import CREDIT, SIGHTING_ORDER, with_crawl_date
+from sparklane.operators.listing.records import RECORD_KINDS, gives
 from sparklane.operators.ranking import latest_per_group, top_per_group
 from sparklane.operators.skew import look_up
 from sparklane.storage.workspace import stage
@@ -13,15 +14,10 @@ TOP_STORES = 10
 
 
 def store_sightings(items: DataFrame) -> DataFrame:
-    """Every sighting in the shape of a row of `current_stores`."""
+    """Every sighting in the shape of a row of the current stores table."""
     return items.selectExpr("store_id", *SIGHTING_ORDER, *STORE_DETAILS, "fetched_at AS first_seen")
 
 
-def current_stores(rows: DataFrame) -> DataFrame:
-    """Reduce sightings and earlier results to each store's latest details. Taking a row twice changes nothing."""
-    return latest_per_group(rows, ["store_id"], SIGHTING_ORDER, STORE_DETAILS, first_seen=F.min("first_seen"))
-
-
 def credit_history(items: DataFrame) -> DataFrame:
     """The versions of each store's credit, valid from `valid_from` until before `valid_to`, with their `days_seen`.
 
@@ -60,3 +56,26 @@ def top_stores(items: DataFrame, count: int = TOP_STORES) -> DataFrame:
     ranked = top_per_group(named, category, [F.desc("goods_count"), F.desc("seller_credit"), "store_id"], count)
     share = (F.col("goods_count") / F.col("category_goods")).alias("share")
     return ranked.join(sizes, category).select(*category, "place", "store_id", *details, "goods_count", share)
+
+
+def city_report(recorded: DataFrame) -> DataFrame:
+    """Stores, their goods and their mean ratings by city and mall status, from the rows of `items_until_first_bad`.
+
+    A store counts once, where its latest store record places it and with its latest credit record, if it has one.
+    The three kinds of record are gathered side by side, so they need no join.
+    """
+    has_goods, has_store, has_credit = map(gives, RECORD_KINDS)
+    offers = recorded.groupBy("store_id", F.when(has_goods, F.col("goods_id")).alias("goods_id")).agg(
+        F.max(F.when(has_store, F.struct(*SIGHTING_ORDER, "location_city", "is_tmall"))).alias("store"),
+        F.max(F.when(has_credit, F.struct(*SIGHTING_ORDER, *CREDIT))).alias("credit"),
+    )
+    stores = offers.groupBy("store_id").agg(
+        F.count("goods_id").alias("goods"), F.max("store").alias("store"), F.max("credit").alias("credit")
+    )
+    cities = stores.where(F.isnotnull("store")).groupBy("store.location_city", "store.is_tmall")
+    return cities.agg(
+        F.count("*").alias("store_count"),
+        F.sum("goods").alias("goods_count"),
+        F.count("credit").alias("rated_stores"),
+        *(F.avg(f"credit.{name}").alias(f"mean_{name.partition('_')[2]}") for name in CREDIT),
+    )

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparklane.functions.times import HOUR, add_seconds, interval_start
+from sparklane.functions.times import HOUR, add_seconds, interval_start, to_seconds
+from sparklane.operators.ordering import number_rows
 from sparklane.operators.ranking import top_per_group
 from sparklane.operators.weblog.parsing import client_ip
+from sparklane.storage.workspace import stage
 
 METRICS = ("total", "ip", "page", "device", "engine", "keyword")
 BATCH_SECONDS = 10
@@ -64,8 +66,9 @@ def hourly_metrics(views: DataFrame) -> DataFrame:
 def batch_totals(log: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
     """Lines and files per batch of landing time, with zeros for the empty batches of each day that has lines."""
     batch_start = interval_start(F.col("landed_at"), batch_seconds).alias("batch_start")
-    landed = log.groupBy(batch_start).agg(F.count("*").alias("pv"), F.count_distinct("file_name").alias("file_count"))
-    days = log.select(F.to_date("landed_at").cast("timestamp_ntz").alias("midnight")).distinct()
+    totals = F.count("*").alias("pv"), F.count_distinct("file_name").alias("file_count")
+    landed = stage(log.groupBy(batch_start).agg(*totals))
+    days = landed.select(F.to_date("batch_start").cast("timestamp_ntz").alias("midnight")).distinct()
     seconds = F.explode(F.sequence(F.lit(0), F.lit(_DAY - 1), F.lit(batch_seconds)))
     calendar = days.withColumn("second", seconds).select(
         add_seconds(F.col("midnight"), F.col("second")).alias("batch_start")
@@ -73,6 +76,16 @@ def batch_totals(log: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFram
     return calendar.join(landed, "batch_start", "left").fillna(0)
 
 
+def idle_runs(busy: DataFrame, interval_seconds: int) -> DataFrame:
+    """The idle time, possibly of 0 intervals, between each two neighbouring busy intervals (`start`, `pv`)."""
+    numbered = number_rows(busy.orderBy("start"), "place").rows
+    idle_from = add_seconds(F.col("start"), interval_seconds).alias("idle_from")
+    before = numbered.select(F.expr("place + 1 AS place"), idle_from, F.col("pv").alias("pv_before"))
+    pairs = before.join(numbered.selectExpr("place", "start AS idle_until", "pv AS pv_after"), "place")
+    length = F.floor((to_seconds(F.col("idle_until")) - to_seconds(F.col("idle_from"))) / interval_seconds)
+    return pairs.select("idle_from", "idle_until", length.alias("idle_intervals"), "pv_before", "pv_after")
+
+
 def batch_top_ips(log: DataFrame, batch_seconds: int = BATCH_SECONDS, count: int = TOP_COUNT) -> DataFrame:
     """The busiest addresses of every batch of landing time."""
     batch_start = interval_start(F.col("landed_at"), batch_seconds).alias("batch_start")

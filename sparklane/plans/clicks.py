@@ -20,7 +20,7 @@ from sparklane.storage.merge_table import MergeTable
 from sparklane.storage.sinks import write_table
 from sparklane.storage.workspace import scratch_path
 from sparklane.streaming.batches import catch_up
-from sparklane.streaming.clicks import track_match_rates
+from sparklane.streaming.clicks import land_log, read_landed_log, track_match_rates
 
 _LOOKUP_TABLES = {source: f"{source}_tokens" for source in lookups.TEXT_SOURCES} | {lookups.USER: "user_profiles"}
 
@@ -31,6 +31,13 @@ def loaded_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_log(log, scratch_path(spark, "log"))
 
 
+def streamed_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the raw twelve-field log files after they have streamed in: typed if valid, else as it came."""
+    lines = read_table(spark, data_dir, "ad_log").select("row_id", ad_files.log_line())
+    log = ad_files.stream_ad_log(spark, replay.as_watched_folder(lines, F.col("row_id"), "text"))
+    return read_landed_log(spark, catch_up(spark, land_log, log)).withColumnRenamed("row_id", "line_id")
+
+
 def token_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The query, keyword, title and description files as token lists, one row per source and id."""
     tables = _loaded_lookups(spark, data_dir, *lookups.TEXT_SOURCES)

@@ -17,6 +17,18 @@ VALID_ROWS = f"SELECT * FROM ({CHECKED_LOG}) WHERE status = 'ok'"
 
 LOADED_LOG = f"SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS row_no, status FROM ({CHECKED_LOG})"
 
+_IDS = [f"{source}_id" for source in _SOURCES]
+_FIELDS = ("click", "impression", "display_url", "ad_id", "advertiser_id", "ad_depth", "ad_position", *_IDS)
+
+LANDED_LINES = f"""
+SELECT if(user_id IS NULL, 'too_few_fields', status) AS status,
+    {", ".join(f"if(status = 'ok', {f}, NULL) AS {f}" for f in _FIELDS if f not in ("display_url", "ad_depth"))},
+    if(status = 'ok', NULL, concat_ws(
+        chr(9), {", ".join(f"coalesce(translate({f}::varchar, chr(9) || chr(10) || chr(13), ''), '')" for f in _FIELDS)}
+    )) AS raw_line
+FROM ({CHECKED_LOG})
+"""
+
 _ALL_TOKENS = " UNION ALL ".join(
     f"SELECT '{s}' AS source, {s}_id AS text_id, tokens FROM {s}_tokens" for s in _TEXT_SOURCES
 )

@@ -10,10 +10,9 @@ from sparklane.operators.sizing import spread
 from sparklane.sources import replay
 from sparklane.sources.tables import read_table
 from sparklane.sources.text_files import read_numbered_lines
-from sparklane.storage.merge_table import MergeTable
 from sparklane.storage.workspace import scratch_path
 from sparklane.streaming.batches import catch_up
-from sparklane.streaming.graph import track_graph
+from sparklane.streaming.graph import read_degrees, track_graph
 
 
 def loaded_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def streamed_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex's weights and edge counts after the edge files have streamed in."""
     folder = replay.as_watched_folder(read_table(spark, data_dir, "edge_lines"), F.col("line_no"), "text")
-    return MergeTable(spark, f"{catch_up(spark, track_graph, folder.lines(spark))}/vertices").read()
+    return read_degrees(spark, catch_up(spark, track_graph, folder.lines(spark)))
 
 
 def edge_lines(spark: SparkSession, data_dir: str, table: str = "edge_lines") -> DataFrame:

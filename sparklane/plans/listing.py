@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklane.jobs import listing as jobs
-from sparklane.operators.listing import goods, items, stores
+from sparklane.operators.listing import goods, items, rankings, stores
 from sparklane.operators.listing.pages import parse_pages
 from sparklane.operators.sizing import spread
 from sparklane.sources import replay
@@ -96,6 +96,16 @@ def top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.top_stores(sightings(spark, data_dir))
 
 
+def city_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores of each city, in the mall or not, with their range and their mean ratings."""
+    return stores.city_report(items.items_until_first_bad(parse_pages(captured_pages(spark, data_dir))))
+
+
+def crawl_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The goods that entered, left or changed rank in each search's results since its previous crawl."""
+    return rankings.crawl_differences(parse_pages(captured_pages(spark, data_dir)))
+
+
 def price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of listed prices per top category and crawl date."""
     return goods.price_quantiles(sightings(spark, data_dir))

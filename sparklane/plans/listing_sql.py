@@ -194,6 +194,47 @@ FROM ranges JOIN sizes USING (class_one, class_two) JOIN ({CURRENT_STORES}) USIN
 QUALIFY place <= 10
 """
 
+CITY_REPORT = f"""
+WITH kept AS (
+    SELECT *, coalesce(fault, 99) AS reach FROM ({ALL_ITEMS}) WHERE first_bad IS NULL OR item_pos <= first_bad
+), ranges AS (
+    SELECT store_id, count(DISTINCT goods_id) AS goods FROM kept WHERE reach > 5 GROUP BY ALL
+), stores AS (
+    SELECT store_id, location_city, is_tmall FROM kept WHERE reach > 8
+    QUALIFY row_number() OVER (PARTITION BY store_id {_LATEST_FIRST}) = 1
+), credit AS (
+    SELECT store_id, {_CREDIT} FROM kept WHERE reach > 12
+    QUALIFY row_number() OVER (PARTITION BY store_id {_LATEST_FIRST}) = 1
+)
+SELECT location_city, is_tmall, count(*) AS store_count, sum(goods)::bigint AS goods_count,
+    count(seller_credit) AS rated_stores, avg(seller_credit) AS mean_credit, avg(score_description) AS mean_description,
+    avg(score_service) AS mean_service, avg(score_delivery) AS mean_delivery
+FROM stores LEFT JOIN ranges USING (store_id) LEFT JOIN credit USING (store_id) GROUP BY ALL
+"""
+
+CRAWL_DIFFERENCES = f"""
+WITH snapshots AS (
+    SELECT {_CLASSES}, fetched_at::date AS crawl_date, page_no, page_id FROM ({PARSED_PAGES}) WHERE status = 'ok'
+    QUALIFY row_number() OVER (PARTITION BY {_CLASSES}, crawl_date, page_no ORDER BY fetched_at DESC, page_id DESC) = 1
+), crawls AS (
+    SELECT *, lag(crawl_date) OVER (PARTITION BY {_CLASSES} ORDER BY crawl_date) AS previous_date
+    FROM (SELECT DISTINCT {_CLASSES}, crawl_date FROM snapshots)
+), shared AS (
+    SELECT * EXCLUDE (page_id, old_id), unnest([old_id, page_id]) AS page_id, unnest([true, false]) AS is_old
+    FROM crawls JOIN snapshots USING ({_CLASSES}, crawl_date)
+    JOIN (SELECT * RENAME (crawl_date AS previous_date, page_id AS old_id) FROM snapshots)
+    USING ({_CLASSES}, previous_date, page_no)
+), ranks AS (
+    SELECT {_CLASSES}, crawl_date, goods_id, previous_date,
+        min(44::bigint * page_no + item_pos + 1) FILTER (is_old) AS old_rank,
+        min(44::bigint * page_no + item_pos + 1) FILTER (NOT is_old) AS new_rank
+    FROM shared JOIN (SELECT page_id, item_pos, goods_id FROM ({TYPED_ITEMS})) USING (page_id) GROUP BY ALL
+)
+SELECT *, CASE WHEN old_rank IS NULL THEN 'entered' WHEN new_rank IS NULL THEN 'left'
+               WHEN new_rank < old_rank THEN 'up' ELSE 'down' END AS movement
+FROM ranks WHERE old_rank IS DISTINCT FROM new_rank
+"""
+
 # The exact figures behind the estimated price quantiles.
 SORTED_PRICES = f"""
 SELECT class_one, fetched_at::date AS crawl_date, list_sort(list(price)) AS prices

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklane.functions.times import to_seconds
+from sparklane.functions.times import HOUR, to_seconds
 from sparklane.jobs import weblog as jobs
 from sparklane.operators.sizing import spread
 from sparklane.operators.weblog import metrics, parsing, reports, sketches, visits
@@ -14,7 +14,10 @@ from sparklane.sources.tables import read_table
 from sparklane.storage.merge_table import MergeTable
 from sparklane.storage.workspace import scratch_path
 from sparklane.streaming import weblog as streams
-from sparklane.streaming.batches import catch_up
+from sparklane.streaming.batches import UNTIL_CAUGHT_UP, catch_up
+from sparklane.streaming.delivery import track_outages
+
+WATERMARK_BATCH_SECONDS = 6 * HOUR
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +102,21 @@ def streamed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return MergeTable(spark, f"{output}/windows").read()
 
 
+def streamed_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six metrics per 10 seconds of log time that a watermark has closed, with one batch every six hours."""
+    output, engines = scratch_path(spark, "windows"), _engines(spark, data_dir)
+    log = read_table(spark, data_dir, "access_log")
+    for folder in replay.period_by_period(log, "landed_at", WATERMARK_BATCH_SECONDS):
+        streams.count_closed_windows(spark, folder, engines, output, UNTIL_CAUGHT_UP).awaitTermination()
+    return streams.read_closed_windows(spark, output)
+
+
+def streamed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of 10-second intervals in which no line landed, with the load just before and after each."""
+    output = catch_up(spark, track_outages, spark, _landed(spark, data_dir, "parquet"))
+    return MergeTable(spark, f"{output}/outages").read()
+
+
 def streamed_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the log stream once, although some were sent again."""
     output = catch_up(spark, streams.land_distinct_lines, _stream(spark, data_dir))

@@ -140,6 +140,32 @@ SELECT time_bucket(INTERVAL 10 SECOND, logged_at) AS window_start, metric, item,
 FROM ({METRIC_ITEMS}) WHERE landed_at <= logged_at + INTERVAL 60 SECOND GROUP BY ALL
 """
 
+CLOSED_WINDOW_COUNTS = f"""
+WITH items AS (
+    SELECT *, time_bucket(INTERVAL 6 HOUR, landed_at) AS batch,
+        time_bucket(INTERVAL 10 SECOND, logged_at) AS window_start, window_start + INTERVAL 10 SECOND AS window_end
+    FROM ({METRIC_ITEMS}) WHERE logged_at <= landed_at
+), batches AS (
+    SELECT batch, max(logged_at) - INTERVAL 60 SECOND AS reached FROM items GROUP BY batch
+), watermarks AS (
+    SELECT batch, max(reached) OVER () AS at_end, greatest(
+        TIMESTAMP '1970-01-01', max(reached) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    ) AS at_start
+    FROM batches
+)
+SELECT window_start, metric, item, count(*) AS pv
+FROM items JOIN watermarks USING (batch) WHERE window_end > at_start AND window_end <= at_end GROUP BY ALL
+"""
+
+OUTAGES = """
+SELECT lag(start) OVER in_order + INTERVAL 10 SECOND AS idle_from, start AS idle_until,
+    date_diff('second', idle_from, idle_until) // 10 AS idle_intervals,
+    lag(pv) OVER in_order AS pv_before, pv AS pv_after
+FROM (SELECT time_bucket(INTERVAL 10 SECOND, landed_at) AS start, count(*) AS pv FROM access_log GROUP BY ALL)
+WINDOW in_order AS (ORDER BY start)
+QUALIFY idle_intervals > 0
+"""
+
 ADDRESS_TOTALS = f"""
 SELECT ip, count(*) AS pv, count(engine) AS search_pv, min(logged_at) AS first_seen, max(logged_at) AS last_seen
 FROM ({PAGE_VIEWS}) GROUP BY ALL

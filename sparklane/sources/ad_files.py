@@ -2,16 +2,17 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparklane.functions.text import cut
+from sparklane.functions.text import cut, fields
+from sparklane.operators.clicks.ad_log import TOO_FEW_FIELDS, VALID, row_status
 from sparklane.operators.clicks.lookups import Lookups, one_row_per_id
 from sparklane.operators.columns import compute_once
 from sparklane.sources.folders import WatchedFolder
 from sparklane.sources.tables import SCHEMAS
-from sparklane.sources.text_files import read_lines, read_numbered_lines, split_key
+from sparklane.sources.text_files import read_lines, read_numbered_lines, split_key, tab_separated
 
 # The file names of the KDD Cup 2012 click data, whose layout these jobs read.
 DEFAULT_LOG_FILE = "training.txt"
@@ -23,6 +24,8 @@ LOOKUP_FILES = {
     "user": "userid_profile.txt",
 }
 
+_LOG_FIELDS = dict(field.split() for field in SCHEMAS["ad_log"].split(", ")[1:])
+
 
 class AdData(NamedTuple):
     """An ad log and its lookup tables, which have one row per id."""
@@ -40,7 +43,8 @@ def read_ad_files(
 
 def read_ad_log(spark: SparkSession, path: str, prenumbered: bool = False) -> DataFrame:
     """The log's twelve fields, null where empty or unreadable, with the number of its line as each row's `row_id`."""
-    return _parse_log(read_numbered_lines(spark, path, prenumbered))
+    lines = read_numbered_lines(spark, path, prenumbered)
+    return _with_fields(compute_once(lines, row_id=F.col("line_no"))).select("row_id", *_LOG_FIELDS)
 
 
 def read_lookups(spark: SparkSession, folder: str, *sources: str) -> Lookups:
@@ -53,14 +57,26 @@ def read_lookups(spark: SparkSession, folder: str, *sources: str) -> Lookups:
 
 
 def stream_ad_log(spark: SparkSession, folder: WatchedFolder) -> DataFrame:
-    """Read log files as they land. A text line must start with its `row_id`, which is unique across files."""
+    """Read log files as they land, with each row's `file_name`, its `status` and, unless that is 'ok', its `raw_line`.
+
+    A text line has the twelve fields and no `row_id`. Its status is 'too_few_fields' if fewer are left without the
+    empty ones at its end; any other row has its `row_status`.
+    """
     if folder.file_format == "text":
-        return _parse_log(split_key(folder.lines(spark), "line_no", "line")).where(F.isnotnull("row_id"))
-    return folder.rows(spark, SCHEMAS["ad_log"])
+        rows = _with_fields(folder.lines(spark)).withColumn("row_id", F.lit(None).cast("bigint"))
+        is_short = F.size(fields(F.col("line"), "\t")) < len(_LOG_FIELDS)
+    else:
+        rows, is_short = folder.rows(spark, SCHEMAS["ad_log"]).select("*", "_metadata", log_line()), F.lit(False)
+    checked = rows.withColumn("status", F.when(is_short, TOO_FEW_FIELDS).otherwise(row_status()))
+    raw_line = F.when(F.col("status") != VALID, F.col("line")).alias("raw_line")
+    return checked.select("row_id", *_LOG_FIELDS, "_metadata.file_name", "status", raw_line)
+
+
+def log_line() -> Column:
+    """The `line` that a row has in a log file, where no field can hold a tab or a line break."""
+    return tab_separated(*(F.translate(F.col(name).cast("string"), "\t\n\r", "") for name in _LOG_FIELDS)).alias("line")
 
 
-def _parse_log(lines: DataFrame) -> DataFrame:
-    _, *declared = StructType.fromDDL(SCHEMAS["ad_log"])
-    values = {field.name: F.get("values", place).try_cast(field.dataType) for place, field in enumerate(declared)}
-    pieces = compute_once(lines, row_id=F.col("line_no"), values=cut("line", "\t"))
-    return compute_once(pieces, **values).select("row_id", *values)
+def _with_fields(lines: DataFrame) -> DataFrame:
+    values = {name: F.get("values", place).try_cast(kind) for place, (name, kind) in enumerate(_LOG_FIELDS.items())}
+    return compute_once(compute_once(lines, values=cut("line", "\t")), **values)

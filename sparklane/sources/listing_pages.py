@@ -3,39 +3,63 @@
 A crawler delivers them as JSON lines or Parquet, or in the format "html" as one file per page, at
 `class_one=../class_two=../class_three=../class_four=../page_no=../<page_id>.html`, whose modification time is the
 fetch time. Text files may be gzipped.
+
+What can't be read doesn't stop a job. Those pages have no usable capture then, so the next crawl fetches them again,
+and `skipped_captures` tells what was lost.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from sparklane.operators.columns import compute_once
+from sparklane.sources.damage import damaged_files
 from sparklane.sources.folders import WatchedFolder
 from sparklane.sources.tables import SCHEMAS
 
 _HTML_FILES = "value string, class_one string, class_two string, class_three string, class_four string, page_no int"
-
-# Pages in a damaged file are skipped. They have no usable capture then, so the next crawl fetches them again.
 _SKIP_DAMAGED = {"ignoreCorruptFiles": "true"}
+_IDENTIFIED = "page_id IS NOT NULL AND fetched_at IS NOT NULL"
 
 
 def read_pages(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
     """Read the captures at `path`, without those that can't be read."""
-    reader = spark.read.options(**_SKIP_DAMAGED)
-    if file_format != "html":
-        return _identified(reader.schema(SCHEMAS["listing_pages"]).format(file_format).load(path))
-    files = reader.schema(_HTML_FILES).text(path, wholetext=True)
-    pages = files.withColumns(
-        {
-            "page_id": F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint"),
-            "fetched_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
-        }
-    )
-    return _identified(pages.withColumnRenamed("value", "html"))
+    return _captures(spark.read, path, file_format).where(_IDENTIFIED)
 
 
 def stream_pages(spark: SparkSession, folder: WatchedFolder) -> DataFrame:
     """Read captures, as JSON lines or Parquet, as they land."""
-    return _identified(folder.rows(spark, SCHEMAS["listing_pages"], **_SKIP_DAMAGED))
+    return folder.rows(spark, SCHEMAS["listing_pages"], **_SKIP_DAMAGED).where(_IDENTIFIED)
+
+
+def skipped_captures(spark: SparkSession, path: str, file_format: str = "json", stream: bool = False) -> DataFrame:
+    """What the readers leave out, by `file` and `fault`, from the files that are there or as they land.
 
+    The `detail` of a 'damaged_file' is the error at which reading it ends. That of an 'unreadable_capture', one
+    without an id or a fetch time, is its text.
+    """
 
-def _identified(pages: DataFrame) -> DataFrame:
-    return pages.dropna(subset=["page_id", "fetched_at"])
+    def reader() -> DataFrameReader | DataStreamReader:
+        return spark.readStream if stream else spark.read
+
+    if file_format == "json":
+        lines = reader().options(**_SKIP_DAMAGED).text(path).where("trim(value) <> ''")
+        texts = lines.selectExpr("_metadata.file_path AS file", "value AS detail")
+        captures = compute_once(texts, page=F.from_json("detail", SCHEMAS["listing_pages"])).select("*", "page.*")
+    else:
+        pages = _captures(reader(), path, file_format)
+        captures = pages.selectExpr("*", "_metadata.file_path AS file", "html AS detail")
+    unreadable = captures.where(f"NOT ({_IDENTIFIED})").selectExpr("file", "'unreadable_capture' AS fault", "detail")
+    return unreadable.union(damaged_files(reader(), path, file_format).selectExpr("file", "'damaged_file'", "error"))
+
+
+def _captures(reader: DataFrameReader | DataStreamReader, path: str, file_format: str) -> DataFrame:
+    lenient = reader.options(**_SKIP_DAMAGED)
+    if file_format != "html":
+        return lenient.schema(SCHEMAS["listing_pages"]).format(file_format).load(path)
+    files = lenient.schema(_HTML_FILES).text(path, wholetext=True)
+    from_file = {
+        "page_id": F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint"),
+        "fetched_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
+    }
+    return files.withColumns(from_file).withColumnRenamed("value", "html")

@@ -4,10 +4,12 @@ Rows are written unchanged to the shared folder, in the form in which they first
 """
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparklane.functions.times import add_seconds, interval_start
 from sparklane.operators.sizing import spread
 from sparklane.sources.folders import WatchedFolder
 from sparklane.sources.text_files import write_json_lines, write_tab_separated
@@ -55,3 +57,17 @@ def as_watched_folder(
     for load in as_loads(rows, order, batches):
         spread(load.select(columns)).write.mode("append").format(file_format).save(path)
     return WatchedFolder(path, file_format, math.ceil(len(list_names(spark, path)) / batches))
+
+
+def period_by_period(rows: DataFrame, time: str, seconds: int) -> Iterator[WatchedFolder]:
+    """Land the rows of one period of `time` after another in one folder, which is yielded after each.
+
+    No rows count as one empty period.
+    """
+    folder = WatchedFolder(scratch_path(rows.sparkSession, "landing"), "parquet")
+    periods = rows.select(interval_start(F.col(time), seconds).alias("start")).distinct().orderBy("start")
+    for (text,) in periods.select(F.col("start").cast("string")).collect() or [(None,)]:
+        start = F.lit(text).cast("timestamp_ntz")
+        period = rows.where((F.col(time) >= start) & (F.col(time) < add_seconds(start, seconds)))
+        period.write.mode("append").parquet(folder.path)
+        yield folder

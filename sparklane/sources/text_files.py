@@ -49,10 +49,14 @@ def write_lines(rows: DataFrame, line: Column | str, path: str) -> None:
     rows.select(line).write.text(path, lineSep=LINE_FEED)
 
 
+def tab_separated(*values: Column) -> Column:
+    """The values joined by tabs, without quoting, and an empty field for null."""
+    return F.concat_ws("\t", *(F.coalesce(value.cast("string"), F.lit("")) for value in values))
+
+
 def write_tab_separated(rows: DataFrame, path: str) -> None:
-    """Write the columns joined by tabs, without quoting, and an empty field for null."""
-    values = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns)
-    write_lines(rows, F.concat_ws("\t", *values), path)
+    """Write each row as one `tab_separated` line."""
+    write_lines(rows, tab_separated(*map(F.col, rows.columns)), path)
 
 
 def write_json_lines(rows: DataFrame, path: str, compression: str = "none") -> None:

@@ -12,6 +12,27 @@ def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+class OwnPath:
+    """A file or folder that this run has created. It is the only kind of path that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self.path = path
+        self.name = path.rpartition("/")[2]
+
+    def remove(self) -> None:
+        """Delete it with what this run has written into it."""
+        system, location = _resolve(self._spark, self.path)
+        system.delete(location, True)
+
+
+class OwnFolder(OwnPath):
+    """A new, uniquely named folder."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which means the same place on every machine."""
     system, location = _resolve(spark, path)
@@ -49,12 +70,12 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def publish_json(spark: SparkSession, path: str, document: Any) -> None:
+def publish_json(spark: SparkSession, path: str, document: Any) -> OwnPath:
     """Create a small JSON file by `publish_bytes`."""
-    publish_bytes(spark, path, json.dumps(document, indent=1).encode())
+    return publish_bytes(spark, path, json.dumps(document, indent=1).encode())
 
 
-def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> OwnPath:
     """Create a small file that readers see either whole or not at all. The path must be free."""
     system, location = _resolve(spark, path)
     if system.exists(location):
@@ -67,17 +88,4 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if not system.rename(draft, location):
         raise OSError(f"could not publish {path}")
-
-
-class OwnFolder:
-    """A new, uniquely named folder. It is the only kind of path that this library ever removes."""
-
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        self._spark = spark
-        self.name = f"{label}-{uuid.uuid4().hex}"
-        self.path = f"{parent}/{self.name}"
-
-    def remove(self) -> None:
-        """Delete the folder with what this run has written into it."""
-        system, location = _resolve(self._spark, self.path)
-        system.delete(location, True)
+    return OwnPath(spark, path)

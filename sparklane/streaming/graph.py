@@ -1,23 +1,16 @@
 """Keeping a graph current as edge files land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparklane.operators.graph.edges import NUMERIC_IDS, EdgeFormat, edge_ends, parse_edge_lines
 from sparklane.session import run_together
-from sparklane.storage.merge_table import MergeTable
+from sparklane.storage.merge_table import MergeTable, sums
 from sparklane.storage.sinks import write_batch
 from sparklane.storage.workspace import stage
 from sparklane.streaming.batches import DEFAULT_BATCH_SECONDS, for_each_batch
 
-_DEGREES = {
-    "in_weight": "IF(outgoing, 0, weight)",
-    "out_weight": "IF(outgoing, weight, 0)",
-    "in_edges": "IF(outgoing, 0, new_edges)",
-    "out_edges": "IF(outgoing, new_edges, 0)",
-}
-
 
 def track_graph(
     lines: DataFrame,
@@ -27,43 +20,33 @@ def track_graph(
 ) -> StreamingQuery:
     """Merge a stream of text lines into the tables `edges` and `vertices`, and set the `rejects` aside.
 
-    An edge remembers the batch that first brought it. The vertices can thus tell new pairs from known ones even if
-    the job stopped between the two tables.
+    Both tables only add up, so a batch reads nothing that is stored.
     """
-    edges = MergeTable(lines.sparkSession, f"{output}/edges", "src", "dst")
-    vertices = MergeTable(lines.sparkSession, f"{output}/vertices", "vertex_id")
+    edges = MergeTable(lines.sparkSession, f"{output}/edges", "src", "dst", **sums("weight", "line_count"))
+    vertices = MergeTable(lines.sparkSession, f"{output}/vertices", "vertex_id", **sums("in_weight", "out_weight"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = stage(batch.withColumn("line", F.when(F.col("rejected"), F.col("line"))))
-        accepted = parsed.where("NOT rejected").selectExpr(
-            "src", "dst", "weight", "1L AS line_count", f"{batch_id}L AS first_batch"
-        )
-        rejects = parsed.where("rejected").select("file_name", "line")
+        accepted = parsed.where("NOT rejected").selectExpr("src", "dst", "weight", "1L AS line_count")
+        weights = ("IF(outgoing, 0, weight) AS in_weight", "IF(outgoing, weight, 0) AS out_weight")
         run_together(
             batch.sparkSession,
-            lambda: edges.merge(accepted, _add_up_edges, batch_id),
-            lambda: write_batch(rejects, f"{output}/rejects", batch_id),
+            lambda: edges.merge(accepted, batch_id),
+            lambda: vertices.merge(edge_ends(accepted).selectExpr("vertex_id", *weights), batch_id),
+            lambda: write_batch(parsed.where("rejected").select("file_name", "line"), f"{output}/rejects", batch_id),
         )
-        new_pairs = edges.read_near(accepted).where(F.col("first_batch") == batch_id)
-        vertices.merge(_degree_changes(accepted, new_pairs), _add_up_degrees, batch_id)
 
     named = lines.select("_metadata.file_name", "line")
     return for_each_batch(parse_edge_lines(named, edge_format), handle, output, batch_seconds)
 
 
-def _add_up_edges(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("src", "dst").agg(
-        F.sum("weight").alias("weight"),
-        F.sum("line_count").alias("line_count"),
-        F.min("first_batch").alias("first_batch"),
-    )
-
-
-def _degree_changes(accepted: DataFrame, new_pairs: DataFrame) -> DataFrame:
-    weights = accepted.selectExpr("src", "dst", "weight", "0L AS new_edges")
-    ends = edge_ends(weights.union(new_pairs.selectExpr("src", "dst", "0L", "1L")))
-    return ends.selectExpr("vertex_id", *(f"{change} AS {name}" for name, change in _DEGREES.items()))
-
+def read_degrees(spark: SparkSession, output: str) -> DataFrame:
+    """The vertices of `track_graph` with their weights and their numbers of merged `in_edges` and `out_edges`.
 
-def _add_up_degrees(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("vertex_id").agg(*(F.sum(name).alias(name) for name in _DEGREES))
+    Whether a pair is new shows only when the edges are combined, so those numbers are taken then.
+    """
+    ends = edge_ends(MergeTable(spark, f"{output}/edges").read().select("src", "dst"))
+    counts = ends.groupBy("vertex_id").agg(
+        F.expr("count_if(NOT outgoing) AS in_edges"), F.expr("count_if(outgoing) AS out_edges")
+    )
+    return MergeTable(spark, f"{output}/vertices").read().join(counts, "vertex_id")

@@ -4,20 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sparklane.operators.listing import stores
-from sparklane.operators.listing.items import complete_items
+from sparklane.operators.listing.items import SIGHTING_ORDER, complete_items
 from sparklane.operators.listing.pages import parse_pages
-from sparklane.storage.merge_table import MergeTable
+from sparklane.storage.merge_table import MergeTable, latest_by
+from sparklane.storage.sinks import write_batch
 from sparklane.streaming.batches import DEFAULT_BATCH_SECONDS, for_each_batch
 
 
 def track_stores(pages: DataFrame, output: str, batch_seconds: int | None = DEFAULT_BATCH_SECONDS) -> StreamingQuery:
     """Keep each store's latest details and credit in `stores`. Unusable pages and bad items change nothing."""
-    table = MergeTable(pages.sparkSession, f"{output}/stores", "store_id")
+    details = latest_by(SIGHTING_ORDER, *stores.STORE_DETAILS)
+    table = MergeTable(pages.sparkSession, f"{output}/stores", "store_id", **details, first_seen="min(first_seen)")
+    sightings = stores.store_sightings(complete_items(parse_pages(pages)))
+    return for_each_batch(sightings, table.merge, output, batch_seconds)
 
-    def handle(sightings: DataFrame, batch_id: int) -> None:
-        table.merge(sightings, stores.current_stores, batch_id)
 
-    return for_each_batch(stores.store_sightings(complete_items(parse_pages(pages))), handle, output, batch_seconds)
+def record_skipped(
+    skipped: DataFrame, output: str, batch_seconds: int | None = DEFAULT_BATCH_SECONDS
+) -> StreamingQuery:
+    """Append the stream of `sources.listing_pages.skipped_captures` to the table `skipped`."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{output}/skipped", batch_id)
+
+    return for_each_batch(skipped, handle, f"{output}/skipped_progress", batch_seconds)
 
 
 def read_stores(spark: SparkSession, output: str) -> DataFrame:

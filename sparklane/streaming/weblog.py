@@ -4,19 +4,21 @@ import logging
 from collections.abc import Callable
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparklane.functions.times import add_seconds, interval_start
+from sparklane.functions.times import add_seconds, as_instant, as_wall_clock, interval_start
+from sparklane.operators.columns import union_all
+from sparklane.operators.narrowing import matching, overlapping
 from sparklane.operators.ranking import top_per_group
 from sparklane.operators.weblog import metrics, parsing, visits
+from sparklane.session import in_session, side_session
 from sparklane.sources.access_log import stream_log
 from sparklane.sources.folders import WatchedFolder
-from sparklane.storage import files
-from sparklane.storage.merge_table import MergeTable
+from sparklane.storage.merge_table import MergeTable, sums
 from sparklane.storage.sinks import write_batch
-from sparklane.storage.workspace import stage
+from sparklane.storage.workspace import measured, stage
 from sparklane.streaming.batches import DEFAULT_BATCH_SECONDS, for_each_batch
 
 logger = logging.getLogger(__name__)
@@ -67,7 +69,7 @@ def count_windows(
     A line is late by its own landing time rather than by a watermark. The verdict therefore doesn't depend on
     batch boundaries, and a clock that runs ahead on one server can't make the others' lines late.
     """
-    windows = MergeTable(log.sparkSession, f"{output}/windows", "window_start")
+    windows = MergeTable(log.sparkSession, f"{output}/windows", "window_start", "metric", "item", **sums("pv"))
     deadline = add_seconds(F.col("logged_at"), LATE_AFTER_SECONDS)
     on_time = F.coalesce(F.col("landed_at") <= deadline, F.lit(False))
 
@@ -76,36 +78,70 @@ def count_windows(
         write_batch(views.where(~on_time).select(*log.columns, "logged_at"), f"{output}/set_aside", batch_id)
         timely = views.where(on_time).withColumn("window_start", interval_start(F.col("logged_at"), WINDOW_SECONDS))
         items = metrics.metric_items(parsing.with_search(timely, engines), ["window_start"])
-        changes = items.withColumn("pv", F.lit(1).cast("bigint"))
-        windows.merge(changes, lambda rows: metrics.add_up_metrics(rows, ["window_start"]), batch_id)
+        windows.merge(items.withColumn("pv", F.lit(1)), batch_id)
 
     return for_each_batch(log, handle, output, batch_seconds)
 
 
+def count_closed_windows(
+    spark: SparkSession,
+    folder: WatchedFolder,
+    engines: DataFrame,
+    output: str,
+    batch_seconds: int | None = DEFAULT_BATCH_SECONDS,
+) -> StreamingQuery:
+    """Append the six metrics per 10 seconds of log time to `closed_windows`, once each, when a watermark closes them.
+
+    The watermark trails the largest log time by `LATE_AFTER_SECONDS`. Only open windows are kept as state, at the
+    price of dropping the lines of closed ones. Lines logged after they landed are ignored, so that a clock that runs
+    ahead can't close windows early.
+    """
+    # By default Spark would judge late lines by the watermark of the batch before.
+    session = side_session(spark, {"spark.sql.streaming.statefulOperator.allowMultiple": "false"})
+    views = parsing.parse_lines(stream_log(session, folder)).where("logged_at <= landed_at")
+    timed = views.withColumn("instant", as_instant(F.col("logged_at")))
+    watermarked = timed.withWatermark("instant", f"{LATE_AFTER_SECONDS} seconds")
+    searches = parsing.with_search(watermarked, in_session(session, engines))
+    window = F.window("instant", f"{WINDOW_SECONDS} seconds")
+    counts = metrics.metric_items(searches, ["instant"]).groupBy(window, "metric", "item").agg(F.count("*").alias("pv"))
+    closed = counts.select(as_wall_clock(F.col("window.start")).alias("window_start"), "metric", "item", "pv")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{output}/closed_windows", batch_id)
+
+    return for_each_batch(closed, handle, output, batch_seconds)
+
+
+def read_closed_windows(spark: SparkSession, output: str) -> DataFrame:
+    """What `count_closed_windows` has written."""
+    schema = "window_start timestamp_ntz, metric string, item string, pv bigint"
+    return spark.read.schema(schema).parquet(f"{output}/closed_windows").drop("batch_id")
+
+
 def land_distinct_lines(
     log: DataFrame, output: str, batch_seconds: int | None = DEFAULT_BATCH_SECONDS
 ) -> StreamingQuery:
     """Append every shipped line to `lines` once, however much later a copy of it arrives.
 
-    The table is its own memory: a batch stores only what the other batches lack, so repeating a batch, or all input,
-    adds nothing. The lookup is limited to the batch's range of line ids, which lets Parquet skip most stored rows.
+    The table `seen` has each stored line's id and digest, sorted by id. A batch reads only the ranges of it that its
+    own ids fall into, and stores what is missing there, so repeating all input adds nothing.
     Lines without an id can't be told from their copies and go to `set_aside`.
     """
-    path = f"{output}/lines"
+    seen = MergeTable(log.sparkSession, f"{output}/seen", "line_id", "digest")
+    line_id, digest = F.col("line_id"), F.unhex(F.sha2("line", 256)).alias("digest")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        low, high, unnumbered = batch.agg(F.min("line_id"), F.max("line_id"), F.count_if(F.isnull("line_id"))).first()
-        if unnumbered:
-            write_batch(batch.where(F.isnull("line_id")), f"{output}/set_aside", batch_id)
-        lines = parsing.distinct_lines(batch.where(F.isnotnull("line_id")))
-        if files.exists(spark, path):
-            table = spark.read.schema("line_id bigint, line string, batch_id bigint").parquet(path)
-            stored = table.where((F.col("batch_id") != batch_id) & F.col("line_id").between(low, high))
+        if seen.holds(batch_id):
+            return
+        if not (unnumbered := batch.where(line_id.isNull())).isEmpty():
+            write_batch(unnumbered, f"{output}/set_aside", batch_id)
+        lines = parsing.distinct_lines(batch.where(line_id.isNotNull()))
+        if seen.loads:
+            known = seen.read().where(overlapping(batch, line_id, line_id, "line_id")).withColumn("known", F.lit(True))
             # As an outer join it stays behind the aggregate, so that a flood of copies reaches it as one row.
-            known = stored.select("line_id", "line", F.lit(True).alias("known"))
-            lines = lines.join(known, ["line_id", "line"], "left").where(F.isnull("known"))
-        write_batch(lines.select(batch.columns), path, batch_id)
+            lines = lines.select("*", digest).join(known, ["line_id", "digest"], "left").where(F.isnull("known"))
+        written = write_batch(lines.select(batch.columns), f"{output}/lines", batch_id)
+        seen.insert(written.select(line_id, digest), batch_id)
 
     return for_each_batch(log, handle, output, batch_seconds)
 
@@ -114,16 +150,8 @@ def track_addresses(
     log: DataFrame, engines: DataFrame, output: str, batch_seconds: int | None = DEFAULT_BATCH_SECONDS
 ) -> StreamingQuery:
     """Keep each address's views, search arrivals and first and last log time in `addresses`."""
-    addresses = MergeTable(log.sparkSession, f"{output}/addresses", "ip")
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("ip").agg(
-            F.sum("pv").alias("pv"),
-            F.sum("search_pv").alias("search_pv"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-
+    totals = sums("pv", "search_pv") | {"first_seen": "min(first_seen)", "last_seen": "max(last_seen)"}
+    addresses = MergeTable(log.sparkSession, f"{output}/addresses", "ip", **totals)
     changes = parsing.with_search(parsing.parse_lines(log), engines).selectExpr(
         "ip",
         "1L AS pv",
@@ -131,7 +159,7 @@ def track_addresses(
         "logged_at AS first_seen",
         "logged_at AS last_seen",
     )
-    return for_each_batch(changes, lambda rows, number: addresses.merge(rows, combine, number), output, batch_seconds)
+    return for_each_batch(changes, addresses.merge, output, batch_seconds)
 
 
 def flag_bursts(
@@ -142,27 +170,23 @@ def flag_bursts(
     Counts are stored once per 10-second step, in `steps`. A batch rebuilds the windows around the steps that it
     touched. A window only ever grows, so the largest count seen for it is the right one.
     """
-    step_start = F.col("step_start")
-    steps = MergeTable(log.sparkSession, f"{output}/steps", interval_start(step_start, BURST_SECONDS))
-    alerts = MergeTable(log.sparkSession, f"{output}/alerts", "window_start")
-
-    def summarise(rows: DataFrame, start: Column | str, pv: Column) -> DataFrame:
-        return rows.groupBy(start, "ip").agg(
-            pv.alias("pv"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
-        )
+    times = {"first_at": "min(first_at)", "last_at": "max(last_at)"}
+    steps = MergeTable(log.sparkSession, f"{output}/steps", "step_start", "ip", pv="sum(pv)", **times)
+    alerts = MergeTable(log.sparkSession, f"{output}/alerts", "window_start", "ip", pv="max(pv)", **times)
+    reach = [add_seconds(F.col("step_start"), shift) for shift in (-BURST_SECONDS, BURST_SECONDS)]
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return summarise(rows, "step_start", F.sum("pv"))
+    def add_up(rows: DataFrame, start: str) -> DataFrame:
+        totals = (F.expr(total).alias(name) for name, total in (sums("pv") | times).items())
+        return rows.groupBy(start, "ip").agg(*totals)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = stage(add_up(batch))
-        steps.merge(changes, add_up, batch_id)
-        reach = F.array(*(add_seconds(step_start, shift) for shift in (-BURST_SECONDS, 0, BURST_SECONDS)))
-        nearby = steps.read_near(changes.select(F.explode(reach).alias("step_start")))
+        changes, size = measured(stage, add_up(batch, "step_start"), count=F.count("*"))
+        steps.merge(changes, batch_id)
+        in_reach = overlapping(changes, *reach, "step_start")
+        nearby = steps.read(lambda rows: matching(rows.where(in_reach), changes, ["ip"], size.count))
         window = F.window("step_start", f"{BURST_SECONDS} seconds", f"{WINDOW_SECONDS} seconds")
-        windowed = nearby.join(changes, "ip", "left_semi").withColumn("window_start", window["start"])
-        found = summarise(windowed, "window_start", F.sum("pv")).where(F.col("pv") >= min_views)
-        alerts.merge(found, lambda rows: summarise(rows, "window_start", F.max("pv")), batch_id)
+        windows = add_up(nearby.withColumn("window_start", window["start"]), "window_start")
+        alerts.merge(windows.where(F.col("pv") >= min_views), batch_id)
 
     views = parsing.parse_lines(log).where("well_formed")
     single_views = views.select(
@@ -176,11 +200,25 @@ def flag_bursts(
 
 
 def track_visits(log: DataFrame, output: str, batch_seconds: int | None = DEFAULT_BATCH_SECONDS) -> StreamingQuery:
-    """Keep all visits, open ones included, in `visits`. A late line can extend a stored visit or join two."""
-    table = MergeTable(log.sparkSession, f"{output}/visits", "ip")
+    """Keep all visits, open ones included, in `visits`. A late line can extend a stored visit or join two.
+
+    A batch reads only the stored visits that its lines can touch, and deletes those that it supersedes.
+    """
+    key = ["ended_at", "started_at", "ip"]
+    table = MergeTable(log.sparkSession, f"{output}/visits", *key, keep="pv IS NOT NULL")
+    gap = visits.VISIT_GAP_SECONDS
+    reach = add_seconds(F.col("started_at"), -gap), add_seconds(F.col("ended_at"), gap)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(visits.visit_fragments(parsing.parse_lines(batch)), visits.join_fragments, batch_id)
+        if table.holds(batch_id):
+            return
+        fragments, size = measured(stage, visits.visit_fragments(parsing.parse_lines(batch)), count=F.count("*"))
+        touched = fragments.limit(0)
+        if table.loads:
+            in_reach = overlapping(fragments, *reach, "started_at", "ended_at")
+            touched = stage(table.read(lambda rows: matching(rows.where(in_reach), fragments, ["ip"], size.count)))
+        current = stage(visits.join_fragments(fragments.unionByName(touched)))
+        table.merge(union_all(current, touched.select(key).join(current, key, "left_anti")), batch_id)
 
     return for_each_batch(log.select("line"), handle, output, batch_seconds)
 
@@ -189,18 +227,16 @@ def rank_keywords(
     log: DataFrame, engines: DataFrame, output: str, batch_seconds: int | None = DEFAULT_BATCH_SECONDS
 ) -> StreamingQuery:
     """Keep each hour's ten most searched keywords in `ranking`, backed by all keywords' exact `counts`."""
-    counts = MergeTable(log.sparkSession, f"{output}/counts", "hour_start")
-    ranking = MergeTable(log.sparkSession, f"{output}/ranking", "hour_start")
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("hour_start", "keyword").agg(F.sum("pv").alias("pv"))
+    counts = MergeTable(log.sparkSession, f"{output}/counts", "hour_start", "keyword", **sums("pv"))
+    ranking = MergeTable(log.sparkSession, f"{output}/ranking", "hour_start", "place")
+    hour = F.col("hour_start")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changes = stage(add_up(batch))
-        counts.merge(changes, add_up, batch_id)
-        whole_hours = counts.read_near(changes)
+        changes = stage(batch.groupBy(hour, "keyword").agg(F.sum("pv").alias("pv")))
+        counts.merge(changes, batch_id)
+        whole_hours = counts.read().where(overlapping(changes, hour, hour, "hour_start"))
         ranked = top_per_group(whole_hours, ["hour_start"], [F.desc("pv"), "keyword"], metrics.TOP_COUNT)
-        ranking.replace(ranked.select("hour_start", "place", "keyword", "pv"), ["hour_start"], batch_id)
+        ranking.merge(ranked.select(hour, "place", "keyword", "pv"), batch_id)
 
     searches = parsing.search_referrals(parsing.parse_lines(log), engines).where(F.col("keyword") != "")
     single_searches = metrics.with_log_hour(searches).select("hour_start", "keyword", F.lit(1).alias("pv"))

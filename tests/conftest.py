@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample data in its sizes sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,6 +59,6 @@ def no_broadcast(spark):
 
 
 @pytest.fixture
-def many_buckets(monkeypatch):
-    """Split merged tables into buckets from their second load on, as if they were large."""
-    monkeypatch.setattr(merge_table, "BUCKET_BYTES", 400)
+def early_compaction(monkeypatch):
+    """Let merged tables compact their segments from the second load on."""
+    monkeypatch.setattr(merge_table, "MIN_COMPACTED_SEGMENTS", 2)

@@ -1,10 +1,25 @@
 """Looking at the physical plans that a job runs."""
 
+from sparklane.session import in_session, side_session
+
 
 def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().sparkPlan().toString()
 
 
+def shuffled_rows(rows) -> list[int]:
+    """Compute the rows, and return how many each shuffle of their plan has moved."""
+    fixed = in_session(side_session(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}), rows)
+    fixed.collect()
+    waiting, counts = [fixed._jdf.queryExecution().executedPlan()], []
+    while waiting:
+        node = waiting.pop()
+        waiting += (node.children().apply(place) for place in range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return counts
+
+
 def record_checkpoints(monkeypatch, module) -> list[str]:
     """A list that receives the plan of everything that the module checkpoints from now on."""
     plans, checkpoint = [], module.checkpoint

@@ -5,19 +5,24 @@ from collections import Counter
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
+from sparklane.functions.vectors import to_ml_vector
 from sparklane.jobs import click_data as jobs
+from sparklane.operators.clicks.evaluation import score_metrics
 from sparklane.operators.clicks.lookups import star_join
+from sparklane.operators.ordering import Numbered
 from sparklane.plans import clicks as plans
 from sparklane.plans import clicks_sql as sql
 from sparklane.sources.ad_files import LOOKUP_FILES, read_ad_files, stream_ad_log
 from sparklane.sources.folders import WatchedFolder
 from sparklane.storage.merge_table import MergeTable
+from sparklane.storage.workspace import stage
 from sparklane.streaming.batches import UNTIL_CAUGHT_UP
-from sparklane.streaming.clicks import track_match_rates
+from sparklane.streaming.clicks import joined_rows, land_log, read_landed_log, track_match_rates
 from tests.support.ad_data import odd_ad_tables
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of, sql_rows
+from tests.support.plans import shuffled_rows
 from tests.support.streams import forget_last_commit
-from tests.support.tables import write_tables
+from tests.support.tables import frame, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +75,7 @@ def test_an_extended_dictionary_keeps_the_old_numbers(spark, data_dir):
         assert (number, old_number) == (place, place if load == 1 else None)
 
 
-@pytest.mark.usefixtures("many_buckets")
+@pytest.mark.usefixtures("early_compaction")
 def test_merging_a_load_into_the_dictionary_again_changes_nothing(spark, odd_dir, tmp_path):
     data = plans.ad_data(spark, odd_dir)
     once = rows_of(jobs.extend_dictionary(data, str(tmp_path), load_no=1))
@@ -92,7 +97,8 @@ def test_written_examples_are_vectors_that_spark_ml_trains_on(spark, odd_dir, tm
     jobs.build_training_set(plans.ad_data(spark, odd_dir), str(tmp_path))
     dictionary = spark.read.parquet(str(tmp_path / "dictionary"))
     names = {row.feature_id: f"{row.kind}|{row.term}|{row.ctx}" for row in dictionary.collect()}
-    examples, found = spark.read.parquet(str(tmp_path / "examples")), {}
+    written = spark.read.parquet(str(tmp_path / "examples"))
+    examples, found = written.withColumn("features", to_ml_vector(written.features)), {}
     for row in examples.collect():
         assert row.features.size == len(names) + 1
         found[row.row_id, row.label] = row.weight, dict(zip(map(names.get, row.features.indices), row.features.values))
@@ -138,14 +144,41 @@ def test_raw_files_without_row_ids_are_numbered_by_line(spark, tmp_path):
     assert rows_of(star_join(*data), *columns) == [(2, 1, 2, None, ["title", "x"], ["0", "5"])]
 
 
-@pytest.mark.usefixtures("many_buckets")
-def test_match_rates_from_text_files_survive_replayed_batches(spark, odd_dir, tmp_path):
+def land_raw_files_and_replay(spark, tmp_path, job, *inputs):
     landing, output = tmp_path / "log", str(tmp_path / "out")
     landing.mkdir()
+    lines = ["\t".join("" if value is None else str(value) for value in row[1:]) for row in odd_ad_tables()["ad_log"]]
     for part in range(2):
-        lines = ("\t".join("" if value is None else str(value) for value in row) for row in odd_ad_tables()["ad_log"])
-        (landing / f"{part}.txt").write_text("\n".join(list(lines)[part::2]))
-        log = stream_ad_log(spark, WatchedFolder(str(landing)))
-        track_match_rates(log, plans.lookup_tables(spark, odd_dir), output, UNTIL_CAUGHT_UP).awaitTermination()
+        (landing / f"{part}.txt").write_text("\n".join([*lines[part::2], "1\t2\tcut off"]))
+        job(stream_ad_log(spark, WatchedFolder(str(landing))), *inputs, output, UNTIL_CAUGHT_UP).awaitTermination()
         forget_last_commit(output)
+    cut_off = spark.read.parquet(f"{output}/quarantine").where("raw_line LIKE '%cut off'")
+    assert rows_of(cut_off, "file_name", "status") == [("0.txt", "too_few_fields"), ("1.txt", "too_few_fields")]
+    return output
+
+
+@pytest.mark.usefixtures("early_compaction")
+def test_match_rates_from_raw_twelve_field_files_survive_replayed_batches(spark, odd_dir, tmp_path, no_broadcast):
+    output = land_raw_files_and_replay(spark, tmp_path, track_match_rates, plans.lookup_tables(spark, odd_dir))
     assert_matches_sql(MergeTable(spark, f"{output}/rates").read(), odd_dir, sql.MATCH_RATES)
+
+
+def test_landed_lines_have_distinct_ids_across_files_and_restarts(spark, tmp_path):
+    ids = rows_of(read_landed_log(spark, land_raw_files_and_replay(spark, tmp_path, land_log)), "row_id")
+    assert len(ids) == len(set(ids) - {(None,)}) == len(odd_ad_tables()["ad_log"]) + 2
+
+
+def test_the_raw_log_is_landed_whole(spark, data_dir):
+    assert_matches_sql(plans.streamed_raw_log(spark, data_dir).drop("line_id"), data_dir, sql.LANDED_LINES)
+
+
+def test_a_batch_shuffles_only_the_lookup_rows_that_it_needs(spark, odd_dir, no_broadcast):
+    log, tables = plans.ad_data(spark, odd_dir)
+    large = {name: stage(spark.range(50_000).selectExpr(f"id AS {name}_id", f"'a' AS {name}_text")) for name in tables}
+    assert max(shuffled_rows(joined_rows(Numbered(stage(log), log.count()), large))) <= 2 * log.count()
+
+
+def test_tied_scores_count_half_towards_the_auc(spark):
+    rows = [(0.9, 1, 0), (0.5, 1, 1), (0.5, 0, 1), (0.1, 0, 1)]
+    scores = frame(spark, rows, "score double, positives long, negatives long")
+    assert score_metrics(scores).first().auc == pytest.approx((3 + 1 + 2 / 2) / (2 * 3))

@@ -14,7 +14,7 @@ from sparklane.sources.folders import WatchedFolder
 from sparklane.sources.text_files import read_numbered_lines
 from sparklane.storage.merge_table import MergeTable
 from sparklane.streaming.batches import UNTIL_CAUGHT_UP
-from sparklane.streaming.graph import track_graph
+from sparklane.streaming.graph import read_degrees, track_graph
 from tests.support.compare import assert_matches_sql, assert_rows, sql_rows
 from tests.support.edge_lists import ODD_ADDRESS_LINES, ODD_LINES
 from tests.support.graphs import components
@@ -71,6 +71,12 @@ def test_a_plain_file_is_loaded_with_its_delimiter_and_rejects_keep_their_line_n
     assert_rows(spark.read.parquet(str(tmp_path / "rejects")), [(3, "x||2"), (4, "1 2")])
 
 
+@pytest.mark.parametrize("partitions", [2, 7])
+def test_edges_are_spread_over_the_requested_partitions(spark, tmp_path, partitions):
+    lines = spark.range(200).selectExpr("id AS line_no", "concat(id, ' 0') AS line")
+    assert len(load_edges(lines, str(tmp_path), partitions=partitions).inputFiles()) == partitions
+
+
 def test_an_input_folder_that_is_named_like_a_result_table_is_not_replaced(spark, tmp_path):
     (tmp_path / "edges").mkdir()
     (tmp_path / "edges/1.txt").write_text("1 2\n")
@@ -79,7 +85,7 @@ def test_an_input_folder_that_is_named_like_a_result_table_is_not_replaced(spark
     assert (tmp_path / "edges/1.txt").exists()
 
 
-@pytest.mark.usefixtures("many_buckets")
+@pytest.mark.usefixtures("early_compaction")
 def test_edge_stream_survives_a_stop_between_its_two_tables(spark, odd_dir, tmp_path):
     landing, output = tmp_path / "edges", tmp_path / "out"
     landing.mkdir()
@@ -89,7 +95,7 @@ def test_edge_stream_survives_a_stop_between_its_two_tables(spark, odd_dir, tmp_
         forget_last_commit(str(output))
         if part == 1:
             max((output / "vertices/commits").glob("[0-9]*")).unlink()
-    assert_matches_sql(MergeTable(spark, f"{output}/vertices").read(), odd_dir, sql.DEGREES)
-    assert_matches_sql(MergeTable(spark, f"{output}/edges").read().drop("first_batch"), odd_dir, sql.MERGED_EDGES)
+    assert_matches_sql(read_degrees(spark, str(output)), odd_dir, sql.DEGREES)
+    assert_matches_sql(MergeTable(spark, f"{output}/edges").read(), odd_dir, sql.MERGED_EDGES)
     rejects = spark.read.parquet(f"{output}/rejects").select("line")
     assert_matches_sql(rejects, odd_dir, f"SELECT line FROM ({sql.PARSED_LINES}) WHERE rejected")

@@ -7,18 +7,24 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from sparklane.operators.narrowing import matching, overlapping
 from sparklane.session import run_together
-from sparklane.storage.merge_table import VERSIONS_KEPT, MergeTable
-from sparklane.storage.workspace import TransientTables, scratch_scope, shared_folder, stage
-from tests.support.compare import assert_rows
+from sparklane.storage.merge_table import VERSIONS_KEPT, MergeTable, sums
+from sparklane.storage.workspace import scratch_scope, shared_folder, stage
+from tests.support.compare import assert_rows, rows_of
+from tests.support.plans import physical_plan
 
 
 def ones(spark, *keys):
     return spark.range(*keys).selectExpr("id AS key", "1L AS total")
 
 
-def add_up(rows):
-    return rows.groupBy("key").agg(F.sum("total").alias("total"))
+def totals_in(spark, folder):
+    return MergeTable(spark, str(folder), "key", **sums("total"))
+
+
+def stored_bytes(folder):
+    return {file: file.stat().st_size for file in folder.rglob("*.parquet")}
 
 
 def first_file(rows):
@@ -27,47 +33,75 @@ def first_file(rows):
 
 def test_a_load_is_merged_once_also_after_reopening(spark, tmp_path):
     for load in (0, 1, 1, 0):
-        MergeTable(spark, str(tmp_path), "key").merge(ones(spark, load, load + 2), add_up, load)
+        totals_in(spark, tmp_path).merge(ones(spark, load, load + 2), load)
     assert_rows(MergeTable(spark, str(tmp_path)).read(), [(0, 1), (1, 2), (2, 1)])
 
 
 def test_a_load_that_fails_midway_leaves_the_table_and_can_be_repeated(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), "key")
-    table.merge(ones(spark, 2), add_up, 0)
+    table = totals_in(spark, tmp_path)
+    table.merge(ones(spark, 2), 0)
     with pytest.raises(PySparkException):
-        table.merge(ones(spark, 9).where("IF(key = 8, raise_error('stopped'), true)"), add_up, 1)
+        table.merge(ones(spark, 9).where("IF(key = 8, raise_error('stopped'), true)"), 1)
     assert_rows(MergeTable(spark, str(tmp_path)).read(), [(0, 1), (1, 1)])
-    table.merge(ones(spark, 1), add_up, 1)
+    table.merge(ones(spark, 1), 1)
     assert_rows(table.read(), [(0, 2), (1, 1)])
 
 
-def test_a_grown_table_rewrites_only_the_buckets_that_a_load_touches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("sparklane.storage.merge_table.BUCKET_BYTES", 4000)
+def test_small_loads_cost_their_own_size_in_a_table_a_thousand_times_larger(spark, tmp_path):
+    table, written = totals_in(spark, tmp_path), {}
+    table.merge(ones(spark, 1_000_000), 0)
+    base = stored_bytes(tmp_path)
+    for load in range(1, 7):
+        table.merge(ones(spark, load % 2, 1_000_000, 1000), load)
+        written |= stored_bytes(tmp_path)
+    assert sum(written.values()) - sum(base.values()) < sum(base.values()) / 30
+    assert all(file.exists() for file in base)
+    assert_rows(table.read().groupBy("total").count(), [(1, 998_000), (4, 2000)])
+
+
+def test_inserts_only_append_and_are_read_without_a_shuffle(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), "key")
-    table.merge(ones(spark, 4000), add_up, 0)
-    table.merge(ones(spark, 4000), add_up, 1)
+    table.insert(ones(spark, 1000), 0)
     before = set(table.read().inputFiles())
-    table.replace(ones(spark, 1), ["key"], 2)
-    assert len(before) >= 4 and len(before - set(table.read().inputFiles())) == 1
-    assert_rows(table.read(), [(key, 2 if key else 1) for key in range(4000)])
-    assert 0 < table.read_near(ones(spark, 1)).count() < 2000
+    table.insert(ones(spark, 1000, 1010), 1)
+    assert before < set(table.read().inputFiles()) and table.read().count() == 1010
+    assert "Aggregate" not in physical_plan(table.read())
+
 
+@pytest.mark.usefixtures("early_compaction")
+def test_the_latest_value_wins_and_a_deleted_row_stays_deleted_through_compactions(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), "key", keep="total > 0")
+    loads = [(0, 9000, 1), (0, 2, 0), (1, 3, 5), (2, 4, 7), (10, 50_000, 1)]
+    for load, (first, end, total) in enumerate(loads):
+        table.merge(ones(spark, first, end).withColumn("total", F.lit(total)), load)
+        if load >= 3:
+            assert_rows(table.read().where("key < 5"), [(1, 5), (2, 7), (3, 7), (4, 1)])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
+
+@pytest.mark.usefixtures("early_compaction")
 def test_only_versions_written_by_this_run_are_removed(spark, tmp_path):
-    earlier_run = MergeTable(spark, str(tmp_path), "key")
-    earlier_run.merge(ones(spark, 1), add_up, 0)
-    table = MergeTable(spark, str(tmp_path), "key")
+    earlier_run = totals_in(spark, tmp_path)
+    earlier_run.merge(ones(spark, 1), 0)
+    table = totals_in(spark, tmp_path)
     for load in range(1, VERSIONS_KEPT + 3):
-        table.merge(ones(spark, 1), add_up, load)
+        table.merge(ones(spark, 8**load), load)
     assert first_file(earlier_run.read()).exists()
-    assert len(list(tmp_path.glob("data-*"))) == VERSIONS_KEPT + 1
+    assert len(list(tmp_path.glob("data-*"))) == len(list(tmp_path.glob("commits/*.json"))) == VERSIONS_KEPT + 1
 
 
-def test_a_second_writer_is_refused(spark, tmp_path):
-    one, other = (MergeTable(spark, str(tmp_path), "key") for _ in range(2))
-    one.merge(ones(spark, 1), add_up, 0)
+def test_a_second_writer_is_refused_however_far_behind(spark, tmp_path):
+    one, other = (totals_in(spark, tmp_path) for _ in range(2))
+    for load in range(VERSIONS_KEPT + 1):
+        one.merge(ones(spark, 1), load)
     with pytest.raises(FileExistsError):
-        other.merge(ones(spark, 1), add_up, 1)
+        other.merge(ones(spark, 1), 9)
+
+
+def test_stray_keys_do_not_widen_a_lookup_to_everything_between(spark, no_broadcast):
+    table, batch = ones(spark, 100_000), stage(ones(spark, 60_000, 60_500).union(ones(spark, 7, 100_000, 99_000)))
+    assert rows_of(table.where(overlapping(batch, F.col("key"), F.col("key"), "key"))) == rows_of(batch)
+    assert rows_of(matching(table, batch, ["key"], batch.count())) == rows_of(batch)
 
 
 def test_a_scope_removes_what_was_staged_within_it_and_nothing_else(spark):
@@ -78,13 +112,6 @@ def test_a_scope_removes_what_was_staged_within_it_and_nothing_else(spark):
     assert outside.exists() and not inside.exists()
 
 
-def test_a_transient_table_lasts_as_long_as_it_is_held(spark):
-    tables = TransientTables()
-    held, let_go = tables.stage(spark.range(1)), first_file(tables.stage(spark.range(2)))
-    tables.tidy()
-    assert held.count() == 1 and not let_go.exists()
-
-
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

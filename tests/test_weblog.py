@@ -1,6 +1,8 @@
 """Access-log queries, jobs and streams."""
 
+import os
 from datetime import date, datetime, timedelta
+from queue import Queue
 
 import pytest
 
@@ -13,9 +15,12 @@ from sparklane.sources.access_log import read_log, read_search_engines, stream_l
 from sparklane.sources.folders import WatchedFolder
 from sparklane.sources.tables import SCHEMAS, read_table
 from sparklane.storage.merge_table import MergeTable
+from sparklane.storage.sinks import write_batch
 from sparklane.streaming import weblog as streams
 from sparklane.streaming.batches import UNTIL_CAUGHT_UP
+from sparklane.streaming.delivery import track_outages
 from tests.support.compare import assert_matches_sql, assert_quantile, assert_rows, rows_of, sql_rows
+from tests.support.plans import shuffled_rows
 from tests.support.streams import forget_last_commit
 from tests.support.tables import frame, land, write_tables
 
@@ -101,6 +106,8 @@ EXACT_QUERIES = {
     plans.visit_sources: sql.VISIT_SOURCES,
     plans.streamed_page_views: sql.PAGE_VIEW_COUNTS,
     plans.streamed_windows: sql.WINDOW_COUNTS,
+    plans.streamed_closed_windows: sql.CLOSED_WINDOW_COUNTS,
+    plans.streamed_outages: sql.OUTAGES,
     plans.streamed_addresses: sql.ADDRESS_TOTALS,
     plans.streamed_bursts: sql.BURSTS,
     plans.streamed_visits: sql.VISITS,
@@ -119,6 +126,54 @@ def test_session_time_zone_plays_no_role(spark, odd_dir, query):
         assert_matches_sql(query(spark, odd_dir), odd_dir, EXACT_QUERIES[query])
 
 
+def test_hand_worked_boundaries(spark, tmp_path):
+    lines = [(second + 1, log_line(second, "gap")) for second in (0, 1800, 3601)]
+    lines += [(9, log_line(5, ip)) for ip, views in (("twenty", 20), ("nineteen", 19)) for _ in range(views)]
+    lines += [(60, log_line(0, "just in time")), (60.000001, log_line(0, "just too late"))]
+    rows = [(n, "file", START + timedelta(seconds=second), line) for n, (second, line) in enumerate(lines)]
+    data_dir = write_tables(tmp_path, access_log=rows, search_engines=ENGINES)
+    gap_visits = plans.streamed_visits(spark, data_dir).where("ip = 'gap'")
+    assert rows_of(gap_visits, "started_at", "pv") == [(START, 2), (START + timedelta(seconds=3601), 1)]
+    assert rows_of(plans.streamed_bursts(spark, data_dir), "ip", "pv") == [("twenty", 20)] * 6
+    assert rows_of(plans.streamed_windows(spark, data_dir).where("item = 'just'"), "pv") == [(1,)]
+
+
+def test_a_running_watermark_drops_the_lines_of_closed_windows_only(spark, tmp_path):
+    for number, seconds in enumerate([(5, 15, 70), (9, 10, 200, 999_999)]):
+        land(tmp_path / "logs", "access_log", [(1, "f", START + timedelta(hours=1), log_line(s)) for s in seconds])
+        os.utime(tmp_path / f"logs/{number:04d}.parquet", (number + 1, number + 1))
+    folder, engines = WatchedFolder(str(tmp_path / "logs"), "parquet", files_per_batch=1), read_search_engines(spark)
+    streams.count_closed_windows(spark, folder, engines, str(tmp_path), UNTIL_CAUGHT_UP).awaitTermination()
+    totals = streams.read_closed_windows(spark, str(tmp_path)).where("metric = 'total'").select("window_start", "pv")
+    assert_rows(totals, [(START + timedelta(seconds=second), pv) for second, pv in [(0, 1), (10, 2), (70, 1)]])
+
+
+def test_idle_intervals_are_reported_while_no_file_lands(spark, tmp_path):
+    (tmp_path / "logs").mkdir()
+    folder, reports = WatchedFolder(str(tmp_path / "logs")), Queue()
+    query = track_outages(spark, folder, str(tmp_path), 1, interval_seconds=1, report=lambda *total: reports.put(total))
+    try:
+        (start, total), following = reports.get(timeout=120), reports.get(timeout=120)
+    finally:
+        query.stop()
+    assert total == 0 and following == (start + timedelta(seconds=1), 0)
+
+
+def test_one_old_line_does_not_make_a_batch_read_the_history_between(spark, tmp_path, no_broadcast, monkeypatch):
+    shuffled = []
+
+    def measure_and_write(rows, *place):
+        shuffled.append(shuffled_rows(rows))
+        return write_batch(rows, *place)
+
+    monkeypatch.setattr(streams, "write_batch", measure_and_write)
+    for line_ids in (range(20_000), [3, *range(19_990, 20_050)]):
+        land(tmp_path / "logs", "access_log", [(line_id, "f", START, "line") for line_id in line_ids])
+        log = stream_log(spark, WatchedFolder(str(tmp_path / "logs"), "parquet"))
+        streams.land_distinct_lines(log, str(tmp_path), UNTIL_CAUGHT_UP).awaitTermination()
+    assert max(shuffled[-1]) <= 61 and spark.read.parquet(str(tmp_path / "lines")).count() == 20_050
+
+
 def test_page_transitions_match_their_sql(spark, data_dir):
     transitions = visits.page_transitions(plans.distinct_page_views(spark, data_dir))
     assert_matches_sql(transitions, data_dir, sql.PAGE_TRANSITIONS)
@@ -217,7 +272,7 @@ def test_each_batch_is_counted_and_reported_once_across_a_restart(spark, tmp_pat
         pytest.param(streams.rank_keywords, True, "ranking", sql.TOP_KEYWORDS, id="keywords"),
     ],
 )
-@pytest.mark.usefixtures("many_buckets")
+@pytest.mark.usefixtures("early_compaction")
 def test_streams_survive_interleaved_rows_and_replayed_batches(
     spark, odd_dir, tmp_path, job, uses_engines, table, expected
 ):
