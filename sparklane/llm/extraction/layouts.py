@@ -27,6 +27,7 @@ PHRASES = {
 }
 
 _TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "advert": "aside", "form": "form"}
+_LINK = '<a href="/">{}</a>'
 _MAIN = "\N{OBJECT REPLACEMENT CHARACTER}"
 
 
@@ -52,7 +53,10 @@ class _Layout:
         middle = in_table if self._chance(0.12) else self._wrapped("".join(columns), ["div"])
         top = self._some((0.3, self._notice), (0.6, self._header), (0.6, self._menu), (0.25, self._advert))
         bottom = self._some((0.15, self._form), (0.85, self._footer), (0.2, self._notice))
-        return f"<html><body>{self._wrapped(top + middle + bottom, ['div'])}</body></html>"
+        whole = self._wrapped(top + middle + bottom, ["div"])
+        # Some sites wrap the whole page in a form, or name its wrapper after one of its parts.
+        misleading = self._part(self._random.choice(["form", "header", "sidebar"]), whole)
+        return f"<html><body>{misleading if self._chance(0.06) else whole}</body></html>"
 
     def _article(self) -> str:
         form = self._random.choice(["<p>{}</p>"] * 6 + [f"<p{self._noise()}>{{}}</p>", "<div>{}</div>", "{}<br>"])
@@ -67,11 +71,13 @@ class _Layout:
             sections = [f"<{tag}{self._name(CONTENT_NAMES)}>{section}</{tag}>" for section in sections]
         title = f"<h1>{_MAIN}{self._words(10)}</h1>" * self._chance(0.85)
         tag = self._random.choice(["article", "article", "main"] if self._chance(self._tagged) else ["div", "section"])
-        if tag == "article" and self._chance(0.25):
-            title = f"<header>{title}{self._lines('sharing', 0, 1, 4)}</header>"
+        if (tag == "article" or self._named == 1) and self._chance(0.25):
+            title = self._part("header", title + f'<p class="byline">{self._words(5)}</p>' * self._chance(0.5))
         marked_end = self._some((0.2, self._comments), (0.2, self._sidebar)) if self._named == 1 else ""
         body = "".join(sections) + self._some((0.15, self._sharing)) + marked_end
         opening = f"<{tag}{self._name(CONTENT_NAMES) if tag in ('div', 'section') else self._noise()}>"
+        if self._chance(0.06):
+            return title + body
         is_outside = title.startswith("<h1>") and self._chance(0.1)
         return (title + opening if is_outside else opening + title) + f"{body}</{tag}>"
 
@@ -106,12 +112,14 @@ class _Layout:
         return self._part("menu", self._links("menu", 2))
 
     def _header(self) -> str:
-        name = self._random.choice(["<h1>{}</h1>", '<h1><a href="/">{}</a></h1>', '<a href="/">{}</a>', "<div>{}</div>"])
+        name = self._random.choice(["<h1>{}</h1>", f"<h1>{_LINK}</h1>", _LINK, "<div>{}</div>"])
         rest = self._lines("menu", 0, 1, 10) + self._some((0.6, self._menu), (0.15, self._form))
         return self._part("header", name.format(self._words(3)) + rest)
 
     def _footer(self) -> str:
-        return self._part("footer", self._links("menu", 2) * self._chance(0.4) + self._lines("footer", 1, 2, 25))
+        content = self._links("menu", 2) * self._chance(0.4) + self._lines("footer", 1, 2, 25)
+        old_tag = self._random.choice(["address", "center"])
+        return f"<{old_tag}>{content}</{old_tag}>" if self._chance(0.12) else self._part("footer", content)
 
     def _notice(self) -> str:
         return self._part("notice", self._lines("notice", 1, 1, 35) + ' <a href="/">OK</a>' * self._chance(0.4))
@@ -135,7 +143,7 @@ class _Layout:
     def _comments(self) -> str:
         tag = self._random.choice(["div", "div", "li", "article"])
         opening = f"<{tag}{self._name(['comment']) if self._chance(0.7) else ''}>"
-        author = self._random.choice(["<b>{}</b>", "<div>{}</div>", '<a href="/">{}</a>', "<h4>{}</h4>", "<p>{}</p>", ""])
+        author = self._random.choice(["<b>{}</b>", "<div>{}</div>", _LINK, "<h4>{}</h4>", "<p>{}</p>", ""])
         text = self._random.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", '<div class="text"><p>{}</p></div>'])
         reply = '<a href="/">Reply</a>' * self._chance(0.4)
         comments = "".join(
@@ -152,13 +160,14 @@ class _Layout:
 
     def _wrapped(self, content: str, tags: Sequence[str]) -> str:
         for tag in self._random.choices(tags if self._tagged else ["div"], k=self._random.choice([0, 0, 1, 1, 2])):
-            content = f"<{tag}{self._name(['content', 'main']) if self._chance(0.3) else self._noise()}>{content}</{tag}>"
+            names = self._name(["content", "main"]) if self._chance(0.3) else self._noise()
+            content = f"<{tag}{names}>{content}</{tag}>"
         return content
 
     def _links(self, kind: str, most_words: int) -> str:
         links = [f'<a href="/">{self._wording(kind, most_words)}</a>' for _ in range(self._random.randint(1, 7))]
-        forms = [f"<ul><li>{'<li>'.join(links)}</ul>"] * 3 + [joint.join(links) for joint in (" ", " | ", "<br>", "<p>")]
-        return self._random.choice(forms)
+        joint = self._random.choice([" ", " | ", "<br>", "<p>"])
+        return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.45) else joint.join(links)
 
     def _lines(self, kind: str, least: int, most: int, most_words: int) -> str:
         form = self._random.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}<br>", "{}<br>"])
