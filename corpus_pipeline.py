@@ -1,16 +1,20 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: `spark-submit corpus_pipeline.py TABLES OUTPUT`.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the source tables. All
 but the last return the columns that they were given. A null text counts as empty, no documents give no rows, and of
 repeated rows only one gets past the removal of near-duplicates.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklane.llm import credentials, packing, quality, simhash, toxicity
 from sparklane.llm.queries import read_table
-from sparklane.storage.workspace import stage
+from sparklane.session import create_session
+from sparklane.storage.sinks import write_table
+from sparklane.storage.workspace import scratch_scope, stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the table of sequences")
+    args, spark = parser.parse_args(arguments), create_session("corpus-pipeline")
+    with scratch_scope(spark):
+        write_table(packing.assemble(run(spark, args.tables)), f"{args.output}/sequences")
+
+
 def _with_whole_row(docs: DataFrame, *more_inputs: str) -> DataFrame:
     """An operator's inputs beside the untouched `row`, where none of its results can replace a column."""
     return docs.select("doc_id", "text", *more_inputs, F.struct("*").alias("row"))
@@ -66,3 +80,7 @@ def _with_text(judged: DataFrame, text: Column) -> DataFrame:
     """The rows of `_with_whole_row` with a new text, and its length as `n_chars` if they have that column."""
     docs = judged.select(F.col("row").withField("text", text).alias("row")).select("row.*")
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main()
