@@ -3,6 +3,7 @@
 import os
 from random import Random
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +67,7 @@ def tokenizer_file(name):
 
 def sample_table(spark, sample_dir, name):
     return spark.read.parquet(f"{sample_dir}/{name}.parquet")
+
+
+def sample_sql_rows(sample_dir, name, sql):
+    return duckdb.connect().read_parquet(f"{sample_dir}/{name}.parquet").query(name, sql).fetchall()

@@ -28,7 +28,8 @@ LAYOUTS = [
     f'<section id="comments"><article><p>{OTHER}</p></article></section></main><aside><p>{OTHER}</p></aside>'
     f"<footer><p>{OTHER}</p></footer>",
     f'<div class="cookieBanner">{OTHER}</div><div class="wrap has-sidebar"><div class="post-body">{BODY}'
-    f'<div class="share">Share it</div></div><div class="sidebar"><p>{OTHER}</p></div></div><form><p>{OTHER}</p></form>',
+    f'<div class="share">Share it</div></div><div class="sidebar"><p>{OTHER}</p></div></div>'
+    f"<form><p>{OTHER}</p></form>",
     f'<div class="x1"><ul>{LINKS}</ul></div><div class="k9"><div class="q">{BODY}</div>'
     f'<div class="z"><h3>More</h3><ul>{LINKS}</ul></div></div><div class="w">&copy; Somebody</div>',
     f'<table><tr><td><ul>{LINKS}</ul><td><h1>{ARTICLE[0]}</h1>{"<br><br>".join(ARTICLE[1:])}</table><p>&copy; Us',
@@ -99,8 +100,8 @@ def test_odd_rows(spark, labeller):
         f"<article><p>{'<p>'.join(many)}</article>": "\n".join(many),
         f"<![what[ ]]><?php ?><article><p>{prose(100_000, 0)}": prose(100_000, 0),
     }
-    pages = with_clashing_columns(frame(spark, [(None, page) for page in texts] * 2, PAGES)).selectExpr("*", "1 AS text")
-    found = rows_of(main_text.extract(pages, labeller), "html", "text")
+    pages = with_clashing_columns(frame(spark, [(None, page) for page in texts] * 2, PAGES))
+    found = rows_of(main_text.extract(pages.selectExpr("*", "1 AS text"), labeller), "html", "text")
     assert len(found) == 2 * len(texts) and all(text == texts[page] for page, text in found)
 
 

@@ -1,7 +1,7 @@
 """The corpus pipeline, on planted cases. Their insults and credentials are made up for the tests."""
 
 import struct
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -35,14 +35,19 @@ def data_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_the_packed_tokens_spell_exactly_the_cleaned_documents(spark, data_dir):
-    ids = defaultdict(list)
-    for doc_id, _, piece in rows_of(corpus_pipeline.run(spark, data_dir), "doc_id", "piece", "ids"):
+def test_the_packed_tokens_spell_exactly_the_cleaned_documents(spark, data_dir, tmp_path, monkeypatch):
+    packed, ids = corpus_pipeline.run(spark, data_dir), defaultdict(list)
+    for doc_id, _, piece in rows_of(packed, "doc_id", "piece", "ids"):
         ids[doc_id] += struct.unpack(f"<{len(piece) // 4}I", piece)
     expected = CLEAN | {300: LONG, 303: f"{prose(60, 303)} password=[SECRET] end"}
     expected |= {305 + n: prose(90, 305 + n) for n in range(4)}
     assert {doc_id: LIBRARY.decode(tokens[:-1]) for doc_id, tokens in ids.items()} == expected
 
+    monkeypatch.setattr(corpus_pipeline, "run", lambda *_: packed)
+    corpus_pipeline.main([data_dir, str(tmp_path)])
+    written = b"".join(ids for (ids,) in rows_of(spark.read.parquet(f"{tmp_path}/sequences"), "ids"))
+    assert Counter(struct.unpack(f"<{len(written) // 4}I", written)) == sum(map(Counter, ids.values()), Counter())
+
 
 @pytest.mark.parametrize("rows, kept", [(odd_rows() * 2, [(None,), (4,), (15,)]), ([], [])])
 def test_stages_keep_the_columns_of_odd_and_empty_tables(spark, data_dir, rows, kept):

@@ -64,7 +64,8 @@ def test_a_line_goes_only_where_its_host_repeats_it(spark, no_broadcast):
 
 def test_copies_do_not_wipe_each_other_out_and_a_large_host_needs_its_share(spark):
     copies = [(n, prose(60, 0)) for n in range(50)]
-    quoting = [(100 + n, f"{prose(60, n + 1)}\n{'a quote' if n < 5 else 'a menu' if n < 11 else ''}") for n in range(49)]
+    last_lines = ["a quote"] * 5 + ["a menu"] * 6 + [""] * 38
+    quoting = [(100 + n, f"{prose(60, n + 1)}\n{line}") for n, line in enumerate(last_lines)]
     judged = apply_rules(documents(spark, copies + quoting), limits=LineLimits(host_share=0.1))
     assert judged.where("NOT kept").count() == 0
     assert rows_of(judged.where("n_removed_words > 0"), "doc_id") == [(n,) for n in range(105, 111)]

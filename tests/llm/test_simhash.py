@@ -35,7 +35,8 @@ def expected_components(rows):
     prints = [(doc_id, fingerprint(text)) for doc_id, text in rows]
     distinct = {bits for _, bits in prints}
     root = {bits: bits for bits in distinct} | components(close_pairs(distinct))
-    smallest = {root[bits]: doc_id for doc_id, bits in sorted((row for row in prints if row[0] is not None), reverse=True)}
+    largest_first = sorted((row for row in prints if row[0] is not None), reverse=True)
+    smallest = {root[bits]: doc_id for doc_id, bits in largest_first}
     return [(doc_id, bits, smallest.get(root[bits])) for doc_id, bits in prints]
 
 

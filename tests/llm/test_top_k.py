@@ -5,10 +5,10 @@ from random import Random
 
 import pytest
 
-from sparklane.llm import queries
+from sparklane.llm import queries, queries_sql
 from sparklane.llm.top_k import MAX_SCORE, quantise, search
-from tests.llm.corpus import sample_table, with_clashing_columns
-from tests.support.compare import assert_rows, rows_of
+from tests.llm.corpus import sample_sql_rows, with_clashing_columns
+from tests.support.compare import assert_rows
 from tests.support.tables import frame
 
 VECTORS = "vec_id bigint, vector array<bigint>"
@@ -30,7 +30,8 @@ def test_many_tiles_and_a_third_of_all_vectors_tied(spark, no_broadcast, k, bins
 
 
 def test_odd_rows(spark):
-    usable = [(1, [1, 2]), (2, []), (3, [5]), (4, [0, 0, 9]), (5, [2**30 + 1, 1]), (6, [2**30 + 3, -1]), (7, [-(2**62)])]
+    usable = [(1, [1, 2]), (2, []), (3, [5]), (4, [0, 0, 9])]
+    usable += [(5, [2**30 + 1, 1]), (6, [2**30 + 3, -1]), (7, [-(2**62)])]
     odd = [(None, [1, 1]), (8, None), (9, [1, None]), (1, [1, 2]), (3, [6])]
     table = with_clashing_columns(frame(spark, usable + odd, VECTORS))
     assert_rows(search(table, table, 3), best(usable, usable, 3))
@@ -48,6 +49,5 @@ def test_quantising(spark):
 
 
 def test_query(spark, sample_dir):
-    rows = rows_of(sample_table(spark, sample_dir, "embeddings"), "vec_id", "embedding")
-    vectors = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in rows if vector]
-    assert_rows(queries.nearest_vectors(spark, sample_dir), best([v for v in vectors if v[0] % 50 == 0], vectors, 5))
+    expected = sample_sql_rows(sample_dir, "embeddings", queries_sql.NEAREST_VECTORS)
+    assert_rows(queries.nearest_vectors(spark, sample_dir), expected)

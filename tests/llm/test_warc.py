@@ -8,10 +8,10 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from sparklane.llm import queries
+from sparklane.llm import queries, queries_sql
 from sparklane.llm.warc import archive, index
 from sparklane.llm.warc.records import Capture, format_record, parse_record
-from tests.llm.corpus import ODD_TEXTS, sample_table, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, sample_sql_rows, with_clashing_columns
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import frame
 
@@ -99,4 +99,5 @@ def test_no_pages(spark, tmp_path):
 
 
 def test_query(spark, sample_dir, no_broadcast):
-    assert_rows(queries.archived_pages(spark, sample_dir), described(rows_of(sample_table(spark, sample_dir, "pages"))))
+    expected = sample_sql_rows(sample_dir, "pages", queries_sql.ARCHIVED_PAGES)
+    assert_rows(queries.archived_pages(spark, sample_dir), expected)
