@@ -109,7 +109,8 @@ class _Layout:
         return _MAIN + " ".join(words)
 
     def _menu(self) -> str:
-        return self._part("menu", self._links("menu", 2))
+        links = self._links("menu", 2)
+        return f"<hr>{links}<hr>" if self._chance(0.1) else self._part("menu", links)
 
     def _header(self) -> str:
         name = self._random.choice(["<h1>{}</h1>", f"<h1>{_LINK}</h1>", _LINK, "<div>{}</div>"])
