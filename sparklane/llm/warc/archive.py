@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparklane.llm.frames import map_rows, text_of
-from sparklane.llm.warc.members import Location, MemberReader, MemberWriter
-from sparklane.llm.warc.records import RECORD_SCHEMA, Capture, format_record, parse_record
+from sparklane.llm.warc.members import Location, MemberReader, MemberWriter, walk_members
+from sparklane.llm.warc.records import RECORD_SCHEMA, Capture, capture_in, format_record, parse_record
 from sparklane.operators.skew import look_up
 from sparklane.session import shuffle_partitions
 from sparklane.storage.files import as_uri
@@ -21,6 +21,7 @@ UNKNOWN_URL = "about:blank"
 
 _CAPTURES = "page_id long, url string, file string, offset long, length long"
 _STRETCH_BYTES = 16 << 10
+_HEAD_BYTES = 64 << 10
 
 
 def write_archive(
@@ -35,6 +36,7 @@ def write_archive(
     The payload is the html in UTF-8, empty if that is null. Of pages with equal payloads of at least
     `min_shared_bytes`, the one with the largest id is a response and the others are revisits of it. A null id counts
     as the smallest, a null URL is `UNKNOWN_URL`, repeated rows get equal records, and other columns are ignored.
+    No payload is cut short, and no pages give an archive without files.
     """
     spark = pages.sparkSession
     payload = text_of("html").cast("binary")
@@ -61,6 +63,12 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_CAPTURES).parquet(f"{folder}/captures")
 
 
+def scan_captures(spark: SparkSession, path: str) -> DataFrame:
+    """The manifest of WARC files from elsewhere, each record a gzip member, so that they can be indexed and read."""
+    files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc.gz")
+    return map_rows(files.select("_metadata.file_path"), _scan, _CAPTURES)
+
+
 def read_records(locations: DataFrame) -> DataFrame:
     """Fetch the record at each `file`, `offset` and `length` by a range read, as a row of `RECORD_SCHEMA`.
 
@@ -93,6 +101,13 @@ def _write(folder_uri: str, date: str, file_bytes: int, pages: Iterator[tuple])
             yield page_id, url, *writer.append(record)
 
 
+def _scan(files: Iterator[tuple]) -> Iterator[tuple]:
+    for (uri,) in files:
+        for location, head in walk_members(uri, _HEAD_BYTES):
+            if capture := capture_in(head):
+                yield *capture, *location
+
+
 def _read(locations: Iterator[tuple]) -> Iterator[tuple]:
     with MemberReader() as reader:
         for location in locations:

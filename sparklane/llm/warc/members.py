@@ -2,6 +2,8 @@
 
 import gzip
 import uuid
+import zlib
+from collections.abc import Iterator
 from contextlib import AbstractContextManager
 from typing import NamedTuple
 
@@ -10,6 +12,8 @@ from pyarrow.fs import FileSystem
 
 # Higher levels save a tenth of the bytes for three times the work.
 _COMPRESSION_LEVEL = 2
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_CHUNK_BYTES = 1 << 14
 
 
 class Location(NamedTuple):
@@ -71,6 +75,23 @@ class MemberReader(AbstractContextManager):
             self._file.close()
 
 
+def walk_members(uri: str, head_bytes: int) -> Iterator[tuple[Location, bytes]]:
+    """Every member of a file with the start of its content. Raises EOFError if the last one is cut off."""
+    system, path = _resolve(uri)
+    with system.open_input_stream(path, compression=None, buffer_size=1 << 20) as stream:
+        offset, pending = 0, b""
+        while pending := pending or stream.read(_CHUNK_BYTES):
+            member, head, length = zlib.decompressobj(_GZIP_FORMAT), b"", 0
+            while not member.eof:
+                if not (chunk := pending or stream.read(_CHUNK_BYTES)):
+                    raise EOFError(f"{uri} ends within the member at {offset}")
+                head += member.decompress(chunk)[: head_bytes - len(head)]
+                pending = member.unused_data
+                length += len(chunk) - len(pending)
+            yield Location(uri, offset, length), head
+            offset += length
+
+
 def _resolve(uri: str) -> tuple[FileSystem, str]:
     scheme, _, rest = uri.partition(":")
     return FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)

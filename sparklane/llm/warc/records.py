@@ -31,8 +31,8 @@ class Record(NamedTuple):
     target_uri: str
     record_type: str
     refers_to: int | None
-    payload_digest: str
-    payload_bytes: int
+    payload_digest: str | None
+    payload_bytes: int | None
     payload: bytes | None
 
 
@@ -62,26 +62,45 @@ def format_record(capture: Capture, payload: bytes, date: str, original: Capture
     return b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 
+def capture_in(record_start: bytes) -> Capture | None:
+    """The page that a response or revisit record holds. None for other records, such as requests."""
+    fields, _ = _warc_head(record_start)
+    return _capture(fields) if fields["warc-type"] in ("response", "revisit") else None
+
+
 def parse_record(content: bytes) -> Record:
-    """Read one record. Raises ValueError if it is none, or if a response's payload doesn't match its digest."""
+    """Read a response or revisit. Raises ValueError if it is no record, or if the payload doesn't match its digest."""
+    fields, rest = _warc_head(content)
+    block = rest[: int(fields["content-length"])]
+    _, http_fields, payload = _split_head(block) if block.startswith(b"HTTP/") else ("", {}, block)
+    algorithm, _, code = fields.get("warc-payload-digest", "").partition(":")
+    stated = base64.b32decode(code).hex() if algorithm == "sha1" else None
+    described = *_capture(fields), fields["warc-type"], _number(fields, "warc-refers-to-page-id")
+    if fields["warc-type"] == "revisit":
+        return Record(*described, stated, _number(http_fields, "content-length"), None)
+    if stated not in (None, digest := hashlib.sha1(payload).hexdigest()):
+        raise ValueError(f"the payload of {fields['warc-record-id']} doesn't match its digest")
+    return Record(*described, digest, len(payload), payload)
+
+
+def _warc_head(content: bytes) -> tuple[dict[str, str], bytes]:
     version, fields, rest = _split_head(content)
     if not version.startswith("WARC/"):
         raise ValueError("not a WARC record")
-    _, http_fields, payload = _split_head(rest[: int(fields["content-length"])])
-    ids = fields.get("warc-page-id"), fields.get("warc-refers-to-page-id")
-    page_id, refers_to = (None if text is None else int(text) for text in ids)
-    digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
-    described = page_id, fields["warc-target-uri"], fields["warc-type"], refers_to, digest
-    if fields["warc-type"] == "revisit":
-        return Record(*described, int(http_fields["content-length"]), None)
-    if hashlib.sha1(payload).hexdigest() != digest:
-        raise ValueError(f"the payload of {fields['warc-record-id']} doesn't match its digest")
-    return Record(*described, len(payload), payload)
+    return fields, rest
+
+
+def _capture(fields: dict[str, str]) -> Capture:
+    return Capture(_number(fields, "warc-page-id"), fields["warc-target-uri"])
+
+
+def _number(fields: dict[str, str], name: str) -> int | None:
+    return int(fields[name]) if name in fields else None
 
 
 def _split_head(content: bytes) -> tuple[str, dict[str, str], bytes]:
     head, _, rest = content.partition(_BLANK_LINE)
-    first_line, *lines = head.decode().split("\r\n")
+    first_line, *lines = head.decode(errors="replace").split("\r\n")
     return first_line, {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}, rest
 
 

@@ -63,6 +63,23 @@ def test_the_files_read_from_end_to_end_as_warc(folder):
     assert set() < {head["WARC-Refers-To"] for head in heads if head["WARC-Type"] == "revisit"} <= responses
 
 
+def test_scanning_the_files_finds_the_locations_of_the_manifest(spark, folder):
+    scanned, listed = archive.scan_captures(spark, f"{folder}/warc"), archive.read_captures(spark, str(folder))
+    assert rows_of(scanned, "page_id", "offset", "length") == rows_of(listed, "page_id", "offset", "length")
+
+
+def test_an_archive_from_elsewhere_is_indexed_and_read(spark, tmp_path):
+    def record(kind, block):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Target-URI: http://a.test/\r\ncontent-length: {len(block)}"
+        return gzip.compress(head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    response = record("response", b"HTTP/1.0 200 OK\r\nServer: \xe9\r\n\r\nbody\r\n\r\nmore")
+    (tmp_path / "crawl.warc.gz").write_bytes(record("request", b"GET / HTTP/1.0\r\n\r\n") + response)
+    index.build_index(archive.scan_captures(spark, str(tmp_path)), f"{tmp_path}/index")
+    found = archive.read_records(index.find_urls(frame(spark, [("a.test",)], "url string"), f"{tmp_path}/index"))
+    assert rows_of(found, "page_id", "target_uri", "payload") == [(None, "http://a.test/", b"body\r\n\r\nmore")]
+
+
 def test_lookups_by_url_and_by_prefix(spark, folder):
     def found(find, *urls):
         return [n for (n,) in rows_of(find(frame(spark, zip(urls), "url string"), f"{folder}/index"), "page_id")]
