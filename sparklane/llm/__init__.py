@@ -2,6 +2,7 @@
 
 Operators take and return DataFrames. Unless one says otherwise, documents have a `doc_id` and a `text`, a null text
 counts as empty, further columns pass through, and a result column replaces an input column of the same name.
+Texts of any length are processed whole, and a table without rows gives none.
 
 Nothing else in the library imports this package, so its extra dependencies are needed only by those who use it.
 """

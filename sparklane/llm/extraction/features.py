@@ -15,7 +15,7 @@ CONTENT_NAMES = "article main content post entry story text body prose".split()
 BOILERPLATE_NAMES = {
     "menu": "nav menu navbar navigation breadcrumb breadcrumbs crumbs pagination pager toolbar links".split(),
     "header": "header masthead topbar banner logo brand hdr".split(),
-    "footer": "footer foot ftr copyright legal colophon contentinfo imprint".split(),
+    "footer": "footer address foot ftr copyright legal colophon contentinfo imprint".split(),
     "sidebar": "aside sidebar side rail widget related recommended popular trending teaser complementary".split(),
     "notice": "dialog notice cookie cookies consent gdpr alert modal popup overlay disclaimer paywall".split(),
     "advert": "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion".split(),

@@ -56,7 +56,8 @@ def extract(pages: DataFrame, labeller: BiLstm) -> DataFrame:
     """Add `text`: the blocks of the whole `html` that the labeller takes for main text, in page order, one per line.
 
     Character references are decoded and white space within a block becomes one space. Null or empty html, like a page
-    without main text, gives an empty text. Rows are independent, so repeated rows get equal texts.
+    without main text, gives an empty text. Rows are independent, so repeated rows get equal texts, and no rows give
+    none. No page is too long or too deeply nested. An input column `text` is replaced.
     """
     return with_computed(pages, partial(_extract, labeller), text_of("html"), text="string")
 

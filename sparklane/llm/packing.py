@@ -37,7 +37,8 @@ def cut_into_pieces(
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before the piece), `length` and `ids` (unsigned
     32-bit, little-endian). All pieces but a document's first have the full length. A null or empty text is one piece
-    of `end_id` alone. Each input row gets its own pieces, also if its id is null or repeated.
+    of `end_id` alone. Each input row gets its own pieces, also if its id is null or repeated, and a very long text as
+    many as it takes. Other columns are ignored, and no documents give no pieces.
     """
     cut = partial(_cut, tokenizer_file or vocabulary_file(byte_pairs.DEFAULT_FILE), sequence_length, end_id)
     texts = docs.select("doc_id", text_of().alias("text"))

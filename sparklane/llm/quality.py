@@ -38,7 +38,11 @@ class LineLimits:
 
 
 def apply_rules(docs: DataFrame, host: str = "source", limits: LineLimits = LineLimits()) -> DataFrame:
-    """Add the columns of `measure_texts` and `remove_frequent_lines`, and `kept`: neither of them rejects it."""
+    """Add the columns of `measure_texts` and `remove_frequent_lines`, and `kept`: neither of them rejects it.
+
+    A null or empty text measures 0 throughout and isn't kept; a very long one is measured whole. Repeated rows get
+    equal verdicts. Input columns with the names of results are replaced, and no documents give no rows.
+    """
     judged = _apply_losses(measure_texts(docs), host, _find_losses(docs, host, limits))
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
 

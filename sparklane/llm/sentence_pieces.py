@@ -32,7 +32,8 @@ def encode(docs: DataFrame, model_file: str | None = None, also_decode: bool = F
     """Add the piece `ids` of each whole text, without begin or end ids, and on request what `decode` would add.
 
     A null or empty text has none. Characters outside the vocabulary become their bytes' ids if the model has those,
-    and else each run of them one unknown id. Rows are independent, so repeated rows get equal ids.
+    and else each run of them one unknown id. Rows are independent, so repeated rows get equal ids, and no rows give
+    none. No text or word is too long. Input columns with the names of results are replaced.
     """
     compute = partial(_encode, model_file or vocabulary_file(DEFAULT_FILE), also_decode)
     return with_streamed(docs, compute, text_of(), ids="array<int>", **({"decoded": "string"} if also_decode else {}))

@@ -46,14 +46,18 @@ def near_duplicates(
 
     Null, empty and blank texts have the fingerprint 0, which links like any other. Every input row comes back once.
     Null ids take part in links, but name a component only if it has no other id. `bucket_members` bounds a task's
-    comparisons and doesn't change the result.
+    comparisons and doesn't change the result. Very long texts are read whole, input columns with the names of results
+    are replaced, and no documents give no rows.
     """
     members = _members(docs, shingle_words, max_distance, bucket_members)
     return attach(docs, row_key(text_of()), members.selectExpr(ROW_KEY, "fingerprint", "first.doc_id AS component_id"))
 
 
 def deduplicate(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Keep exactly one row of each component of `near_duplicates`, that with the smallest id, with its own columns."""
+    """Keep exactly one row of each component of `near_duplicates`, that with the smallest id, with its own columns.
+
+    That also holds for repeated rows, and for a component whose ids are all null. All blank texts are one component.
+    """
     members = _members(docs, shingle_words, max_distance, BUCKET_MEMBERS)
     key, copy_no = unused_name(), unused_name()
     firsts = members.where(F.col(ROW_KEY) == F.col("first")).select(F.col(ROW_KEY).alias(key))

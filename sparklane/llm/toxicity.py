@@ -75,7 +75,8 @@ def train(
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the chance that the whole text is toxic, and `predicted`, 1 from `THRESHOLD` on and else 0.
 
-    Only the text is read, so equal texts get equal scores. A null or empty text gets the score of no evidence.
+    Only the text is read, so equal texts get equal scores. A null or empty text gets the score of no evidence,
+    and a very long one is read whole. Input columns with the names of results are replaced; no rows give none.
     """
     scored = with_computed(docs, partial(_score, model), text_of(), score="double")
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
