@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: `spark-submit corpus_pipeline.py TABLES OUTPUT`.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the source tables. All
-but the last return the columns that they were given. A null text counts as empty, no documents give no rows, and of
-repeated rows only one gets past the removal of near-duplicates.
+but the last return the columns that they were given, whatever their names. Every stage reads texts of any length
+whole, accepts nulls in any column, and gives no rows for no documents.
 """
 
 import argparse
@@ -18,29 +18,41 @@ from sparklane.storage.workspace import scratch_scope, stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the table `labels` and drop the documents that the model rejects."""
+    """Learn toxicity from the table `labels` and drop the documents that the model rejects.
+
+    A null or empty text is judged as one without evidence, and repeated rows stay or go together.
+    """
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels").where(~toxicity.is_held_out()))
     return toxicity.score(_with_whole_row(docs), model).where("predicted = 0").select("row.*")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and depleted documents, and remove each source's boilerplate lines from the others."""
+    """Drop short, repetitive and depleted documents, and remove each source's boilerplate lines from the others.
+
+    Null and empty texts go. A null source is one of its own. Repeated rows count once, and stay or go together.
+    """
     return _with_text(quality.apply_rules(_with_whole_row(docs, "source")).where("kept"), F.col("clean_text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Of repeated rows one stays, and so does one of all null and empty texts. A null id loses to any other.
+    """
     return simhash.deduplicate(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a mask. All documents stay."""
+    """Replace every secret with a mask. All rows stay, repeated ones too, and a null text stays null."""
     found = credentials.find_secrets(_with_whole_row(docs))
     return _with_text(found, credentials.redacted(F.col("row.text"), F.col("secrets")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids in pieces, with their places. `packing.assemble` turns these into whole sequences."""
+    """Each document's token ids in pieces, with their places. `packing.assemble` turns these into whole sequences.
+
+    A null or empty text is one piece, the end id, and repeated rows get places of their own.
+    """
     return packing.pack(packing.cut_into_pieces(docs))
 
 
