@@ -42,7 +42,7 @@ def training_set(spark: SparkSession, args: Namespace) -> None:
 @commands.add(*_FILES, argument("--load-no", "the number of this load", type=int, required=True))
 def extend_dictionary(spark: SparkSession, args: Namespace) -> None:
     """Add a load's new features to a stored dictionary."""
-    click_data.extend_dictionary(_data(spark, args), args.output, args.load_no)
+    click_data.extend_dictionary(_data(spark, args, any_ids=True), args.output, args.load_no)
 
 
 @commands.add(
@@ -58,7 +58,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
     """Train, evaluate and save a click model."""
     run = click_model.validate_click_model if args.hold_out else click_model.train_click_model
     training = Training(args.algorithm, args.penalty, args.iterations, args.strength)
-    run(_data(spark, args), args.output, training, args.time)
+    run(_data(spark, args, any_ids=not args.hold_out), args.output, training, args.time)
 
 
 @commands.add(*_FILES, _TIME)
@@ -100,8 +100,8 @@ def learn(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return streams.learn_from_stream(_stream(spark, args), lookups, args.output, args.batch_seconds, args.iterations)
 
 
-def _data(spark: SparkSession, args: Namespace) -> AdData:
-    return read_ad_files(spark, args.data, args.log_file, args.prenumbered)
+def _data(spark: SparkSession, args: Namespace, any_ids: bool = False) -> AdData:
+    return read_ad_files(spark, args.data, args.log_file, args.prenumbered, any_ids)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sparklane.operators.clicks import ad_log, examples, features
 from sparklane.operators.clicks.features import FEATURE
 from sparklane.operators.clicks.lookups import Lookups, star_join, text_list
+from sparklane.operators.narrowing import matching
 from sparklane.operators.ordering import Numbered, number_rows
 from sparklane.session import run_together
 from sparklane.sources.ad_files import AdData
@@ -62,7 +63,8 @@ def extend_dictionary(data: AdData, output: str, load_no: int) -> DataFrame:
         unseen = features.crossed_features(ad_rows(data)).select(*FEATURE).distinct()
         stored_count = table.read().count() if table.loads else 0
         if stored_count:
-            unseen = unseen.join(table.read(), list(FEATURE), "left").where(F.isnull("feature_id"))
+            loaded, size = measured(stage, unseen, count=F.count("*"))
+            unseen = loaded.join(matching(table.read(), loaded, FEATURE, size.count), list(FEATURE), "left_anti")
         from_this_load = unseen.select(*FEATURE, F.lit(load_no).alias("first_load"))
         table.insert(number_rows(from_this_load, "feature_id", start=stored_count + 1).rows, load_no)
     return table.read()

@@ -157,10 +157,11 @@ def ad_data(spark: SparkSession, data_dir: str) -> AdData:
     return AdData(_log(spark, data_dir), lookup_tables(spark, data_dir))
 
 
-def ad_data_from_files(spark: SparkSession, data_dir: str) -> AdData:
-    """The archived log and lookup tables, read from a folder of six tab-separated files."""
-    tables = _lookup_files(spark, data_dir, *lookups.SOURCES) | {ad_files.DEFAULT_LOG_FILE: _log(spark, data_dir)}
-    return ad_files.read_ad_files(spark, _as_folder(spark, tables), prenumbered=True)
+def ad_data_from_files(spark: SparkSession, data_dir: str, keep_row_ids: bool = True) -> AdData:
+    """The archived log and lookup tables, read from six tab-separated files. Kept ids stand in front of the lines."""
+    log = _log(spark, data_dir).select(*["row_id"] * keep_row_ids, ad_files.log_line())
+    tables = _lookup_files(spark, data_dir, *lookups.SOURCES) | {ad_files.DEFAULT_LOG_FILE: log}
+    return ad_files.read_ad_files(spark, _as_folder(spark, tables), prenumbered=keep_row_ids, any_ids=not keep_row_ids)
 
 
 def log_stream(spark: SparkSession, data_dir: str, batches: int = replay.REPLAY_BATCHES) -> DataFrame:

@@ -35,15 +35,22 @@ class AdData(NamedTuple):
 
 
 def read_ad_files(
-    spark: SparkSession, folder: str, log_file: str = DEFAULT_LOG_FILE, prenumbered: bool = False
+    spark: SparkSession, folder: str, log_file: str = DEFAULT_LOG_FILE, prenumbered: bool = False, any_ids: bool = False
 ) -> AdData:
     """Read the six files of a data folder."""
-    return AdData(read_ad_log(spark, f"{folder}/{log_file}", prenumbered), read_lookups(spark, folder))
+    return AdData(read_ad_log(spark, f"{folder}/{log_file}", prenumbered, any_ids), read_lookups(spark, folder))
 
 
-def read_ad_log(spark: SparkSession, path: str, prenumbered: bool = False) -> DataFrame:
-    """The log's twelve fields, null where empty or unreadable, with the number of its line as each row's `row_id`."""
-    lines = read_numbered_lines(spark, path, prenumbered)
+def read_ad_log(spark: SparkSession, path: str, prenumbered: bool = False, any_ids: bool = False) -> DataFrame:
+    """The log's twelve fields, null where empty or unreadable, with the number of its line as each row's `row_id`.
+
+    Counting lines takes a copy of the log. A job that only has to tell rows apart asks for `any_ids` instead, which
+    come from a line's split and its place there and so are the same when a task is run again.
+    """
+    if any_ids and not prenumbered:
+        lines = read_lines(spark, path).withColumn("line_no", F.monotonically_increasing_id())
+    else:
+        lines = read_numbered_lines(spark, path, prenumbered)
     return _with_fields(compute_once(lines, row_id=F.col("line_no"))).select("row_id", *_LOG_FIELDS)
 
 
