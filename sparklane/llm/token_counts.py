@@ -30,6 +30,9 @@ COMMON_PRE_TOKENS = 500_000
 COMMON_MAX_BYTES = 32
 SAMPLE_BYTES = 128 << 20
 
+# Cutting a slice into pre-tokens takes about 40 times its size in memory.
+_SLICE_BYTES = 1 << 20
+
 
 def count_tokens(
     docs: DataFrame, tokenizer_file: str | None = None, common_pre_tokens: int = COMMON_PRE_TOKENS
@@ -77,7 +80,9 @@ def _count_pieces(path: str, pre_tokens: pa.Array) -> list[pa.Array]:
 
 
 def _pre_tokens(path: str, texts: pa.Array) -> Iterator[Words]:
-    return (Words.of(some, byte_pairs.load(path).pre_token_starts) for some in text_slices(texts))
+    for some in text_slices(texts, _SLICE_BYTES):
+        yield Words.of(some, byte_pairs.load(path).pre_token_starts)
+    pa.default_memory_pool().release_unused()
 
 
 def _tally(path: str, batches: Batches) -> Batches:
