@@ -36,7 +36,7 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
-def attach(docs: DataFrame, key: Column, findings: DataFrame, how: str = "left") -> DataFrame:
+def attach(docs: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     """Add the columns of `findings`, which has one row per `ROW_KEY`, to the documents with that `key`.
 
     The key is computed ahead of the join, so texts are shuffled only for a caller who goes on to use them.
@@ -44,7 +44,7 @@ def attach(docs: DataFrame, key: Column, findings: DataFrame, how: str = "left")
     names = [name for name in findings.columns if name != ROW_KEY]
     shared_key, found = unused_name(), unused_name()
     packed = findings.select(F.col(ROW_KEY).alias(shared_key), F.struct(*names).alias(found))
-    joined = docs.withColumn(shared_key, key).join(packed, shared_key, how)
+    joined = docs.withColumn(shared_key, key).join(packed, shared_key, "left")
     return joined.withColumns({name: F.col(found)[name] for name in names}).drop(shared_key, found)
 
 

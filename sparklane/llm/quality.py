@@ -29,11 +29,12 @@ class LineLimits:
 
     A line goes if more than `documents` of a host's documents have it and these are more than `host_share` of them.
     The share makes the rule the same for a host of any size; the count protects small hosts from chance. A document
-    is depleted if less than `min_kept_share` of its words, or none, are left.
+    that loses lines is depleted if fewer than `min_words`, or less than `min_kept_share` of its words, are left.
     """
 
     documents: int = 3
     host_share: float = 0.02
+    min_words: int = MIN_WORDS
     min_kept_share: float = 0.5
 
 
@@ -88,11 +89,12 @@ def _find_losses(docs: DataFrame, host: str, limits: LineLimits) -> DataFrame:
     lines = hashed.select(ROW_KEY, "host", "total_words", F.inline("lines"))
     removed = look_up(lines, stage(_frequent_lines(hashed, limits)), spread_by=ROW_KEY)
     per_text = removed.select(ROW_KEY, "total_words", "line_no", "words").distinct().groupBy(ROW_KEY)
-    share_left = 1 - F.sum("words") / F.max("total_words")
+    words_left = F.max("total_words") - F.sum("words")
+    words_needed = F.greatest(limits.min_kept_share * F.max("total_words"), F.lit(limits.min_words))
     return per_text.agg(
         F.array_sort(F.collect_list("line_no")).alias("removed_lines"),
         F.sum("words").alias("n_removed_words"),
-        ((share_left == 0) | (share_left < limits.min_kept_share)).alias("depleted"),
+        (words_left < words_needed).alias("depleted"),
     )
 
 

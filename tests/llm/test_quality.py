@@ -33,7 +33,7 @@ def verdicts(rows):
     for doc_id, text, host in rows:
         removed = [line for line in lines_of(text) if line and len(holders[host, line]) > max(3, len(texts[host]) / 50)]
         (n_words, *_, failed), lost = (measured := measures(text)), sum(map(len, removed))
-        depleted = n_words == 0 or 2 * lost > n_words
+        depleted = n_words == 0 or lost > 0 and n_words - lost < max(50, n_words / 2)
         yield doc_id, *measured, not failed and not depleted, len(removed), lost, depleted
 
 
@@ -55,13 +55,18 @@ def test_a_line_goes_only_where_its_host_repeats_it(spark, no_broadcast):
     rows = [(n, f"{prose(9, n)}\n\n{footer}\n{prose(3, -n - 9)}", "shop") for n, footer in enumerate(footers)]
     rows += [(10 + n, f"{prose(9, n)}\n{footer}", "blog") for n, footer in enumerate(footers[:3])]
     rows += [(20, "a b c d\nPage 5 of 9", "shop"), (21, "a b c\nPage 5 of 9", "shop"), rows[0], (None, *rows[1][1:])]
-    cleaned = remove_frequent_lines(documents(spark, rows))
+    cleaned = remove_frequent_lines(documents(spark, rows), limits=LineLimits(min_words=1))
     expected = [(n, f"{prose(9, n)}\n\n{prose(3, -n - 9)}", [2], False) for n in range(4)]
     expected += [(doc_id, text, [], False) for doc_id, text, _ in rows[4:7]]
     expected += [(20, "a b c d", [1], False), (21, "a b c", [1], True), expected[0], (None, *expected[1][1:])]
     assert_rows(cleaned.select("doc_id", "clean_text", "removed_lines", "depleted"), expected)
 
 
+def test_boilerplate_does_not_lift_a_document_over_the_least_length(spark):
+    judged = apply_rules(documents(spark, [(n, f"{prose(n, n)}\nall rights reserved") for n in range(48, 52)]))
+    assert rows_of(judged, "base_failed", "kept", "doc_id") == [(False, n >= 50, n) for n in range(48, 52)]
+
+
 def test_copies_do_not_wipe_each_other_out_and_a_large_host_needs_its_share(spark):
     copies = [(n, prose(60, 0)) for n in range(50)]
     last_lines = ["a quote"] * 5 + ["a menu"] * 6 + [""] * 38
