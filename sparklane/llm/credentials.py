@@ -9,6 +9,7 @@ Parts meet in an interval join. They are filed under the stretches of text that
 its few neighbours only, however many parts its document has.
 """
 
+import string
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +28,7 @@ class Kind(NamedTuple):
     """A kind of part. Its span is `group` of `pattern`, which ends the match and has at least `min_length` characters.
 
     Matches are leftmost and don't overlap within a kind; one that is too short is dropped but has used up its text.
+    Every match holds one of the `clues`, so a text without any is spared the pattern.
     """
 
     name: str
@@ -34,36 +36,37 @@ class Kind(NamedTuple):
     pattern: str
     group: int = 0
     min_length: int = 1
+    clues: tuple[str, ...] = ("",)
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
+_SIGNS = (":", "=")
 _TOKEN_CHAR = "[A-Za-z0-9+/_-]"
 
+_ASSIGNMENT = rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)"
+_RANDOM_TOKEN = (
+    rf"(?<!{_TOKEN_CHAR})(?={_TOKEN_CHAR}{{24}})"
+    rf"(?={_TOKEN_CHAR}*?[0-9])(?={_TOKEN_CHAR}*?[a-z])(?={_TOKEN_CHAR}*?[A-Z]){_TOKEN_CHAR}+={{0,2}}"
+)
+_PASSPHRASE = rf"""(?i)(?<![a-z])(?:pwd|pass|passphrase|password|passwd){_ASSIGNED}([^\s"';,]+)"""
+_ACCOUNT = rf"(?i)(?<![a-z])(?:user(?:_?name|_?id)?|uid|login|(?:client|account|key|app)_?id){_ASSIGNED}([\w.@-]*\w)"
+_URL = r"""(?<![a-z0-9+])[a-z][a-z0-9+]{1,15}+://[^\s"'<>;,]*[\w/]"""
+_HOST = rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){_ASSIGNED}([\w.:-]++)(?!//)"
+
 # Parts that are reported wherever they stand.
 STRONG_KINDS = (
-    Kind("assign", SECRET, rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)", 2, 8),
-    Kind("access", IDENTIFIER, "AKIA[A-Z0-9]+", min_length=16),
+    Kind("assign", SECRET, _ASSIGNMENT, group=2, min_length=8, clues=_SIGNS),
+    Kind("access", IDENTIFIER, "AKIA[A-Z0-9]+", min_length=16, clues=("AKIA",)),
     Kind("hex", SECRET, "[0-9a-f]{32,}"),
 )
 
 # Parts that are reported only beside a complementary part.
 WEAK_KINDS = (
-    Kind(
-        "random_token",
-        SECRET,
-        rf"(?<!{_TOKEN_CHAR})(?={_TOKEN_CHAR}{{24}})"
-        rf"(?={_TOKEN_CHAR}*?[0-9])(?={_TOKEN_CHAR}*?[a-z])(?={_TOKEN_CHAR}*?[A-Z]){_TOKEN_CHAR}+={{0,2}}",
-    ),
-    Kind("passphrase", SECRET, rf"""(?i)(?<![a-z])(?:pwd|pass|passphrase|password|passwd){_ASSIGNED}([^\s"';,]+)""", 1, 4),
-    Kind(
-        "account",
-        IDENTIFIER,
-        rf"(?i)(?<![a-z])(?:user(?:_?name|_?id)?|uid|login|(?:client|account|key|app)_?id){_ASSIGNED}([\w.@-]*\w)",
-        1,
-        3,
-    ),
-    Kind("url", ENDPOINT, r"""(?<![a-z0-9+])[a-z][a-z0-9+]{1,15}+://[^\s"'<>;,]*[\w/]"""),
-    Kind("host", ENDPOINT, rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){_ASSIGNED}([\w.:-]++)(?!//)", 1, 4),
+    Kind("random_token", SECRET, _RANDOM_TOKEN, clues=tuple(string.digits)),
+    Kind("passphrase", SECRET, _PASSPHRASE, group=1, min_length=4, clues=_SIGNS),
+    Kind("account", IDENTIFIER, _ACCOUNT, group=1, min_length=3, clues=_SIGNS),
+    Kind("url", ENDPOINT, _URL, clues=("://",)),
+    Kind("host", ENDPOINT, _HOST, group=1, min_length=4, clues=_SIGNS),
 )
 
 KINDS = STRONG_KINDS + WEAK_KINDS
@@ -120,11 +123,12 @@ def _matches(text: Column, kind_no: int, kind: Kind) -> Column:
 
     def describe(piece: Column, match_no: Column) -> Column:
         advance = F.length(piece["gap"]) + F.length(piece["whole"])
-        fields = {"kind_no": F.lit(kind_no), "match_no": match_no, "advance": advance, "length": F.length(piece["span"])}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+        fields = F.struct(F.lit(kind_no), match_no, advance, F.length(piece["span"]))
+        return fields.cast("struct<kind_no: int, match_no: int, advance: int, length: int>")
 
     matched = F.filter(pieces, lambda piece: piece["whole"].isNotNull())
-    return F.when(text.rlike(kind.pattern), F.transform(matched, describe)).otherwise(F.array())
+    has_clue = F.exists(F.lit(list(kind.clues)), lambda clue: text.contains(clue))
+    return F.when(has_clue & text.rlike(kind.pattern), F.transform(matched, describe)).otherwise(F.array())
 
 
 def _parts(docs: DataFrame, key: Column) -> DataFrame:
