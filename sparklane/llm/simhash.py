@@ -61,7 +61,8 @@ def deduplicate(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distanc
     members = _members(docs, shingle_words, max_distance, BUCKET_MEMBERS)
     key, copy_no = unused_name(), unused_name()
     firsts = members.where(F.col(ROW_KEY) == F.col("first")).select(F.col(ROW_KEY).alias(key))
-    kept = docs.withColumn(key, row_key(text_of())).join(firsts, key, "left_semi")
+    # With a key of the very same type on both sides, the join's shuffle of the texts also serves the window.
+    kept = docs.withColumn(key, row_key(text_of()).cast(firsts.schema[key].dataType)).join(firsts, key)
     among_repeats = Window.partitionBy(key).orderBy(F.to_json(F.struct("*").dropFields("text")))
     return kept.withColumn(copy_no, F.row_number().over(among_repeats)).where(F.col(copy_no) == 1).drop(key, copy_no)
 

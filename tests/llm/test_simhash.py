@@ -74,6 +74,12 @@ def test_odd_rows(spark):
     assert_rows(kept.select("doc_id"), [(row[0],) for row in set(expected) if row[0] == row[2]])
 
 
+def test_texts_are_shuffled_once(spark, no_broadcast):
+    kept = deduplicate(documents(spark, [(n, prose(20, n % 30)) for n in range(40)]))
+    assert kept._jdf.queryExecution().executedPlan().toString().partition("Join")[0].count("Exchange") == 0
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(30)]
+
+
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, [])).collect() == deduplicate(documents(spark, [])).collect() == []
 
