@@ -4,7 +4,6 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sparklane.functions.text import cut, fields
 from sparklane.operators.clicks.ad_log import TOO_FEW_FIELDS, VALID, row_status
