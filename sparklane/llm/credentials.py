@@ -9,6 +9,7 @@ Parts meet in an interval join. They are filed under the stretches of text that
 its few neighbours only, however many parts its document has.
 """
 
+import codecs
 import string
 from typing import NamedTuple
 
@@ -94,22 +95,28 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
 
 def redacted(text: Column, secrets: Column, mask: str = MASK) -> Column:
-    """The text with one `mask` for each run of overlapping or touching `secrets`. A null text stays null."""
+    """The text with one `mask` for each run of overlapping or touching `secrets`. A null text stays null.
+
+    The work grows with the text's length plus the number of secrets, not with their product.
+    """
+    # With starts and ends sorted separately, text is uncovered just where a start lies beyond the end before it.
+    gaps = F.arrays_zip(
+        F.array_prepend(F.sort_array(secrets["end"]), 0).alias("start"),
+        F.concat(F.sort_array(secrets["start"]), F.array(F.length(text))).alias("end"),
+    )
+    uncovered = F.filter(gaps, lambda gap, place: (gap["end"] > gap["start"]) | place.isin(0, F.size(secrets)))
+    return F.when(F.size(secrets) > 0, F.array_join(_cut_out(text, uncovered), mask)).otherwise(text)
 
-    def state(done: Column, reached: Column) -> Column:
-        return F.struct(done.alias("done"), reached.cast("int").alias("reached"))
 
-    def hide(so_far: Column, secret: Column) -> Column:
-        done, reached = so_far["done"], so_far["reached"]
-        between = F.substring(text, reached + 1, secret["start"].cast("int") - reached)
-        is_new_run = (secret["start"] > reached) | (reached == 0)
-        extended = F.when(is_new_run, F.concat(done, between, F.lit(mask))).otherwise(done)
-        return state(extended, F.greatest(reached, secret["end"]))
+def _cut_out(text: Column, spans: Column) -> Column:
+    """The text of each span. In UTF-8 each would be sought from the text's start; in UTF-32 it is addressed."""
 
-    def finish(so_far: Column) -> Column:
-        return F.concat(so_far["done"], F.substr(text, so_far["reached"] + 1))
+    def piece(wide: Column, span: Column) -> Column:
+        first, length = (span["start"] * 4 + 1).cast("int"), ((span["end"] - span["start"]) * 4).cast("int")
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), F.substr(wide, first, length)), "UTF-32")
 
-    return F.aggregate(secrets, state(F.lit(""), F.lit(0)), hide, finish)
+    # As the argument of a lambda the text is encoded once, not again for each span.
+    return F.transform(F.array(F.encode(text, "UTF-32")), lambda wide: F.transform(spans, lambda s: piece(wide, s)))[0]
 
 
 def _matches(text: Column, kind_no: int, kind: Kind) -> Column:
