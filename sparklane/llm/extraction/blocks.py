@@ -14,8 +14,9 @@ BLOCK_TAGS = tuple(
     figure figcaption details summary""".split()
 )
 
-# Elements whose content is not text for a reader, and elements that have no content.
-_UNREAD_TAGS = frozenset("script style title noscript template svg iframe object canvas select textarea button".split())
+# Elements that only their own end tag can end, all whose content is not text for a reader, and those without content.
+_SEALED_TAGS = frozenset("script style title noscript template iframe textarea".split())
+_UNREAD_TAGS = _SEALED_TAGS | frozenset("svg object canvas select button".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # The open elements that a start tag ends by itself. Every block also ends a paragraph.
@@ -74,14 +75,15 @@ class _BlockParser(HTMLParser):
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = False
-        self._unread: list[str] = []
+        self._unread: str | None = None
+        self._open_unread: Counter[str] = Counter()
         self._hidden: Element | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = dict(attrs)
         is_hidden = attrs and ("hidden" in values or _HIDING_STYLE.search(values.get("style") or ""))
         if self._unread:
-            self._unread += [tag] * (tag == self._unread[0])
+            self._open_unread[tag] += 1
         elif tag in BLOCK_TAGS:
             self.end_block()
             while self._element.tag == "p" or self._element.tag in _ENDED_BY.get(tag, ()):
@@ -92,15 +94,14 @@ class _BlockParser(HTMLParser):
         elif tag in ("br", "hr"):
             self.end_block()
         elif tag in _UNREAD_TAGS or is_hidden and tag not in _VOID_TAGS:
-            self._unread.append(tag)
+            self._unread, self._open_unread = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in values
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unread:
-            if tag == self._unread[0]:
-                self._unread.pop()
-        elif tag == "a":
+        if self._unread and self._ends_within_unread(tag):
+            return
+        if tag == "a":
             self._in_link = False
         elif tag in BLOCK_TAGS:
             self.end_block()
@@ -122,6 +123,14 @@ class _BlockParser(HTMLParser):
         self._pieces.clear()
         self._link_chars = 0
 
+    def _ends_within_unread(self, tag: str) -> bool:
+        """Take an end tag inside an unread element. That of a block around it ends both, as in a browser."""
+        is_outer = not self._open_unread[tag] and self._open[tag] and self._unread not in _SEALED_TAGS
+        self._open_unread[tag] = max(self._open_unread[tag] - 1, 0)
+        if is_outer or not self._open_unread[self._unread]:
+            self._unread = None
+        return not is_outer
+
     def _start(self, tag: str, names: tuple[str, ...]) -> None:
         self._element = Element(len(self.page.elements), self._element, tag, names)
         self.page.elements.append(self._element)

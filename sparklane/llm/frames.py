@@ -109,10 +109,10 @@ def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Da
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """The `size` rows whose `key` has the lowest hash. Only about twice as many are ever sorted."""
+    """Up to `size` distinct rows, those whose `key` has the lowest hash. Only about twice as many are ever sorted."""
     draw = F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53
     likely = rows.where(draw < (2 * size + 100) / max(rows.count(), 1))
-    return likely.orderBy(draw).limit(size)
+    return likely.distinct().orderBy(draw).limit(size)
 
 
 def _as_tuples(batches: Batches) -> Iterator[tuple]:

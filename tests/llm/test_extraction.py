@@ -13,6 +13,7 @@ from sparklane.llm.extraction.blocks import parse
 from sparklane.llm.extraction.features import block_vectors
 from sparklane.llm.extraction.layouts import labelled_page
 from sparklane.llm.extraction.lstm import BiLstm
+from sparklane.llm.frames import bounded_sample
 from tests.llm.corpus import prose, sample_table, with_clashing_columns
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import frame
@@ -55,6 +56,21 @@ def test_blocks():
     assert found[3:] == [("e", "li", 0), ("f g", "li", 1), ("i 1 < 2", "html", 0)]
 
 
+@pytest.mark.parametrize(
+    "before",
+    [
+        "<div><span hidden>x</div>",
+        "<form><button>x</form>",
+        "<nav><svg><path>x</nav>",
+        "<div><button><div>x</div>x</section>x</div>",
+        "<div><span hidden><span>x</span>x</span></div>",
+        "<div><template></div>x</template></div>",
+    ],
+)
+def test_an_unread_element_ends_with_the_block_around_it(before):
+    assert [block.text for block in parse(f"{before}<p>article").blocks] == ["article"]
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     model = BiLstm(*(random.normal(size=part.shape) for part in BiLstm.untrained(3, 2, random)))
@@ -105,6 +121,13 @@ def test_odd_rows(spark, labeller):
     assert len(found) == 2 * len(texts) and all(text == texts[page] for page, text in found)
 
 
+def test_a_page_with_many_copies_does_not_crowd_the_others_out_of_the_sample(spark):
+    pages = spark.range(300).selectExpr("string(id) AS html")
+    (first,) = bounded_sample(pages, "html", 1).first()
+    copied = pages.union(frame(spark, [(first,)] * 150, "html string"))
+    assert rows_of(bounded_sample(copied, "html", 50)) == rows_of(bounded_sample(pages, "html", 50))
+
+
 def test_no_pages(spark):
     pages = frame(spark, [], PAGES)
     assert main_text.extract(pages, main_text.train(pages, main_text.Training(drawn_pages=5, steps=2))).collect() == []
