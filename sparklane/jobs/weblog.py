@@ -4,22 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparklane.operators.weblog import metrics, parsing, sketches
-from sparklane.session import run_together
 from sparklane.storage.sinks import gathered_by, replace_partitions
 
 
 def load_page_views(log: DataFrame, output: str) -> DataFrame:
-    """Parse a log into `views` and put malformed lines into `quarantine` as they came, replacing the dates covered.
+    """Parse a log into `lines/kind=view` and put malformed lines into `lines/kind=quarantine` as they came.
 
-    Returns all stored lines, parsed as far as they can be.
+    Both are tables split by log date, and one pass over the log replaces the dates that it covers. Returns all stored
+    lines, parsed as far as they can be.
     """
-    parsed = parsing.parse_lines(log).withColumn("log_date", parsing.log_date())
-    views, quarantine = run_together(
-        log.sparkSession,
-        lambda: replace_partitions(parsed.where("well_formed").drop("line"), f"{output}/views", "log_date"),
-        lambda: replace_partitions(parsed.where("NOT well_formed"), f"{output}/quarantine", "log_date"),
+    well_formed = F.col("well_formed")
+    filed = parsing.parse_lines(log).withColumns(
+        {
+            "line": F.when(~well_formed, F.col("line")),
+            "kind": F.when(well_formed, "view").otherwise("quarantine"),
+            "log_date": parsing.log_date(),
+        }
     )
-    return views.unionByName(quarantine.drop("line")).drop("log_date")
+    return replace_partitions(filed, f"{output}/lines", "kind", "log_date").drop("line", "kind", "log_date")
 
 
 def backfill_hourly_report(log: DataFrame, engines: DataFrame, output: str) -> DataFrame:

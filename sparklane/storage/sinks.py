@@ -28,14 +28,14 @@ def write_summary(spark: SparkSession, figures: Iterable[dict], schema: str, pat
     return write_table(spark.createDataFrame(rows).coalesce(1), path)
 
 
-def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
-    """A writer that replaces the values of `column` found in `rows` and leaves a table's other partitions."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column)
+def partition_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """A writer that replaces the values of `columns` found in `rows` and leaves a table's other partitions."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Write `rows` into a Parquet table split by `column`, and return the whole table."""
-    partition_writer(rows, column).parquet(path)
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> DataFrame:
+    """Write `rows` into a Parquet table split by `columns`, and return the whole table."""
+    partition_writer(rows, *columns).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 

@@ -223,9 +223,9 @@ def test_delay_quantiles_are_close(spark, data_dir):
 def test_plain_text_logs_are_loaded_and_malformed_lines_quarantined(spark, tmp_path):
     (tmp_path / "web.log").write_text(f"{log_line()}\ncut-off\n{log_line(86400)}\n")
     jobs.load_page_views(read_log(spark, str(tmp_path / "web.log")), str(tmp_path / "out"))
-    views = spark.read.parquet(str(tmp_path / "out/views"))
+    views = spark.read.parquet(str(tmp_path / "out/lines/kind=view"))
     assert rows_of(views, "log_date", "path") == [(date(2024, 3, 10), "/a"), (date(2024, 3, 11), "/a")]
-    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine"))
+    quarantine = spark.read.parquet(str(tmp_path / "out/lines/kind=quarantine"))
     assert rows_of(quarantine, "file_name", "line") == [("web.log", "cut-off")]
 
 
