@@ -70,9 +70,13 @@ def feature_dictionary(rows: DataFrame) -> Numbered:
     return number_rows(features.agg(*_frequencies(), label_amount), "feature_id", start=1)
 
 
-def numbered_features(rows: DataFrame, dictionary: DataFrame, *keep: str) -> DataFrame:
-    """The `crossed_features` of each `row_id` that the dictionary has, with its columns in place of their names."""
-    return look_up(crossed_features(rows, "row_id", *keep), dictionary, spread_by="row_id").drop(*FEATURE)
+def numbered_features(rows: DataFrame, dictionary: DataFrame, *keep: str, how: str = "inner") -> DataFrame:
+    """The `crossed_features` of each `row_id` joined with the dictionary, with its columns in place of their names."""
+
+    def crossed(some: DataFrame) -> DataFrame:
+        return crossed_features(some, "row_id", *keep)
+
+    return look_up(rows, dictionary, spread_by="row_id", how=how, derive=crossed).drop(*FEATURE)
 
 
 def sparse_rows(rows: DataFrame, dictionary: DataFrame, *keep: str) -> DataFrame:

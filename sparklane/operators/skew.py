@@ -18,6 +18,9 @@ GROUP_SALTS = 4096
 _SALTS_PER_PARTITION = 4
 _DETECTION_SAMPLE = 0.05
 
+# A transformation that treats each row by itself.
+RowWork = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class JoinKey:
@@ -57,16 +60,21 @@ class JoinKey:
         return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
-def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[JoinKey]:
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def find_hot_keys(rows: DataFrame, *keys: Sequence[str], derive: RowWork = _unchanged) -> list[JoinKey]:
     """Find, in one pass, the values of each key that would fill more than half a shuffle partition by themselves.
 
     A key therefore has at most twice as many hot values as there are partitions. Each gets salts by its share.
+    If the keys are those of `derive(rows)`, that work is done only for the sample.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     if partitions == 1 or not keys:
         return [JoinKey(key) for key in keys]
     values = F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))).alias("key_no", "value")
-    counts = rows.sample(_DETECTION_SAMPLE, seed=0).select(values).groupBy("key_no", "value").count()
+    counts = derive(rows.sample(_DETECTION_SAMPLE, seed=0)).select(values).groupBy("key_no", "value").count()
     partition_rows = counts.agg(F.sum("count") / (len(keys) * partitions)).scalar()
     loads = counts.select("key_no", "value", (F.col("count") / partition_rows).alias("partitions_filled"))
     hot = [defaultdict(list) for _ in keys]
@@ -75,18 +83,22 @@ def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[JoinKey]:
     return [JoinKey(key, dict(found)) for key, found in zip(keys, hot)]
 
 
-def look_up(rows: DataFrame, *tables: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
-    """Join `rows` with each table on the columns that they share. A table has one row per key.
+def look_up(
+    rows: DataFrame, *tables: DataFrame, spread_by: Column | str, how: str = "inner", derive: RowWork = _unchanged
+) -> DataFrame:
+    """Join `derive(rows)` with each table on the columns that they share. A table has one row per key.
 
-    Spark broadcasts the tables that are within its limit; for the others, hot keys are found and salted.
+    Spark broadcasts the tables that are within its limit; for the others, hot keys are found and salted. Costly work
+    that yields the keys belongs in `derive`, so that finding the hot ones doesn't repeat it for all rows.
     """
+    joined = derive(rows)
     # Keys tend to list their coarsest column first, and a merge join sorts faster by the finest.
-    keys = [tuple(name for name in reversed(table.columns) if name in rows.columns) for table in tables]
+    keys = [tuple(name for name in reversed(table.columns) if name in joined.columns) for table in tables]
     shuffled = [key for key, table in zip(keys, tables) if not will_broadcast(table)]
-    found = dict(zip(shuffled, find_hot_keys(rows, *shuffled)))
+    found = dict(zip(shuffled, find_hot_keys(rows, *shuffled, derive=derive)))
     for key, table in zip(keys, tables):
-        rows = found.get(key, JoinKey(key)).join(rows, table, spread_by, how)
-    return rows
+        joined = found.get(key, JoinKey(key)).join(joined, table, spread_by, how)
+    return joined
 
 
 def with_group_total(

@@ -55,6 +55,20 @@ def test_hot_and_null_keys_are_spread_and_lose_no_rows(spark, skewed, many_parti
     assert largest_share(plain) > 1 / 3 and largest_share(salted) < 2.5 / PARTITIONS
 
 
+def test_finding_hot_keys_repeats_the_work_on_few_rows(spark, skewed, many_partitions, no_broadcast):
+    worked_on = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            worked_on.add(len(batch))
+            yield batch
+
+    table = spark.range(-1, ROWS, 2).selectExpr("id AS key", "id * 10 AS value")
+    salted = look_up(skewed, table, spread_by="id", how="left", derive=lambda r: r.mapInArrow(counting, r.schema))
+    assert rows_of(salted) == rows_of(skewed.join(table, "key", "left"))
+    assert ROWS < worked_on.value < 1.2 * ROWS and largest_share(salted) < 2.5 / PARTITIONS
+
+
 def test_copies_of_one_row_are_spread(spark):
     copies = spark.range(0, 1000, numPartitions=1).selectExpr("'same' AS line")
     assert largest_share(sizing.spread(copies)) == 1 / spark.sparkContext.defaultParallelism
