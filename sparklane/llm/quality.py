@@ -1,7 +1,7 @@
-"""Quality rules: measures of a text by itself, and the removal of lines that a host repeats across documents.
+"""Quality rules: measures of a text by itself, and the removal of lines that are repeated across documents.
 
-Menus, notices and signatures give themselves away by turning up in many documents of one host. Lines are normalised
-and hashed, the distinct documents are counted per host and line, lines above the limits are removed, and a document
+Menus, notices and signatures give themselves away by turning up in many documents. Lines are normalised and hashed,
+the distinct documents are counted per line, in each host and in all, lines above the limits are removed, and a document
 that was mostly such lines is rejected. Only hashes and positions are shuffled for this.
 """
 
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparklane.llm.frames import ROW_KEY, attach, row_key, text_of, unused_name, with_computed
@@ -27,15 +27,17 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 class LineLimits:
     """When a line is boilerplate, and when a document has lost too much.
 
-    A line goes if more than `documents` of a host's documents have it and these are more than `host_share` of them.
-    The share makes the rule the same for a host of any size; the count protects small hosts from chance. A document
-    that loses lines is depleted if fewer than `min_words`, or less than `min_kept_share` of its words, are left.
+    A line goes wherever it stands if more than `corpus_documents` documents have it, whatever their hosts and however
+    large these are. A rarer line goes from a host if more than `documents` of its documents have it and these are more
+    than `host_share` of them. A document that loses lines is depleted if fewer than `min_words`, or less than
+    `min_kept_share` of its words, are left.
     """
 
     documents: int = 3
     host_share: float = 0.02
     min_words: int = MIN_WORDS
     min_kept_share: float = 0.5
+    corpus_documents: int = 10
 
 
 def apply_rules(docs: DataFrame, host: str = "source", limits: LineLimits = LineLimits()) -> DataFrame:
@@ -68,6 +70,10 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
     Copies of one text, and so repeated rows, count as one document: they are for deduplication to settle, and would
     otherwise wipe each other out. A null host is a host of its own. A null or empty text is depleted, and a text that
     loses no line is its own `clean_text`. Every input row comes back once, also if its id is null or repeated.
+
+    Near copies don't wipe each other out either. If most documents with a frequent line would keep less than
+    `min_kept_share`, the line is their common text. The one of them with the most words in frequent lines, and then the
+    smallest id, keeps it, unless that document would be depleted even so.
     """
     return _apply_losses(docs, host, _find_losses(docs, host, limits))
 
@@ -86,16 +92,25 @@ def _key(host: str) -> Column:
 def _find_losses(docs: DataFrame, host: str, limits: LineLimits) -> DataFrame:
     """One row for each document that has a line to lose."""
     hashed = stage(_hash_lines(docs, host))
-    lines = hashed.select(ROW_KEY, "host", "total_words", F.inline("lines"))
-    removed = look_up(lines, stage(_frequent_lines(hashed, limits)), spread_by=ROW_KEY)
-    per_text = removed.select(ROW_KEY, "total_words", "line_no", "words").distinct().groupBy(ROW_KEY)
-    words_left = F.max("total_words") - F.sum("words")
-    words_needed = F.greatest(limits.min_kept_share * F.max("total_words"), F.lit(limits.min_words))
-    return per_text.agg(
-        F.array_sort(F.collect_list("line_no")).alias("removed_lines"),
-        F.sum("words").alias("n_removed_words"),
-        (words_left < words_needed).alias("depleted"),
-    )
+    lines = hashed.select(ROW_KEY, "host", "text_hash", "total_words", F.inline("lines"))
+    in_host = look_up(lines, stage(_frequent_in_host(hashed, limits)), spread_by=ROW_KEY)
+    in_corpus = look_up(lines, stage(_frequent_in_corpus(hashed, limits)), spread_by=ROW_KEY)
+    frequent = in_host.unionByName(in_corpus).drop("host").distinct()
+    shared = stage(frequent.withColumn("shared_words", F.sum("words").over(Window.partitionBy(ROW_KEY))))
+    marked = look_up(shared, stage(_spared_lines(shared, limits)), spread_by=ROW_KEY, how="left")
+
+    def loss(goes: Column) -> Column:
+        words_lost = F.sum(F.when(goes, F.col("words")).otherwise(0))
+        words_needed = F.greatest(limits.min_kept_share * F.max("total_words"), F.lit(limits.min_words))
+        return F.struct(
+            F.array_sort(F.collect_list(F.when(goes, F.col("line_no")))).alias("removed_lines"),
+            words_lost.alias("n_removed_words"),
+            (F.max("total_words") - words_lost < words_needed).alias("depleted"),
+        )
+
+    losses = marked.groupBy(ROW_KEY).agg(loss(F.lit(True)).alias("full"), loss(F.isnull("spared")).alias("lesser"))
+    chosen = F.when(F.col("lesser.depleted"), F.col("full")).otherwise(F.col("lesser"))
+    return losses.select(ROW_KEY, chosen.alias("loss")).select(ROW_KEY, "loss.*")
 
 
 def _apply_losses(docs: DataFrame, host: str, losses: DataFrame) -> DataFrame:
@@ -117,11 +132,12 @@ def _hash_lines(docs: DataFrame, host: str) -> DataFrame:
 
     lines = F.filter(F.transform(normalise_lines(text_of()), describe), lambda line: line["words"] > 0)
     host_hash = F.xxhash64(F.col(host).cast("string"))
-    hashed = docs.select(_key(host).alias(ROW_KEY), host_hash.alias("host"), lines.alias("lines"))
+    text_hash = F.xxhash64(text_of()).alias("text_hash")
+    hashed = docs.select(_key(host).alias(ROW_KEY), host_hash.alias("host"), text_hash, lines.alias("lines"))
     return hashed.withColumn("total_words", F.aggregate("lines.words", F.lit(0), lambda total, more: total + more))
 
 
-def _frequent_lines(hashed: DataFrame, limits: LineLimits) -> DataFrame:
+def _frequent_in_host(hashed: DataFrame, limits: LineLimits) -> DataFrame:
     documents = F.count_distinct("content")
     texts = hashed.select("host", f"{ROW_KEY}.content", "lines")
     host_sizes = texts.groupBy("host").agg(documents.alias("host_documents"))
@@ -132,6 +148,23 @@ def _frequent_lines(hashed: DataFrame, limits: LineLimits) -> DataFrame:
     return sized.where(F.col("documents") > limits.host_share * F.col("host_documents")).select("host", "line_hash")
 
 
+def _frequent_in_corpus(hashed: DataFrame, limits: LineLimits) -> DataFrame:
+    lines = hashed.select("text_hash", F.explode("lines.line_hash").alias("line_hash"))
+    counted = lines.groupBy("line_hash").agg(F.count_distinct("text_hash").alias("documents"))
+    return counted.where(F.col("documents") > limits.corpus_documents).select("line_hash")
+
+
+def _spared_lines(shared: DataFrame, limits: LineLimits) -> DataFrame:
+    """Each line that is the common text of near copies, with the one text in which it is `spared`."""
+    is_copy = F.col("total_words") - F.col("shared_words") < limits.min_kept_share * F.col("total_words")
+    doc_id = F.col(ROW_KEY)["doc_id"]
+    claim = F.when(is_copy, F.struct(-F.col("shared_words"), doc_id.isNull(), doc_id, "text_hash"))
+    claims = shared.groupBy("line_hash", "text_hash").agg(F.min(claim).alias("claim"))
+    in_copies = (2 * F.count("claim") > F.count("*")).alias("spared")
+    settled = claims.groupBy("line_hash").agg(F.min("claim")["text_hash"].alias("text_hash"), in_copies)
+    return settled.where("spared")
+
+
 def _without_lines(line_numbers: str) -> Column:
     lines = F.split(text_of(), "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_numbers)

@@ -26,13 +26,32 @@ def verdicts(rows):
         return [tuple(WORD.findall(re.sub("[0-9]+", "0", line.lower()))) for line in text.split("\n")]
 
     rows, texts, holders = [(n, text or "", host) for n, text, host in rows], defaultdict(set), defaultdict(set)
+    everywhere = defaultdict(set)
     for _, text, host in rows:
         texts[host].add(text)
         for line in lines_of(text):
             holders[host, line].add(text)
+            everywhere[line].add(text)
+
+    def frequent(text, host):
+        limit = max(3, len(texts[host]) / 50)
+        lines = filter(None, lines_of(text))
+        return [line for line in lines if len(holders[host, line]) > limit or len(everywhere[line]) > 10]
+
+    losers, claims = defaultdict(set), defaultdict(list)
+    for doc_id, text, host in rows:
+        shared_words = sum(map(len, lines := frequent(text, host)))
+        for line in lines:
+            losers[line].add(text)
+            claims[line] += [(-shared_words, doc_id, text)] * (2 * shared_words > len(WORD.findall(text)))
+    copied = [line for line in losers if 2 * len({text for *_, text in claims[line]}) > len(losers[line])]
+    keepers = {line: min(claims[line])[-1] for line in copied}
     for doc_id, text, host in rows:
-        removed = [line for line in lines_of(text) if line and len(holders[host, line]) > max(3, len(texts[host]) / 50)]
-        (n_words, *_, failed), lost = (measured := measures(text)), sum(map(len, removed))
+        (n_words, *_, failed), removed = (measured := measures(text)), frequent(text, host)
+        fewer = [line for line in removed if keepers.get(line) != text]
+        if n_words - sum(map(len, fewer)) >= max(50, n_words / 2):
+            removed = fewer
+        lost = sum(map(len, removed))
         depleted = n_words == 0 or lost > 0 and n_words - lost < max(50, n_words / 2)
         yield doc_id, *measured, not failed and not depleted, len(removed), lost, depleted
 
@@ -76,6 +95,32 @@ def test_copies_do_not_wipe_each_other_out_and_a_large_host_needs_its_share(spar
     assert rows_of(judged.where("n_removed_words > 0"), "doc_id") == [(n,) for n in range(105, 111)]
 
 
+def test_a_passage_goes_although_its_documents_are_a_small_share_of_a_hot_host(spark):
+    passage = prose(60, -1)
+    rows = [(n, f"{prose(5 if n < 20 else 70, n + 2)}\n{passage}") for n in range(300)]
+    rows += [(n, prose(8, n + 2)) for n in range(300, 20_000)]
+    judged = apply_rules(documents(spark, rows, "hot")).where("n_removed_words > 0")
+    expected = [(n, text.split("\n")[0], n >= 20) for n, text in rows[:300]]
+    assert_rows(judged.select("doc_id", "clean_text", "kept"), expected)
+
+
+def test_a_line_of_many_hosts_goes_and_copies_on_many_hosts_count_once(spark):
+    last_lines = ["all rights reserved"] * 11 + ["a saying"] * 10
+    rows = [(n, f"{prose(60, n)}\n{line}", f"host{n}") for n, line in enumerate(last_lines)]
+    rows += [(100 + n, rows[-1][1], f"host{n}") for n in range(20)]
+    judged = apply_rules(documents(spark, rows))
+    assert_rows(judged.select("doc_id", "n_removed_words", "kept"), [(n, 3 * (n < 11), True) for n, *_ in rows])
+
+
+def test_one_of_each_group_of_near_copies_stays_and_loses_only_its_footer(spark, no_broadcast):
+    few, many, footer = prose(80, 1000), f"{prose(40, 1001)}\n{prose(40, 1002)}", "back to the top"
+    bodies = [f"{many}\n{prose(3, n)}" for n in range(30)] + [f"{few}\n{prose(3, n)}" for n in range(30, 35)]
+    bodies += [prose(60, n) for n in range(35, 100)]
+    rows = [(n, f"{body}\n{footer}") for n, body in [*enumerate(bodies), (None, f"{many}\nwithout an id")]]
+    kept = apply_rules(documents(spark, rows)).where("kept")
+    assert_rows(kept.select("doc_id", "clean_text"), [(n, bodies[n]) for n in (0, 30, *range(35, 100))])
+
+
 def test_no_documents(spark):
     assert apply_rules(documents(spark, [])).collect() == []
 
