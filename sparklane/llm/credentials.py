@@ -2,11 +2,11 @@
 
 Some strings are secrets on sight. Many others, such as a random-looking token, a user name or a host, are harmless
 alone but together make a working credential. Every match is therefore a *part* with a role, and a weak part is
-reported only if a complementary one lies nearby in the same scope: a secret beside an identifier or an endpoint, or
-either of those beside a secret. A scope ends at an empty line or in front of a `[section]` heading.
+reported only if a complementary one lies anywhere in the same scope: a secret with an identifier or an endpoint, or
+either of those with a secret. A scope ends at an empty line or in front of a `[section]` heading.
 
-Parts meet in an interval join. They are filed under the stretches of text that they touch, so each is compared with
-its few neighbours only, however many parts its document has.
+No pairs of parts are listed. Each part is compared with the first end and the last start of its scope's complementary
+parts, however many there are.
 """
 
 import codecs
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from sparklane.llm.frames import ROW_KEY, attach, row_key, text_of
 from sparklane.storage.workspace import stage
 
-REACH = 200
 MASK = "[SECRET]"
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -61,7 +60,7 @@ STRONG_KINDS = (
     Kind("hex", SECRET, "[0-9a-f]{32,}"),
 )
 
-# Parts that are reported only beside a complementary part.
+# Parts that are reported only with a complementary part in their scope.
 WEAK_KINDS = (
     Kind("random_token", SECRET, _RANDOM_TOKEN, clues=tuple(string.digits)),
     Kind("passphrase", SECRET, _PASSPHRASE, group=1, min_length=4, clues=_SIGNS),
@@ -76,17 +75,15 @@ _SCOPE_END = Kind("scope_end", "", r"\n[ \t\r]*+(?:\n|(?=\[[^\]\n]{1,80}\]))")
 _SECRETS = "array<struct<kind: string, start: long, end: long>>"
 
 
-def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each reported part, by start and then in the order of `KINDS`.
 
-    Positions count code points from 0, the end excluded. Two parts are near if they don't overlap and at most `reach`
-    characters lie between them. A weak part with the very span of a strong one isn't reported again. A null or empty
-    text has no secrets, and every input row comes back once, also if its id is null or repeated.
+    Positions count code points from 0, the end excluded. Parts of a scope link at any distance unless they overlap.
+    A weak part with the very span of a strong one isn't reported again. A null or empty text has no secrets, and every
+    input row comes back once, also if its id is null or repeated.
     """
     key = row_key(text_of())
-    parts = stage(_parts(docs, key))
-    is_strong = F.col("kind_no") < len(STRONG_KINDS)
-    reported = parts.where(is_strong).unionByName(_linked(parts.where(~is_strong), parts, reach))
+    reported = stage(_reported(_parts(docs, key)))
     in_order = F.array_sort(F.collect_list(F.struct("start", "kind_no", "end")))
     names = F.lit([kind.name for kind in KINDS])
     secrets = F.transform(in_order, lambda part: F.struct(names[part["kind_no"]], part["start"], part["end"]))
@@ -161,14 +158,14 @@ def _parts(docs: DataFrame, key: Column) -> DataFrame:
     return placed.where(is_own & (kind_no < len(KINDS))).drop("first_kind_no")
 
 
-def _linked(weak: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
-    def stretches(margin: int) -> Column:
-        return F.expr(f"explode(sequence((start - {margin}) DIV {reach + 1}, (end + {margin}) DIV {reach + 1}))")
+def _reported(parts: DataFrame) -> DataFrame:
+    scope, is_secret = Window.partitionBy(ROW_KEY, "scope"), F.col("is_secret")
 
-    seeking = weak.withColumn("stretch", stretches(reach)).alias("weak")
-    offered = parts.withColumn("stretch", stretches(0)).alias("other")
-    same_place = [F.col(f"weak.{name}") == F.col(f"other.{name}") for name in (ROW_KEY, "scope", "stretch")]
-    distance = F.expr("greatest(weak.start, other.start) - least(weak.end, other.end)")
-    complementary = F.col("weak.is_secret") != F.col("other.is_secret")
-    vouched = seeking.join(offered, [*same_place, complementary, distance.between(0, reach)], "left_semi")
-    return vouched.drop("stretch").distinct()
+    def lies_apart_from_any(is_other: Column) -> Column:
+        first_end = F.min(F.when(is_other, F.col("end"))).over(scope)
+        last_start = F.max(F.when(is_other, F.col("start"))).over(scope)
+        return (first_end <= F.col("start")) | (last_start >= F.col("end"))
+
+    linked = F.when(is_secret, lies_apart_from_any(~is_secret)).otherwise(lies_apart_from_any(is_secret))
+    judged = parts.withColumn("is_reported", (F.col("kind_no") < len(STRONG_KINDS)) | linked)
+    return judged.where("is_reported").select(ROW_KEY, "kind_no", "start", "end")
