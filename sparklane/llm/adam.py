@@ -1,6 +1,6 @@
 """The Adam optimiser (Kingma and Ba, 2015), for the small models that are fitted on bounded samples."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 
@@ -25,10 +25,23 @@ class Adam:
 
     def step(self, gradients: Sequence[np.ndarray]) -> None:
         """Move each parameter against its gradient."""
+        self._move(zip(self._parameters, gradients, self._means, self._squares))
+
+    def step_rows(self, rows: np.ndarray, gradient: np.ndarray) -> None:
+        """Move some distinct `rows` of the only parameter, a matrix, against their gradient. The others rest."""
+        matrices = (*self._parameters, *self._means, *self._squares)
+        parameter, mean, square = parts = [matrix.take(rows, axis=0) for matrix in matrices]
+        self._move([(parameter, gradient, mean, square)])
+        # Seen as single items, rows are written back whole and not number by number.
+        row = np.dtype((np.void, parameter.shape[1] * parameter.itemsize))
+        for matrix, part in zip(matrices, parts):
+            matrix.view(row).put(rows, part.view(row))
+
+    def _move(self, states: Iterable[tuple[np.ndarray, ...]]) -> None:
         rate = self._rate * (1 - self._taken / self._steps)
         self._taken += 1
         rate *= (1 - _SQUARE_DECAY**self._taken) ** 0.5 / (1 - _MEAN_DECAY**self._taken)
-        for parameter, gradient, mean, square in zip(self._parameters, gradients, self._means, self._squares):
+        for parameter, gradient, mean, square in states:
             mean += (1 - _MEAN_DECAY) * (gradient - mean)
             square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
             parameter -= rate * mean / (np.sqrt(square) + _EPSILON)

@@ -38,25 +38,34 @@ class FactorizationMachine:
 
     def probabilities(self, examples: pa.ListArray) -> np.ndarray:
         """The chance of label 1 for each example."""
-        rows = np.repeat(np.arange(len(examples)), examples.value_lengths().to_numpy())
-        features = examples.flatten().to_numpy()
+        return self._evaluate(examples)[0]
+
+    def gradients(self, examples: pa.ListArray, labels: np.ndarray) -> list[np.ndarray]:
+        """The gradients of the mean log loss."""
+        rows, features, sizes = _entries(examples)
+        probabilities, sums = self._evaluate(examples)
 
         def total(values: np.ndarray) -> np.ndarray:
-            return np.bincount(rows, values[features], len(examples))
-
-        pairs = sum(total(factor) ** 2 for factor in self.factors.T) - total((self.factors**2).sum(axis=1))
-        sizes = np.maximum(examples.value_lengths().to_numpy(), 1)
-        return sigmoid(self.bias + total(self.weights) + pairs / (2 * sizes))
-
-    def gradients(self, present: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """The gradients of the mean log loss, for examples given as rows of zeros and ones."""
-        sizes = np.maximum(present.sum(axis=1), 1)
-        sums = present @ self.factors
-        pairs = (sums**2).sum(axis=1) - present @ (self.factors**2).sum(axis=1)
-        errors = (sigmoid(self.bias + present @ self.weights + pairs / (2 * sizes)) - labels) / len(labels)
+            return np.bincount(features, values[rows], len(self.weights))
+
+        errors = (probabilities - labels) / len(labels)
         per_pair = errors / sizes
-        of_factors = ((sums.T * per_pair) @ present).T - self.factors * (per_pair @ present)[:, None]
-        return [errors.sum(keepdims=True), errors @ present, of_factors]
+        of_factors = -self.factors * total(per_pair)[:, None]
+        for of_factor, factor_sums in zip(of_factors.T, sums):
+            of_factor += total(per_pair * factor_sums)
+        return [errors.sum(keepdims=True), total(errors), of_factors]
+
+    def _evaluate(self, examples: pa.ListArray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The probabilities, and each factor's sum over each example."""
+        rows, features, sizes = _entries(examples)
+
+        def total(values: np.ndarray) -> np.ndarray:
+            return np.bincount(rows, values, len(examples))
+
+        factors = self.factors.take(features, axis=0)
+        sums = [total(factor) for factor in factors.T]
+        pairs = sum(factor_sums**2 for factor_sums in sums) - total(np.einsum("ij,ij->i", factors, factors))
+        return sigmoid(self.bias + total(self.weights[features]) + pairs / (2 * sizes)), sums
 
 
 def fit(
@@ -64,21 +73,38 @@ def fit(
 ) -> FactorizationMachine:
     """Fit by mini-batches. `scales` says for each feature how large its weight may grow for the same penalty.
 
-    Without features or examples the model gives every example the smoothed share of label 1, which is then below half.
+    A step works only on the features of its batch, and each occurrence of a feature bears an equal part of its penalty.
+    A feature that no example has stays at 0. Without examples the model gives every example the smoothed share of
+    label 1, which is then below half.
     """
     random = np.random.default_rng(training.seed)
     odds = (labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)
-    factors = random.normal(0, 0.1, (len(scales), training.factors)).astype(np.float32)
+    occurrences = np.zeros(len(scales), np.int64)
+    np.add.at(occurrences, examples.flatten().to_numpy(), 1)
+    # Each feature's row has its unscaled weight, and then its factors.
+    table = np.zeros((len(scales), 1 + training.factors), np.float32)
+    table[occurrences > 0, 1:] = random.normal(0, 0.1, (np.count_nonzero(occurrences), training.factors))
+    penalties = np.array([training.weight_penalty] + [training.factor_penalty] * training.factors, np.float32)
     bias, scales = np.log([odds], dtype=np.float32), scales.astype(np.float32)
-    unscaled = np.zeros_like(scales)
-    optimiser = Adam([bias, unscaled, factors], training.rate, training.steps)
-    for _ in range(training.steps if len(labels) and len(scales) else 0):
+    bias_optimiser, optimiser = (Adam([parameter], training.rate, training.steps) for parameter in (bias, table))
+    numbers = np.zeros(len(scales), np.int64)
+    for _ in range(training.steps if len(labels) else 0):
         chosen = random.choice(len(labels), min(len(labels), _EXAMPLES_AT_ONCE), replace=False)
         some = examples.take(chosen)
-        present = np.zeros((len(chosen), len(scales)), np.float32)
-        present[some.value_parent_indices().to_numpy(), some.values.to_numpy()] = 1
-        model = FactorizationMachine(bias, unscaled * scales, factors)
-        of_bias, of_weights, of_factors = model.gradients(present, labels[chosen].astype(np.float32))
-        of_unscaled = of_weights * scales + training.weight_penalty / len(labels) * unscaled
-        optimiser.step([of_bias, of_unscaled, of_factors + training.factor_penalty / len(labels) * factors])
-    return FactorizationMachine(bias, unscaled * scales, factors)
+        used, counts = np.unique(some.values.to_numpy(), return_counts=True)
+        numbers[used] = np.arange(len(used))
+        renumbered = pa.ListArray.from_arrays(some.offsets, numbers[some.values.to_numpy()])
+        rows, row_scales = table.take(used, axis=0), scales[used]
+        model = FactorizationMachine(bias, rows[:, 0] * row_scales, rows[:, 1:].copy())
+        of_bias, of_weights, of_factors = model.gradients(renumbered, labels[chosen])
+        of_rows = np.hstack([(of_weights * row_scales)[:, None], of_factors], dtype=np.float32)
+        borne = (counts / (occurrences[used] * len(chosen))).astype(np.float32)
+        bias_optimiser.step([of_bias])
+        optimiser.step_rows(used, of_rows + borne[:, None] * penalties * rows)
+    return FactorizationMachine(bias, table[:, 0] * scales, table[:, 1:].copy())
+
+
+def _entries(examples: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The example and the feature of each entry, and each example's size, which is at least 1."""
+    lengths = examples.value_lengths().to_numpy()
+    return np.repeat(np.arange(len(examples)), lengths), examples.flatten().to_numpy(), np.maximum(lengths, 1)

@@ -2,17 +2,16 @@
 
 A text's terms are its distinct words and their first letters, which stand in for stems. Linear weights catch terms
 that are toxic by themselves, and the factors catch pairs that are toxic only together, such as a slur beside the
-name of a group. The model is fitted on a bounded sample of labelled documents; scoring is one pass with no shuffle.
+name of a group. Every term, however rare, is hashed to one of `SLOTS` slots, and each slot has a weight and factors.
+The model is fitted on a bounded sample of labelled documents; scoring is one pass with no shuffle.
 """
 
 import re
-from dataclasses import dataclass
 from functools import partial
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +23,7 @@ from sparklane.storage.workspace import measured, stage
 MAX_EXAMPLES = 30_000
 THRESHOLD = 0.5
 STEM_CHARS = 5
-
-# The model has the terms that go most clearly with the label, and the most common ones, which may matter in pairs.
-TELLING_TERMS = 3000
-COMMON_TERMS = 1000
+SLOTS = 2**20
 
 # A term unrelated to the label reaches this G statistic once in about 2,000 times.
 _TELLING_G = 12.0
@@ -38,14 +34,6 @@ _STEM_SEED = 1
 _TEXTS_AT_ONCE = 1024
 
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """The sorted hashes of the model's terms, and the machine whose features they are."""
-
-    terms: np.ndarray
-    machine: FactorizationMachine
-
-
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """A fixed fifth of all ids, for measuring a model on labels that it hasn't learned. False for a null id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
@@ -53,7 +41,7 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 
 def train(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, training: Training = Training()
-) -> ToxicityModel:
+) -> FactorizationMachine:
     """Fit a model to the whole texts of at most `max_examples` documents that `labels` (`doc_id`, `toxic`) covers.
 
     Null labels and ids are ignored, an id with conflicting labels is toxic, and repeated rows count once. Without any
@@ -65,14 +53,13 @@ def train(
     hashed = with_computed(texts, lambda batch: [_hash_terms(batch)], text_of(), terms="array<int>")
     examples, sample = measured(stage, hashed.drop("text").distinct(), size=F.count("*"), toxic=F.count_if("toxic"))
 
-    terms, scales = _choose_terms(examples, sample.size, sample.toxic)
-    numbered = with_computed(examples, lambda batch: [_features(terms, batch)], F.col("terms"), terms="array<short>")
-    table = numbered.orderBy("doc_id", "terms").limit(max_examples).toArrow()
+    scales = _weight_scales(examples, sample.size, sample.toxic)
+    table = examples.orderBy("doc_id", "terms").limit(max_examples).toArrow()
     toxic = table["toxic"].to_numpy().astype(np.float32)
-    return ToxicityModel(terms, factorization.fit(table["terms"].combine_chunks(), toxic, scales, training))
+    return factorization.fit(table["terms"].combine_chunks(), toxic, scales, training)
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """Add `score`, the chance that the whole text is toxic, and `predicted`, 1 from `THRESHOLD` on and else 0.
 
     Only the text is read, so equal texts get equal scores. A null or empty text gets the score of no evidence,
@@ -82,22 +69,21 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def _choose_terms(examples: DataFrame, size: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
-    """The model's terms, and as the scale of a telling term's weight the log ratio of its rates in the two classes."""
+def _weight_scales(examples: DataFrame, size: int, toxic: int) -> np.ndarray:
+    """The scale of each slot's weight. For a telling slot it is the log ratio of its rates in the two classes."""
     counts = examples.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
     counts = counts.agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
     in_toxic, in_clean, clean = F.col("in_toxic"), F.col("in_clean"), size - toxic
     cells = _sum_x_log_x(in_toxic, in_clean, toxic - in_toxic, clean - in_clean, F.lit(size))
     margins = _sum_x_log_x(in_toxic + in_clean, size - in_toxic - in_clean, F.lit(toxic), F.lit(clean))
-    tested = stage(counts.where(in_toxic + in_clean > 1).withColumn("g", 2 * (cells - margins)))
+    telling = counts.where((in_toxic + in_clean > 1) & (2 * (cells - margins) > _TELLING_G))
 
     prior = 1 / max(size, 1)
     ratio = F.abs(F.log(in_toxic / max(toxic, 1) + prior) - F.log(in_clean / max(clean, 1) + prior))
-    telling = tested.where(F.col("g") > _TELLING_G).orderBy(F.desc("g"), "term").limit(TELLING_TERMS)
-    common = tested.orderBy((in_toxic + in_clean).desc(), "term").limit(COMMON_TERMS)
-    scales = dict(common.select("term", F.lit(_SCALE_OF_OTHER_TERMS)).collect())
-    scales.update(telling.select("term", ratio).collect())
-    return np.array(sorted(scales), np.int32), np.array([scales[term] for term in sorted(scales)])
+    found = telling.select("term", ratio.alias("scale")).toArrow()
+    scales = np.full(SLOTS, _SCALE_OF_OTHER_TERMS)
+    scales[found["term"].to_numpy()] = found["scale"].to_numpy()
+    return scales
 
 
 def _sum_x_log_x(*counts: Column) -> Column:
@@ -109,22 +95,14 @@ def _hash_terms(texts: pa.Array) -> pa.ListArray:
         words = set(_WORD.findall(text.lower()))
         stems = {word[:STEM_CHARS] for word in words if len(word) >= STEM_CHARS}
         found = [crc32(word.encode()) for word in words] + [crc32(stem.encode(), _STEM_SEED) for stem in stems]
-        return np.sort(np.fromiter(set(found), np.uint32).view(np.int32))
+        return np.sort(np.fromiter({value % SLOTS for value in found}, np.int32))
 
     return pa.array([hashes(text.as_py()) for text in texts], pa.list_(pa.int32()))
 
 
-def _features(terms: np.ndarray, hashed: pa.ListArray) -> pa.ListArray:
-    """Of each list of hashes, the positions among the model's terms."""
-    positions = pc.index_in(hashed.flatten(), value_set=pa.array(terms))
-    known_before = np.append(0, np.cumsum(positions.is_valid().to_numpy(zero_copy_only=False)))
-    bounds = known_before[hashed.offsets.to_numpy() - hashed.offsets[0].as_py()].astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, positions.drop_null().cast(pa.int16()))
-
-
-def _score(model: ToxicityModel, texts: pa.Array) -> list[pa.Array]:
+def _score(model: FactorizationMachine, texts: pa.Array) -> list[pa.Array]:
     scores = np.empty(len(texts))
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
         some = slice(first, first + _TEXTS_AT_ONCE)
-        scores[some] = model.machine.probabilities(_features(model.terms, _hash_terms(texts[some])))
+        scores[some] = model.probabilities(_hash_terms(texts[some]))
     return [pa.array(scores)]

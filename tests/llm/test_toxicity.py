@@ -25,7 +25,7 @@ def test_gradients_match_finite_differences():
     def loss():
         return -np.log(abs(1 - labels - FactorizationMachine(*parameters).probabilities(examples))).mean()
 
-    for parameter, gradient in zip(parameters, FactorizationMachine(*parameters).gradients(present, labels)):
+    for parameter, gradient in zip(parameters, FactorizationMachine(*parameters).gradients(examples, labels)):
         before, step = loss(), 1e-7 * random.normal(size=parameter.shape)
         parameter += step
         assert loss() - before == pytest.approx((gradient * step).sum(), rel=1e-3)
@@ -46,6 +46,17 @@ def test_pairs_are_learned_that_linear_weights_miss(spark):
     assert accuracy(Training()) >= 0.97 and accuracy(Training(factors=0)) <= 0.8
 
 
+def test_a_pair_of_words_outside_the_thousand_commonest_is_learned(spark):
+    # Each paired word is in 2% of the texts and toxic as often as texts in general; each filler word is in over 3%.
+    pairs = {"vile zorb": 1, "vile figs": 0, "mash figs": 1, "mash zorb": 0}
+    random, filler = Random(0), [str(number) for number in range(1100)]
+    cases = list(pairs.items()) * 30
+    cases += [(" ".join([("kind", "dolt")[n % 2], *random.sample(filler, 40)]), n % 2) for n in range(2880)]
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    model = toxicity.train(docs, frame(spark, [(n, toxic) for n, (_, toxic) in enumerate(cases)], LABELS))
+    assert dict(rows_of(toxicity.score(documents(spark, enumerate(pairs)), model), "text", "predicted")) == pairs
+
+
 def test_odd_rows_and_labels(spark):
     rows = [(100 + n, prose(40, n) + " Blockhead!" * (n % 4 == 0)) for n in range(200)]
     labels = [(100 + n, int(n % 4 == 0)) for n in range(200)] + [(100, 0), (101, None), (None, 1), (-5, 1), (0, 0)]
