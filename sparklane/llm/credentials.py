@@ -75,15 +75,20 @@ _SCOPE_END = Kind("scope_end", "", r"\n[ \t\r]*+(?:\n|(?=\[[^\]\n]{1,80}\]))")
 _SECRETS = "array<struct<kind: string, start: long, end: long>>"
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
+def find_secrets(docs: DataFrame, whole_assignments: bool = False) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each reported part, by start and then in the order of `KINDS`.
 
     Positions count code points from 0, the end excluded. Parts of a scope link at any distance unless they overlap.
     A weak part with the very span of a strong one isn't reported again. A null or empty text has no secrets, and every
     input row comes back once, also if its id is null or repeated.
+
+    The span of an 'assign' is the value, which is what has to be masked. With `whole_assignments` it starts at the
+    name that the value is assigned to; the same parts are reported either way.
     """
     key = row_key(text_of())
     reported = stage(_reported(_parts(docs, key)))
+    if whole_assignments:
+        reported = reported.withColumn("start", F.expr(f"IF(kind_no < {len(STRONG_KINDS)}, match_start, start)"))
     in_order = F.array_sort(F.collect_list(F.struct("start", "kind_no", "end")))
     names = F.lit([kind.name for kind in KINDS])
     secrets = F.transform(in_order, lambda part: F.struct(names[part["kind_no"]], part["start"], part["end"]))
@@ -117,7 +122,7 @@ def _cut_out(text: Column, spans: Column) -> Column:
 
 
 def _matches(text: Column, kind_no: int, kind: Kind) -> Column:
-    """Each match with the `length` of its span and its `advance`, the distance from the end of the match before."""
+    """Each match with its `whole` length, its span's `length` and its `advance` from the end of the match before."""
     pattern = F.lit(kind.pattern)
     pieces = F.arrays_zip(
         F.split(text, pattern).alias("gap"),
@@ -127,8 +132,8 @@ def _matches(text: Column, kind_no: int, kind: Kind) -> Column:
 
     def describe(piece: Column, match_no: Column) -> Column:
         advance = F.length(piece["gap"]) + F.length(piece["whole"])
-        fields = F.struct(F.lit(kind_no), match_no, advance, F.length(piece["span"]))
-        return fields.cast("struct<kind_no: int, match_no: int, advance: int, length: int>")
+        fields = F.struct(F.lit(kind_no), match_no, advance, F.length(piece["whole"]), F.length(piece["span"]))
+        return fields.cast("struct<kind_no: int, match_no: int, advance: int, whole: int, length: int>")
 
     matched = F.filter(pieces, lambda piece: piece["whole"].isNotNull())
     has_clue = F.exists(F.lit(list(kind.clues)), lambda clue: text.contains(clue))
@@ -151,6 +156,7 @@ def _parts(docs: DataFrame, key: Column) -> DataFrame:
         "kind_no",
         "start",
         "end",
+        (F.col("end") - F.col("whole")).alias("match_start"),
         F.lit([kind.role == SECRET for kind in kinds])[kind_no].alias("is_secret"),
         F.min(kind_no).over(Window.partitionBy(ROW_KEY, "start", "end")).alias("first_kind_no"),
     )
@@ -168,4 +174,4 @@ def _reported(parts: DataFrame) -> DataFrame:
 
     linked = F.when(is_secret, lies_apart_from_any(~is_secret)).otherwise(lies_apart_from_any(is_secret))
     judged = parts.withColumn("is_reported", (F.col("kind_no") < len(STRONG_KINDS)) | linked)
-    return judged.where("is_reported").select(ROW_KEY, "kind_no", "start", "end")
+    return judged.where("is_reported").select(ROW_KEY, "kind_no", "match_start", "start", "end")
