@@ -2,6 +2,8 @@
 
 import random
 
+from sparklane.storage.workspace import stage
+
 
 def ad_row(row_id, click=0, impression=1, ad=1, advertiser=1, position=1, query=1, keyword=1, title=1, text=1, user=0):
     return row_id, click, impression, "9" * 21, ad, advertiser, 3, position, query, keyword, title, text, user
@@ -37,3 +39,16 @@ def odd_ad_tables():
     log += [ad_row(7 + 10 * place, **changes) for place, changes in enumerate(damaged)]
     token_tables = dict.fromkeys(("query_tokens", "keyword_tokens", "title_tokens", "description_tokens"), texts)
     return {"ad_log": log, "user_profiles": users, **token_tables}
+
+
+def many_feature_rows(spark):
+    """Staged feature rows of 50 advertisers, in which every feature occurs many times."""
+    return stage(
+        spark.range(10_000).selectExpr(
+            *("id AS row_id", "id % 100 AS ad_id", "id % 50 AS advertiser_id", "true AS usable", "3 AS impression"),
+            *("id % 3 AS positives", "3 - id % 3 AS negatives"),
+            *("id % 3 AS keyword_hits", "id % 2 AS title_hits", "0L AS description_hits"),
+            "transform(sequence(1, 8), n -> struct(string((id + n) % 31) AS term, 1 AS amount)) AS query_terms",
+            "array(struct(string(id % 7) AS term, 2 AS amount)) AS attr_terms",
+        )
+    )
