@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparklane.operators.graph.levels import Graph, gain_type
-from sparklane.operators.graph.neighbourhood import community_salts, edge_links, with_community_total
+from sparklane.operators.graph.neighbourhood import (
+    community_salts,
+    edge_links,
+    kept_readers,
+    large_communities,
+    owner_home,
+    readers,
+    with_community_total,
+)
 from sparklane.operators.sizing import loop_session
 from sparklane.session import in_session
 from sparklane.storage.workspace import checkpoint, measured
@@ -83,9 +91,9 @@ def local_phase(graph: Graph, stop_rule: StopRule, partitions: int | None = None
     level = _Level(graph, partitions)
     state, moves = level.start, []
     while not (moves and stop_rule.is_met(moves)):
-        after_pass = level.cycle(level.cycle(state, _DOWN), _UP)
-        state, figures = measured(checkpoint, after_pass, moves_so_far=F.expr("zeroifnull(sum(moves))"))
-        moves.append(figures.moves_so_far - sum(moves))
+        after_pass = level.cycle(level.cycle(state.withColumn("moves", F.lit(0)), _DOWN), _UP)
+        state, figures = measured(checkpoint, after_pass, moves=F.expr("zeroifnull(sum(moves))"))
+        moves.append(figures.moves)
         logger.info("pass %d: %d moves", len(moves), moves[-1])
     vertices = state.withColumn("node_weight", F.expr("k - internal_weight")).select(*STATE_COLUMNS)
     return Labelling(in_session(graph.edges.sparkSession, vertices), moves, *level.assess(state))
@@ -106,27 +114,27 @@ class _Level:
         """Move each vertex whose best community lies in that direction from its own, and renew the totals."""
         to_senders = self._gain("sender_weight + IF(sink_sigma = sender_sigma, sink_weight, 0)", "sender_sigma")
         to_sink = self._gain("sink_weight", "sink_sigma")
-        choices = (
-            self._ties(state)
-            .groupBy(*_FIXED)
-            .agg(
-                F.expr(f"max(struct(greatest({to_senders}, {to_sink}) AS gain, community)) AS best"),
-                F.expr("max(IF(own, community, NULL)) AS community"),
-                F.expr("max(IF(own, sink_sigma, NULL)) AS sink_sigma"),
-                F.expr("max(moves) AS moves"),
-            )
+        ties = self._ties(state)
+        choices = ties.groupBy(*_FIXED, *owner_home(ties)).agg(
+            F.expr(f"max(struct(greatest({to_senders}, {to_sink}) AS gain, community)) AS best"),
+            F.expr("max(IF(own, community, NULL)) AS community"),
+            F.expr("max(IF(own, sink_sigma, NULL)) AS sink_sigma"),
+            F.expr("max(moves) AS moves"),
+            *kept_readers(ties),
         )
+        fixed, vertex_count = (*_FIXED, *readers(ties)), self._graph.vertex_count
         moving = f"(best.gain > 0 AND best.community {direction} community) IS TRUE"
         moved = choices.selectExpr(
-            *_FIXED,
+            *fixed,
             f"IF({moving}, best.community, community) AS community",
             f"moves + int({moving}) AS moves",
             "sink_sigma",
         )
-        if community_salts(self._graph.vertex_count) > 1:
+        if community_salts(vertex_count) > 1:
             moved = checkpoint(moved)
-        totalled = with_community_total(moved, "sender_sigma", F.expr("IF(sender, k, 0)"), self._graph.vertex_count)
-        return totalled.selectExpr(*_FIXED, "community", "moves", "IF(sender, sender_sigma, sink_sigma) AS sigma_tot")
+        large = large_communities(moved, vertex_count)
+        totalled = with_community_total(moved, "sender_sigma", F.expr("IF(sender, k, 0)"), vertex_count, large=large)
+        return totalled.selectExpr(*fixed, "community", "moves", "IF(sender, sender_sigma, sink_sigma) AS sigma_tot")
 
     def assess(self, state: DataFrame) -> tuple[float, int]:
         """The modularity, with each sender's term clamped at 0, and the number of communities."""
@@ -142,18 +150,16 @@ class _Level:
         Gains are taken per community and `sigma_tot`. A community's senders share one, and it holds at most one sink,
         so the two possible cases fit side by side in one row.
         """
-        targets = state.selectExpr("vertex_id AS dst", "community", "sigma_tot", "sender AS to_sender", "moves")
-        return (
-            self._links.meet(targets)
-            .groupBy(*_FIXED, "community")
-            .agg(
-                F.expr("bool_or(own) AS own"),
-                F.expr("max(IF(own, moves, 0)) AS moves"),
-                F.expr("sum(IF(to_sender, weight, 0)) AS sender_weight"),
-                F.expr("max(IF(to_sender, sigma_tot, NULL)) AS sender_sigma"),
-                F.expr("sum(IF(to_sender, 0, weight)) AS sink_weight"),
-                F.expr("max(IF(to_sender, NULL, sigma_tot)) AS sink_sigma"),
-            )
+        shown = ("vertex_id AS dst", "community", "sigma_tot", "sender AS to_sender", "moves", *readers(state))
+        met = self._links.meet(state.selectExpr(*shown))
+        return met.groupBy(*_FIXED, *owner_home(met), "community").agg(
+            F.expr("bool_or(own) AS own"),
+            F.expr("max(IF(own, moves, 0)) AS moves"),
+            F.expr("sum(IF(to_sender, weight, 0)) AS sender_weight"),
+            F.expr("max(IF(to_sender, sigma_tot, NULL)) AS sender_sigma"),
+            F.expr("sum(IF(to_sender, 0, weight)) AS sink_weight"),
+            F.expr("max(IF(to_sender, NULL, sigma_tot)) AS sink_sigma"),
+            *kept_readers(met),
         )
 
     def _gain(self, weight: str, sigma: str) -> str:

@@ -16,7 +16,7 @@ from sparklane.plans import communities as plans
 from tests.support.compare import rows_of, sql_rows
 from tests.support.edge_lists import ODD_LINES, as_lines, clustered_edges
 from tests.support.graphs import assert_good_division, assert_good_labels, modularity
-from tests.support.plans import record_checkpoints
+from tests.support.plans import record_checkpoints, shuffled_rows
 from tests.support.tables import frame, numbered, write_tables
 
 EDGES = "src bigint, dst bigint, weight bigint"
@@ -106,6 +106,15 @@ def test_a_hub_is_divided_alike_with_and_without_salting(spark, request, monkeyp
     assert {plan.count("Join ") for plan in sweeps} == {1}
 
 
+@pytest.mark.parametrize("hub_edges", [0, 2000])
+def test_a_sweep_shuffles_a_few_rows_per_vertex_however_many_edges_there_are(spark, no_broadcast, hub_edges):
+    edges = [(src, dst, 1) for src in range(150) for dst in range(src)] + [(0, -1 - n, 1) for n in range(hub_edges)]
+    network = EdgeNetwork.undirected(frame(spark, edges, EDGES)).in_session(sizing.loop_session(spark, 0, 16))
+    (find,) = network.offer_finders(network.total_weight)
+    state = network.vertices.selectExpr("vertex_id", "node_weight AS k", "vertex_id AS community", "k AS sigma_tot")
+    assert sum(shuffled_rows(find(state, 0))) <= 20 * 150 + 8 * hub_edges
+
+
 def test_updated_communities(spark, data_dir):
     old_edges, edges = edges_in(data_dir, "place <= n * 9 // 10"), edges_in(data_dir)
     rows = rows_of(plans.updated_communities(spark, data_dir))

@@ -12,10 +12,11 @@ from sparklane.operators.graph.louvain import StopRule, local_phase
 from sparklane.plans import communities as plans
 from sparklane.plans import graph_sql as sql
 from sparklane.sources.tables import SCHEMAS
+from sparklane.storage.workspace import stage
 from tests.support.compare import assert_rows, sql_rows
 from tests.support.edge_lists import ODD_ADDRESS_LINES, ODD_LINES, as_lines, clustered_edges
 from tests.support.graphs import DirectedLevel, community_paths, components, directed_levels, modularity, neighbours_of
-from tests.support.plans import record_checkpoints
+from tests.support.plans import physical_plan, record_checkpoints, shuffled_rows
 from tests.support.tables import frame, numbered, write_tables
 
 # Log lines made up for the test: two spellings of a known host, an unknown one, and two that are no address.
@@ -167,6 +168,18 @@ def test_salted_hubs_large_communities_and_huge_weights_change_nothing(spark, no
     assert (labelling.moves, labelling.q) == (level.moves, pytest.approx(level.q()))
 
 
+def test_a_cycle_shuffles_the_state_of_vertices_but_no_edges(spark, no_broadcast):
+    graph = Graph.of(stage(spark.range(100 * 100).selectExpr("id DIV 100 AS src", "id % 100 AS dst", "1L AS weight")))
+    level = louvain._Level(graph, partitions=4)
+    assert sum(shuffled_rows(level.cycle(level.start, "<"))) <= (4 + 1) * graph.vertex_count
+
+
+def test_the_state_of_a_middling_graph_is_not_broadcast(spark):
+    chain = stage(spark.range(60_000).selectExpr("id AS src", "id + 1 AS dst", "1L AS weight"))
+    level = louvain._Level(Graph.of(chain))
+    assert "Broadcast" not in physical_plan(level.cycle(level.start, "<"))
+
+
 def test_a_stopped_run_resumes_after_its_last_saved_level_and_calls_its_hooks(spark, tmp_path):
     edges = clustered_edges()
     lines, expected, calls = frame(spark, numbered(as_lines(edges)), SCHEMAS["edge_lines"]), directed_levels(edges), []
