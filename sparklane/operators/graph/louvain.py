@@ -13,6 +13,7 @@ if that leaves nothing, the gain is 0. The highest positive gain wins, and of eq
 """
 
 import logging
+from contextlib import closing
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -29,6 +30,8 @@ from sparklane.operators.graph.neighbourhood import (
     readers,
     with_community_total,
 )
+from sparklane.operators.graph.packed.blocks import worth_packing
+from sparklane.operators.graph.packed.cycles import PackedLevel
 from sparklane.operators.sizing import loop_session
 from sparklane.session import in_session
 from sparklane.storage.workspace import checkpoint, measured
@@ -88,15 +91,15 @@ def first_pass(graph: Graph) -> DataFrame:
 
 def local_phase(graph: Graph, stop_rule: StopRule, partitions: int | None = None) -> Labelling:
     """Run passes until progress stalls."""
-    level = _Level(graph, partitions)
-    state, moves = level.start, []
-    while not (moves and stop_rule.is_met(moves)):
-        after_pass = level.cycle(level.cycle(state.withColumn("moves", F.lit(0)), _DOWN), _UP)
-        state, figures = measured(checkpoint, after_pass, moves=F.expr("zeroifnull(sum(moves))"))
-        moves.append(figures.moves)
-        logger.info("pass %d: %d moves", len(moves), moves[-1])
+    packed = worth_packing(graph.edges, graph.edge_count + graph.vertex_count, graph.total_weight)
+    with closing((PackedLevel if packed else _Level)(graph, partitions)) as level:
+        moves = []
+        while not (moves and stop_rule.is_met(moves)):
+            moves.append(level.run_pass())
+            logger.info("pass %d: %d moves", len(moves), moves[-1])
+        state, q, community_count = level.finish()
     vertices = state.withColumn("node_weight", F.expr("k - internal_weight")).select(*STATE_COLUMNS)
-    return Labelling(in_session(graph.edges.sparkSession, vertices), moves, *level.assess(state))
+    return Labelling(in_session(graph.edges.sparkSession, vertices), moves, q, community_count)
 
 
 class _Level:
@@ -106,10 +109,23 @@ class _Level:
         link_count = graph.edge_count + graph.vertex_count
         graph = graph.in_session(loop_session(graph.edges.sparkSession, link_count, partitions))
         vertices = graph.vertices.selectExpr("*", "node_weight + internal_weight AS k", "out_weight > 0 AS sender")
-        self.start = initial_state(vertices).withColumn("moves", F.lit(0))
+        self.start = self._state = initial_state(vertices).withColumn("moves", F.lit(0))
         self._graph = graph
         self._links = edge_links(graph.edges, vertices.select(*_FIXED), graph.vertex_count)
 
+    def run_pass(self) -> int:
+        """Run a downward and an upward cycle, and return the number of moves."""
+        after_pass = self.cycle(self.cycle(self._state.withColumn("moves", F.lit(0)), _DOWN), _UP)
+        self._state, figures = measured(checkpoint, after_pass, moves=F.expr("zeroifnull(sum(moves))"))
+        return figures.moves
+
+    def finish(self) -> tuple[DataFrame, float, int]:
+        """The state after the last pass, its clamped modularity and its number of communities."""
+        return self._state, *self.assess(self._state)
+
+    def close(self) -> None:
+        """Nothing needs releasing: checkpoints are left to Spark's cleaner."""
+
     def cycle(self, state: DataFrame, direction: str) -> DataFrame:
         """Move each vertex whose best community lies in that direction from its own, and renew the totals."""
         to_senders = self._gain("sender_weight + IF(sink_sigma = sender_sigma, sink_weight, 0)", "sender_sigma")
