@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from sparklane.functions.text import fields
 from sparklane.operators.clicks.ad_log import has_possible_counts
 from sparklane.operators.columns import union_all
-from sparklane.operators.skew import look_up
+from sparklane.operators.placement import HOME, home, send_home
+from sparklane.operators.sizing import will_broadcast
+from sparklane.operators.skew import find_hot_keys, look_up
+from sparklane.session import shuffle_partitions
+from sparklane.storage.workspace import stage
 
 TEXT_SOURCES = ("query", "keyword", "title", "description")
 USER = "user"
@@ -16,6 +20,9 @@ USER = "user"
 # In the order in which they are joined: the shorter a source's text, the more shuffles it is carried through.
 SOURCES = (USER, *TEXT_SOURCES)
 
+# Sending all tables to the log costs about as much as shuffling the log to this many of them.
+_MAX_LOG_SHUFFLES = 2
+
 # A table for each source. Its first column, named `<source>_id`, is the one by which the log refers to it.
 Lookups = Mapping[str, DataFrame]
 
@@ -48,9 +55,12 @@ def star_join(log: DataFrame, lookups: Lookups) -> DataFrame:
     Texts are cut into lists only after the last join, since a list is several times larger to shuffle.
     """
     with_ad = log.where("ad_id IS NOT NULL AND advertiser_id IS NOT NULL")
-    tables = (lookups[source].select(f"{source}_id", f"{source}_text") for source in SOURCES)
+    tables = [lookups[source].select(f"{source}_id", f"{source}_text") for source in SOURCES]
     lists = (text_list(source) for source in (*TEXT_SOURCES, USER))
-    joined = look_up(with_ad, *tables, spread_by="row_id")
+    if sum(not will_broadcast(table) for table in tables) > _MAX_LOG_SHUFFLES:
+        joined = _look_up_at_home(with_ad, tables)
+    else:
+        joined = look_up(with_ad, *tables, spread_by="row_id")
     return joined.select(*log.columns, *lists, has_possible_counts().alias("usable"))
 
 
@@ -74,6 +84,24 @@ def join_losses(log: DataFrame, lookups: Lookups) -> DataFrame:
     )
 
 
+def _look_up_at_home(log: DataFrame, tables: list[DataFrame]) -> DataFrame:
+    """The rows that all tables match. The log is shuffled once, and each partition is sent the texts that it names.
+
+    An advertiser's rows repeat most of their ids, so they stay together unless there are too many of them.
+    """
+    partitions, keys = shuffle_partitions(log.sparkSession), [table.columns[0] for table in tables]
+    advertiser, ad = find_hot_keys(log, ["advertiser_id"], ["ad_id"])
+    homed = log.select("*", home(partitions, "advertiser_id", advertiser.salt_of("ad_id"), ad.salt_of("row_id")))
+    named = stage(homed.select(HOME, F.posexplode(F.array(*keys)).alias("table_no", "id")).distinct())
+    joined = send_home(homed, partitions)
+    for table_no, (key, table) in enumerate(zip(keys, tables)):
+        wanted = named.where(F.col("table_no") == table_no).select(HOME, F.col("id").alias(key))
+        texts = send_home(wanted.join(table, key), partitions).withColumn(f"has_{key}", F.lit(1))
+        # After an inner join Spark would shuffle the rows again for the next one.
+        joined = joined.join(texts, [key, HOME], "left")
+    return joined.where(sum(F.zeroifnull(f"has_{key}") for key in keys) == len(keys))
+
+
 def _named_ids(log: DataFrame, lookups: Lookups) -> DataFrame:
     """Each row's `id` for each `source`, with the number of tables that the row `matches`."""
     flags = (lookups[source].selectExpr(f"{source}_id", f"1 AS in_{source}") for source in SOURCES)

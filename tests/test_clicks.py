@@ -178,6 +178,15 @@ def test_a_batch_shuffles_only_the_lookup_rows_that_it_needs(spark, odd_dir, no_
     assert max(shuffled_rows(joined_rows(Numbered(stage(log), log.count()), large))) <= 2 * log.count()
 
 
+def test_the_log_is_shuffled_once_for_five_large_lookup_tables(spark, odd_dir, no_broadcast):
+    sources = plans.ad_data(spark, odd_dir).lookups
+    ids = (f"id % {11 + number} AS {name}_id" for number, name in enumerate([*sources, "ad", "advertiser"]))
+    log = stage(spark.range(5000).selectExpr("id AS row_id", "0 AS click", "1 AS impression", *ids))
+    tables = {name: spark.range(15).selectExpr(f"id AS {name}_id", f"string(id) AS {name}_text") for name in sources}
+    joined = star_join(log, tables)
+    assert joined.count() == 5000 <= sum(shuffled_rows(joined)) < 6000
+
+
 def test_tied_scores_count_half_towards_the_auc(spark):
     rows = [(0.9, 1, 0), (0.5, 1, 1), (0.5, 0, 1), (0.1, 0, 1)]
     scores = frame(spark, rows, "score double, positives long, negatives long")
