@@ -78,10 +78,10 @@ def build_training_set(data: AdData, output: str) -> DataFrame:
     rows = stage(ad_rows(data))
     dictionary = features.feature_dictionary(rows)
     vector_size = dictionary.total + 1
-    named = dictionary.rows.select(*FEATURE, "feature_id", features.feature_name())
+    numbers = dictionary.rows.select(*FEATURE, "feature_id")
     sparse, figures = measured(
         stage,
-        features.sparse_rows(rows.where("usable"), named, "positives", "negatives"),
+        features.sparse_rows(rows.where("usable"), numbers, "positives", "negatives", named=True),
         examples=F.expr("zeroifnull(sum(positives + negatives))"),
     )
     run_together(
@@ -90,7 +90,8 @@ def build_training_set(data: AdData, output: str) -> DataFrame:
         lambda: write_table(examples.weighted_examples(sparse, vector_size), f"{output}/examples"),
     )
     logger.info("wrote %d examples in vectors of size %d", figures.examples, vector_size)
-    by_name = F.expr("sort_array(arrays_zip(entries.name, entries.amount, entries.feature_id))")
+    names = F.transform("entries", features.feature_name).alias("name")
+    by_name = F.sort_array(F.arrays_zip(names, "entries.amount", "entries.feature_id"))
     return sparse.withColumn("entries", by_name).selectExpr(
         *("row_id", "positives", "negatives"),
         *("entries.name AS features", "entries.amount AS amounts", "entries.feature_id AS feature_ids"),

@@ -75,9 +75,9 @@ def by_advertiser(rows: DataFrame) -> tuple[DataFrame, Column]:
     return homed, F.when(F.col("kind") == "2", hot_ad | F.lit(scattered)).otherwise(hot_advertiser)
 
 
-def feature_name() -> Column:
-    """A feature as one text, its parts joined by '|'."""
-    return F.concat_ws("|", *FEATURE).alias("name")
+def feature_name(entry: Column) -> Column:
+    """The feature of a named entry as one text, its parts joined by '|'."""
+    return F.concat_ws("|", *(entry[part] for part in FEATURE))
 
 
 def feature_dictionary(rows: DataFrame) -> Numbered:

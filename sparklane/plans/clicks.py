@@ -188,7 +188,8 @@ def _lookup_files(spark: SparkSession, data_dir: str, *sources: str) -> dict[str
 
 def _as_folder(spark: SparkSession, tables: dict[str, DataFrame]) -> str:
     folder = scratch_path(spark, "ad-files")
-    run_together(spark, *(partial(write_tab_separated, rows, f"{folder}/{name}") for name, rows in tables.items()))
+    writes = (partial(write_tab_separated, rows, f"{folder}/{name}", "gzip") for name, rows in tables.items())
+    run_together(spark, *writes)
     return folder
 
 

@@ -44,9 +44,9 @@ def read_numbered_lines(spark: SparkSession, path: str, prenumbered: bool = Fals
     return shifted.select((F.col("position") + F.col("shift")).alias("line_no"), "line")
 
 
-def write_lines(rows: DataFrame, line: Column | str, path: str) -> None:
+def write_lines(rows: DataFrame, line: Column | str, path: str, compression: str | None = None) -> None:
     """Write one text line per row."""
-    rows.select(line).write.text(path, lineSep=LINE_FEED)
+    rows.select(line).write.text(path, compression, lineSep=LINE_FEED)
 
 
 def tab_separated(*values: Column) -> Column:
@@ -54,9 +54,9 @@ def tab_separated(*values: Column) -> Column:
     return F.concat_ws("\t", *(F.coalesce(value.cast("string"), F.lit("")) for value in values))
 
 
-def write_tab_separated(rows: DataFrame, path: str) -> None:
+def write_tab_separated(rows: DataFrame, path: str, compression: str | None = None) -> None:
     """Write each row as one `tab_separated` line."""
-    write_lines(rows, tab_separated(*map(F.col, rows.columns)), path)
+    write_lines(rows, tab_separated(*map(F.col, rows.columns)), path, compression)
 
 
 def write_json_lines(rows: DataFrame, path: str, compression: str = "none") -> None:
