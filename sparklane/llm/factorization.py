@@ -14,6 +14,7 @@ import pyarrow as pa
 from sparklane.llm.adam import Adam, sigmoid
 
 _EXAMPLES_AT_ONCE = 256
+_FEATURES_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -77,15 +78,28 @@ def fit(
     A feature that no example has stays at 0. Without examples the model gives every example the smoothed share of
     label 1, which is then below half.
     """
+    occurrences, scales = np.zeros(len(scales), np.int64), scales.astype(np.float32)
+    for first in range(0, len(examples), _EXAMPLES_AT_ONCE):
+        np.add.at(occurrences, examples.slice(first, _EXAMPLES_AT_ONCE).flatten().to_numpy(), 1)
+    bias, table = _descend(examples, labels, scales, occurrences, training)
+    weights, factors = np.zeros_like(scales), np.zeros((len(scales), training.factors), np.float32)
+    weights[occurrences > 0], factors[occurrences > 0] = table[:, 0], table[:, 1:]
+    return FactorizationMachine(bias, weights * scales, factors)
+
+
+def _descend(
+    examples: pa.ListArray, labels: np.ndarray, scales: np.ndarray, occurrences: np.ndarray, training: Training
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bias, and a row for each feature that occurs, which has its unscaled weight and then its factors."""
     random = np.random.default_rng(training.seed)
     odds = (labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)
-    occurrences = np.zeros(len(scales), np.int64)
-    np.add.at(occurrences, examples.flatten().to_numpy(), 1)
-    # Each feature's row has its unscaled weight, and then its factors.
-    table = np.zeros((len(scales), 1 + training.factors), np.float32)
-    table[occurrences > 0, 1:] = random.normal(0, 0.1, (np.count_nonzero(occurrences), training.factors))
+    places = np.cumsum(occurrences > 0, dtype=np.int32) - 1
+    table = np.zeros((np.count_nonzero(occurrences), 1 + training.factors), np.float32)
+    for first in range(0, len(table), _FEATURES_AT_ONCE):
+        factors = table[first : first + _FEATURES_AT_ONCE, 1:]
+        factors[:] = random.normal(0, 0.1, factors.shape)
     penalties = np.array([training.weight_penalty] + [training.factor_penalty] * training.factors, np.float32)
-    bias, scales = np.log([odds], dtype=np.float32), scales.astype(np.float32)
+    bias = np.log([odds], dtype=np.float32)
     bias_optimiser, optimiser = (Adam([parameter], training.rate, training.steps) for parameter in (bias, table))
     numbers = np.zeros(len(scales), np.int64)
     for _ in range(training.steps if len(labels) else 0):
@@ -93,15 +107,15 @@ def fit(
         some = examples.take(chosen)
         used, counts = np.unique(some.values.to_numpy(), return_counts=True)
         numbers[used] = np.arange(len(used))
-        renumbered = pa.ListArray.from_arrays(some.offsets, numbers[some.values.to_numpy()])
-        rows, row_scales = table.take(used, axis=0), scales[used]
+        renumbered = pa.LargeListArray.from_arrays(some.offsets, numbers[some.values.to_numpy()])
+        rows, row_scales = table.take(places[used], axis=0), scales[used]
         model = FactorizationMachine(bias, rows[:, 0] * row_scales, rows[:, 1:].copy())
         of_bias, of_weights, of_factors = model.gradients(renumbered, labels[chosen])
         of_rows = np.hstack([(of_weights * row_scales)[:, None], of_factors], dtype=np.float32)
         borne = (counts / (occurrences[used] * len(chosen))).astype(np.float32)
         bias_optimiser.step([of_bias])
-        optimiser.step_rows(used, of_rows + borne[:, None] * penalties * rows)
-    return FactorizationMachine(bias, table[:, 0] * scales, table[:, 1:].copy())
+        optimiser.step_rows(places[used], of_rows + borne[:, None] * penalties * rows)
+    return bias, table
 
 
 def _entries(examples: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

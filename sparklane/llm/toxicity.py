@@ -7,18 +7,21 @@ The model is fitted on a bounded sample of labelled documents; scoring is one pa
 """
 
 import re
+import tempfile
 from functools import partial
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparklane.llm import factorization
 from sparklane.llm.factorization import FactorizationMachine, Training
 from sparklane.llm.frames import bounded_sample, text_of, with_computed
-from sparklane.storage.workspace import measured, stage
+from sparklane.operators.ordering import number_rows
+from sparklane.storage.workspace import stage
 
 MAX_EXAMPLES = 30_000
 THRESHOLD = 0.5
@@ -32,6 +35,7 @@ _SCALE_OF_OTHER_TERMS = 0.1
 _WORD = re.compile(r"\w+")
 _STEM_SEED = 1
 _TEXTS_AT_ONCE = 1024
+_FETCHED_TERMS = 2**21
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
@@ -51,12 +55,14 @@ def train(
     present = stage(known.toDF("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi"))
     texts = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(present, "doc_id", max_examples)), "doc_id")
     hashed = with_computed(texts, lambda batch: [_hash_terms(batch)], text_of(), terms="array<int>")
-    examples, sample = measured(stage, hashed.drop("text").distinct(), size=F.count("*"), toxic=F.count_if("toxic"))
+    # Ranges are found from a collected sample of their key, so the terms stay out of it.
+    by_id = hashed.drop("text").distinct().repartitionByRange("doc_id")
+    examples, size = number_rows(by_id.sortWithinPartitions("doc_id", "terms"), "example_no")
+    toxic, term_count = examples.agg(F.count_if("toxic"), F.zeroifnull(F.sum(F.size("terms")))).first()
 
-    scales = _weight_scales(examples, sample.size, sample.toxic)
-    table = examples.orderBy("doc_id", "terms").limit(max_examples).toArrow()
-    toxic = table["toxic"].to_numpy().astype(np.float32)
-    return factorization.fit(table["terms"].combine_chunks(), toxic, scales, training)
+    scales = _weight_scales(examples, size, toxic)
+    at_once = max(size * _FETCHED_TERMS // max(term_count, 1), 1)
+    return factorization.fit(*_fetched(examples, min(size, max_examples), at_once), scales, training)
 
 
 def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -65,10 +71,30 @@ def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     Only the text is read, so equal texts get equal scores. A null or empty text gets the score of no evidence,
     and a very long one is read whole. Input columns with the names of results are replaced; no rows give none.
     """
-    scored = with_computed(docs, partial(_score, model), text_of(), score="double")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    scored = with_computed(docs, partial(_score, shared), text_of(), score="double")
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def _fetched(examples: DataFrame, count: int, at_once: int) -> tuple[pa.LargeListArray, np.ndarray]:
+    """The terms and labels of the first `count` examples, fetched `at_once` at a time.
+
+    The terms grow with the length of the texts, so they are kept in a mapped temporary file.
+    """
+    offsets, labels = np.zeros(count + 1, np.int64), np.zeros(count, np.float32)
+    with tempfile.TemporaryFile() as file:
+        for first in range(0, count, at_once):
+            end = min(first + at_once, count)
+            some = examples.where(F.col("example_no").between(first, end - 1)).toArrow().sort_by("example_no")
+            terms = some["terms"].combine_chunks()
+            file.write(terms.flatten().to_numpy())
+            offsets[first + 1 : end + 1] = offsets[first] + np.cumsum(terms.value_lengths().to_numpy())
+            labels[first:end] = some["toxic"].to_numpy()
+        file.flush()
+        values = np.memmap(file, np.int32, "r") if offsets[-1] else np.zeros(0, np.int32)
+    return pa.LargeListArray.from_arrays(offsets, values), labels
+
+
 def _weight_scales(examples: DataFrame, size: int, toxic: int) -> np.ndarray:
     """The scale of each slot's weight. For a telling slot it is the log ratio of its rates in the two classes."""
     counts = examples.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
@@ -100,9 +126,9 @@ def _hash_terms(texts: pa.Array) -> pa.ListArray:
     return pa.array([hashes(text.as_py()) for text in texts], pa.list_(pa.int32()))
 
 
-def _score(model: FactorizationMachine, texts: pa.Array) -> list[pa.Array]:
+def _score(model: Broadcast[FactorizationMachine], texts: pa.Array) -> list[pa.Array]:
     scores = np.empty(len(texts))
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
         some = slice(first, first + _TEXTS_AT_ONCE)
-        scores[some] = model.probabilities(_hash_terms(texts[some]))
+        scores[some] = model.value.probabilities(_hash_terms(texts[some]))
     return [pa.array(scores)]
