@@ -34,25 +34,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def split_communities(edges: DataFrame, paths: DataFrame) -> DataFrame:
     """The pieces of every community whose members aren't connected among themselves, at each `level_no`.
 
-    `paths` has each vertex's `community_path` through the levels. A `piece` is named by its smallest member. All levels
-    are searched at once, as separate copies of the graph that keep only the edges within a community.
+    `paths` has each vertex's `community_path` through the levels. A `piece` is named by its smallest member. Edges that
+    lie within a community at every level are searched once, and join their vertices into cores. Only the links between
+    cores are copied for each level that has them within a community, and those copies are searched together.
     """
     labelled = label_edges(edges, paths.selectExpr("vertex_id", "community_path AS community"))
-    same = "posexplode(zip_with(src_community, dst_community, (one, other) -> one = other)) AS (level_no, inside)"
-    inside = labelled.selectExpr("src", "dst", same).where("inside")
-    ends = (f"struct(level_no, {end} AS vertex_id) AS {end}" for end in ("src", "dst"))
-    linked = connected_components(inside.selectExpr(*ends)).selectExpr("vertex_id.*", "component.vertex_id AS piece")
+    same = "zip_with(src_community, dst_community, (one, other) -> (one = other) IS TRUE) AS inside"
+    inner = stage(labelled.selectExpr("src", "dst", same).where("array_max(inside)"))
+    joined = connected_components(inner.where("array_min(inside)")).select("vertex_id", "component")
+    weighed = paths.join(vertex_weights(edges, fold_loops=False), "vertex_id").join(joined, "vertex_id", "left")
+    core = F.coalesce("component", "vertex_id").alias("core")
+    members = stage(weighed.select("vertex_id", "node_weight", "community_path", core))
 
-    weighed = paths.join(vertex_weights(edges, fold_loops=False), "vertex_id")
-    members = weighed.selectExpr("vertex_id", "node_weight", "posexplode(community_path) AS (level_no, community)")
-    placed = members.join(linked, ["level_no", "vertex_id"], "left")
-    by_piece = placed.groupBy("level_no", "community", F.coalesce("piece", "vertex_id").alias("piece"))
-    pieces = stage(by_piece.agg(F.count("*").alias("piece_size"), F.sum("node_weight").alias("piece_weight")))
+    linked = _linked_cores(inner.where("NOT array_min(inside)"), members)
+    cores = members.groupBy("core", "community_path").agg(F.expr("count(*) AS size"), F.expr("sum(node_weight) AS k"))
+    at_levels = cores.selectExpr("core", "size", "k", "posexplode(community_path) AS (level_no, community)")
+    placed = at_levels.join(linked, ["level_no", "core"], "left")
+    by_piece = placed.groupBy("level_no", "community", F.coalesce("piece", "core").alias("piece"))
+    pieces = stage(by_piece.agg(F.sum("size").alias("piece_size"), F.sum("k").alias("piece_weight")))
     sizes = F.count("*").alias("piece_count"), F.sum("piece_size").alias("community_size")
     split = stage(pieces.groupBy("level_no", "community").agg(*sizes).where("piece_count > 1"))
     return look_up(pieces, split, spread_by="piece").select(*pieces.columns, "piece_count", "community_size")
 
 
+def _linked_cores(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """The `piece` of each `core` at each `level_no` at which an edge to another core is `inside` their community."""
+    ends = "src_community, dst_community"
+    labelled = label_edges(edges, members.selectExpr("vertex_id", "core AS community"))
+    links = labelled.selectExpr(f"least({ends}) AS src", f"greatest({ends}) AS dst", "inside").distinct()
+    copies = links.selectExpr("src", "dst", "posexplode(inside) AS (level_no, is_inside)").where("is_inside")
+    ids = (f"struct(level_no, {end} AS core) AS {end}" for end in ("src", "dst"))
+    return connected_components(copies.selectExpr(*ids)).selectExpr("vertex_id.*", "component.core AS piece")
+
+
 def _join_lowest(edges: DataFrame, seed: int) -> DataFrame:
     offered = edges.selectExpr("*", f"IF(xxhash64(src, '{seed}') < xxhash64(dst, '{seed}'), src, dst) AS lower_end")
     choice = F.expr(f"min_by(lower_end, xxhash64(lower_end, '{seed}')) AS community")
